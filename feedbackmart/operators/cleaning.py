@@ -38,13 +38,16 @@ def _present(columns: tuple[str, ...]) -> Column:
     return reduce(and_, (F.col(column).isNotNull() for column in columns))
 
 
-def _tests(customer_is_complete: Column) -> dict[str, Column]:
-    """In order of application: the reason for dropping a row, and what it must meet to stay."""
+def _own_tests() -> dict[str, Column]:
+    """In order of application: the reason for dropping a row, and what it must meet to stay.
+
+    To pass ``missing_required``, the row also needs a complete customer.
+    """
     dated = _present(DATE_COLUMNS)
     return {
         "missing_date": dated,
         "order_after_feedback": ~dated | (F.col("order_date") <= F.col("feedback_date")),
-        "missing_required": _present(REQUIRED_OF_FEEDBACK) & customer_is_complete,
+        "missing_required": _present(REQUIRED_OF_FEEDBACK),
         "bad_status": F.col("order_status").isin(*ORDER_STATUSES),
         "bad_sentiment": F.col("sentiment").isin(*SENTIMENTS),
     }
@@ -52,7 +55,7 @@ def _tests(customer_is_complete: Column) -> dict[str, Column]:
 
 def _passing_own_tests(feedback: DataFrame) -> DataFrame:
     """Apply the tests that need no customer ahead of any join, and clip the rating."""
-    passing = feedback.where(reduce(and_, _tests(F.lit(True)).values()))
+    passing = feedback.where(reduce(and_, _own_tests().values()))
     return passing.withColumn("rating", clip("rating", RATING_RANGE))
 
 
@@ -115,8 +118,11 @@ def clean_feedback(raw: Tables) -> DataFrame:
 def assess(raw: Tables) -> DataFrame:
     """Raw feedback with ``reason``, its first failed test (null if clean), and ``failed_tests``."""
     complete = _complete_customers(raw).select("customer_id", F.lit(True).alias("is_complete"))
-    failures = {reason: ~holds(test) for reason, test in _tests(F.col("is_complete")).items()}
-    return lookup(raw[RAW_FEEDBACK], optional={"customer_id": complete}).select(
+    failures = {reason: F.col(reason) for reason in _own_tests()}
+    failures["missing_required"] |= F.col("is_complete").isNull()
+    # Testing before the join lets callers that want only the verdicts leave the texts behind.
+    tested = raw[RAW_FEEDBACK].withColumns({r: ~holds(test) for r, test in _own_tests().items()})
+    return lookup(tested, optional={"customer_id": complete}).select(
         *RAW_FEEDBACK.columns,
         F.coalesce(*(F.when(fails, reason) for reason, fails in failures.items())).alias("reason"),
         reduce(add, (fails.cast("int") for fails in failures.values())).alias("failed_tests"),
@@ -132,7 +138,7 @@ def funnel(raw: Tables) -> DataFrame:
     """How many rows each cleaning step drops and leaves, from one pass over the feedback."""
     left = F.count("*")
     steps = []
-    for step_no, step_name in enumerate(["input", *_tests(F.lit(True))]):
+    for step_no, step_name in enumerate(["input", *_own_tests()]):
         dropped = F.count_if(F.col("reason") == step_name)
         left = left - dropped
         steps.append(

@@ -49,7 +49,7 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: str, order: str) -> DataF
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Like :func:`new_rows`, for a batch in which rows with equal keys are exact copies."""
     known = narrowed_to(stored.select(key), batch, key)
-    return batch.where(F.col(key).isNotNull()).distinct().join(known, key, "left_anti")
+    return batch.where(F.col(key).isNotNull()).dropDuplicates([key]).join(known, key, "left_anti")
 
 
 def per_line(feed: DataFrame, *columns: Column | str) -> DataFrame:

@@ -35,15 +35,22 @@ def lookup(
     A table within the session's broadcast limit is joined plainly, and Spark broadcasts it.
     For a larger one, the rows of hot keys are salted by ``row_id`` and only the matching
     dimension rows are repeated. The salt is a hash, so a retried task routes rows as before.
+
+    Attached columns ride through every later shuffle, so list the widest table last.
     """
-    joins = [(key, table, "inner") for key, table in (required or {}).items()]
-    joins += [(key, table, "left") for key, table in (optional or {}).items()]
-    slices = hot_key_slices(rows, [key for key, table, _ in joins if not fits_broadcast(table)])
-    for key, table, how in joins:
+    required, optional = required or {}, optional or {}
+    tables = {**required, **optional}
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    slices = hot_key_slices(rows, large) if large and not fits_broadcast(rows) else {}
+    # Small tables that drop rows go ahead of the shuffles, those that only widen them follow.
+    filtering = [key for key in required if key not in large]
+    widening = [key for key in optional if key not in large]
+    for key in [*filtering, *large, *widening]:
+        how = "inner" if key in required else "left"
         if key in slices:
-            rows = _salted_join(rows, table, key, how, slices[key], row_id)
+            rows = _salted_join(rows, tables[key], key, how, slices[key], row_id)
         else:
-            rows = rows.join(table, key, how)
+            rows = rows.join(tables[key], key, how)
     return rows
 
 
@@ -53,7 +60,7 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int,
     Shares are measured on a sample; they steer only where rows meet, never which rows match.
     A hot value fills more than one slice, so the shuffle width bounds how many there are.
     """
-    row_count = rows.count() if keys else 0
+    row_count = rows.count()
     if not row_count:
         return {}
     slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

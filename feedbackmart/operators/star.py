@@ -15,14 +15,18 @@ from feedbackmart.schema import (
     CATEGORY_DIM,
     CUSTOMER_DIM,
     DATE_DIM,
-    DIMENSIONS,
     FEEDBACK_FACT,
+    ORDER_DIM,
+    PRODUCT_DIM,
     RAW_CATEGORY,
     RAW_CUSTOMER,
+    REVIEW_DIM,
     Table,
 )
 from feedbackmart.sources.store import Tables
 
+_NARROW_TO_WIDE = (DATE_DIM, CATEGORY_DIM, ORDER_DIM, PRODUCT_DIM, CUSTOMER_DIM, REVIEW_DIM)
+
 
 def new_dimension_rows(table: Table, accepted: DataFrame, raw: Tables, star: Tables) -> DataFrame:
     """The rows that a dimension lacks for the ``accepted`` feedback.
@@ -63,9 +67,12 @@ def with_date_key(rows: DataFrame, dates: DataFrame, row_id: str) -> DataFrame:
 
 
 def unloaded_feedback(accepted: DataFrame, star: Tables) -> DataFrame:
-    """The accepted feedback that the fact table lacks."""
-    loaded = narrowed_to(star[FEEDBACK_FACT].select("feedback_id"), accepted, "feedback_id")
-    return accepted.join(loaded, "feedback_id", "left_anti")
+    """The accepted feedback that the fact table lacks, as facts with a date in place of its key.
+
+    A row that was delivered twice is taken once.
+    """
+    facts = accepted.select([c if c != "date_id" else "feedback_date" for c in FEEDBACK_FACT.columns])
+    return unseen(facts, star[FEEDBACK_FACT], "feedback_id")
 
 
 def new_facts(accepted: DataFrame, star: Tables) -> DataFrame:
@@ -80,7 +87,7 @@ def flatten(facts: DataFrame, star: Tables, columns: Sequence[str]) -> DataFrame
     Only the dimensions that contribute a column are joined. An unknown id leaves nulls.
     """
     dimensions = {}
-    for table in DIMENSIONS:
+    for table in _NARROW_TO_WIDE:
         wanted = [c for c in table.attributes if c in columns and c not in FEEDBACK_FACT.columns]
         if wanted:
             dimensions[table.key] = star[table].select(table.key, *wanted)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedbackmart.plans.exports import export_warehouse
 from feedbackmart.plans.raw_load import load_files
-from feedbackmart.plans.sentiment import SentimentRun, publish_model, train_and_score
+from feedbackmart.plans.sentiment import SentimentRun, publish_derived_lexicon, train_and_score
 from feedbackmart.plans.warehouse_load import load_warehouse
 from feedbackmart.schema import RAW_TABLES, REVIEW_DIM, STAR_TABLES
 from feedbackmart.sentiment.lexicon import Lexicon
@@ -82,11 +82,10 @@ def run_flow(
     So a failure stops the later stages and leaves no partial state, and the way to recover is
     to call this again. ``on_step`` is told of each finished stage and each written warehouse
     table. ``plain`` and ``strict`` are those of :func:`~feedbackmart.plans.raw_load.load_files`.
+    Without a ``lexicon``, one is derived from the reviews.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
-    if "sentiment" in stages and lexicon is None:
-        raise ValueError("the sentiment stage needs a lexicon")
 
     site = Site(spark, output_dir)
     run = FlowRun(site)
@@ -98,8 +97,9 @@ def run_flow(
         on_step("warehouse")
     star = site.warehouse.snapshot()
     if "sentiment" in stages:
-        run.sentiment = train_and_score(star[REVIEW_DIM], lexicon, site.exports, settings)
-        publish_model(run.sentiment.model, site.models)
+        reviews = star[REVIEW_DIM]
+        lexicon = lexicon or publish_derived_lexicon(reviews, site.models)
+        run.sentiment = train_and_score(reviews, lexicon, site.models, site.exports, settings)
         on_step("sentiment")
     if "export" in stages:
         export_warehouse(star, site.exports)

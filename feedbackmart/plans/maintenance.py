@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from feedbackmart.operators.lookup import lookup
 from feedbackmart.operators.star import with_date_key
 from feedbackmart.schema import DATE_DIM, FEEDBACK_FACT, Table
 from feedbackmart.session import run_together
+from feedbackmart.sources.files import literal_path
 from feedbackmart.sources.store import Commit, Store
 
 REPOINTED_FACTS = FEEDBACK_FACT.extended(old_date_id=T.LongType())
@@ -40,12 +40,19 @@ def compact_dates(warehouse: Store) -> Commit:
     return draft.commit()
 
 
-def merge_folders(store: Store, tables: Sequence[Table]) -> Commit:
-    """Rewrite tables that many small loads have spread over many folders into one folder each.
+def merge_folders(store: Store) -> Commit:
+    """Rewrite each Parquet table that loads have spread over several folders into a single one.
 
-    Spark packs small files into full-sized tasks as it reads, so this needs no shuffle.
+    Audit columns are kept. Spark packs small files into full-sized tasks as it reads, so this
+    needs no shuffle.
     """
     draft = store.begin("merge_folders")
-    scattered = [table for table in tables if len(draft.folders.get(table.name, ())) > 1]
-    run_together(store.spark, [partial(draft.replace, table, draft[table]) for table in scattered])
+
+    def merge(name: str) -> None:
+        paths = map(literal_path, draft.before.paths(name))
+        rows = store.spark.read.parquet(*paths, mergeSchema=True)
+        draft.replace(Table(name, rows.schema), rows)
+
+    scattered = [name for name, folders in draft.folders.items() if len(folders) > 1]
+    run_together(store.spark, [partial(merge, name) for name in scattered])
     return draft.commit()

@@ -47,6 +47,11 @@ def with_lineage(table: Table) -> Table:
     return table.extended("line_no", "file_id", loaded_by=T.StringType())
 
 
+def check_lines(feed: DataFrame) -> DataFrame:
+    """Add ``is_valid``, unless an earlier step has already written the verdict down."""
+    return feed if "is_valid" in feed.columns else feed.withColumn("is_valid", ~is_invalid())
+
+
 def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = False) -> Commit:
     """Load the CSV files under ``path``, parsing them once for all tables.
 
@@ -56,7 +61,7 @@ def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = F
         if plain:
             feed = number_plain_files(path, store, scratch)
         else:
-            feed = scratch.keep(read_numbered_files(store.spark, path))
+            feed = scratch.keep(check_lines(read_numbered_files(store.spark, path)))
         return load_whole_files(feed, store) if strict else load_lines(feed, store)
 
 
@@ -93,9 +98,10 @@ def load_whole_files(feed: DataFrame, store: Store) -> Commit:
     with Scratch(store.spark) as scratch:
         refused = scratch.keep(_first_faults(feed))
         marked = lookup(feed, optional={"file_id": refused.drop("line_no")}, row_id="line_no")
+        accepted = marked.where(F.col("reason").isNull()).withColumn("is_valid", F.lit(True))
         newly_refused = unseen(refused, draft[REFUSED_FILES], "file_id")
         jobs = [
-            partial(_insert, draft, marked.where(F.col("reason").isNull()), RAW_TABLES),
+            partial(_insert, draft, accepted, RAW_TABLES),
             partial(draft.append, REFUSED_FILES, newly_refused),
         ]
         run_together(store.spark, jobs)
@@ -133,13 +139,17 @@ def load_by_header(path: str, store: Store, table: Table) -> Commit:
     return draft.commit()
 
 
+def _invalid_lines(feed: DataFrame) -> DataFrame:
+    return check_lines(feed).where(~F.col("is_valid"))
+
+
 def _quarantine(draft: Draft, feed: DataFrame) -> None:
-    lines = unseen(feed.where(is_invalid()), draft[QUARANTINE], "line_no")
+    lines = unseen(_invalid_lines(feed), draft[QUARANTINE], "line_no")
     draft.append(QUARANTINE, lines.withColumn("violations", violations()))
 
 
 def _first_faults(feed: DataFrame) -> DataFrame:
-    faults = feed.where(is_invalid()).select("file_id", "line_no", violations()[0].alias("fault"))
+    faults = _invalid_lines(feed).select("file_id", "line_no", violations()[0].alias("fault"))
     reason = F.format_string("%s breaks the %s rule", "fault.column_name", "fault.rule_name")
     return faults.groupBy("file_id").agg(
         F.min("line_no").alias("line_no"), F.min_by(reason, "line_no").alias("reason")
@@ -148,7 +158,7 @@ def _first_faults(feed: DataFrame) -> DataFrame:
 
 def _insert(draft: Draft, feed: DataFrame, tables: Sequence[Table]) -> None:
     """Append each table's new rows, and note what became of the other delivered rows."""
-    checked = feed.withColumn("is_valid", ~is_invalid())
+    checked = check_lines(feed)
     amounts = {column: F.col(column).try_cast(COLUMN_TYPES[column]) for column in AMOUNT_COLUMNS}
     storable = empty_text_as_null(checked.where("is_valid")).withColumns(
         {**parsed_dates(), **amounts, "loaded_by": F.lit(draft.job)}

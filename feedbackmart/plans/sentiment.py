@@ -4,35 +4,37 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedbackmart.plans.exports import publish
-from feedbackmart.schema import REVIEW_DIM, Table
+from feedbackmart.schema import LEXICON, REVIEW_DIM, Table
+from feedbackmart.sentiment.english import derive_lexicon
 from feedbackmart.sentiment.evaluation import classification_report, confusion_matrix
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.model import SentimentModel
 from feedbackmart.sentiment.training import Settings, is_held_out, is_labelled, train
+from feedbackmart.session import run_together
 from feedbackmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 MODEL = "sentiment_model"
-PREDICTIONS = Table.of(
-    "predicted_sentiments",
-    *REVIEW_DIM.columns,
-    predicted_sentiment=T.StringType(),
-    predicted_sentiment_numeric=T.IntegerType(),
+
+_PREDICTED = {"predicted_sentiment": T.StringType(), "predicted_sentiment_numeric": T.IntegerType()}
+PREDICTIONS = Table.of("predicted_sentiments", *REVIEW_DIM.columns, **_PREDICTED)
+SCORED_REVIEWS = Table.of(
+    "scored_reviews", *REVIEW_DIM.columns, is_train=T.BooleanType(), **_PREDICTED
 )
 
 
 @dataclass(frozen=True)
 class SentimentRun:
-    """A trained model with its settings and its results on the held-out reviews."""
+    """A trained model and its results on the held-out reviews."""
 
     model: SentimentModel
-    settings: Settings
     confusion_matrix: DataFrame
     classification_report: DataFrame
 
@@ -40,33 +42,36 @@ class SentimentRun:
 def train_and_test(
     reviews: DataFrame, lexicon: Lexicon, settings: Settings = Settings()
 ) -> SentimentRun:
-    """Train without the held-out reviews, then measure the model on them and log its scores."""
+    """Train without the held-out reviews, then measure the model on them. Writes no table."""
     model = train(reviews.where(~is_held_out(settings)), lexicon, settings)
-    held_out = model.score(reviews.where(is_labelled() & is_held_out(settings)), "review_id")
-    # Nine rows; fixing them here spares every later use a pass over the reviews.
-    cells = confusion_matrix(held_out).toArrow()
-    matrix = reviews.sparkSession.createDataFrame(cells)
-    report = classification_report(matrix)
-    if log.isEnabledFor(logging.INFO):
-        for result in (report, matrix):
-            log.info("on held-out reviews:\n%s", result.toPandas().to_string(index=False))
-    return SentimentRun(model, settings, matrix, report)
-
-
-def score_reviews(run: SentimentRun, reviews: DataFrame) -> DataFrame:
-    """Every review with its prediction, and ``is_train`` for those that taught the model."""
-    marked = reviews.withColumn("is_train", is_labelled() & ~is_held_out(run.settings))
-    scored = run.model.score(marked, "review_id")
-    return scored.select(*marked.columns, "predicted_sentiment", "predicted_sentiment_numeric")
+    return _measured(model, model.score(reviews, "review_id"), settings)
 
 
 def train_and_score(
-    reviews: DataFrame, lexicon: Lexicon, exports: Store, settings: Settings = Settings()
+    reviews: DataFrame,
+    lexicon: Lexicon,
+    models: Store,
+    exports: Store,
+    settings: Settings = Settings(),
 ) -> SentimentRun:
-    """Train and test a model; export all predictions and the held-out scores in one commit."""
-    run = train_and_test(reviews, lexicon, settings)
+    """Train without the held-out reviews, then label every review, once.
+
+    The model and ``scored_reviews`` are published together in ``models``. The predictions, the
+    held-out scores and the confusion matrix then go to ``exports``.
+    """
+    model = train(reviews.where(~is_held_out(settings)), lexicon, settings)
+    marked = reviews.withColumn("is_train", is_labelled() & ~is_held_out(settings))
+    draft = models.begin("sentiment")
+    jobs = [
+        partial(draft.replace, SCORED_REVIEWS, model.score(marked, "review_id")),
+        partial(model.save, draft.reserve(MODEL)),
+    ]
+    run_together(models.spark, jobs)
+    scored = draft.commit().after[SCORED_REVIEWS]
+
+    run = _measured(model, scored, settings)
     outputs = {
-        PREDICTIONS.name: score_reviews(run, reviews).select(PREDICTIONS.columns),
+        PREDICTIONS.name: scored.select(PREDICTIONS.columns),
         "classification_report": run.classification_report,
         "confusion_matrix": run.confusion_matrix,
     }
@@ -74,6 +79,12 @@ def train_and_score(
     return run
 
 
+def publish_derived_lexicon(reviews: DataFrame, models: Store) -> Lexicon:
+    """Derive stop words and lemmas from the reviews, and keep them where they can be inspected."""
+    written = publish({LEXICON.name: derive_lexicon(reviews)}, models, "derive_lexicon")
+    return Lexicon(written[LEXICON.name])
+
+
 def publish_model(model: SentimentModel, models: Store) -> None:
     """Save the model as the store's current one; earlier ones stay readable for their users."""
     draft = models.begin("publish_model")
@@ -87,3 +98,14 @@ def current_model(models: Store) -> SentimentModel:
     if not paths:
         raise FileNotFoundError(f"no model has been published in {models.root.uri}")
     return SentimentModel.load(models.spark, paths[0])
+
+
+def _measured(model: SentimentModel, scored: DataFrame, settings: Settings) -> SentimentRun:
+    # Nine rows; fixing them here spares every later use a pass over the reviews.
+    cells = confusion_matrix(scored.where(is_labelled() & is_held_out(settings))).toArrow()
+    matrix = scored.sparkSession.createDataFrame(cells).coalesce(1)
+    report = classification_report(matrix)
+    if log.isEnabledFor(logging.INFO):
+        for result in (report, matrix):
+            log.info("on held-out reviews:\n%s", result.toPandas().to_string(index=False))
+    return SentimentRun(model, matrix, report)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbackmart.functions.measures import total
@@ -33,54 +33,38 @@ ALLOWED_VALUES = {"order_status": ORDER_STATUSES, "sentiment": SENTIMENTS}
 
 def load_report(feed: DataFrame, raw: Tables) -> DataFrame:
     """Per file and raw table: its invalid, keyless, already stored, duplicate and new lines."""
-    offers = [
-        F.struct(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"))
-        for table in RAW_TABLES
+    stored_keys = [
+        raw[table].select(F.lit(table_no).alias("table_no"), F.col(table.key).alias("key"))
+        for table_no, table in enumerate(RAW_TABLES)
     ]
-    stored = [
-        raw[table].select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("key"),
-            F.lit(True).alias("is_stored"),
-        )
-        for table in RAW_TABLES
-    ]
-    outcome = (
-        F.when(F.col("is_invalid"), "invalid")
-        .when(F.col("key").isNull(), "null_key")
-        .when(F.col("is_stored"), "stored_key")
-        .otherwise("new_key")
-    )
-    # A key's lines shrink to one row per file before the join, however many there are.
-    per_key = (
-        per_line(feed, "file_id", is_invalid().alias("is_invalid"), *(t.key for t in RAW_TABLES))
-        .select("file_id", "line_no", "is_invalid", F.inline(F.array(offers)))
-        .groupBy("table_name", "key", "file_id", "is_invalid")
+    stored = reduce(DataFrame.unionByName, stored_keys).withColumn("is_stored", F.lit(True))
+    keys = [table.key for table in RAW_TABLES]
+    # However many lines a key has, they shrink to two rows per file before the join and window.
+    offers = (
+        per_line(feed, "file_id", is_invalid().alias("is_invalid"), *keys)
+        .select("*", F.posexplode(F.array(keys)).alias("table_no", "key"))
+        .groupBy("table_no", "key", "file_id", "is_invalid")
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
-        .join(reduce(DataFrame.unionByName, stored), ["table_name", "key"], "left")
-        .withColumn("outcome", outcome)
     )
-    winners = (
-        per_key.where(F.col("outcome") == "new_key")
-        .groupBy("table_name", "key")
-        .agg(F.min_by("file_id", "line_no").alias("file_id"))
-        .withColumns({"outcome": F.lit("inserted"), "lines": F.lit(1)})
-    )
-
-    def lines(*outcomes: str) -> Column:
-        return total("lines", where=F.col("outcome").isin(*outcomes))
-
+    precedence = Window.partitionBy("table_no", "key").orderBy("is_invalid", "line_no")
+    is_valid = ~F.col("is_invalid")
+    is_new = is_valid & F.col("key").isNotNull() & F.col("is_stored").isNull()
+    inserted = F.count_if(is_new & (F.col("place") == 1))
+    table_name = F.get(F.lit([table.name for table in RAW_TABLES]), F.col("table_no"))
     return (
-        per_key.unionByName(winners, allowMissingColumns=True)
-        .groupBy("file_id", "table_name")
+        offers.join(stored, ["table_no", "key"], "left")
+        .withColumn("place", F.row_number().over(precedence))
+        .groupBy("file_id", "table_no")
         .agg(
-            lines("invalid", "null_key", "stored_key", "new_key").alias("line_count"),
-            lines("invalid").alias("invalid_lines"),
-            lines("null_key").alias("null_key_lines"),
-            lines("stored_key").alias("stored_key_lines"),
-            (lines("new_key") - lines("inserted")).alias("duplicate_lines"),
-            lines("inserted").alias("inserted_lines"),
+            table_name.alias("table_name"),
+            total("lines").alias("line_count"),
+            total("lines", ~is_valid).alias("invalid_lines"),
+            total("lines", is_valid & F.col("key").isNull()).alias("null_key_lines"),
+            total("lines", is_valid & F.col("is_stored")).alias("stored_key_lines"),
+            (total("lines", is_new) - inserted).alias("duplicate_lines"),
+            inserted.alias("inserted_lines"),
         )
+        .drop("table_no")
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbackmart.plans.sentiment import (
+    SCORED_REVIEWS,
     current_model,
     publish_model,
-    score_reviews,
     train_and_score,
     train_and_test,
 )
@@ -60,9 +60,9 @@ def review_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the model, export its predictions as CSV, and return them."""
-    data = TableFolder(spark, data_dir)
-    run = train_and_score(data[REVIEW_DIM], Lexicon(data[LEXICON]), empty_store(spark, CSV))
-    return score_reviews(run, data[REVIEW_DIM])
+    data, models = TableFolder(spark, data_dir), empty_store(spark)
+    train_and_score(data[REVIEW_DIM], Lexicon(data[LEXICON]), models, empty_store(spark, CSV))
+    return models.snapshot()[SCORED_REVIEWS]
 
 
 def sentiment_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedbackmart.reports import text as reports
 from feedbackmart.schema import LEXICON, RAW_FEEDBACK, REVIEW_DIM
+from feedbackmart.sentiment.english import derive_lexicon
 from feedbackmart.sentiment.lexicon import Lexicon, preprocess
 from feedbackmart.sentiment.tfidf import Vectorizer, commonest_terms, indexed
 from feedbackmart.sources.store import TableFolder
@@ -54,6 +55,11 @@ GROUP BY review_id
 """
 
 
+def derived_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop words and plural lemmas drawn from the reviews, for sites without language data."""
+    return derive_lexicon(TableFolder(spark, data_dir)[REVIEW_DIM])
+
+
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5000 commonest review terms with their inverse document frequencies."""
     data = TableFolder(spark, data_dir)

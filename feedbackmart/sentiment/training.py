@@ -131,6 +131,7 @@ def _fit(examples: DataFrame, variants: Sequence[Settings], scratch: Scratch) ->
             standardization=False,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
+            rawPredictionCol="",
         )
         return PipelineModel([*vectorizer.stages, estimator.fit(features)])
 

@@ -58,7 +58,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Find each file's first line on the executors; the result is as long as the file listing."""
     first_lines = (
         spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedbackmart.functions.rules import is_invalid
-from feedbackmart.plans.raw_load import stage_lines, with_lineage
+from feedbackmart.plans.raw_load import check_lines, stage_lines, with_lineage
 from feedbackmart.plans.warehouse_load import load_warehouse
 from feedbackmart.schema import RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES, Table
 from feedbackmart.session import run_together
@@ -32,8 +31,8 @@ def load_raw_batch(batch: DataFrame, store: Store, stream: str) -> Commit:
     """
     draft = store.begin(stream)
     with Scratch(store.spark) as scratch:
-        lines = scratch.keep(batch)
-        _withdraw_overtaken_rows(draft, lines.where(~is_invalid()))
+        lines = scratch.keep(check_lines(batch))
+        _withdraw_overtaken_rows(draft, lines.where("is_valid"))
         stage_lines(draft, lines)
     return draft.commit()
 
@@ -51,8 +50,7 @@ def start_warehouse_load(
         current = raw()
         tables = {table: current[table] for table in (RAW_CUSTOMER, RAW_CATEGORY)}
         with Scratch(warehouse.spark) as scratch:
-            # A file that is delivered twice may bring both copies of a row in one batch.
-            load_warehouse({**tables, RAW_FEEDBACK: scratch.keep(batch.distinct())}, warehouse)
+            load_warehouse({**tables, RAW_FEEDBACK: scratch.keep(batch)}, warehouse)
 
     return run.start(feedback, load)
 
