@@ -13,13 +13,13 @@ from feedbackmart.plans.exports import export_flat, export_reports
 from feedbackmart.plans.flow import STAGES, Site, run_flow
 from feedbackmart.plans.maintenance import compact_dates, merge_folders
 from feedbackmart.quality.integrity import orphan_counts
-from feedbackmart.queries.catalog import QUERIES
+from feedbackmart.queries.catalog import QUERIES, writes_tables
 from feedbackmart.schema import FEED, LEXICON, RAW_TABLES, STAR_TABLES
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.session import build_session
 from feedbackmart.sources.formats import CSV, PARQUET
 from feedbackmart.sources.store import TableFolder
-from feedbackmart.streaming.loads import start_raw_load
+from feedbackmart.streaming.loads import start_both_loads
 from feedbackmart.streaming.runner import Run, read_stream
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -43,10 +43,10 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Load numbered CSV files into the raw tables as they arrive."""
-    feed = read_stream(spark, args.input, FEED, CSV)
-    progress = Run(f"{args.site}/checkpoints/raw_load", args.every)
-    start_raw_load(feed, Site(spark, args.site).raw, progress).awaitTermination()
+    """Load numbered CSV files into the raw tables and the warehouse as they arrive."""
+    site, feed = Site(spark, args.site), read_stream(spark, args.input, FEED, CSV)
+    progress = Run.beside(site.raw, args.every)
+    start_both_loads(feed, site.raw, site.warehouse, progress).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -94,9 +94,10 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query on a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.tables)
-    if args.output:
-        PARQUET.write(result, args.output)
+    options = {"out_dir": args.out_dir} if writes_tables(args.name) else {}
+    result = QUERIES[args.name](spark, args.tables, **options)
+    if args.result:
+        PARQUET.write(result, args.result)
     else:
         result.show()
 
@@ -134,7 +135,8 @@ def build_parser() -> ArgumentParser:
     sub = add(query, on_site=False)
     sub.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     sub.add_argument("--tables", required=True, help="a folder of <table>.parquet")
-    sub.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
+    sub.add_argument("--out-dir", help="where a query that writes keeps its tables between runs")
+    sub.add_argument("--result", help="a new Parquet folder (default: show the first rows)")
     return parser
 
 

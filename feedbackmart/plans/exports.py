@@ -40,5 +40,5 @@ def export_flat(star: Tables, target: Store) -> DataFrame:
 
 
 def export_reports(star: Tables, target: Store, as_of: datetime) -> dict[str, DataFrame]:
-    """Write the seven standard reports. Pass a snapshot, and they all see the same state."""
+    """Write the seven standard reports, all on one state of the warehouse."""
     return publish(standard_reports(star, as_of), target, "reports")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedbackmart.plans.exports import export_warehouse
 from feedbackmart.plans.raw_load import load_files
 from feedbackmart.plans.sentiment import SentimentRun, publish_derived_lexicon, train_and_score
-from feedbackmart.plans.warehouse_load import load_warehouse
+from feedbackmart.plans.warehouse_load import load_changes
 from feedbackmart.schema import RAW_TABLES, REVIEW_DIM, STAR_TABLES
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.training import Settings
@@ -93,7 +93,7 @@ def run_flow(
         run.raw = load_files(input_dir, site.raw, plain=plain, strict=strict)
         on_step("raw")
     if "warehouse" in stages:
-        run.warehouse = load_warehouse(site.raw.snapshot(), site.warehouse, on_written=on_step)
+        run.warehouse = load_changes(site.raw.snapshot(), site.warehouse, on_written=on_step)
         on_step("warehouse")
     star = site.warehouse.snapshot()
     if "sentiment" in stages:

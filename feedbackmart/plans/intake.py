@@ -1,56 +1,81 @@
-"""Giving plain CSV files their place in the order of delivery."""
+"""Telling new delivered files from those already loaded, and numbering the lines of plain ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackmart.operators.lookup import lookup
 from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
 from feedbackmart.sources.deliveries import read_by_header
+from feedbackmart.sources.files import path_of_uri
 from feedbackmart.sources.scratch import Scratch
-from feedbackmart.sources.store import Store
+from feedbackmart.sources.store import Draft
 
+# ``received_at`` is the file's modification time in UTC; ``file_no`` counts up in that order.
 DELIVERED_FILES = Table.of(
-    "delivered_files", "file_id", file_path=T.StringType(), modified_at=T.TimestampType()
+    "delivered_files",
+    file_no=T.LongType(),
+    file_path=T.StringType(),
+    file_size=T.LongType(),
+    received_at=T.TimestampNTZType(),
 )
 
-# A line number is the file's id followed by ten decimal digits for the row within the file.
+# A plain file's line numbers are its number followed by ten digits for the row within it.
 _LINES_PER_FILE = 10**10
 
 _PLAIN_LAYOUT = Table("plain_file", T.StructType([FEED.schema[name] for name in DELIVERED_FIELDS]))
-_FILE_IDENTITY = ["modified_at", "file_path"]
 
 
-def number_plain_files(path: str, store: Store, scratch: Scratch) -> DataFrame:
-    """Read plain files as a feed, in order of modification time, then name, then row.
+@dataclass(frozen=True)
+class Delivery:
+    """New files, as paths to read and as rows of ``delivered_files``."""
+
+    paths: list[str]
+    files: DataFrame
+
 
-    The store remembers each file's id, so reading a file again gives the same line numbers.
-    A file that was overwritten since counts as a new delivery.
+def take_delivery(path: str, draft: Draft) -> Delivery | None:
+    """Register the files under ``path`` that the store has not loaded; None if there are none.
+
+    The register is published with the rows, so the files of a failed load stay new. A file that
+    was overwritten counts as new. No content is read, and no more is collected than the listing
+    that Spark holds anyway to plan a read.
     """
-    rows = scratch.keep(read_by_header(store.spark, path, _PLAIN_LAYOUT))
+    spark = draft.store.spark
+    received_at = F.expr("timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    listing = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select("_metadata", F.unix_millis("modificationTime").alias("millis"))
+        .select("_metadata.file_path", "_metadata.file_size", received_at.alias("received_at"))
+    )
+    known = draft[DELIVERED_FILES]
+    new = listing.join(known, DELIVERED_FILES.attributes, "left_anti").toArrow()
+    if not new.num_rows:
+        return None
+    in_order = new.sort_by([("received_at", "ascending"), ("file_path", "ascending")])
+    counted = in_order.append_column("place", pa.array(range(1, new.num_rows + 1)))
+    highest_no = known.agg(F.coalesce(F.max("file_no"), F.lit(0))).scalar()
+    files = spark.createDataFrame(counted, listing.withColumn("place", F.lit(0)).schema)
+    numbered = files.withColumn("file_no", highest_no + F.col("place"))
+    paths = [path_of_uri(uri) for uri in in_order["file_path"].to_pylist()]
+    return Delivery(paths, draft.append(DELIVERED_FILES, numbered))
+
+
+def read_plain_files(delivery: Delivery, scratch: Scratch) -> DataFrame:
+    """Read plain files as a feed, ordered by modification time, then path, then row."""
+    rows = scratch.keep(read_by_header(delivery.files.sparkSession, delivery.paths, _PLAIN_LAYOUT))
     starts = rows.groupBy("file_path").agg(F.min("position").alias("first_position"))
-    files = scratch.keep(_register_files(path, store).join(starts, "file_path"))
+    files = scratch.keep(delivery.files.join(starts, "file_path"))
     row_in_file = F.col("position") - F.col("first_position") + 1
-    utc_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return lookup(rows, {"file_path": files}, row_id="position").select(
-        (F.col("file_id") * _LINES_PER_FILE + row_in_file).alias("line_no"),
-        "file_id",
-        (utc_epoch + F.make_dt_interval(secs=F.unix_seconds("modified_at"))).alias("received_at"),
+        (F.col("file_no") * _LINES_PER_FILE + row_in_file).alias("line_no"),
+        F.col("file_no").alias("file_id"),
+        "received_at",
         *DELIVERED_FIELDS,
     )
-
-
-def _register_files(path: str, store: Store) -> DataFrame:
-    """The files under ``path`` with their ids; files not seen before get the next ones."""
-    listing = store.spark.read.format("binaryFile").load(path)
-    present = listing.select("_metadata.file_path", F.col("modificationTime").alias("modified_at"))
-    draft = store.begin("register_files")
-    known = draft[DELIVERED_FILES]
-    highest_id = known.agg(F.coalesce(F.max("file_id"), F.lit(0))).scalar()
-    # One row per new file: no larger than the listing that Spark holds to plan the read.
-    place = F.row_number().over(Window.orderBy(*_FILE_IDENTITY))
-    unknown = present.join(known, _FILE_IDENTITY, "left_anti")
-    draft.append(DELIVERED_FILES, unknown.withColumn("file_id", highest_id + place))
-    return draft.commit().after[DELIVERED_FILES].join(present, _FILE_IDENTITY, "left_semi")

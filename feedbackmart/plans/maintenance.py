@@ -49,8 +49,10 @@ def merge_folders(store: Store) -> Commit:
     draft = store.begin("merge_folders")
 
     def merge(name: str) -> None:
-        paths = map(literal_path, draft.before.paths(name))
-        rows = store.spark.read.parquet(*paths, mergeSchema=True)
+        # The first folder may be an adopted table with a partition layout of its own.
+        first, *later = map(literal_path, draft.before.paths(name))
+        reader = store.spark.read.option("mergeSchema", True)
+        rows = reader.parquet(*later).unionByName(reader.parquet(first), allowMissingColumns=True)
         draft.replace(Table(name, rows.schema), rows)
 
     scattered = [name for name, folders in draft.folders.items() if len(folders) > 1]

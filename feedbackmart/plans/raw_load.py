@@ -20,7 +20,7 @@ from feedbackmart.functions.rules import is_invalid, violations
 from feedbackmart.functions.values import empty_text_as_null
 from feedbackmart.operators.keyed import new_rows, per_line, unseen
 from feedbackmart.operators.lookup import lookup
-from feedbackmart.plans.intake import number_plain_files
+from feedbackmart.plans.intake import read_plain_files, take_delivery
 from feedbackmart.schema import (
     AMOUNT_COLUMNS,
     COLUMN_TYPES,
@@ -53,16 +53,20 @@ def check_lines(feed: DataFrame) -> DataFrame:
 
 
 def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = False) -> Commit:
-    """Load the CSV files under ``path``, parsing them once for all tables.
+    """Load the CSV files under ``path`` that are new to the store, parsing each of them once.
 
     ``plain`` reads files without line numbers; ``strict`` refuses a whole file for one bad line.
     """
-    with Scratch(store.spark) as scratch:
-        if plain:
-            feed = number_plain_files(path, store, scratch)
-        else:
-            feed = scratch.keep(check_lines(read_numbered_files(store.spark, path)))
-        return load_whole_files(feed, store) if strict else load_lines(feed, store)
+    draft = store.begin("raw_load")
+    if delivery := take_delivery(path, draft):
+        with Scratch(store.spark) as scratch:
+            if plain:
+                feed = read_plain_files(delivery, scratch)
+            else:
+                feed = scratch.keep(check_lines(read_numbered_files(store.spark, delivery.paths)))
+            stage = _stage_whole_files if strict else stage_lines
+            stage(draft, feed)
+    return draft.commit()
 
 
 def load_lines(feed: DataFrame, store: Store) -> Commit:
@@ -95,16 +99,7 @@ def quarantine_lines(feed: DataFrame, store: Store) -> Commit:
 def load_whole_files(feed: DataFrame, store: Store) -> Commit:
     """Load each file all or nothing, and list the refused ones with their first bad line."""
     draft = store.begin("raw_load_strict")
-    with Scratch(store.spark) as scratch:
-        refused = scratch.keep(_first_faults(feed))
-        marked = lookup(feed, optional={"file_id": refused.drop("line_no")}, row_id="line_no")
-        accepted = marked.where(F.col("reason").isNull()).withColumn("is_valid", F.lit(True))
-        newly_refused = unseen(refused, draft[REFUSED_FILES], "file_id")
-        jobs = [
-            partial(_insert, draft, accepted, RAW_TABLES),
-            partial(draft.append, REFUSED_FILES, newly_refused),
-        ]
-        run_together(store.spark, jobs)
+    _stage_whole_files(draft, feed)
     return draft.commit()
 
 
@@ -139,6 +134,19 @@ def load_by_header(path: str, store: Store, table: Table) -> Commit:
     return draft.commit()
 
 
+def _stage_whole_files(draft: Draft, feed: DataFrame) -> None:
+    with Scratch(draft.store.spark) as scratch:
+        refused = scratch.keep(_first_faults(feed))
+        marked = lookup(feed, optional={"file_id": refused.drop("line_no")}, row_id="line_no")
+        accepted = marked.where(F.col("reason").isNull()).withColumn("is_valid", F.lit(True))
+        newly_refused = unseen(refused, draft[REFUSED_FILES], "file_id")
+        jobs = [
+            partial(_insert, draft, accepted, RAW_TABLES),
+            partial(draft.append, REFUSED_FILES, newly_refused),
+        ]
+        run_together(draft.store.spark, jobs)
+
+
 def _invalid_lines(feed: DataFrame) -> DataFrame:
     return check_lines(feed).where(~F.col("is_valid"))
 

@@ -38,13 +38,21 @@ class SentimentRun:
     confusion_matrix: DataFrame
     classification_report: DataFrame
 
+    def results(self) -> dict[str, DataFrame]:
+        return {
+            "classification_report": self.classification_report,
+            "confusion_matrix": self.confusion_matrix,
+        }
+
 
 def train_and_test(
-    reviews: DataFrame, lexicon: Lexicon, settings: Settings = Settings()
+    reviews: DataFrame, lexicon: Lexicon, results: Store, settings: Settings = Settings()
 ) -> SentimentRun:
-    """Train without the held-out reviews, then measure the model on them. Writes no table."""
+    """Train without the held-out reviews, measure the model on them and publish the scores."""
     model = train(reviews.where(~is_held_out(settings)), lexicon, settings)
-    return _measured(model, model.score(reviews, "review_id"), settings)
+    run = _measured(model, model.score(reviews, "review_id"), settings)
+    publish(run.results(), results, "evaluation")
+    return run
 
 
 def train_and_score(
@@ -70,11 +78,7 @@ def train_and_score(
     scored = draft.commit().after[SCORED_REVIEWS]
 
     run = _measured(model, scored, settings)
-    outputs = {
-        PREDICTIONS.name: scored.select(PREDICTIONS.columns),
-        "classification_report": run.classification_report,
-        "confusion_matrix": run.confusion_matrix,
-    }
+    outputs = {PREDICTIONS.name: scored.select(PREDICTIONS.columns), **run.results()}
     publish(outputs, exports, "sentiment")
     return run
 

@@ -1,8 +1,11 @@
 """Ready-made entry points over a folder of Parquet tables.
 
-Each is a function ``(spark, data_dir) -> DataFrame``. ``data_dir`` is only read. A job that
-writes starts from the tables there, writes below ``spark.checkpoint.dir`` and returns its result
-from what it wrote.
+Each is a function ``(spark, data_dir) -> DataFrame``, and ``data_dir`` is only read.
+
+A job that writes starts from the tables there, writes to ``out_dir`` and returns its result from
+what it wrote. Given the same ``out_dir`` again, it carries on from that state: a load adds only
+what is new, a stream resumes and an export replaces the earlier one. Without ``out_dir`` it uses
+a new folder below ``spark.checkpoint.dir``.
 
 Where SQL can state a result, a ``*_SQL`` constant next to the function does, in DuckDB's dialect.
 It is written independently of the Spark code, and the tests compare the two.

@@ -19,6 +19,11 @@ QUERIES: dict[str, Query] = {
 }
 
 
+def writes_tables(name: str) -> bool:
+    """Whether the named query is a job that takes an ``out_dir``."""
+    return "out_dir" in inspect.signature(QUERIES[name]).parameters
+
+
 def equivalent_sql(name: str) -> str | None:
     """The SQL that states the named query's result, if SQL can."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedbackmart.operators import cleaning
 from feedbackmart.plans.warehouse_load import REJECTED_FEEDBACK, quarantine_rejects
-from feedbackmart.queries.common import CLEAN_CTE, empty_store
+from feedbackmart.queries.common import CLEAN_CTE, output_store
 from feedbackmart.schema import RAW_CUSTOMER, WIDE_FEEDBACK
 from feedbackmart.sources.store import TableFolder
 
@@ -61,9 +61,10 @@ SELECT {", ".join(WIDE_FEEDBACK.columns)} FROM clean LEFT JOIN raw_category USIN
 """
 
 
-def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the raw feedback that cleaning drops; list each row with its reason."""
-    quarantine = quarantine_rejects(TableFolder(spark, data_dir), empty_store(spark)).after
+    store = output_store(spark, out_dir, "quarantine")
+    quarantine = quarantine_rejects(TableFolder(spark, data_dir), store).after
     return quarantine[REJECTED_FEEDBACK].select("feedback_id", "reason", "failed_tests")
 
 

@@ -10,14 +10,17 @@ from feedbackmart.sources.scratch import new_work_folder
 from feedbackmart.sources.store import Store, TableFolder
 
 
-def empty_store(spark: SparkSession, file_format: FileFormat = PARQUET) -> Store:
-    """A new store in the shared work folder."""
-    return Store(spark, new_work_folder(spark, "store"), file_format)
+def output_store(
+    spark: SparkSession, out_dir: str | None, name: str, file_format: FileFormat = PARQUET
+) -> Store:
+    """The store ``name`` in ``out_dir``, or a new one in the shared work folder."""
+    root = f"{out_dir}/{name}" if out_dir else new_work_folder(spark, name)
+    return Store(spark, root, file_format)
 
 
-def store_with(data: TableFolder, *tables: Table) -> Store:
-    """A new store that starts from the given tables of ``data``."""
-    return empty_store(data.spark).adopt(data, tables)
+def seeded_store(data: TableFolder, out_dir: str | None, name: str, *tables: Table) -> Store:
+    """An output store that starts from the given tables of ``data`` where it lacks them."""
+    return output_store(data.spark, out_dir, name).adopt(data, tables)
 
 
 # Delivered rows with empty text as null (rows), once per line (lines), the rules that they

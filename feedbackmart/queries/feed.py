@@ -9,7 +9,7 @@ from feedbackmart.operators.keyed import per_line
 from feedbackmart.plans.raw_load import QUARANTINE, quarantine_lines
 from feedbackmart.quality import feed as checks
 from feedbackmart.quality import profile, repairs
-from feedbackmart.queries.common import FEED_CTES, empty_store
+from feedbackmart.queries.common import FEED_CTES, output_store
 from feedbackmart.schema import DATE_COLUMNS, DELIVERED_FIELDS, FEED, RAW_CUSTOMER
 from feedbackmart.sources.store import TableFolder
 
@@ -18,10 +18,12 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)[FEED]
 
 
-def feed_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_rule_violations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Quarantine the lines that the stored tables would refuse; list each offending value."""
-    quarantined = quarantine_lines(_feed(spark, data_dir), empty_store(spark)).after[QUARANTINE]
-    findings = quarantined.select("line_no", "file_id", F.inline("violations"))
+    raw = quarantine_lines(_feed(spark, data_dir), output_store(spark, out_dir, "raw")).after
+    findings = raw[QUARANTINE].select("line_no", "file_id", F.inline("violations"))
     return findings.select("line_no", "column_name", "file_id", "rule_name")
 
 

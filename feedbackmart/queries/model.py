@@ -12,7 +12,7 @@ from feedbackmart.plans.sentiment import (
     train_and_score,
     train_and_test,
 )
-from feedbackmart.queries.common import empty_store
+from feedbackmart.queries.common import output_store
 from feedbackmart.reports.text import predicted_trend
 from feedbackmart.schema import LEXICON, RAW_FEEDBACK, REVIEW_DIM
 from feedbackmart.sentiment import evaluation
@@ -45,31 +45,41 @@ def warehouse_model(data: TableFolder) -> SentimentModel:
     return train(data[REVIEW_DIM], Lexicon(data[LEXICON]))
 
 
-def saved_warehouse_model(data: TableFolder) -> SentimentModel:
+def saved_warehouse_model(data: TableFolder, out_dir: str | None) -> SentimentModel:
     """The same model after it has been published and loaded again."""
-    models = empty_store(data.spark)
+    models = output_store(data.spark, out_dir, "models")
     publish_model(warehouse_model(data), models)
     return current_model(models)
 
 
+def _tested(data: TableFolder, out_dir: str | None) -> SentimentRun:
+    results = output_store(data.spark, out_dir, "evaluation", CSV)
+    return train_and_test(data[REVIEW_DIM], Lexicon(data[LEXICON]), results)
+
+
 def review_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable split of the reviews into 80% for training and 20% for testing."""
     reviews = TableFolder(spark, data_dir)[REVIEW_DIM]
     return reviews.select("review_id", "sentiment", (~is_held_out()).alias("is_train"))
 
 
-def sentiment_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_train_and_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train and evaluate the model, export its predictions as CSV, and return them."""
-    data, models = TableFolder(spark, data_dir), empty_store(spark)
-    train_and_score(data[REVIEW_DIM], Lexicon(data[LEXICON]), models, empty_store(spark, CSV))
+    data = TableFolder(spark, data_dir)
+    models = output_store(spark, out_dir, "models")
+    exports = output_store(spark, out_dir, "exports", CSV)
+    train_and_score(data[REVIEW_DIM], Lexicon(data[LEXICON]), models, exports)
     return models.snapshot()[SCORED_REVIEWS]
 
 
-def sentiment_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per label: the held-out confusion matrix and scores. The averages over labels are logged."""
+def sentiment_holdout_evaluation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Per label: the held-out confusion matrix and scores. Their averages are written as well."""
     data = TableFolder(spark, data_dir)
-    run = train_and_test(data[REVIEW_DIM], Lexicon(data[LEXICON]))
-    scores = evaluation.label_scores(run.confusion_matrix)
+    scores = evaluation.label_scores(_tested(data, out_dir).confusion_matrix)
     labelled = (
         data[REVIEW_DIM]
         .where(is_labelled())
@@ -80,10 +90,11 @@ def sentiment_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     return counted.select("true_label", "labelled_count", *scores.columns[1:])
 
 
-def sentiment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_classification_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The model's held-out scores with macro and weighted averages, shaped like the baseline's."""
-    data = TableFolder(spark, data_dir)
-    return train_and_test(data[REVIEW_DIM], Lexicon(data[LEXICON])).classification_report
+    return _tested(TableFolder(spark, data_dir), out_dir).classification_report
 
 
 def sentiment_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +108,14 @@ def sentiment_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(data[REVIEW_DIM], Lexicon(data[LEXICON]))
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save the model, load it again and label every raw feedback text with it."""
     data = TableFolder(spark, data_dir)
     texts = data[RAW_FEEDBACK].select("feedback_id", "sentiment", "review_text")
     present = texts.where(F.col("review_text").isNotNull())
-    return saved_warehouse_model(data).score(present, "feedback_id").drop("review_text")
+    return saved_warehouse_model(data, out_dir).score(present, "feedback_id").drop("review_text")
 
 
 def predicted_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:

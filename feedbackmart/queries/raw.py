@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedbackmart.plans.raw_load import file_outcomes, load_whole_files, merge_table, with_lineage
 from feedbackmart.quality.feed import load_report
-from feedbackmart.queries.common import FEED_CTES, OFFER_CTES, store_with
+from feedbackmart.queries.common import FEED_CTES, OFFER_CTES, seeded_store
 from feedbackmart.schema import FEED, RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES, Table
 from feedbackmart.sources.store import TableFolder, Tables
 
@@ -34,9 +34,9 @@ GROUP BY ALL
 """
 
 
-def _merged(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    data = TableFolder(spark, data_dir)
-    return merge_table(data[FEED], store_with(data, table), table).with_new_flag(table)
+def _merged(data: TableFolder, out_dir: str | None, table: Table) -> DataFrame:
+    raw = seeded_store(data, out_dir, "raw", table)
+    return merge_table(data[FEED], raw, table).with_new_flag(table)
 
 
 def _merged_sql(table: Table) -> str:
@@ -59,34 +59,35 @@ QUALIFY row_number() OVER (PARTITION BY {table.key} ORDER BY line_no) = 1
 """
 
 
-def raw_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_customer_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw customer table after inserting the feed's unknown customers."""
-    return _merged(spark, data_dir, RAW_CUSTOMER)
+    return _merged(TableFolder(spark, data_dir), out_dir, RAW_CUSTOMER)
 
 
 RAW_CUSTOMER_MERGE_SQL = _merged_sql(RAW_CUSTOMER)
 
 
-def raw_feedback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_feedback_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw feedback table after inserting the feed's unknown feedback entries."""
-    return _merged(spark, data_dir, RAW_FEEDBACK)
+    return _merged(TableFolder(spark, data_dir), out_dir, RAW_FEEDBACK)
 
 
 RAW_FEEDBACK_MERGE_SQL = _merged_sql(RAW_FEEDBACK)
 
 
-def raw_category_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_category_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw category table after inserting the feed's unknown categories."""
-    return _merged(spark, data_dir, RAW_CATEGORY)
+    return _merged(TableFolder(spark, data_dir), out_dir, RAW_CATEGORY)
 
 
 RAW_CATEGORY_MERGE_SQL = _merged_sql(RAW_CATEGORY)
 
 
-def raw_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_load_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each delivered file all or nothing, and tell per file what became of it."""
     data = TableFolder(spark, data_dir)
-    return file_outcomes(data[FEED], load_whole_files(data[FEED], store_with(data, *RAW_TABLES)))
+    raw = seeded_store(data, out_dir, "raw", *RAW_TABLES)
+    return file_outcomes(data[FEED], load_whole_files(data[FEED], raw))
 
 
 RAW_LOAD_STRICT_SQL = f"""

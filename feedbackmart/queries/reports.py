@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feedbackmart.functions.measures import total
 from feedbackmart.plans.exports import export_reports
-from feedbackmart.queries.common import empty_store
+from feedbackmart.queries.common import output_store
 from feedbackmart.reports import approximate, identity, insights, standard
 from feedbackmart.schema import CUSTOMER_DIM
+from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.scratch import new_work_folder
 from feedbackmart.sources.store import TableFolder
 
@@ -112,9 +113,12 @@ GROUP BY ALL
 """
 
 
-def report_suite(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def report_suite(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Write the seven standard reports; return each one's groups and the facts counted in them."""
-    written = export_reports(TableFolder(spark, data_dir), empty_store(spark), as_of)
+    target = output_store(spark, out_dir, "reports", CSV)
+    written = export_reports(TableFolder(spark, data_dir), target, as_of)
     sizes = []
     for number, report in enumerate(written.values(), start=1):
         counts = [F.col(name) for name, kind in report.dtypes if kind == "bigint"]

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedbackmart.operators.star import flatten
-from feedbackmart.queries.common import CLEAN_CTE, FEED_CTES, empty_store, store_with
+from feedbackmart.queries.common import CLEAN_CTE, FEED_CTES, output_store, seeded_store
 from feedbackmart.queries.model import saved_warehouse_model
 from feedbackmart.queries.raw import WINNING_LINES_SQL, winning_lines
 from feedbackmart.schema import (
@@ -19,7 +19,6 @@ from feedbackmart.schema import (
     STAR_TABLES,
     Table,
 )
-from feedbackmart.sources.scratch import new_work_folder
 from feedbackmart.sources.store import TableFolder
 from feedbackmart.streaming import counts, loads, ranking, scoring
 from feedbackmart.streaming.runner import Run, read_stream
@@ -32,31 +31,28 @@ def _stream(data: TableFolder, table: Table) -> DataFrame:
     return read_stream(data.spark, data.path(table), table)
 
 
-def _single_run(spark: SparkSession) -> Run:
-    return Run(checkpoint=new_work_folder(spark, "stream"))
-
-
-def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed into the three raw tables; return each added row's winning line."""
     data = TableFolder(spark, data_dir)
-    raw = store_with(data, *RAW_TABLES)
-    start = raw.snapshot()
-    loads.start_raw_load(_stream(data, FEED), raw, _single_run(spark)).awaitTermination()
-    return winning_lines(raw.snapshot().since(start))
+    raw = seeded_store(data, out_dir, "raw", *RAW_TABLES)
+    loads.start_raw_load(_stream(data, FEED), raw, Run.beside(raw)).awaitTermination()
+    return winning_lines(raw.snapshot().without_adopted())
 
 
 STREAM_RAW_LOAD_SQL = WINNING_LINES_SQL
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stream raw feedback into the star schema; return the added facts with their dates."""
     data = TableFolder(spark, data_dir)
-    warehouse = store_with(data, *STAR_TABLES)
-    start = warehouse.snapshot()
-    feedback, run = _stream(data, RAW_FEEDBACK), _single_run(spark)
+    warehouse = seeded_store(data, out_dir, "warehouse", *STAR_TABLES)
+    feedback, run = _stream(data, RAW_FEEDBACK), Run.beside(warehouse)
     loads.start_warehouse_load(feedback, lambda: data, warehouse, run).awaitTermination()
     star = warehouse.snapshot()
-    return flatten(star.since(start)[FEEDBACK_FACT], star, [*ID_COLUMNS, "rating", "feedback_date"])
+    added_facts = star.without_adopted()[FEEDBACK_FACT]
+    return flatten(added_facts, star, [*ID_COLUMNS, "rating", "feedback_date"])
 
 
 STREAM_WAREHOUSE_LOAD_SQL = f"""
@@ -66,10 +62,13 @@ FROM clean ANTI JOIN feedback_fact USING (feedback_id)
 """
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Watch the arriving feed per day: volume, invalid lines, missing keys and late feedback."""
-    feed, store = _stream(TableFolder(spark, data_dir), FEED), empty_store(spark)
-    counts.start_load_monitor(feed, store, _single_run(spark)).awaitTermination()
+    feed = _stream(TableFolder(spark, data_dir), FEED)
+    store = output_store(spark, out_dir, "load_monitor")
+    counts.start_load_monitor(feed, store, Run.beside(store)).awaitTermination()
     return store.snapshot()[counts.DAILY_LINES]
 
 
@@ -84,10 +83,13 @@ GROUP BY received_day
 """
 
 
-def stream_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_sentiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep sentiment counts per month and product category current from the feed."""
-    feed, store = _stream(TableFolder(spark, data_dir), FEED), empty_store(spark)
-    counts.start_monthly_sentiment(feed, store, _single_run(spark)).awaitTermination()
+    feed = _stream(TableFolder(spark, data_dir), FEED)
+    store = output_store(spark, out_dir, "monthly_sentiment")
+    counts.start_monthly_sentiment(feed, store, Run.beside(store)).awaitTermination()
     return store.snapshot()[counts.MONTHLY_SENTIMENT]
 
 
@@ -105,11 +107,11 @@ GROUP BY ALL
 
 
 def stream_top_positive_customers(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep a ranking of the five customer names with the most positive raw feedback."""
-    data, store = TableFolder(spark, data_dir), empty_store(spark)
-    feedback, run = _stream(data, RAW_FEEDBACK), _single_run(spark)
+    data, store = TableFolder(spark, data_dir), output_store(spark, out_dir, "ranking")
+    feedback, run = _stream(data, RAW_FEEDBACK), Run.beside(store)
     ranking.start_ranking(feedback, lambda: data, store, run, as_of).awaitTermination()
     return store.snapshot()[ranking.RANKING]
 
@@ -126,9 +128,11 @@ LIMIT 5
 """
 
 
-def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train and save the model, then label every arriving line that has a text."""
-    data, store = TableFolder(spark, data_dir), empty_store(spark)
-    model = saved_warehouse_model(data)
-    scoring.start_scoring(_stream(data, FEED), model, store, _single_run(spark)).awaitTermination()
+    data, store = TableFolder(spark, data_dir), output_store(spark, out_dir, "scoring")
+    model = saved_warehouse_model(data, out_dir)
+    scoring.start_scoring(_stream(data, FEED), model, store, Run.beside(store)).awaitTermination()
     return store.snapshot()[scoring.SCORED_LINES]

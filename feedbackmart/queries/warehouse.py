@@ -10,7 +10,7 @@ from feedbackmart.plans.exports import export_flat, export_warehouse
 from feedbackmart.plans.maintenance import REPOINTED_FACTS, compact_dates
 from feedbackmart.plans.warehouse_load import load_warehouse
 from feedbackmart.quality import integrity, profile
-from feedbackmart.queries.common import CLEAN_CTE, empty_store, store_with
+from feedbackmart.queries.common import CLEAN_CTE, output_store, seeded_store
 from feedbackmart.schema import (
     CATEGORY_DIM,
     CUSTOMER_DIM,
@@ -29,9 +29,9 @@ from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.store import TableFolder
 
 
-def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    data = TableFolder(spark, data_dir)
-    return load_warehouse(data, store_with(data, table), [table]).with_new_flag(table)
+def _loaded(data: TableFolder, out_dir: str | None, table: Table) -> DataFrame:
+    warehouse = seeded_store(data, out_dir, "warehouse", table)
+    return load_warehouse(data, warehouse, [table]).with_new_flag(table)
 
 
 def _loaded_sql(table: Table, source: str = "clean") -> str:
@@ -61,58 +61,60 @@ FROM clean ANTI JOIN date_dim USING (feedback_date)
 """
 
 
-def customer_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_dim_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The customer dimension after adding the customers of clean feedback."""
-    return _loaded(spark, data_dir, CUSTOMER_DIM)
+    return _loaded(TableFolder(spark, data_dir), out_dir, CUSTOMER_DIM)
 
 
 CUSTOMER_DIM_LOAD_SQL = f"WITH {CLEAN_CTE} {_loaded_sql(CUSTOMER_DIM)}"
 
 
-def category_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_dim_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The category dimension after adding the categories of clean feedback."""
-    return _loaded(spark, data_dir, CATEGORY_DIM)
+    return _loaded(TableFolder(spark, data_dir), out_dir, CATEGORY_DIM)
 
 
 CATEGORY_DIM_LOAD_SQL = f"WITH {CLEAN_CTE} {_LOADED_CATEGORIES}"
 
 
-def product_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dim_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The product dimension after adding the products of clean feedback."""
-    return _loaded(spark, data_dir, PRODUCT_DIM)
+    return _loaded(TableFolder(spark, data_dir), out_dir, PRODUCT_DIM)
 
 
 PRODUCT_DIM_LOAD_SQL = f"WITH {CLEAN_CTE} {_loaded_sql(PRODUCT_DIM)}"
 
 
-def order_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_dim_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order dimension after adding the orders of clean feedback."""
-    return _loaded(spark, data_dir, ORDER_DIM)
+    return _loaded(TableFolder(spark, data_dir), out_dir, ORDER_DIM)
 
 
 ORDER_DIM_LOAD_SQL = f"WITH {CLEAN_CTE} {_loaded_sql(ORDER_DIM)}"
 
 
-def review_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_dim_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The review dimension after adding the reviews of clean feedback."""
-    return _loaded(spark, data_dir, REVIEW_DIM)
+    return _loaded(TableFolder(spark, data_dir), out_dir, REVIEW_DIM)
 
 
 REVIEW_DIM_LOAD_SQL = f"WITH {CLEAN_CTE} {_loaded_sql(REVIEW_DIM)}"
 
 
-def date_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dim_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each date with its lowest key, after adding the missing dates of clean feedback."""
-    return first_per_key(_loaded(spark, data_dir, DATE_DIM), "feedback_date", "date_id")
+    dates = _loaded(TableFolder(spark, data_dir), out_dir, DATE_DIM)
+    return first_per_key(dates, "feedback_date", "date_id")
 
 
 DATE_DIM_LOAD_SQL = f"WITH {CLEAN_CTE} {_LOADED_DATES}"
 
 
-def feedback_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add clean feedback to the fact table; return the added facts with their dates."""
     data = TableFolder(spark, data_dir)
-    load = load_warehouse(data, store_with(data, DATE_DIM, FEEDBACK_FACT), [FEEDBACK_FACT])
+    warehouse = seeded_store(data, out_dir, "warehouse", DATE_DIM, FEEDBACK_FACT)
+    load = load_warehouse(data, warehouse, [FEEDBACK_FACT])
     columns = [*ID_COLUMNS, "rating", "date_id", "feedback_date"]
     return flatten(load.added[FEEDBACK_FACT], load.after, columns)
 
@@ -125,10 +127,10 @@ FROM clean ANTI JOIN feedback_fact USING (feedback_id) JOIN ({_LOADED_DATES}) US
 """
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the whole star; return every fact with values from each of its dimensions."""
     data = TableFolder(spark, data_dir)
-    load = load_warehouse(data, store_with(data, *STAR_TABLES))
+    load = load_warehouse(data, seeded_store(data, out_dir, "warehouse", *STAR_TABLES))
     columns = [
         "feedback_id", "rating", "is_new", "feedback_date", "age", "email", "phone_number",
         "category_name", "order_status", "product_price", "sentiment",
@@ -156,9 +158,10 @@ LEFT JOIN ({_loaded_sql(REVIEW_DIM)}) USING (review_id)
 """
 
 
-def date_dim_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dim_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse repeated dates; return each fact's former and present date key."""
-    star = compact_dates(store_with(TableFolder(spark, data_dir), DATE_DIM, FEEDBACK_FACT)).after
+    data = TableFolder(spark, data_dir)
+    star = compact_dates(seeded_store(data, out_dir, "warehouse", DATE_DIM, FEEDBACK_FACT)).after
     columns = ["feedback_id", "old_date_id", "date_id", "feedback_date"]
     return flatten(star[REPOINTED_FACTS], star, columns)
 
@@ -216,9 +219,9 @@ FROM (SELECT feedback_id FROM raw_feedback UNION SELECT feedback_id FROM feedbac
 """
 
 
-def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_flat_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the facts with all their dimensions as one wide table, and return it."""
-    return export_flat(TableFolder(spark, data_dir), empty_store(spark))
+    return export_flat(TableFolder(spark, data_dir), output_store(spark, out_dir, "flat"))
 
 
 STAR_FLAT_EXPORT_SQL = f"""
@@ -231,10 +234,10 @@ LEFT JOIN review_dim USING (review_id)
 """
 
 
-def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the seven tables as CSV; profile each column as read back, to show it survived."""
-    exported = export_warehouse(TableFolder(spark, data_dir), empty_store(spark, CSV))
-    return profile.exact_profile(exported)
+    exports = output_store(spark, out_dir, "exports", CSV)
+    return profile.exact_profile(export_warehouse(TableFolder(spark, data_dir), exports))
 
 
 WAREHOUSE_EXPORT_SQL = " UNION ALL ".join(

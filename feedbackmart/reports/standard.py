@@ -136,9 +136,11 @@ def rating_by_quarter(star: Tables, exact: bool = False) -> DataFrame:
 def standard_reports(star: Tables, as_of: datetime) -> dict[str, DataFrame]:
     """The seven reports in their customary order, by output name.
 
-    The seventh has always shown the same figures as the sixth, and its readers expect them.
-    For a ranking of products see ``insights.consistent_products``.
+    Each table's files are listed once, so all reports see the same rows. The seventh report
+    shows the same figures as the sixth; ``insights.consistent_products`` ranks single products.
     """
+    used = (FEEDBACK_FACT, CUSTOMER_DIM, DATE_DIM, ORDER_DIM, PRODUCT_DIM, REVIEW_DIM)
+    star = {table: star[table] for table in used}
     by_quarter = rating_by_quarter(star)
     return {
         "top_positive_customers": top_positive_customers(star, as_of),

@@ -1,7 +1,10 @@
-"""A stand-in lexicon for sites that have no language data of their own."""
+"""Building a lexicon table from the reviews, for sites that have none."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,34 +28,54 @@ PLURAL_ENDINGS = (
 )
 
 # Shorter stems are mostly accidents: "gas" is no plural of "ga".
-_MIN_LEMMA_LENGTH = 3
+_MIN_SINGULAR_LENGTH = 3
 
 
-def derive_lexicon(reviews: DataFrame) -> DataFrame:
-    """A lexicon table of Spark's English stop words and the regular plurals in ``reviews``.
+def derive_lexicon(
+    reviews: DataFrame,
+    stop_words: Iterable[str] | None = None,
+    lemmatize: Callable[[str], str] | None = None,
+) -> DataFrame:
+    """A lexicon table of stop words and of the lemmas of the words in ``reviews``.
 
-    The reviews serve as the dictionary: a word is taken for a plural only if a singular that it
-    could come from occurs in them too, and the commonest such singular is its lemma.
+    ``stop_words`` defaults to Spark's English list. ``lemmatize`` plugs in any lemmatiser that
+    the executors can import; it is called once per distinct word, not once per occurrence.
+    Without one, regular plurals are reduced to their singular.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    word = F.col("word")
-    counts = (
-        spread(reviews)
-        .select(F.explode(words("review_text")).alias("word"))
-        .where(~word.isin(stop_words) & (F.length(word) >= _MIN_LEMMA_LENGTH))
-        .groupBy("word")
-        .count()
+    if stop_words is None:
+        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    stop_list = constant(sorted(set(stop_words)), "array<string>")
+    stops = reviews.sparkSession.tvf.explode(stop_list).toDF("word")
+    occurrences = spread(reviews).select(F.explode(words("review_text")).alias("word"))
+    counts = occurrences.groupBy("word").count().join(stops, "word", "left_anti")
+    lemmas = _lemmas_by(lemmatize, counts) if lemmatize else _singulars(counts)
+    return lemmas.select("word", F.lit(False).alias("is_stop"), "lemma").unionByName(
+        stops.withColumn("is_stop", F.lit(True)), allowMissingColumns=True
     )
-    singulars = [
-        F.when(word.endswith(plural) & ~word.endswith("ss"), F.regexp_replace(word, f"{plural}$", one))
-        for plural, one in PLURAL_ENDINGS
+
+
+def _lemmas_by(lemmatize: Callable[[str], str], counts: DataFrame) -> DataFrame:
+    @F.pandas_udf("string")
+    def lemma(batch: pd.Series) -> pd.Series:
+        return batch.map(lemmatize)
+
+    # Nondeterministic only to keep Catalyst from moving the call below the grouping.
+    lemmas = counts.select("word", lemma.asNondeterministic()("word").alias("lemma"))
+    return lemmas.where(F.col("lemma") != F.col("word"))
+
+
+def _singulars(counts: DataFrame) -> DataFrame:
+    """For each plural, the commonest singular that it could come from and that occurs too."""
+    word = F.col("word")
+    guesses = [
+        F.when(word.endswith(plural), F.regexp_replace(word, f"{plural}$", singular))
+        for plural, singular in PLURAL_ENDINGS
     ]
-    candidates = counts.select("word", F.explode(F.array_compact(F.array(singulars))).alias("lemma"))
-    plurals = (
-        candidates.join(counts.withColumnRenamed("word", "lemma"), "lemma")
+    known = counts.where(F.length(word) >= _MIN_SINGULAR_LENGTH).withColumnRenamed("word", "lemma")
+    return (
+        counts.where(~word.endswith("ss"))
+        .select("word", F.explode(F.array_compact(F.array(guesses))).alias("lemma"))
+        .join(known, "lemma")
         .groupBy("word")
         .agg(F.max_by("lemma", F.struct("count", "lemma")).alias("lemma"))
-        .select("word", F.lit(False).alias("is_stop"), "lemma")
     )
-    listed = reviews.sparkSession.tvf.explode(constant(stop_words, "array<string>")).toDF("word")
-    return plurals.unionByName(listed.withColumn("is_stop", F.lit(True)), allowMissingColumns=True)

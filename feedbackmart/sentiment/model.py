@@ -48,13 +48,12 @@ class SentimentModel:
     def coefficients(self) -> DataFrame:
         """The weight of each vocabulary term, and the intercept, for each label."""
         counter, *_, classifier = self.stages.stages
-        terms = [INTERCEPT, *counter.vocabulary]
+        terms = [INTERCEPT, *counter.vocabulary[:-1]]
         by_label = zip(LABELS, classifier.interceptVector, classifier.coefficientMatrix.toArray())
         rows = [
             {"class_label": label, "term": term, "coefficient": float(coefficient)}
             for label, intercept, weights in by_label
             for term, coefficient in zip(terms, [intercept, *weights])
-            if term
         ]
         return self.lexicon.entries.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
 

@@ -47,13 +47,16 @@ def indexed(vocabulary: DataFrame) -> DataFrame:
 
 
 class Vectorizer:
-    """A fitted vocabulary as Spark ML stages that turn ``terms`` into ``features``, row by row."""
+    """A fitted vocabulary as Spark ML stages that turn ``terms`` into ``features``, row by row.
+
+    The vector ends in one spare feature that no text has. So it is never empty, and training
+    has a feature of its own.
+    """
 
     def __init__(self, terms: Sequence[str], idf: Sequence[float]):
         self.terms = list(terms)
-        # Spark ML needs at least one feature; the empty term never occurs.
-        counter = CountVectorizerModel.from_vocabulary(self.terms or [""], "terms", "counts")
-        scaling = Vectors.dense(list(idf) or [1.0])
+        counter = CountVectorizerModel.from_vocabulary([*terms, ""], "terms", "counts")
+        scaling = Vectors.dense([*idf, 1.0])
         weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
         normalizer = Normalizer(p=2.0, inputCol="weighted", outputCol="features")
         self.stages = [counter, weigher, normalizer]

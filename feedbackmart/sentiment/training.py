@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbackmart.functions.measures import ratio_or_zero
-from feedbackmart.functions.values import holds
+from feedbackmart.functions.values import constant, holds
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.model import LABELS, SentimentModel
 from feedbackmart.sentiment.tfidf import VOCABULARY_SIZE, Vectorizer
@@ -27,11 +30,20 @@ log = logging.getLogger(__name__)
 # Every optimiser step is a Spark job; smaller tasks than this cost more to start than to run.
 _MIN_EXAMPLES_PER_TASK = 10_000
 
+# Declaring the classes keeps all three in the model even if the examples lack one.
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": LABELS}}
+
+# So large that a coefficient too small to be penalised decides the ballast row's label.
+_SPARE_FEATURE_VALUE = 1e6
+
 
 @dataclass(frozen=True)
 class Settings:
-    """How to train. The model minimises ``c`` times the summed log loss plus half the squared
-    term coefficients, so a larger ``c`` means weaker regularisation."""
+    """How to split and train.
+
+    The model minimises ``c`` times the summed log loss plus half the sum of the squared term
+    coefficients, so a larger ``c`` means weaker regularisation.
+    """
 
     c: float = 1.0
     vocabulary_size: int = VOCABULARY_SIZE
@@ -46,12 +58,6 @@ def is_labelled() -> Column:
     return F.col("review_text").isNotNull() & holds(F.col("sentiment").isin(LABELS))
 
 
-def _draw(seed: int) -> Column:
-    """A uniform number in [0, 1) that depends on the review's id alone, not on partitioning."""
-    steps = 2**32
-    return F.pmod(F.xxhash64(F.lit(seed), "review_id"), F.lit(steps)) / steps
-
-
 def is_held_out(settings: Settings = Settings()) -> Column:
     """Whether a review belongs to the test part; the same in every run with this seed."""
     return _draw(settings.seed) < settings.test_share
@@ -60,9 +66,9 @@ def is_held_out(settings: Settings = Settings()) -> Column:
 def train(reviews: DataFrame, lexicon: Lexicon, settings: Settings = Settings()) -> SentimentModel:
     """Fit vocabulary, term weights and classifier on the labelled ones among ``reviews``."""
     with Scratch(reviews.sparkSession) as scratch:
-        examples = scratch.keep(_examples(reviews, lexicon))
-        (stages,) = _fit(examples, [settings], scratch)
-    return SentimentModel(lexicon, stages)
+        training_set = _TrainingSet(scratch.keep(_examples(reviews, lexicon)), settings, scratch)
+        classifier = training_set.fit(settings)
+    return SentimentModel(lexicon, PipelineModel([*training_set.vectorizer.stages, classifier]))
 
 
 def cross_validate(
@@ -74,25 +80,21 @@ def cross_validate(
 ) -> DataFrame:
     """The accuracy of each candidate ``c`` when every fold is predicted from the other folds.
 
-    Texts are tokenised once, and each fold's features are shared by all candidates.
+    Texts are tokenised once, and each fold's features are shared by all candidates. Of equally
+    accurate candidates, the smallest is the best.
     """
+    spark = reviews.sparkSession
     variants = [replace(settings, c=float(c)) for c in candidates]
-    with Scratch(reviews.sparkSession) as scratch:
+    fold = F.floor(_draw(settings.seed) * folds)
+    with Scratch(spark) as scratch:
         examples = scratch.keep(_examples(reviews, lexicon))
-
-        def correct_counts(fold: int) -> list[int]:
-            is_tested = F.floor(_draw(settings.seed) * folds) == fold
-            models = _fit(examples.where(~is_tested), variants, scratch)
-            tested = [model.transform(examples.where(is_tested)) for model in models]
-            return [rows.agg(F.count_if(rows.prediction == rows.label)).first()[0] for rows in tested]
-
-        jobs = [examples.count, *(partial(correct_counts, fold) for fold in range(folds))]
-        review_count, *per_fold = run_together(reviews.sparkSession, jobs)
+        tests = [partial(_test_fold, examples, fold == n, variants, scratch) for n in range(folds)]
+        review_count, *per_fold = run_together(spark, [examples.count, *tests])
 
     correct = {variant.c: sum(counts) for variant, counts in zip(variants, zip(*per_fold))}
     best = min(correct, key=lambda c: (-correct[c], c))
     results = pa.table({"c_value": list(correct), "correct_count": list(correct.values())})
-    return reviews.sparkSession.createDataFrame(results).select(
+    return spark.createDataFrame(results).select(
         "c_value",
         F.lit(review_count).cast("long").alias("review_count"),
         "correct_count",
@@ -101,38 +103,78 @@ def cross_validate(
     )
 
 
-def _examples(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    label = F.array_position(F.lit(LABELS), F.col("sentiment")) - 1
-    documents = lexicon.with_terms(reviews.where(is_labelled()), "review_id")
-    return documents.select("review_id", "terms", label.alias("label"))
-
+class _TrainingSet:
+    """A vocabulary fitted on some examples, and their features, written once for all fits."""
+
+    def __init__(self, examples: DataFrame, settings: Settings, scratch: Scratch):
+        spark = examples.sparkSession
+        fit_vocabulary = partial(Vectorizer.fit, examples, settings.vocabulary_size)
+        self.size, self.vectorizer = run_together(spark, [examples.count, fit_vocabulary])
+        if not self.size:
+            log.warning("No labelled reviews to learn from; all labels will be equally likely.")
+            self.size = len(LABELS)
+            no_terms = F.array().cast("array<string>")
+            examples = spark.range(self.size).toDF("label").withColumn("terms", no_terms)
+
+        features = scratch.keep(self.vectorizer.transform(examples).select("features", "label"))
+        self._rows = (
+            _with_ballast(features)
+            .withMetadata("label", _LABEL_METADATA)
+            .coalesce(math.ceil(self.size / _MIN_EXAMPLES_PER_TASK))
+        )
 
-def _fit(examples: DataFrame, variants: Sequence[Settings], scratch: Scratch) -> list[PipelineModel]:
-    """One model per variant, all on the same vocabulary and features."""
-    spark = examples.sparkSession
-    fit_vocabulary = partial(Vectorizer.fit, examples, variants[0].vocabulary_size)
-    count, vectorizer = run_together(spark, [examples.count, fit_vocabulary])
-    if not count:
-        log.warning("No labelled reviews to learn from; all labels will be equally likely.")
-        count = len(LABELS)
-        no_terms = F.array().cast("array<string>").alias("terms")
-        examples = spark.range(count).select(no_terms, F.col("id").alias("label"))
-
-    # Declaring the classes keeps all three in the model even if the examples lack one.
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": LABELS}})
-    features = scratch.keep(vectorizer.transform(examples).select("features", label))
-    features = features.coalesce(math.ceil(count / _MIN_EXAMPLES_PER_TASK))
-
-    def fit(settings: Settings) -> PipelineModel:
-        estimator = LogisticRegression(
+    def fit(self, settings: Settings) -> LogisticRegressionModel:
+        return LogisticRegression(
             family="multinomial",
-            # Spark penalises the mean loss, where ``c`` weighs the summed loss.
-            regParam=1 / (settings.c * count),
+            # Spark penalises the mean loss, where c weighs the summed loss; ballast is a row too.
+            regParam=1 / (settings.c * (self.size + 1)),
             standardization=False,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
             rawPredictionCol="",
-        )
-        return PipelineModel([*vectorizer.stages, estimator.fit(features)])
+        ).fit(self._rows)
+
+
+def _with_ballast(features: DataFrame) -> DataFrame:
+    """Add one row that speeds up the optimiser without moving its optimum, if any term needs it.
+
+    Spark always divides features by their deviation while it optimises. A word that occurs only
+    in a few very long reviews has almost none, which makes the problem so ill-conditioned that
+    the optimiser takes hundreds of steps and still stops short. This row tops up every feature's
+    sum of squares to one. It teaches the terms nothing, since the spare feature, which no review
+    has, explains its label at no cost.
+    """
+    norms = features.agg(Summarizer.normL2(F.col("features"))).first()[0].toArray()
+    top_ups = np.sqrt(np.maximum(1 - norms**2, 0))
+    if not top_ups[:-1].any():
+        return features
+    top_ups[-1] = _SPARE_FEATURE_VALUE
+    vector = array_to_vector(constant(top_ups.tolist(), "array<double>"))
+    row = features.sparkSession.range(1, numPartitions=1).toDF("label")
+    return features.unionByName(row.withColumn("features", vector))
+
+
+def _draw(seed: int) -> Column:
+    """A uniform number in [0, 1) that depends on the review's id alone, not on partitioning."""
+    steps = 2**32
+    return F.pmod(F.xxhash64(F.lit(seed), "review_id"), F.lit(steps)) / steps
+
+
+def _examples(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    label = F.array_position(F.lit(LABELS), F.col("sentiment")) - 1
+    documents = lexicon.with_terms(reviews.where(is_labelled()), "review_id")
+    return documents.select("review_id", "terms", label.alias("label"))
+
 
-    return run_together(spark, [partial(fit, settings) for settings in variants])
+def _test_fold(
+    examples: DataFrame, is_tested: Column, variants: Sequence[Settings], scratch: Scratch
+) -> list[int]:
+    """For each variant, how many tested examples it gets right after learning from the rest."""
+    training_set = _TrainingSet(examples.where(~is_tested), variants[0], scratch)
+    fits = [partial(training_set.fit, variant) for variant in variants]
+    tested = training_set.vectorizer.transform(examples.where(is_tested))
+    guesses = [f"guess_{number}" for number in range(len(variants))]
+    for guess, classifier in zip(guesses, run_together(examples.sparkSession, fits)):
+        tested = classifier.setProbabilityCol("").setPredictionCol(guess).transform(tested)
+    hits = (F.count_if(F.col(guess) == F.col("label")) for guess in guesses)
+    return list(tested.agg(*hits).first())

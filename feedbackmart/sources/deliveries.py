@@ -13,7 +13,6 @@ import csv
 import re
 from collections import defaultdict
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,17 @@ from pyspark.sql import types as T
 from feedbackmart.functions.dates import parsed_dates
 from feedbackmart.functions.values import holds
 from feedbackmart.schema import FEED, Table
-from feedbackmart.sources.files import literal_path
+from feedbackmart.sources.files import path_of_uri
 from feedbackmart.sources.formats import CSV
 
+# A file, a folder or a wildcard pattern, or several of them.
+Paths = str | list[str]
+
 # Headers that differ from their column by more than case and separators.
 HEADER_ALIASES = {"location": "customerlocation"}
 
 
-def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_files(spark: SparkSession, path: Paths) -> DataFrame:
     """The feed in numbered files. Dates stay text, so a bad one cannot stop the read."""
     return CSV.reader(spark, FEED.schema).load(path)
 
@@ -41,7 +43,7 @@ def with_typed_dates(feed: DataFrame) -> DataFrame:
     return feed.withColumns({**dates, "has_bad_date": holds(unreadable[0] | unreadable[1])})
 
 
-def read_by_header(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_by_header(spark: SparkSession, path: Paths, table: Table) -> DataFrame:
     """Read files of differing layouts as rows of ``table``, matching columns by header.
 
     A column that a file lacks is null, and one that the table lacks is ignored. Two columns
@@ -51,10 +53,10 @@ def read_by_header(spark: SparkSession, path: str, table: Table) -> DataFrame:
         _read_layout(spark, files, header, table)
         for header, files in _files_by_header(spark, path).items()
     ]
-    return reduce(DataFrame.unionByName, layouts or [_read_layout(spark, [path], table.key, table)])
+    return reduce(DataFrame.unionByName, layouts or [_read_layout(spark, path, table.key, table)])
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def _files_by_header(spark: SparkSession, path: Paths) -> dict[str, list[str]]:
     """Find each file's first line on the executors; the result is as long as the file listing."""
     first_lines = (
         spark.read.text(path)
@@ -65,7 +67,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     )
     files = defaultdict(list)
     for file_path, header in sorted(first_lines.collect()):
-        files[header].append(literal_path(unquote(file_path)))
+        files[header].append(path_of_uri(file_path))
     return files
 
 
@@ -74,7 +76,7 @@ def _comparable(name: str) -> str:
     return HEADER_ALIASES.get(letters, letters)
 
 
-def _read_layout(spark: SparkSession, files: list[str], header: str, table: Table) -> DataFrame:
+def _read_layout(spark: SparkSession, files: Paths, header: str, table: Table) -> DataFrame:
     unmatched = {_comparable(field.name): field for field in table.schema}
     layout = [
         unmatched.pop(_comparable(name), T.StructField(f"ignored_{index}", T.StringType()))

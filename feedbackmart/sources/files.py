@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def path_of_uri(uri: str) -> str:
+    """A path for Spark's readers from the encoded form in ``_metadata.file_path``."""
+    return literal_path(unquote(uri))
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 

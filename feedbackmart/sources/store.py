@@ -15,9 +15,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ log = logging.getLogger(__name__)
 _COMMIT_FILES = "_commits/*.json"
 
 
+def _is_adopted(folder: str) -> bool:
+    """A store's own folders are listed relative to its root, adopted ones as URIs."""
+    return ":" in folder
+
+
 class Tables(Protocol):
     """Anything that gives a table's rows: a snapshot, a folder of tables or a plain dict."""
 
@@ -58,11 +64,15 @@ class TableFolder:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One fixed state of a store. A table that the store lacks reads as empty."""
+    """One fixed state of a store. A table that the store lacks reads as empty.
+
+    ``consumed`` lists, by table, the folders of another store whose rows are already loaded.
+    """
 
     store: Store
     version: int
     folders: Mapping[str, Sequence[str]]
+    consumed: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def paths(self, name: str) -> list[str]:
         return [self.store.resolve(folder) for folder in self.folders.get(name, ())]
@@ -70,6 +80,11 @@ class Snapshot:
     def __getitem__(self, table: Table) -> DataFrame:
         return self.store.read(table, self.folders.get(table.name, ()))
 
+    def without_adopted(self) -> Snapshot:
+        """Only the rows that jobs have written to this store."""
+        adopted = {name: [*filter(_is_adopted, folders)] for name, folders in self.folders.items()}
+        return self.since(Snapshot(self.store, 0, adopted))
+
     def since(self, earlier: Snapshot) -> Snapshot:
         """Only the rows that were written after ``earlier``."""
         newer = {
@@ -109,15 +124,22 @@ class Store:
         self.file_format = file_format
 
     def resolve(self, folder: str) -> str:
-        """The store's own folders are listed relative to its root, adopted ones as URIs."""
-        return folder if ":" in folder else f"{self.root.uri}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.root.uri}/{folder}"
 
-    def read(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        paths = [literal_path(self.resolve(folder)) for folder in folders]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+    def read(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema]
             return self.spark.range(0).select(nulls).limit(0)
-        return self.file_format.reader(self.spark, table.schema).load(paths)
+        # An adopted table may be partitioned, and then cannot share a scan with other folders.
+        own = [folder for folder in folders if not _is_adopted(folder)]
+        scans = [
+            self.file_format.reader(self.spark, table.schema).load(
+                [literal_path(self.resolve(folder)) for folder in group]
+            )
+            for group in (*([folder] for folder in folders if _is_adopted(folder)), own)
+            if group
+        ]
+        return reduce(DataFrame.unionByName, scans).select(table.columns)
 
     def snapshot(self) -> Snapshot:
         """The newest published state."""
@@ -125,7 +147,7 @@ class Store:
         if newest is None:
             return Snapshot(self, 0, {})
         record = json.loads(self.root.read_text(newest))
-        return Snapshot(self, record["version"], record["tables"])
+        return Snapshot(self, record["version"], record["tables"], record["consumed"])
 
     def history(self) -> list[dict]:
         """Every commit record, oldest first: ``version``, ``job``, ``load_id`` and ``counts``."""
@@ -140,11 +162,15 @@ class Store:
         return Draft(self.snapshot(), job)
 
     def adopt(self, source: TableFolder, tables: Iterable[Table]) -> Store:
-        """Start an empty store from existing Parquet tables, in place and without copying."""
-        draft = Draft(Snapshot(self, 0, {}), "adopt")
+        """Start the tables that this store lacks from existing Parquet tables, without copying.
+
+        Nothing else may change those tables from then on.
+        """
+        draft = self.begin("adopt")
         for table in tables:
-            draft.folders[table.name] = [Folder(self.spark, source.path(table)).uri]
-        draft.commit()
+            draft.folders.setdefault(table.name, [Folder(self.spark, source.path(table)).uri])
+        if draft.folders != draft.before.folders:
+            draft.commit()
         return self
 
 
@@ -157,6 +183,7 @@ class Draft:
         self.job = job
         self.load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self.folders = {name: list(folders) for name, folders in before.folders.items()}
+        self.consumed = before.consumed
         self.counts: dict[str, int] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -186,10 +213,13 @@ class Draft:
 
         Meant for rows that this store wrote itself; adopted tables are left as they are.
         """
-        folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
-        located = self[table].select(table.key, folder_name).join(keys, table.key, "left_semi")
-        names = located.select("folder").distinct().collect()
-        holding = {f"{table.name}/{row.folder}" for row in names} & set(self.folders[table.name])
+        own = [folder for folder in self.folders.get(table.name, ()) if not _is_adopted(folder)]
+        if not own:
+            return
+        load_id = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("load_id")
+        located = self.store.read(table, own).select(table.key, load_id)
+        loads = located.join(keys, table.key, "left_semi").select("load_id").distinct()
+        holding = {f"{table.name}/{row.load_id}" for row in loads.collect()}
         if holding:
             rest = self.store.read(table, holding).join(keys, table.key, "left_anti")
             untouched = [folder for folder in self.folders[table.name] if folder not in holding]
@@ -210,10 +240,12 @@ class Draft:
             "load_id": self.load_id,
             "counts": counts,
             "tables": self.folders,
+            "consumed": self.consumed,
         }
         try:
             self.store.root.publish_text(f"_commits/{version:010d}.json", json.dumps(record))
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"another job has published {taken}") from taken
         log.info("%s published version %d of %s %s", self.job, version, self.store.root.uri, counts)
-        return Commit(self.before, Snapshot(self.store, version, self.folders), counts)
+        after = Snapshot(self.store, version, self.folders, self.consumed)
+        return Commit(self.before, after, counts)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedbackmart.plans.raw_load import check_lines, stage_lines, with_lineage
-from feedbackmart.plans.warehouse_load import load_warehouse
-from feedbackmart.schema import RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES, Table
+from feedbackmart.plans.warehouse_load import load_changes, load_warehouse, with_feedback
+from feedbackmart.schema import RAW_TABLES, Table
 from feedbackmart.session import run_together
 from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Commit, Draft, Store, Tables
@@ -20,7 +20,7 @@ from feedbackmart.streaming.runner import Run
 
 def start_raw_load(feed: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep the three raw tables and the quarantine current from a stream of delivered lines."""
-    return run.start(feed, partial(load_raw_batch, store=store, stream=f"stream {run.checkpoint}"))
+    return run.start(feed, partial(load_raw_batch, store=store, stream=run.name))
 
 
 def load_raw_batch(batch: DataFrame, store: Store, stream: str) -> Commit:
@@ -47,14 +47,24 @@ def start_warehouse_load(
     """
 
     def load(batch: DataFrame) -> None:
-        current = raw()
-        tables = {table: current[table] for table in (RAW_CUSTOMER, RAW_CATEGORY)}
         with Scratch(warehouse.spark) as scratch:
-            load_warehouse({**tables, RAW_FEEDBACK: scratch.keep(batch)}, warehouse)
+            load_warehouse(with_feedback(raw(), scratch.keep(batch)), warehouse)
 
     return run.start(feedback, load)
 
 
+def start_both_loads(feed: DataFrame, raw: Store, warehouse: Store, run: Run) -> StreamingQuery:
+    """Take each batch of delivered lines through the raw tables and on into the star schema.
+
+    Warehouse rows are final, so a line that overtakes a loaded one corrects only the raw tables.
+    """
+
+    def load(batch: DataFrame) -> None:
+        load_changes(load_raw_batch(batch, raw, run.name).after, warehouse)
+
+    return run.start(feed, load)
+
+
 def _withdraw_overtaken_rows(draft: Draft, valid_lines: DataFrame) -> None:
     lowest_line = valid_lines.agg(F.min("line_no")).first()[0]
     # When lines arrive in order nothing passes this filter, and Parquet statistics show as much.

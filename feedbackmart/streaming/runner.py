@@ -11,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedbackmart.schema import Table
 from feedbackmart.sources.files import literal_path
 from feedbackmart.sources.formats import PARQUET, FileFormat
+from feedbackmart.sources.store import Store
 
 # A backlog is worked off in batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# Spark would otherwise skip a late file dated over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 def read_stream(
@@ -26,12 +29,14 @@ def read_stream(
     """The rows of ``table`` in the files arriving under ``path``, or in the one file it names."""
     reader = spark.readStream.format(file_format.name).schema(table.schema)
     if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
+        reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        cores = spark.sparkContext.defaultParallelism
+        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
     # A plain path would have to be a folder; a pattern that matches only it may be a file too.
     parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
-    return reader.options(**file_format.read_options, **limit).load(f"{parent}{slash}{{{name}}}")
+    pattern = f"{parent}{slash}{{{name}}}"
+    return reader.options(**file_format.read_options, maxFileAge=_ANY_AGE).load(pattern)
 
 
 @dataclass(frozen=True)
@@ -45,11 +50,23 @@ class Run:
     checkpoint: str
     every: str | None = None
 
+    @classmethod
+    def beside(cls, store: Store, every: str | None = None) -> Run:
+        """Keep the progress inside the store that the stream fills, so the two stay together."""
+        return cls(f"{store.root.uri}/_checkpoint", every)
+
+    @property
+    def name(self) -> str:
+        """Tells this stream from others, and stays the same when it is resumed."""
+        return f"stream {self.checkpoint}"
+
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch. It sees a batch again after a crash, so it must
-        leave the same state when it does."""
+        """Call ``handle`` with each batch.
+
+        After a crash it is given the last batch again, and must then leave the same state.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)

@@ -2,11 +2,11 @@
 
 import os
 import random
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 
-from feedbackmart.plans.intake import number_plain_files
+from feedbackmart.plans.intake import read_plain_files, take_delivery
 from feedbackmart.schema import FEED, RAW_CUSTOMER
 from feedbackmart.sources.deliveries import read_by_header, read_numbered_files, with_typed_dates
 from feedbackmart.sources.formats import CSV
@@ -49,28 +49,30 @@ def test_columns_are_matched_by_header_in_each_file(spark, tmp_path):
     ]
 
 
-def test_plain_files_are_numbered_in_order_of_delivery_and_keep_their_numbers(spark, store, tmp_path):
+def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def deliver(name, day, *ids):
         (inbox / name).write_text("FeedbackID\n" + "".join(f"{key}\n" for key in ids))
-        os.utime(inbox / name, (day * 86_400, day * 86_400))
+        arrival = datetime(2025, 1, day, tzinfo=timezone.utc).timestamp()
+        os.utime(inbox / name, (arrival, arrival))
 
-    def numbered():
+    def take(draft):
         with Scratch(spark) as scratch:
-            feed = number_plain_files(str(inbox), store, scratch)
+            feed = read_plain_files(take_delivery(str(inbox), draft), scratch)
             assert feed.dtypes == frame(spark, FEED, []).dtypes
-            return values(feed, "line_no", "file_id", "feedback_id", "received_at")
+            return [r[1:] for r in values(feed, "line_no", "file_id", "feedback_id", "received_at")]
 
     deliver("z.csv", 1, 30, 10)
-    deliver("b.csv", 2, 20)
-    first = numbered()
-    assert [row[1:] for row in first] == [
-        (1, 30, datetime(1970, 1, 2)),
-        (1, 10, datetime(1970, 1, 2)),
-        (2, 20, datetime(1970, 1, 3)),
-    ]
+    deliver("b [2].csv", 2, 20)
+    first_day, second_day = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    expected = [(1, 30, first_day), (1, 10, first_day), (2, 20, second_day)]
+    failed, retried = store.begin("test"), store.begin("test")
+    assert take(failed) == take(retried) == expected
+    retried.commit()
+    assert take_delivery(str(inbox), store.begin("test")) is None
+
     deliver("a.csv", 1, 40)
-    second = numbered()
-    assert second[:3] == first and second[3][1:3] == (3, 40)
+    deliver("z.csv", 2, 50)
+    assert take(store.begin("test")) == [(3, 40, first_day), (4, 50, second_day)]

@@ -6,6 +6,7 @@ from feedbackmart.cli import main
 from feedbackmart.plans.flow import Site, run_flow
 from feedbackmart.plans.raw_load import QUARANTINE
 from feedbackmart.plans.sentiment import PREDICTIONS
+from feedbackmart.plans.warehouse_load import load_warehouse
 from feedbackmart.schema import (
     CUSTOMER_DIM,
     FEED,
@@ -116,6 +117,9 @@ def test_an_adopted_site_is_checked_and_watched(spark, awkward_dir, inbox, tmp_p
     main(["adopt", "--tables", awkward_dir, *on_site])
     assert main(["check", *on_site]) == 1
     main(["watch", "--input", inbox, *on_site])
-    main(["query", "raw_feedback_merge", "--tables", awkward_dir, "--output", f"{tmp_path}/out"])
-    streamed = Site(spark, str(tmp_path)).raw.snapshot()[RAW_FEEDBACK]
+    main(["query", "raw_feedback_merge", "--tables", awkward_dir, "--result", f"{tmp_path}/out"])
+    site = Site(spark, str(tmp_path))
+    streamed = site.raw.snapshot()[RAW_FEEDBACK]
     assert values(streamed) == values(spark.read.parquet(f"{tmp_path}/out").drop("is_new"))
+    assert not site.warehouse.snapshot().without_adopted()[FEEDBACK_FACT].isEmpty()
+    assert load_warehouse(site.raw.snapshot(), site.warehouse).rows_added(FEEDBACK_FACT) == 0

@@ -58,9 +58,12 @@ def test_the_split_holds_out_a_fifth_of_any_part_however_rows_are_divided(spark,
     assert values(shuffled) == split
 
 
-def test_the_coefficients_minimise_the_penalised_log_loss(model, sample_dir, tmp_path):
+def test_the_coefficients_minimise_the_penalised_log_loss(spark, sample_dir, tmp_path):
     reviews = read_rows(sample_dir, REVIEW_DIM)
     reviews = [r for r in reviews if r["review_text"] is not None and r["sentiment"] in LABELS]
+    # Words that occur once, in a very long review, are what makes this hard for the optimiser.
+    rambling = "blah " * 5000 + " ".join(f"aa{n}" for n in range(500))
+    reviews.append({"review_id": -1, "review_text": rambling, "sentiment": "neutral"})
     folder = write_tables(tmp_path, {REVIEW_DIM: reviews, LEXICON: read_rows(sample_dir, LEXICON)})
     _, weights = run_sql(folder, TFIDF_WEIGHTS_SQL)
     weights += [(review["review_id"], INTERCEPT, 1, 0.1) for review in reviews]
@@ -87,9 +90,9 @@ def test_the_coefficients_minimise_the_penalised_log_loss(model, sample_dir, tmp
     assert np.abs(gradient).max() < 1e-3
 
     fitted = np.full_like(best, np.nan)
-    for label, term, coefficient in model.coefficients().collect():
+    for label, term, coefficient in queries.sentiment_model_coefficients(spark, folder).collect():
         fitted[LABELS.index(label), column_of[term]] = coefficient * (10 if term == INTERCEPT else 1)
-    assert minimum <= objective_and_gradient(fitted)[0] <= minimum * 1.001
+    assert minimum <= objective_and_gradient(fitted)[0] <= minimum * 1.0001
 
 
 def test_held_out_accuracy_and_recall(spark, sample_dir):

@@ -79,8 +79,17 @@ def test_adopted_files_are_extended_but_never_touched(spark, store, tmp_path):
     assert len(merged.folders[RAW_CUSTOMER.name]) == 1
     assert values(merged[audited], "customer_id", "line_no") == [(1, None), (2, 2)]
     assert Path(given.path(RAW_CUSTOMER)).read_bytes() == original
-    with pytest.raises(ConcurrentCommitError):
-        store.adopt(given, [RAW_CUSTOMER])
+    assert store.adopt(given, [RAW_CUSTOMER]).snapshot().version == merged.version
+
+
+def test_a_partitioned_table_can_be_adopted(spark, store, tmp_path):
+    given = TableFolder(spark, str(tmp_path))
+    rows = frame(spark, RAW_CUSTOMER, [customer(1, age=20), customer(2, age=21)])
+    rows.write.partitionBy("age").parquet(given.path(RAW_CUSTOMER))
+    append(store.adopt(given, [RAW_CUSTOMER]), 3).commit()
+    for state in (store.snapshot(), merge_folders(store).after):
+        assert state[RAW_CUSTOMER].columns == RAW_CUSTOMER.columns
+        assert values(state[RAW_CUSTOMER], "customer_id", "age") == [(1, 20), (2, 21), (3, 30)]
 
 
 def test_a_store_can_be_copied_to_a_path_with_wildcard_characters(spark, store, tmp_path):

@@ -4,6 +4,7 @@ The rows arrive shuffled over several files, the stream is stopped and resumed,
 replayed, as after a crash between publishing it and recording the progress.
 """
 
+import os
 import random
 from pathlib import Path
 
@@ -125,6 +126,18 @@ def test_a_month_disappears_when_its_only_feedback_is_overtaken(spark, store):
     assert count(1, "2025-01-01") == [(1, 1)]
 
 
+def test_a_resumed_stream_takes_a_late_file_however_old(spark, tmp_path):
+    def deliver_and_count(line_no, modified_at):
+        path = tmp_path / "tables" / f"{FEED.name}.parquet" / f"{line_no}.parquet"
+        write_file(path, FEED, [line(line_no)])
+        os.utime(path, (modified_at, modified_at))
+        days = queries.stream_load_monitor(spark, f"{tmp_path}/tables", out_dir=f"{tmp_path}/out")
+        return values(days, "line_count")
+
+    assert deliver_and_count(2, modified_at=1_700_000_000) == [1]
+    assert deliver_and_count(1, modified_at=1_000_000_000) == [2]
+
+
 def test_ranking(data, store, run_with_mishaps):
     def start(rows, run):
         return ranking.start_ranking(rows, lambda: data, store, run, queries.DEFAULT_AS_OF)

@@ -76,6 +76,19 @@ def test_a_plural_needs_its_singular_in_the_reviews(spark):
     }
 
 
+def test_a_lemmatiser_of_ones_own_sees_each_distinct_word_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def lemmatize(word):
+        calls.add(1)
+        return {"mice": "mouse"}.get(word, word)
+
+    reviews = reviews_of(spark, "mice and mice", "Mice or cats")
+    entries = derive_lexicon(reviews, stop_words=["and", "or", "and"], lemmatize=lemmatize)
+    assert values(entries) == [("and", True, None), ("mice", False, "mouse"), ("or", True, None)]
+    assert calls.value == 2
+
+
 def test_the_derived_lexicon_agrees_with_the_curated_one(spark, sample_dir):
     curated = {row["word"]: row for row in read_rows(sample_dir, LEXICON)}
     derived = derived_lexicon(spark, sample_dir).collect()

@@ -4,7 +4,7 @@ import pytest
 
 from feedbackmart.operators.cleaning import join_counts, rejected_feedback
 from feedbackmart.plans.maintenance import compact_dates
-from feedbackmart.plans.warehouse_load import load_warehouse
+from feedbackmart.plans.warehouse_load import load_changes, load_warehouse
 from feedbackmart.quality.integrity import orphan_counts
 from feedbackmart.schema import (
     CATEGORY_DIM,
@@ -13,9 +13,10 @@ from feedbackmart.schema import (
     FEEDBACK_FACT,
     FOREIGN_KEYS,
     ORDER_DIM,
+    RAW_TABLES,
     STAR_TABLES,
 )
-from feedbackmart.sources.store import TableFolder
+from feedbackmart.sources.store import Store, TableFolder
 from tests.support import customer, feedback, tables, values
 
 
@@ -75,6 +76,24 @@ def test_new_date_keys_lie_above_all_stored_ones(spark, raw, store):
     assert load.rows_added(DATE_DIM) == 1
 
 
+def test_a_later_load_cleans_only_what_can_have_changed(spark, store, tmp_path):
+    raw_store = Store(spark, str(tmp_path / "raw"))
+
+    def deliver_and_load(**rows):
+        draft, delivered = raw_store.begin("test"), tables(spark, **rows)
+        for table in RAW_TABLES:
+            draft.append(table, delivered[table])
+        load = load_changes(draft.commit().after, store)
+        return load.counts["raw_feedback_rows"], values(load.added[FEEDBACK_FACT], "feedback_id")
+
+    early = [feedback(1), feedback(2, customer_id=8), feedback(3, customer_id=9)]
+    assert deliver_and_load(raw_customer=[customer(1)], raw_feedback=early) == (3, [1])
+    assert deliver_and_load(raw_customer=[customer(8)], raw_feedback=[feedback(4)]) == (2, [2, 4])
+    assert deliver_and_load() == (0, [])
+    complete = load_warehouse(raw_store.snapshot(), store)
+    assert complete.after.folders == complete.before.folders
+
+
 def test_join_counts_are_reported_and_reveal_a_doubled_key(spark, raw, store):
     counts = load_warehouse(raw, store).counts
     assert (counts["rows_after_customer_join"], counts["rows_after_category_join"]) == (6, 6)
