@@ -30,9 +30,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     lexicon = None
     if args.lexicon:
         lexicon = Lexicon(PARQUET.reader(spark, LEXICON.schema).load(args.lexicon))
-    run_flow(
-        spark, args.input, args.site, lexicon, stages=args.stages, plain=args.plain, strict=args.strict
-    )
+    options = {"stages": args.stages, "plain": args.plain, "strict": args.strict}
+    run_flow(spark, args.input, args.site, lexicon, **options)
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +71,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 
 def tidy(spark: SparkSession, args: Namespace) -> None:
-    """Merge the folders that many loads have left into one per table."""
+    """Merge the many small folders that loads have added to each table."""
     site = Site(spark, args.site)
     if args.dates:
         compact_dates(site.warehouse)
@@ -84,12 +83,12 @@ def status(spark: SparkSession, args: Namespace) -> None:
     """List the current folders of every table, or the folders that are no longer in use."""
     for name, store in vars(Site(spark, args.site)).items():
         if args.unused:
-            lines = store.unused_folders()
+            for path in store.unused_folders():
+                print(path)
         else:
             state = store.snapshot()
-            lines = [f"{name}\t{t}\t{path}" for t in sorted(state.folders) for path in state.paths(t)]
-        for line in lines:
-            print(line)
+            for table in sorted(state.folders):
+                print(name, table, *state.paths(table), sep="\t")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -103,11 +102,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="feedbackmart", description="Customer-feedback analytics on Spark.")
+    parser = ArgumentParser("feedbackmart", description="Customer-feedback analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, on_site: bool = True) -> ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        about = command.__doc__
+        sub = commands.add_parser(command.__name__, help=about, description=about)
         sub.set_defaults(command=command)
         if on_site:
             sub.add_argument("--site", required=True, help="the folder that holds the stores")

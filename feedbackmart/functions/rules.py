@@ -31,10 +31,15 @@ def column_rules() -> list[Rule]:
             Rule(column, "date", (F.col(column) != "") & parse_date(column).isNull())
             for column in DATE_COLUMNS
         ),
-        *(Rule(column, "length", F.length(column) > most) for column, most in TEXT_LENGTHS.items()),
+        *(Rule(column, "length", _longer(column, most)) for column, most in TEXT_LENGTHS.items()),
     ]
 
 
+def _longer(column: str, most: int) -> Column:
+    # The byte count is free, and spares nearly every value the counting of its code points.
+    return (F.octet_length(column) > most) & (F.length(column) > most)
+
+
 def is_invalid() -> Column:
     """Whether the line breaks any rule; never null."""
     return holds(reduce(or_, (rule.broken for rule in column_rules())))

@@ -54,9 +54,8 @@ def _own_tests() -> dict[str, Column]:
 
 
 def _passing_own_tests(feedback: DataFrame) -> DataFrame:
-    """Apply the tests that need no customer ahead of any join, and clip the rating."""
-    passing = feedback.where(reduce(and_, _own_tests().values()))
-    return passing.withColumn("rating", clip("rating", RATING_RANGE))
+    """Apply the tests that need no customer, ahead of any join."""
+    return feedback.where(reduce(and_, _own_tests().values()))
 
 
 def _complete_customers(raw: Tables) -> DataFrame:
@@ -99,7 +98,7 @@ def join_counts(raw: Tables) -> dict[str, int]:
 
 
 def accepted_feedback(raw: Tables) -> DataFrame:
-    """The clean raw feedback rows, with their own columns only: all that a load has to carry."""
+    """The clean raw feedback rows as stored, with their own columns only: all a load needs."""
     feedback = _passing_own_tests(raw[RAW_FEEDBACK])
     customers = narrowed_to(_complete_customers(raw).select("customer_id"), feedback, "customer_id")
     return lookup(feedback, {"customer_id": customers}).select(RAW_FEEDBACK.columns)
@@ -112,7 +111,8 @@ def clean_feedback(raw: Tables) -> DataFrame:
         required={"customer_id": _complete_customers(raw).withColumns(customer_repairs())},
         optional={"category_id": raw[RAW_CATEGORY]},
     )
-    return joined.withColumns(calendar_fields()).select(WIDE_FEEDBACK.columns)
+    derived = {"rating": clip("rating", RATING_RANGE), **calendar_fields()}
+    return joined.withColumns(derived).select(WIDE_FEEDBACK.columns)
 
 
 def assess(raw: Tables) -> DataFrame:

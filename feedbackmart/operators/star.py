@@ -71,8 +71,8 @@ def unloaded_feedback(accepted: DataFrame, star: Tables) -> DataFrame:
 
     A row that was delivered twice is taken once.
     """
-    facts = accepted.select([c if c != "date_id" else "feedback_date" for c in FEEDBACK_FACT.columns])
-    return unseen(facts, star[FEEDBACK_FACT], "feedback_id")
+    columns = ["feedback_date" if name == "date_id" else name for name in FEEDBACK_FACT.columns]
+    return unseen(accepted.select(columns), star[FEEDBACK_FACT], "feedback_id")
 
 
 def new_facts(accepted: DataFrame, star: Tables) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackmart.operators.lookup import lookup
-from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
-from feedbackmart.sources.deliveries import read_by_header
+from feedbackmart.schema import DELIVERED_FIELDS, Table
+from feedbackmart.sources.deliveries import read_by_header, with_typed_numbers
 from feedbackmart.sources.files import path_of_uri
 from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Draft
@@ -28,7 +28,8 @@ DELIVERED_FILES = Table.of(
 # A plain file's line numbers are its number followed by ten digits for the row within it.
 _LINES_PER_FILE = 10**10
 
-_PLAIN_LAYOUT = Table("plain_file", T.StructType([FEED.schema[name] for name in DELIVERED_FIELDS]))
+# Everything is text at first, so that one bad number cannot stop the whole delivery.
+_PLAIN_LAYOUT = Table.of("plain_file", **dict.fromkeys(DELIVERED_FIELDS, T.StringType()))
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ def take_delivery(path: str, draft: Draft) -> Delivery | None:
 
 def read_plain_files(delivery: Delivery, scratch: Scratch) -> DataFrame:
     """Read plain files as a feed, ordered by modification time, then path, then row."""
-    rows = scratch.keep(read_by_header(delivery.files.sparkSession, delivery.paths, _PLAIN_LAYOUT))
+    texts = read_by_header(delivery.files.sparkSession, delivery.paths, _PLAIN_LAYOUT)
+    rows = scratch.keep(with_typed_numbers(texts))
     starts = rows.groupBy("file_path").agg(F.min("position").alias("first_position"))
     files = scratch.keep(delivery.files.join(starts, "file_path"))
     row_in_file = F.col("position") - F.col("first_position") + 1
@@ -78,4 +80,5 @@ def read_plain_files(delivery: Delivery, scratch: Scratch) -> DataFrame:
         F.col("file_no").alias("file_id"),
         "received_at",
         *DELIVERED_FIELDS,
+        "unreadable",
     )

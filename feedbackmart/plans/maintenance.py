@@ -41,20 +41,18 @@ def compact_dates(warehouse: Store) -> Commit:
 
 
 def merge_folders(store: Store) -> Commit:
-    """Rewrite each Parquet table that loads have spread over several folders into a single one.
+    """Merge the folders that later loads have added to each Parquet table into one.
 
-    Audit columns are kept. Spark packs small files into full-sized tasks as it reads, so this
-    needs no shuffle.
+    A table's first folder, usually the bulk of it, is left as it is, and audit columns are kept.
+    Spark packs small files into full-sized tasks as it reads, so this needs no shuffle.
     """
     draft = store.begin("merge_folders")
 
     def merge(name: str) -> None:
-        # The first folder may be an adopted table with a partition layout of its own.
-        first, *later = map(literal_path, draft.before.paths(name))
-        reader = store.spark.read.option("mergeSchema", True)
-        rows = reader.parquet(*later).unionByName(reader.parquet(first), allowMissingColumns=True)
-        draft.replace(Table(name, rows.schema), rows)
+        later = map(literal_path, draft.before.paths(name)[1:])
+        rows = store.spark.read.parquet(*later, mergeSchema=True)
+        draft.replace(Table(name, rows.schema), rows, keep=draft.folders[name][:1])
 
-    scattered = [name for name, folders in draft.folders.items() if len(folders) > 1]
+    scattered = [name for name, folders in draft.folders.items() if len(folders) > 2]
     run_together(store.spark, [partial(merge, name) for name in scattered])
     return draft.commit()

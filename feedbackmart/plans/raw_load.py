@@ -37,8 +37,11 @@ from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Commit, Draft, Store
 
 _VIOLATION = T.StructType().add("column_name", T.StringType()).add("rule_name", T.StringType())
+_UNREADABLE = T.StructType().add("column_name", T.StringType()).add("text", T.StringType())
 
-QUARANTINE = Table("quarantined_lines", FEED.schema).extended(violations=T.ArrayType(_VIOLATION))
+QUARANTINE = Table("quarantined_lines", FEED.schema).extended(
+    violations=T.ArrayType(_VIOLATION), unreadable=T.ArrayType(_UNREADABLE)
+)
 REFUSED_FILES = Table.of("refused_files", "file_id", "line_no", reason=T.StringType())
 
 
@@ -48,8 +51,15 @@ def with_lineage(table: Table) -> Table:
 
 
 def check_lines(feed: DataFrame) -> DataFrame:
-    """Add ``is_valid``, unless an earlier step has already written the verdict down."""
-    return feed if "is_valid" in feed.columns else feed.withColumn("is_valid", ~is_invalid())
+    """Add ``is_valid``, unless an earlier step has already written the verdict down.
+
+    A line is valid if it breaks no column rule and its reader found no ``unreadable`` number.
+    """
+    if "is_valid" in feed.columns:
+        return feed
+    if "unreadable" not in feed.columns:
+        feed = feed.withColumn("unreadable", F.array().cast(T.ArrayType(_UNREADABLE)))
+    return feed.withColumn("is_valid", ~is_invalid() & (F.size("unreadable") == 0))
 
 
 def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = False) -> Commit:
@@ -157,10 +167,14 @@ def _quarantine(draft: Draft, feed: DataFrame) -> None:
 
 
 def _first_faults(feed: DataFrame) -> DataFrame:
-    faults = _invalid_lines(feed).select("file_id", "line_no", violations()[0].alias("fault"))
-    reason = F.format_string("%s breaks the %s rule", "fault.column_name", "fault.rule_name")
+    broken, unreadable = F.get(violations(), 0), F.get("unreadable", 0)
+    reason = F.coalesce(
+        F.concat(broken.column_name, F.lit(" breaks the "), broken.rule_name, F.lit(" rule")),
+        F.concat(unreadable.column_name, F.lit(" is no number")),
+    )
+    faults = _invalid_lines(feed).withColumn("reason", reason)
     return faults.groupBy("file_id").agg(
-        F.min("line_no").alias("line_no"), F.min_by(reason, "line_no").alias("reason")
+        F.min("line_no").alias("line_no"), F.min_by("reason", "line_no").alias("reason")
     )
 
 

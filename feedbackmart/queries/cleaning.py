@@ -57,7 +57,10 @@ def feedback_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEEDBACK_CLEAN_SQL = f"""
 WITH {CLEAN_CTE}
-SELECT {", ".join(WIDE_FEEDBACK.columns)} FROM clean LEFT JOIN raw_category USING (category_id)
+SELECT * REPLACE (CASE WHEN rating < 1 THEN 1 WHEN rating > 5 THEN 5 ELSE rating END AS rating)
+FROM (
+    SELECT {", ".join(WIDE_FEEDBACK.columns)} FROM clean LEFT JOIN raw_category USING (category_id)
+)
 """
 
 

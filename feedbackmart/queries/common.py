@@ -43,9 +43,11 @@ rows AS (
 lines AS (
     SELECT DISTINCT *,
            CASE WHEN feedback_date SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
-                 AND feedback_date >= '0001' THEN try_cast(feedback_date AS DATE) END AS feedback_day,
+                 AND feedback_date >= '0001' THEN try_cast(feedback_date AS DATE)
+           END AS feedback_day,
            CASE WHEN order_date SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
-                 AND order_date >= '0001' THEN try_cast(order_date AS DATE) END AS order_day
+                 AND order_date >= '0001' THEN try_cast(order_date AS DATE)
+           END AS order_day
     FROM rows
 ),
 violations AS (
@@ -104,10 +106,10 @@ CLEAN_CONDITION = """order_date <= feedback_date
 CLEAN_CTE = f"""
 clean AS (
     SELECT * REPLACE (
-               CASE WHEN rating < 1 THEN 1 WHEN rating > 5 THEN 5 ELSE rating END AS rating,
                CASE WHEN age < 18 THEN 18 WHEN age > 80 THEN 80 ELSE age END AS age,
                CASE WHEN email LIKE '%@%' THEN email END AS email,
-               CASE WHEN phone_number SIMILAR TO '[0-9]{{10,}}' THEN phone_number END AS phone_number
+               CASE WHEN phone_number SIMILAR TO '[0-9]{{10,}}'
+                    THEN phone_number END AS phone_number
            ),
            year(feedback_date)::INT AS cal_year, month(feedback_date)::INT AS cal_month,
            day(feedback_date)::INT AS cal_day, week(feedback_date)::INT AS cal_week,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbackmart.operators.keyed import per_line
+from feedbackmart.operators.keyed import first_per_key, per_line
 from feedbackmart.plans.raw_load import QUARANTINE, quarantine_lines
 from feedbackmart.quality import feed as checks
 from feedbackmart.quality import profile, repairs
@@ -119,7 +119,8 @@ WHERE stored_value IS DISTINCT FROM latest_value
 
 def feed_fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with defaults in place of missing values."""
-    return repairs.fill_defaults(per_line(_feed(spark, data_dir), *DELIVERED_FIELDS))
+    rows = _feed(spark, data_dir).select("line_no", *DELIVERED_FIELDS)
+    return repairs.fill_defaults(first_per_key(rows, key="line_no", order="line_no"))
 
 
 FEED_FILL_DEFAULTS_SQL = f"""

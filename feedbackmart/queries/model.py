@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedbackmart.plans.sentiment import (
     SCORED_REVIEWS,
+    SentimentRun,
     current_model,
     publish_model,
     train_and_score,
@@ -151,7 +152,8 @@ counts AS (
     SELECT label,
            (SELECT sum(fact_count) FROM cells WHERE true_label = label)::BIGINT AS support,
            (SELECT sum(fact_count) FROM cells WHERE predicted_label = label) AS chosen,
-           (SELECT fact_count FROM cells WHERE true_label = label AND predicted_label = label) AS hit
+           (SELECT fact_count FROM cells
+            WHERE true_label = label AND predicted_label = label) AS hit
     FROM labels
 ),
 scores AS (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedbackmart.plans.raw_load import file_outcomes, load_whole_files, merge_table, with_lineage
 from feedbackmart.quality.feed import load_report
-from feedbackmart.queries.common import FEED_CTES, OFFER_CTES, seeded_store
+from feedbackmart.queries.common import CLEAN_CONDITION, FEED_CTES, OFFER_CTES, seeded_store
 from feedbackmart.schema import FEED, RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES, Table
 from feedbackmart.sources.store import TableFolder, Tables
 
@@ -82,6 +82,16 @@ def raw_category_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 RAW_CATEGORY_MERGE_SQL = _merged_sql(RAW_CATEGORY)
 
+# The raw tables after the feed is loaded, and the clean feedback among them (clean).
+LOADED_RAW_CTES = f"""
+loaded_raw_customer AS ({RAW_CUSTOMER_MERGE_SQL}),
+loaded_raw_feedback AS ({RAW_FEEDBACK_MERGE_SQL}),
+loaded_raw_category AS ({RAW_CATEGORY_MERGE_SQL}),
+clean AS (
+    SELECT * FROM loaded_raw_feedback JOIN loaded_raw_customer USING (customer_id)
+    WHERE {CLEAN_CONDITION}
+)"""
+
 
 def raw_load_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each delivered file all or nothing, and tell per file what became of it."""

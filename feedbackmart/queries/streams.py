@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedbackmart.operators.star import flatten
 from feedbackmart.queries.common import CLEAN_CTE, FEED_CTES, output_store, seeded_store
 from feedbackmart.queries.model import saved_warehouse_model
-from feedbackmart.queries.raw import WINNING_LINES_SQL, winning_lines
+from feedbackmart.queries.raw import LOADED_RAW_CTES, WINNING_LINES_SQL, winning_lines
 from feedbackmart.schema import (
     FEED,
     FEEDBACK_FACT,
@@ -19,7 +19,7 @@ from feedbackmart.schema import (
     STAR_TABLES,
     Table,
 )
-from feedbackmart.sources.store import TableFolder
+from feedbackmart.sources.store import Snapshot, TableFolder
 from feedbackmart.streaming import counts, loads, ranking, scoring
 from feedbackmart.streaming.runner import Run, read_stream
 
@@ -31,6 +31,11 @@ def _stream(data: TableFolder, table: Table) -> DataFrame:
     return read_stream(data.spark, data.path(table), table)
 
 
+def _added_facts(star: Snapshot) -> DataFrame:
+    added = star.without_adopted()[FEEDBACK_FACT]
+    return flatten(added, star, [*ID_COLUMNS, "rating", "feedback_date"])
+
+
 def stream_raw_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed into the three raw tables; return each added row's winning line."""
     data = TableFolder(spark, data_dir)
@@ -50,9 +55,7 @@ def stream_warehouse_load(
     warehouse = seeded_store(data, out_dir, "warehouse", *STAR_TABLES)
     feedback, run = _stream(data, RAW_FEEDBACK), Run.beside(warehouse)
     loads.start_warehouse_load(feedback, lambda: data, warehouse, run).awaitTermination()
-    star = warehouse.snapshot()
-    added_facts = star.without_adopted()[FEEDBACK_FACT]
-    return flatten(added_facts, star, [*ID_COLUMNS, "rating", "feedback_date"])
+    return _added_facts(warehouse.snapshot())
 
 
 STREAM_WAREHOUSE_LOAD_SQL = f"""
@@ -62,6 +65,25 @@ FROM clean ANTI JOIN feedback_fact USING (feedback_id)
 """
 
 
+def stream_feed_to_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the feed through the raw tables into the star schema; return the added facts."""
+    data = TableFolder(spark, data_dir)
+    raw = seeded_store(data, out_dir, "raw", *RAW_TABLES)
+    warehouse = seeded_store(data, out_dir, "warehouse", *STAR_TABLES)
+    loads.start_both_loads(_stream(data, FEED), raw, warehouse, Run.beside(raw)).awaitTermination()
+    return _added_facts(warehouse.snapshot())
+
+
+# Holds as long as no batch brings an earlier line for a key of an earlier batch.
+STREAM_FEED_TO_WAREHOUSE_SQL = f"""
+WITH {LOADED_RAW_CTES}
+SELECT feedback_id, customer_id, category_id, order_id, product_id, review_id, rating, feedback_date
+FROM clean ANTI JOIN feedback_fact USING (feedback_id)
+"""
+
+
 def stream_load_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

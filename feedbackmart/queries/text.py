@@ -117,7 +117,7 @@ def top_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_COMPLAINT_TERMS_SQL = f"""
 WITH {_VOCABULARY_CTES}
 SELECT product_category, term, count(DISTINCT feedback_id) AS fact_count,
-       (rank() OVER (PARTITION BY product_category ORDER BY fact_count DESC, term))::INT AS term_rank
+       rank() OVER (PARTITION BY product_category ORDER BY fact_count DESC, term)::INT AS term_rank
 FROM feedback_fact
 JOIN product_dim USING (product_id) JOIN review_dim USING (review_id) JOIN terms USING (review_id)
 WHERE sentiment = 'negative'

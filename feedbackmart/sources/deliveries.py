@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from feedbackmart.functions.dates import parsed_dates
 from feedbackmart.functions.values import holds
-from feedbackmart.schema import FEED, Table
+from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
 from feedbackmart.sources.files import path_of_uri
 from feedbackmart.sources.formats import CSV
 
@@ -43,6 +43,22 @@ def with_typed_dates(feed: DataFrame) -> DataFrame:
     return feed.withColumns({**dates, "has_bad_date": holds(unreadable[0] | unreadable[1])})
 
 
+def with_typed_numbers(rows: DataFrame) -> DataFrame:
+    """Turn delivered numbers that were read as text into numbers.
+
+    A whole number may end in ``.0``, as spreadsheets and data frames export it. What is no
+    number becomes null and is listed in ``unreadable`` as ``(column_name, text)``.
+    """
+    numbers, failures = {}, []
+    for name in DELIVERED_FIELDS:
+        kind, text = FEED.schema[name].dataType, F.col(name)
+        if isinstance(kind, T.NumericType):
+            numbers[name] = F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
+            failure = F.struct(F.lit(name).alias("column_name"), text.alias("text"))
+            failures.append(F.when(text.isNotNull() & numbers[name].isNull(), failure))
+    return rows.withColumns({**numbers, "unreadable": F.array_compact(F.array(failures))})
+
+
 def read_by_header(spark: SparkSession, path: Paths, table: Table) -> DataFrame:
     """Read files of differing layouts as rows of ``table``, matching columns by header.
 

@@ -33,6 +33,10 @@ log = logging.getLogger(__name__)
 _COMMIT_FILES = "_commits/*.json"
 
 
+def _new_folder(name: str) -> str:
+    return f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def _is_adopted(folder: str) -> bool:
     """A store's own folders are listed relative to its root, adopted ones as URIs."""
     return ":" in folder
@@ -150,7 +154,7 @@ class Store:
         return Snapshot(self, record["version"], record["tables"], record["consumed"])
 
     def history(self) -> list[dict]:
-        """Every commit record, oldest first: ``version``, ``job``, ``load_id`` and ``counts``."""
+        """Every commit record, oldest first: ``job``, ``published_at``, ``counts`` and more."""
         return [json.loads(self.root.read_text(name)) for name in self.root.find(_COMMIT_FILES)]
 
     def unused_folders(self) -> list[str]:
@@ -181,7 +185,6 @@ class Draft:
         self.before = before
         self.store = before.store
         self.job = job
-        self.load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self.folders = {name: list(folders) for name, folders in before.folders.items()}
         self.consumed = before.consumed
         self.counts: dict[str, int] = {}
@@ -190,8 +193,8 @@ class Draft:
         """A table with this draft's changes so far."""
         return self.store.read(table, self.folders.get(table.name, ()))
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> str:
-        folder = f"{table.name}/{self.load_id}{suffix}"
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        folder = _new_folder(table.name)
         self.store.file_format.write(rows.select(table.columns), self.store.resolve(folder))
         return folder
 
@@ -204,9 +207,9 @@ class Draft:
             self.folders.setdefault(table.name, []).append(folder)
         return written
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self.folders[table.name] = [self._write(table, rows)]
+    def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of a table, apart from the folders in ``keep``."""
+        self.folders[table.name] = [*keep, self._write(table, rows)]
 
     def exclude(self, table: Table, keys: DataFrame) -> None:
         """Take the rows with the given keys out of a table; only folders with one are rewritten.
@@ -223,11 +226,11 @@ class Draft:
         if holding:
             rest = self.store.read(table, holding).join(keys, table.key, "left_anti")
             untouched = [folder for folder in self.folders[table.name] if folder not in holding]
-            self.folders[table.name] = [*untouched, self._write(table, rest, "-rewritten")]
+            self.replace(table, rest, keep=untouched)
 
     def reserve(self, name: str) -> str:
         """A fresh path for something other than a table, such as a model, published with it."""
-        self.folders[name] = [f"{name}/{self.load_id}"]
+        self.folders[name] = [_new_folder(name)]
         return self.store.resolve(self.folders[name][0])
 
     def commit(self) -> Commit:
@@ -237,7 +240,7 @@ class Draft:
         record = {
             "version": version,
             "job": self.job,
-            "load_id": self.load_id,
+            "published_at": datetime.now(timezone.utc).isoformat(),
             "counts": counts,
             "tables": self.folders,
             "consumed": self.consumed,

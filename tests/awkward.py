@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from feedbackmart.schema import FEED, LEXICON, RAW_TABLES, STAR_TABLES, TEXT_LENGTHS
+from feedbackmart.schema import FEED, LEXICON, ORDER_STATUSES, RAW_TABLES, STAR_TABLES, TEXT_LENGTHS
 
 ALL_TABLES = (FEED, *RAW_TABLES, *STAR_TABLES, LEXICON)
 
@@ -34,7 +34,7 @@ STORABLE = {
     "gender": ["😀" * 10, "female", ""],
     "age": [-1, 17, 18, 25, 26, 35, 36, 45, 46, 60, 61, 80, 81],
     "rating": [1, 2, 3, 4, 4, 5, 5, 5, 5, 5, 5],
-    "order_status": ["Shipped", "Delivered", "Cancelled", "Pending", "Returned"] * 3 + ["shipped", ""],
+    "order_status": [*ORDER_STATUSES * 3, "shipped", ""],
     "sentiment": ["positive", "positive", "neutral", "negative"] * 4 + ["neutral ", "Positive", ""],
     "product_category": ["Camping", "camping", "Camping ", "Décor", ""],
     "feedback_date": DAYS,
@@ -54,7 +54,9 @@ UNSTORABLE = {
     **dict.fromkeys(["total_amount", "product_price"], [Decimal(10**8), Decimal(-(10**8))]),
     **{column: ["é" * most + " "] for column, most in TEXT_LENGTHS.items()},
 }
-ARRIVALS = [datetime(2025, 2, 28, 23, 59, 59, 999999), datetime(2025, 3, 1), datetime(2025, 3, 1, 12)]
+ARRIVALS = [
+    datetime(2025, 2, 28, 23, 59, 59, 999999), datetime(2025, 3, 1), datetime(2025, 3, 1, 12),
+]
 
 IDS = [-(2**63), -1, 0, *range(1, 300), 2**40, 2**63 - 1]
 DATE_IDS = list(range(-2, 14))
@@ -65,7 +67,8 @@ def _value(rng, column):
     if rng.random() < 0.06:
         return None
     if column.endswith("_id"):
-        return HOT_ID if rng.random() < 1 / 3 else rng.choice(DATE_IDS if column == "date_id" else IDS)
+        ids = DATE_IDS if column == "date_id" else IDS
+        return HOT_ID if rng.random() < 1 / 3 else rng.choice(ids)
     if column == "review_text":
         return " ".join(rng.choices(WORDS, k=rng.randrange(9)))
     return rng.choice(STORABLE.get(column, TEXTS))
@@ -86,7 +89,8 @@ def _feed(rng):
         file_id = rng.randrange(12)
         if file_id < 3 and faults:
             row.update([faults.pop(), *rng.sample(faults, min(len(faults), rng.randrange(2)))])
-        lines.append({**row, "line_no": line_no, "file_id": file_id, "received_at": rng.choice(ARRIVALS)})
+        row.update(line_no=line_no, file_id=file_id, received_at=rng.choice(ARRIVALS))
+        lines.append(row)
     resent = [{**row, "line_no": row["line_no"] + 1} for row in lines[:30]]
     lines += resent + lines[20:60] + lines[:1] * 200
     rng.shuffle(lines)

@@ -57,11 +57,13 @@ def test_feed_profile(spark, data_dir):
     for column in DELIVERED_FIELDS:
         present = [row[column] for row in rows if row[column] not in (None, "")]
         longest = max((len(value) for value in present if isinstance(value, str)), default=None)
-        expected.append((column, len(rows), len(rows) - len(present), longest, near(len({*present}))))
+        missing = len(rows) - len(present)
+        expected.append((column, len(rows), missing, longest, near(len(set(present)))))
     assert approx_feed_profile(spark, data_dir).collect() == expected
 
 
 def test_estimates_hold_for_many_values_in_many_partitions(spark):
-    rows = spark.range(0, 1_000_000, numPartitions=300).withColumn("text", F.hex(F.col("id") % 70_000))
+    ids = spark.range(0, 1_000_000, numPartitions=300)
+    rows = ids.withColumn("text", F.hex(F.col("id") % 70_000))
     estimates = dict(approximate_profile(rows).select("column_name", "approx_distinct").collect())
     assert estimates == {"id": near(1_000_000), "text": near(70_000)}

@@ -16,7 +16,7 @@ from tests.support import frame, line, values
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿", "é", "😀"]
+    pieces = ["a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é", "😀"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(3000)]
     texts += ["n/a", "null", "NaN", "007", "x" * 200_000]
     feed = frame(spark, FEED, [line(n, review_text=t, gender=t[:3]) for n, t in enumerate(texts)])
@@ -61,7 +61,8 @@ def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, sto
     def take(draft):
         with Scratch(spark) as scratch:
             feed = read_plain_files(take_delivery(str(inbox), draft), scratch)
-            assert feed.dtypes == frame(spark, FEED, []).dtypes
+            assert feed.drop("unreadable").dtypes == frame(spark, FEED, []).dtypes
+            assert not any(values(feed, "unreadable"))
             return [r[1:] for r in values(feed, "line_no", "file_id", "feedback_id", "received_at")]
 
     deliver("z.csv", 1, 30, 10)

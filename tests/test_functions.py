@@ -48,7 +48,8 @@ def test_clipping_leaves_null_alone(spark):
 
 
 def test_email_needs_an_ascii_at_sign(spark):
-    assert_maps(spark, valid_email("x"), "string", {"a@b": "a@b", "a＠b": None, "": None, None: None})
+    cases = {"a@b": "a@b", "a＠b": None, "": None, None: None}
+    assert_maps(spark, valid_email("x"), "string", cases)
 
 
 def test_phone_is_ten_or_more_digits_and_nothing_else(spark):
@@ -80,10 +81,8 @@ def test_rules_name_every_offending_column_and_pass_their_limits(spark):
         line(2, rating=6, order_date="soon", gender="x" * 11, total_amount=Decimal("100000000")),
     ]
     checked = frame(spark, FEED, lines).select(is_invalid(), F.map_from_entries(violations()))
-    assert checked.collect() == [
-        (False, {}),
-        (True, {"rating": "range", "total_amount": "range", "order_date": "date", "gender": "length"}),
-    ]
+    broken = {"rating": "range", "total_amount": "range", "order_date": "date", "gender": "length"}
+    assert checked.collect() == [(False, {}), (True, broken)]
 
 
 def test_repairing_twice_changes_nothing_more(spark):

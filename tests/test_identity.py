@@ -16,7 +16,9 @@ def groups_by_search(customers):
     neighbours = defaultdict(list)
     for row in customers:
         email, phone = row["email"] or "", row["phone_number"] or ""
-        contacts = [email.strip(" ").lower()] * ("@" in email) + re.findall(r"\A[0-9]{10,}\Z", phone)
+        contacts = [phone] if re.fullmatch("[0-9]{10,}", phone) else []
+        if "@" in email:
+            contacts.append(email.strip(" ").lower())
         for contact in contacts:
             neighbours[contact].append(row["customer_id"])
             neighbours[row["customer_id"]].append(contact)

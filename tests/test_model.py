@@ -51,7 +51,8 @@ def reviews_of(spark, pairs):
 def test_the_split_holds_out_a_fifth_of_any_part_however_rows_are_divided(spark, sample):
     split = values(queries.review_train_test_split(spark, sample.root))
     half = len(split) // 2
-    for part in (split, split[:half], split[half:], *([r for r in split if r[1] == s] for s in LABELS)):
+    by_label = [[row for row in split if row[1] == label] for label in LABELS]
+    for part in (split, split[:half], split[half:], *by_label):
         held_out = sum(not is_train for *_, is_train in part)
         assert abs(held_out - 0.2 * len(part)) <= 2 * math.sqrt(len(part))
     shuffled = sample[REVIEW_DIM].repartition(7).select("review_id", "sentiment", ~is_held_out())
@@ -91,13 +92,15 @@ def test_the_coefficients_minimise_the_penalised_log_loss(spark, sample_dir, tmp
 
     fitted = np.full_like(best, np.nan)
     for label, term, coefficient in queries.sentiment_model_coefficients(spark, folder).collect():
-        fitted[LABELS.index(label), column_of[term]] = coefficient * (10 if term == INTERCEPT else 1)
+        fitted[LABELS.index(label), column_of[term]] = coefficient
+    fitted[:, column_of[INTERCEPT]] /= 0.1
     assert minimum <= objective_and_gradient(fitted)[0] <= minimum * 1.0001
 
 
 def test_held_out_accuracy_and_recall(spark, sample_dir):
     rows = queries.sentiment_holdout_evaluation(spark, sample_dir).collect()
-    _, labelled = run_sql(sample_dir, "SELECT sentiment, count(review_text) FROM review_dim GROUP BY 1")
+    texts_per_label = "SELECT sentiment, count(review_text) FROM review_dim GROUP BY 1"
+    _, labelled = run_sql(sample_dir, texts_per_label)
     correct = sum(row[f"predicted_{row.true_label}"] for row in rows)
     assert sorted(row.true_label for row in rows) == LABELS
     for row in rows:
@@ -107,7 +110,9 @@ def test_held_out_accuracy_and_recall(spark, sample_dir):
         assert row.accuracy >= 0.78 and row.recall_score >= 0.45
 
 
-def test_held_out_reviews_teach_nothing_but_are_scored_and_exported(spark, no_lexicon, store, tmp_path):
+def test_held_out_reviews_teach_nothing_but_are_scored_and_exported(
+    spark, no_lexicon, store, tmp_path
+):
     pairs = [(f"{LABELS[n % 3]} only{n}", LABELS[n % 3]) for n in range(90)]
     reviews = reviews_of(spark, [*pairs, (None, "positive"), ("POSITIVE unlabelled", "mixed")])
     exports = Store(spark, str(tmp_path / "exports"), CSV)
@@ -202,8 +207,8 @@ def test_training_copes_with_missing_labels_and_words(spark, no_lexicon, pairs,
 def test_a_label_that_is_never_predicted_scores_zero(spark):
     pairs = [("positive", "positive")] * 3 + [("negative", "positive"), ("mixed", "positive")]
     predictions = spark.createDataFrame(pairs, "sentiment string, predicted_sentiment string")
-    report = {row[0]: row[1:] for row in classification_report(confusion_matrix(predictions)).collect()}
-    assert report == {
+    report = classification_report(confusion_matrix(predictions))
+    assert {row[0]: row[1:] for row in report.collect()} == {
         "negative": (0, 0, 0, 1),
         "neutral": (0, 0, 0, 0),
         "positive": pytest.approx((3 / 4, 1, 6 / 7, 3)),
@@ -220,7 +225,8 @@ def test_every_awkward_text_gets_a_label(spark, awkward_dir):
     assert set(values(scored, "predicted_sentiment")) <= set(LABELS)
 
     tested = scored.where(~F.col("is_train") & F.col("sentiment").isin(LABELS)).dropna().count()
-    assert queries.sentiment_classification_report(spark, awkward_dir).collect()[-1].support == tested
+    report = queries.sentiment_classification_report(spark, awkward_dir)
+    assert report.collect()[-1].support == tested
 
     with_text = data[RAW_FEEDBACK].where("review_text IS NOT NULL")
     labelled = queries.score_with_saved_model(spark, awkward_dir)

@@ -1,4 +1,5 @@
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -6,6 +7,7 @@ from feedbackmart.plans.raw_load import (
     QUARANTINE,
     REFUSED_FILES,
     load_by_header,
+    load_files,
     load_lines,
     load_whole_files,
 )
@@ -85,6 +87,30 @@ def test_one_bad_line_refuses_its_file_until_it_is_sent_corrected(spark, feed, s
     assert values(load_whole_files(corrected, store).after[RAW_CATEGORY], "category_id") == [1, 5]
 
 
+@pytest.fixture
+def plain_files(tmp_path):
+    # Made-up deliveries; the second has deliberately unreadable numbers.
+    (tmp_path / "a.csv").write_text("FeedbackID,Rating,TotalAmount\n1,4.0,100.0\n2,,20.10\n")
+    (tmp_path / "b.csv").write_text("FeedbackID,Rating,TotalAmount\n3,4.5,n/a\n4,5,1\n")
+    return f"{tmp_path}/*.csv"
+
+
+def test_an_unreadable_number_in_a_plain_file_is_quarantined_with_its_text(plain_files, store):
+    raw = load_files(plain_files, store, plain=True).after
+    assert values(raw[RAW_FEEDBACK], "feedback_id", "rating", "total_amount") == [
+        (1, 4, 100),
+        (2, None, Decimal("20.10")),
+        (4, 5, 1),
+    ]
+    assert values(raw[QUARANTINE], "unreadable") == [[("total_amount", "n/a"), ("rating", "4.5")]]
+
+
+def test_an_unreadable_number_refuses_its_file_in_a_strict_load(plain_files, store):
+    raw = load_files(plain_files, store, plain=True, strict=True).after
+    assert values(raw[RAW_FEEDBACK], "feedback_id") == [1, 2]
+    assert values(raw[REFUSED_FILES], "file_id", "reason") == [(2, "total_amount is no number")]
+
+
 def test_a_column_that_the_first_file_lacks_stays_null(store, tmp_path):
     (tmp_path / "old.csv").write_text("line_no,customer_id,age\n1,7,30\n")
     (tmp_path / "new.csv").write_text("gender,age,customer_id,line_no\nfemale,31,7,2\n")

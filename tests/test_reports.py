@@ -16,7 +16,7 @@ AS_OF = datetime(2024, 6, 30, 12)
 
 
 def test_namesakes_merge_and_ties_go_by_name(spark):
-    names = [("Bo", "Ek"), ("Bo", "Ek"), ("Al Di", "Ek"), ("Al", "Di Ek"), (None, "Ek"), ("Cy", "Ek")]
+    names = [("Bo", "Ek")] * 2 + [("Al Di", "Ek"), ("Al", "Di Ek"), (None, "Ek"), ("Cy", "Ek")]
     star = tables(
         spark,
         customer_dim=[customer(n, first_name=f, last_name=s) for n, (f, s) in enumerate(names)],

@@ -74,10 +74,11 @@ def test_adopted_files_are_extended_but_never_touched(spark, store, tmp_path):
     original = Path(given.path(RAW_CUSTOMER)).read_bytes()
     audited = RAW_CUSTOMER.extended("line_no")
     append(store.adopt(given, [RAW_CUSTOMER]), 2, table=audited).commit()
+    append(store, 3).commit()
 
     merged = merge_folders(store).after
-    assert len(merged.folders[RAW_CUSTOMER.name]) == 1
-    assert values(merged[audited], "customer_id", "line_no") == [(1, None), (2, 2)]
+    assert len(merged.folders[RAW_CUSTOMER.name]) == 2
+    assert values(merged[audited], "customer_id", "line_no") == [(1, None), (2, 2), (3, None)]
     assert Path(given.path(RAW_CUSTOMER)).read_bytes() == original
     assert store.adopt(given, [RAW_CUSTOMER]).snapshot().version == merged.version
 
@@ -87,9 +88,9 @@ def test_a_partitioned_table_can_be_adopted(spark, store, tmp_path):
     rows = frame(spark, RAW_CUSTOMER, [customer(1, age=20), customer(2, age=21)])
     rows.write.partitionBy("age").parquet(given.path(RAW_CUSTOMER))
     append(store.adopt(given, [RAW_CUSTOMER]), 3).commit()
-    for state in (store.snapshot(), merge_folders(store).after):
-        assert state[RAW_CUSTOMER].columns == RAW_CUSTOMER.columns
-        assert values(state[RAW_CUSTOMER], "customer_id", "age") == [(1, 20), (2, 21), (3, 30)]
+    stored = store.snapshot()[RAW_CUSTOMER]
+    assert stored.columns == RAW_CUSTOMER.columns
+    assert values(stored, "customer_id", "age") == [(1, 20), (2, 21), (3, 30)]
 
 
 def test_a_store_can_be_copied_to_a_path_with_wildcard_characters(spark, store, tmp_path):

@@ -109,7 +109,10 @@ def test_load_monitor(data, store, run_with_mishaps):
 
 
 def test_monthly_sentiment(data, store, run_with_mishaps):
-    state = run_with_mishaps(FEED, lambda feed, run: counts.start_monthly_sentiment(feed, store, run))
+    def start(feed, run):
+        return counts.start_monthly_sentiment(feed, store, run)
+
+    state = run_with_mishaps(FEED, start)
     expected = queries.STREAM_MONTHLY_SENTIMENT_SQL
     assert_matches_sql(state[counts.MONTHLY_SENTIMENT], data.root, expected)
 

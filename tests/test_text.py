@@ -15,7 +15,8 @@ LEMMAS = {"was": "wa", "ts": "t", "t": "a", "é": "ee"}
 
 
 def reviews_of(spark, *texts):
-    return frame(spark, REVIEW_DIM, [{"review_id": n, "review_text": t} for n, t in enumerate(texts)])
+    rows = [{"review_id": n, "review_text": text} for n, text in enumerate(texts)]
+    return frame(spark, REVIEW_DIM, rows)
 
 
 def lexicon_table(spark):
@@ -32,10 +33,12 @@ def step_by_step(text):
 
 
 @pytest.mark.parametrize("max_inline_entries", [MAX_INLINE_ENTRIES, 1])
-def test_tokens_equal_the_step_by_step_rule_inline_and_joined(spark, no_broadcast, max_inline_entries):
+def test_tokens_equal_the_step_by_step_rule_inline_and_joined(
+    spark, no_broadcast, max_inline_entries
+):
     # Made-up noise that is dense in apostrophes, joiners and characters with unusual casing.
     rng = random.Random(0)
-    pieces = [*"ants'''-. 1_ÉİΣ𝒜²́\n", "n't", "'s", "'ll", "WAS", " "]
+    pieces = [*"ants'''-. 1_ÉİΣ𝒜²\u0301\n", "n't", "'s", "'ll", "WAS", " "]
     texts = [None, *("".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(5000))]
     lexicon = Lexicon(lexicon_table(spark), max_inline_entries)
     expected = [(n, " ".join(t), len(t)) for n, t in enumerate(map(step_by_step, texts))]
@@ -66,8 +69,8 @@ def test_texts_are_tokenised_once_in_the_jvm_without_a_shuffle(spark, sample_dir
 
 
 def test_a_plural_needs_its_singular_in_the_reviews(spark):
-    text = "boxes box batteries battery shelves shelf glass glas scissors this thi bases base base bas"
-    entries = derive_lexicon(reviews_of(spark, text))
+    plurals = "boxes box batteries battery shelves shelf bases base base bas"
+    entries = derive_lexicon(reviews_of(spark, plurals, "glass glas scissors this thi"))
     assert dict(values(entries.where("NOT is_stop"), "word", "lemma")) == {
         "bases": "base",
         "batteries": "battery",
@@ -93,7 +96,8 @@ def test_the_derived_lexicon_agrees_with_the_curated_one(spark, sample_dir):
     curated = {row["word"]: row for row in read_rows(sample_dir, LEXICON)}
     derived = derived_lexicon(spark, sample_dir).collect()
     assert len({row.word for row in derived}) == len(derived)
-    agrees = [row.lemma == curated[row.word]["lemma"] for row in derived if row.lemma and row.word in curated]
+    in_both = [row for row in derived if row.lemma and row.word in curated]
+    agrees = [row.lemma == curated[row.word]["lemma"] for row in in_both]
     assert len(agrees) > 50 and sum(agrees) / len(agrees) > 0.95
     stop_words = {word for word, row in curated.items() if row["is_stop"]}
     assert len(stop_words & {row.word for row in derived if row.is_stop}) > 0.8 * len(stop_words)

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from feedbackmart.operators.cleaning import join_counts, rejected_feedback
+from feedbackmart.operators.cleaning import clean_feedback, join_counts, rejected_feedback
 from feedbackmart.plans.maintenance import compact_dates
 from feedbackmart.plans.warehouse_load import load_changes, load_warehouse
 from feedbackmart.quality.integrity import orphan_counts
@@ -49,6 +49,12 @@ def test_each_dropped_row_has_its_first_reason(raw):
     ]
 
 
+def test_the_clean_table_clips_ratings(spark):
+    rows = [feedback(n, rating=stars) for n, stars in enumerate([None, 0, 3, 6])]
+    raw = tables(spark, raw_customer=[customer(1)], raw_feedback=rows)
+    assert values(clean_feedback(raw), "rating") == [None, 1, 3, 5]
+
+
 def test_clean_rows_fill_the_star(raw, store):
     star = load_warehouse(raw, store).after
     assert values(star[FEEDBACK_FACT], "feedback_id", "product_id") == [(2, 1), (3, None)]
@@ -57,7 +63,9 @@ def test_clean_rows_fill_the_star(raw, store):
     assert values(star[CATEGORY_DIM]) == [(1, None, None)]
 
 
-def test_added_facts_point_only_at_existing_rows_and_a_rerun_adds_nothing(spark, awkward_dir, store):
+def test_added_facts_point_only_at_existing_rows_and_a_rerun_adds_nothing(
+    spark, awkward_dir, store
+):
     raw = TableFolder(spark, awkward_dir)
     star = load_warehouse(raw, store).after
     within_star = [key for key in FOREIGN_KEYS if key.child in STAR_TABLES]
