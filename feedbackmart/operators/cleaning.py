@@ -83,9 +83,11 @@ def join_counts(raw: Tables) -> dict[str, int]:
     The counts are equal unless a key occurs twice in a raw table and multiplies feedback.
     Only counted keys are joined, so this costs a fraction of the joins that it vouches for.
     """
-    keys = raw[RAW_FEEDBACK].groupBy("customer_id", "category_id").count()
+    feedback = raw[RAW_FEEDBACK]
+    keys = feedback.groupBy("customer_id", "category_id").count()
+    customers = narrowed_to(raw[RAW_CUSTOMER].select("customer_id"), feedback, "customer_id")
     with_customer = (
-        keys.join(raw[RAW_CUSTOMER].select("customer_id"), "customer_id", "left")
+        keys.join(customers, "customer_id", "left")
         .groupBy("category_id")
         .agg(F.sum("count").alias("rows"))
     )
@@ -94,7 +96,7 @@ def join_counts(raw: Tables) -> dict[str, int]:
         total("rows").alias("rows_after_customer_join"),
         total(F.col("rows") * F.coalesce("count", F.lit(1))).alias("rows_after_category_join"),
     )
-    return {"raw_feedback_rows": raw[RAW_FEEDBACK].count(), **counts.first().asDict()}
+    return {"raw_feedback_rows": feedback.count(), **counts.first().asDict()}
 
 
 def accepted_feedback(raw: Tables) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Telling new delivered files from those already loaded, and numbering the lines of plain ones."""
+"""Telling new delivered files from those already loaded, and reading them as a feed."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackmart.operators.lookup import lookup
-from feedbackmart.schema import DELIVERED_FIELDS, Table
-from feedbackmart.sources.deliveries import read_by_header, with_typed_numbers
+from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
+from feedbackmart.sources.deliveries import read_by_header, read_numbered_files, with_typed_numbers
 from feedbackmart.sources.files import path_of_uri
+from feedbackmart.sources.large_csv import largest_unsplit_size
 from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Draft
 
@@ -38,6 +39,7 @@ class Delivery:
 
     paths: list[str]
     files: DataFrame
+    has_oversized_file: bool
 
 
 def take_delivery(path: str, draft: Draft) -> Delivery | None:
@@ -65,10 +67,20 @@ def take_delivery(path: str, draft: Draft) -> Delivery | None:
     files = spark.createDataFrame(counted, listing.withColumn("place", F.lit(0)).schema)
     numbered = files.withColumn("file_no", highest_no + F.col("place"))
     paths = [path_of_uri(uri) for uri in in_order["file_path"].to_pylist()]
-    return Delivery(paths, draft.append(DELIVERED_FILES, numbered))
+    sizes = in_order["file_size"].to_pylist()
+    has_oversized_file = max(sizes) > largest_unsplit_size(spark, sum(sizes))
+    return Delivery(paths, draft.append(DELIVERED_FILES, numbered), has_oversized_file)
 
 
-def read_plain_files(delivery: Delivery, scratch: Scratch) -> DataFrame:
+def read_numbered_delivery(delivery: Delivery) -> DataFrame:
+    """Read numbered files as a feed; only an oversized one among them costs extra passes."""
+    spark = delivery.files.sparkSession
+    if not delivery.has_oversized_file:
+        return read_numbered_files(spark, delivery.paths)
+    return read_by_header(spark, delivery.paths, FEED, required=FEED.columns).select(FEED.columns)
+
+
+def read_plain_delivery(delivery: Delivery, scratch: Scratch) -> DataFrame:
     """Read plain files as a feed, ordered by modification time, then path, then row."""
     texts = read_by_header(delivery.files.sparkSession, delivery.paths, _PLAIN_LAYOUT)
     rows = scratch.keep(with_typed_numbers(texts))

@@ -20,7 +20,7 @@ from feedbackmart.functions.rules import is_invalid, violations
 from feedbackmart.functions.values import empty_text_as_null
 from feedbackmart.operators.keyed import new_rows, per_line, unseen
 from feedbackmart.operators.lookup import lookup
-from feedbackmart.plans.intake import read_plain_files, take_delivery
+from feedbackmart.plans.intake import read_numbered_delivery, read_plain_delivery, take_delivery
 from feedbackmart.schema import (
     AMOUNT_COLUMNS,
     COLUMN_TYPES,
@@ -32,7 +32,7 @@ from feedbackmart.schema import (
     Table,
 )
 from feedbackmart.session import run_together
-from feedbackmart.sources.deliveries import read_by_header, read_numbered_files
+from feedbackmart.sources.deliveries import read_by_header
 from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Commit, Draft, Store
 
@@ -71,9 +71,9 @@ def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = F
     if delivery := take_delivery(path, draft):
         with Scratch(store.spark) as scratch:
             if plain:
-                feed = read_plain_files(delivery, scratch)
+                feed = read_plain_delivery(delivery, scratch)
             else:
-                feed = scratch.keep(check_lines(read_numbered_files(store.spark, delivery.paths)))
+                feed = scratch.keep(check_lines(read_numbered_delivery(delivery)))
             stage = _stage_whole_files if strict else stage_lines
             stage(draft, feed)
     return draft.commit()
@@ -139,7 +139,7 @@ def load_by_header(path: str, store: Store, table: Table) -> Commit:
     """Insert numbered files of any layout into one table, without checking column rules."""
     target = table.extended("line_no")
     draft = store.begin(f"{table.name}_by_header")
-    rows = read_by_header(store.spark, path, target).select(target.columns)
+    rows = read_by_header(store.spark, path, target, required=["line_no"]).select(target.columns)
     draft.append(target, new_rows(rows, draft[table], table.key, "line_no"))
     return draft.commit()
 

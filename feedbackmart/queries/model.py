@@ -91,6 +91,9 @@ def sentiment_holdout_evaluation(
     return counted.select("true_label", "labelled_count", *scores.columns[1:])
 
 
+TEXTS_PER_LABEL_SQL = "SELECT sentiment, count(review_text) AS texts FROM review_dim GROUP BY ALL"
+
+
 def sentiment_classification_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,12 +128,31 @@ def predicted_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted_trend(data, warehouse_model(data))
 
 
+FACTS_PER_DELIVERED_LABEL_SQL = """
+SELECT sentiment, count(*) AS facts
+FROM feedback_fact
+JOIN review_dim USING (review_id) JOIN product_dim USING (product_id) JOIN date_dim USING (date_id)
+GROUP BY ALL
+"""
+
+
 def sentiment_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how well the model predicts raw feedback that it has never seen."""
     data = TableFolder(spark, data_dir)
     return evaluation.monthly_accuracy(warehouse_model(data), data[RAW_FEEDBACK], data[REVIEW_DIM])
 
 
+UNSEEN_FEEDBACK_PER_MONTH_SQL = """
+SELECT year(feedback_date) AS cal_year, month(feedback_date) AS cal_month,
+       count(*) AS labelled_count, list_max(map_values(histogram(sentiment))) AS majority_count
+FROM raw_feedback ANTI JOIN review_dim USING (review_id)
+WHERE review_text IS NOT NULL AND feedback_date IS NOT NULL
+  AND sentiment IN ('positive', 'neutral', 'negative')
+GROUP BY ALL
+ORDER BY ALL
+"""
+
+
 def confusion_matrix_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted sentiment with the star rating as the predictor."""
     matrix = evaluation.rating_baseline(TableFolder(spark, data_dir))

@@ -254,11 +254,27 @@ def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.customers_by_month(TableFolder(spark, data_dir))
 
 
+EXACT_CUSTOMERS_BY_MONTH_SQL = """
+SELECT cal_year, cal_month, product_category, grouping(product_category) = 1 AS is_total,
+       count(*) AS feedback_count, count(DISTINCT customer_id) AS customers
+FROM feedback_fact JOIN date_dim USING (date_id) JOIN product_dim USING (product_id)
+GROUP BY cal_year, cal_month, ROLLUP (product_category)
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and spread of order amounts per sentiment."""
     return approximate.amount_quantiles(TableFolder(spark, data_dir))
 
 
+AMOUNTS_BY_SENTIMENT_SQL = """
+SELECT sentiment, list(total_amount) AS amounts
+FROM feedback_fact JOIN order_dim USING (order_id) JOIN review_dim USING (review_id)
+WHERE total_amount IS NOT NULL
+GROUP BY sentiment
+"""
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by shared emails and phones, so that reports can count people."""
     customers = TableFolder(spark, data_dir)[CUSTOMER_DIM]

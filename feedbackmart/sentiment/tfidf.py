@@ -19,6 +19,9 @@ from feedbackmart.functions.values import constant
 
 VOCABULARY_SIZE = 5000
 
+# Names the last feature; no text yields an empty term.
+SPARE_TERM = ""
+
 
 def commonest_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The vocabulary of the ``terms`` column with ``term_count``, ``doc_count`` and ``idf``.
@@ -55,11 +58,11 @@ class Vectorizer:
 
     def __init__(self, terms: Sequence[str], idf: Sequence[float]):
         self.terms = list(terms)
-        counter = CountVectorizerModel.from_vocabulary([*terms, ""], "terms", "counts")
+        self.counter = CountVectorizerModel.from_vocabulary([*terms, SPARE_TERM], "terms", "counts")
         scaling = Vectors.dense([*idf, 1.0])
         weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
         normalizer = Normalizer(p=2.0, inputCol="weighted", outputCol="features")
-        self.stages = [counter, weigher, normalizer]
+        self.stages = [self.counter, weigher, normalizer]
 
     @classmethod
     def fit(cls, documents: DataFrame, size: int = VOCABULARY_SIZE) -> Vectorizer:

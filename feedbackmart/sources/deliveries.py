@@ -1,10 +1,10 @@
 """Reading delivered CSV files.
 
-*Numbered* files carry ``line_no``, ``file_id`` and ``received_at`` in the feed's column order.
-*Plain* files are exports as senders write them: any column order, headers such as
-``FeedbackID``, extra or missing columns, and no numbering.
+*Numbered* files carry ``line_no``, ``file_id`` and ``received_at`` in the feed's column order,
+and end their rows with LF. *Plain* files are exports as senders write them: any column order,
+headers such as ``FeedbackID``, extra or missing columns, LF or CRLF, and no numbering.
 
-A quoted text may hold line breaks, so a file cannot be split; files are read in parallel.
+Files are read in parallel, one task each. Reading by header also splits an oversized file.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from feedbackmart.functions.values import holds
 from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
 from feedbackmart.sources.files import path_of_uri
 from feedbackmart.sources.formats import CSV
+from feedbackmart.sources.large_csv import largest_unsplit_size, read_records
 
 # A file, a folder or a wildcard pattern, or several of them.
 Paths = str | list[str]
@@ -59,31 +62,43 @@ def with_typed_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**numbers, "unreadable": F.array_compact(F.array(failures))})
 
 
-def read_by_header(spark: SparkSession, path: Paths, table: Table) -> DataFrame:
+def read_by_header(
+    spark: SparkSession, path: Paths, table: Table, required: Collection[str] = ()
+) -> DataFrame:
     """Read files of differing layouts as rows of ``table``, matching columns by header.
 
-    A column that a file lacks is null, and one that the table lacks is ignored. Two columns
-    are added: ``file_path``, and ``position``, which rises by one with each row of a file.
+    A column that a file lacks is null, or an error if it is ``required``; one that the table
+    lacks is ignored. Two columns are added: ``file_path``, and ``position``, which rises from
+    row to row within a file.
     """
-    layouts = [
-        _read_layout(spark, files, header, table)
-        for header, files in _files_by_header(spark, path).items()
-    ]
-    return reduce(DataFrame.unionByName, layouts or [_read_layout(spark, path, table.key, table)])
+    groups = _files_by_layout(spark, path) or {_Layout(",".join(table.columns), False): path}
+    parts = [_read_layout(spark, groups[layout], layout, table, required) for layout in groups]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _files_by_header(spark: SparkSession, path: Paths) -> dict[str, list[str]]:
+class _Layout(NamedTuple):
+    header: str
+    by_lines: bool
+
+
+def _files_by_layout(spark: SparkSession, path: Paths) -> dict[_Layout, list[str]]:
     """Find each file's first line on the executors; the result is as long as the file listing."""
     first_lines = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
+        spark.read.text(path, lineSep="\n")
+        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+        .select("value", "_metadata.file_path", "_metadata.file_size")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path", "file_size")
         .agg(F.min_by("value", "position").alias("header"))
+        .collect()
     )
+    total_size = sum(row.file_size for row in first_lines)
+    limit = largest_unsplit_size(spark, total_size)
     files = defaultdict(list)
-    for file_path, header in sorted(first_lines.collect()):
-        files[header].append(path_of_uri(file_path))
+    for file_path, size, header in sorted(first_lines):
+        # In a file with CRLF line ends, Spark's reader would turn a CRLF inside a text into LF.
+        by_lines = size > limit or header.endswith("\r")
+        files[_Layout(header.removesuffix("\r"), by_lines)].append(path_of_uri(file_path))
     return files
 
 
@@ -92,16 +107,24 @@ def _comparable(name: str) -> str:
     return HEADER_ALIASES.get(letters, letters)
 
 
-def _read_layout(spark: SparkSession, files: Paths, header: str, table: Table) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, files: Paths, layout: _Layout, table: Table, required: Collection[str]
+) -> DataFrame:
     unmatched = {_comparable(field.name): field for field in table.schema}
-    layout = [
-        unmatched.pop(_comparable(name), T.StructField(f"ignored_{index}", T.StringType()))
-        for index, name in enumerate(next(csv.reader([header])))
-    ]
-    rows = CSV.reader(spark, T.StructType(layout)).option("enforceSchema", "true").load(files)
+    schema = T.StructType()
+    for index, name in enumerate(next(csv.reader([layout.header]))):
+        ignored = T.StructField(f"ignored_{index}", T.StringType())
+        schema.add(unmatched.pop(_comparable(name), ignored))
     absent = {field.name: F.lit(None).cast(field.dataType) for field in unmatched.values()}
-    return rows.select(
-        *(absent.get(column, F.col(column)).alias(column) for column in table.columns),
-        "_metadata.file_path",
-        F.monotonically_increasing_id().alias("position"),
-    )
+    if lacking := sorted(absent.keys() & required):
+        raise ValueError(f"the header {layout.header!r} of {files[0]} lacks {lacking}")
+
+    if layout.by_lines:
+        fields = F.from_csv("record", schema.toDDL(), dict(CSV.read_options))
+        records = read_records(spark, files).where(F.col("record") != layout.header)
+        rows = records.select(F.inline(F.array(fields)), "file_path", "position")
+    else:
+        whole = CSV.reader(spark, schema).option("enforceSchema", "true").load(files)
+        position = F.monotonically_increasing_id().alias("position")
+        rows = whole.select("*", "_metadata.file_path", position)
+    return rows.withColumns(absent).select(*table.columns, "file_path", "position")

@@ -1,0 +1,70 @@
+"""Reading one very large CSV file with many tasks.
+
+Spark gives a CSV file whose texts may hold line breaks to a single task, because a task that
+starts in the middle cannot tell whether it is inside quotes. Counting can: only a line with an
+odd number of quotes opens or closes a record of several lines. So the file is read as plain
+lines, in parallel, and a running count of such lines says which of them belong together.
+
+This costs a second scan and a shuffle, and needs quotes to occur in quoted fields only, as
+RFC 4180 demands.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from feedbackmart.operators.sizing import split_bytes
+
+
+def largest_unsplit_size(spark: SparkSession, delivery_bytes: int) -> float:
+    """The file size above which one task would still be reading long after the others are done."""
+    fair_share = delivery_bytes / spark.sparkContext.defaultParallelism
+    return 2 * max(fair_share, split_bytes(spark))
+
+
+def read_records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Each CSV ``record`` as text, with its ``file_path`` and the ``position`` where it starts."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(files, lineSep="\n").select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        (quotes % 2).alias("toggles"),
+        "value",
+    )
+
+    # One row per split: what the splits ahead of it in its file add up to.
+    whole_file = Window.partitionBy("split.file_path")
+    in_file = whole_file.orderBy("split.file_block_start")
+    is_balanced = F.sum("toggles").over(whole_file) % 2 == 0
+    refusal = F.raise_error(F.concat(F.lit("unbalanced quotes in "), "split.file_path"))
+    toggles_ahead = F.when(is_balanced, _sum_before("toggles", in_file)).otherwise(refusal)
+    splits = lines.groupBy("split").agg(F.count("*").alias("n"), F.sum("toggles").alias("toggles"))
+    offsets = splits.withColumns(
+        {"lines_ahead": _sum_before("n", in_file), "toggles_ahead": toggles_ahead}
+    ).drop("n", "toggles")
+
+    in_split = Window.partitionBy("split").orderBy("place")
+    counted = lines.join(offsets, "split").select(
+        "split.file_path",
+        (F.col("lines_ahead") + F.row_number().over(in_split)).alias("position"),
+        (F.col("toggles_ahead") + _sum_before("toggles", in_split)).alias("toggled"),
+        "toggles",
+        F.col("value").alias("record"),
+    )
+    stands_alone = (F.col("toggled") % 2 == 0) & (F.col("toggles") == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
+    rejoined = (
+        counted.where(~stands_alone)
+        .groupBy("file_path", F.expr("toggled div 2"))
+        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("record"))
+    )
+    columns = ["file_path", "position", "record"]
+    records = counted.where(stands_alone).select(columns).union(rejoined.select(columns))
+    without_line_end = records.withColumn("record", F.rtrim("record", F.lit("\r")))
+    return without_line_end.where(F.col("record") != "")
+
+
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(column).over(running) - F.col(column)

@@ -31,6 +31,7 @@ from feedbackmart.sources.formats import PARQUET, FileFormat
 log = logging.getLogger(__name__)
 
 _COMMIT_FILES = "_commits/*.json"
+_OWN_FOLDERS = "*/????????T??????-????????????"
 
 
 def _new_folder(name: str) -> str:
@@ -135,14 +136,11 @@ class Store:
             nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema]
             return self.spark.range(0).select(nulls).limit(0)
         # An adopted table may be partitioned, and then cannot share a scan with other folders.
-        own = [folder for folder in folders if not _is_adopted(folder)]
-        scans = [
-            self.file_format.reader(self.spark, table.schema).load(
-                [literal_path(self.resolve(folder)) for folder in group]
-            )
-            for group in (*([folder] for folder in folders if _is_adopted(folder)), own)
-            if group
-        ]
+        groups = [[folder] for folder in folders if _is_adopted(folder)]
+        if own := [folder for folder in folders if not _is_adopted(folder)]:
+            groups.append(own)
+        reader = self.file_format.reader(self.spark, table.schema)
+        scans = [reader.load([literal_path(self.resolve(f)) for f in group]) for group in groups]
         return reduce(DataFrame.unionByName, scans).select(table.columns)
 
     def snapshot(self) -> Snapshot:
@@ -160,7 +158,7 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of superseded, failed or still running jobs, for a retention policy to judge."""
         in_use = {folder for folders in self.snapshot().folders.values() for folder in folders}
-        return [self.resolve(name) for name in self.root.find("[^_]*/*") if name not in in_use]
+        return [self.resolve(name) for name in self.root.find(_OWN_FOLDERS) if name not in in_use]
 
     def begin(self, job: str) -> Draft:
         return Draft(self.snapshot(), job)

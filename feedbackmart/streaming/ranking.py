@@ -43,7 +43,8 @@ def start_ranking(
 
     Spark's state holds three numbers per customer, added up before the shuffle, so the guest
     account is one row like any other. Names come from ``raw()`` when a ranking is written, so
-    feedback that arrives ahead of its customer counts as soon as the customer is known.
+    feedback that arrives ahead of its customer counts as soon as the customer is known. Raw
+    feedback is keyed, so each row is taken to arrive once.
     """
     is_recent = F.col("feedback_date") >= window_start(as_of, RECENT_MONTHS)
     positive = feedback.where(is_recent & (F.col("sentiment") == "positive"))

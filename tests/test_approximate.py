@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from feedbackmart.quality.profile import approximate_profile
 from feedbackmart.queries.feed import approx_feed_profile
-from feedbackmart.queries.reports import approx_amount_quantiles, approx_customers_by_month
+from feedbackmart.queries.reports import (
+    AMOUNTS_BY_SENTIMENT_SQL,
+    EXACT_CUSTOMERS_BY_MONTH_SQL,
+    approx_amount_quantiles,
+    approx_customers_by_month,
+)
 from feedbackmart.reports.approximate import QUANTILES
 from feedbackmart.schema import DELIVERED_FIELDS, FEED
 from tests.support import read_rows, run_sql
@@ -21,25 +26,14 @@ def near(exact):
 
 
 def test_customers_by_month(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        """SELECT cal_year, cal_month, product_category, grouping(product_category) = 1,
-                  count(*), count(DISTINCT customer_id)
-           FROM feedback_fact JOIN date_dim USING (date_id) JOIN product_dim USING (product_id)
-           GROUP BY cal_year, cal_month, ROLLUP (product_category)""",
-    )
+    _, exact = run_sql(data_dir, EXACT_CUSTOMERS_BY_MONTH_SQL)
     estimates = approx_customers_by_month(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     assert {r[:4]: r[4:] for r in estimates} == {r[:4]: (r[4], near(r[5])) for r in exact}
 
 
 def test_amount_quantiles(spark, data_dir):
-    _, groups = run_sql(
-        data_dir,
-        """SELECT sentiment, list(total_amount)
-           FROM feedback_fact JOIN order_dim USING (order_id) JOIN review_dim USING (review_id)
-           WHERE total_amount IS NOT NULL GROUP BY sentiment""",
-    )
+    _, groups = run_sql(data_dir, AMOUNTS_BY_SENTIMENT_SQL)
     estimates = {row.sentiment: row for row in approx_amount_quantiles(spark, data_dir).collect()}
     assert len(estimates) == len(groups)
     for sentiment, amounts in groups:

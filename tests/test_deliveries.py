@@ -1,29 +1,76 @@
 """Reading CSV files. Their content, including the deliberately mangled text, is made up."""
 
+import csv
 import os
 import random
 from datetime import datetime, timezone
 
 import pytest
 
-from feedbackmart.plans.intake import read_plain_files, take_delivery
+from feedbackmart.plans.intake import read_numbered_delivery, read_plain_delivery, take_delivery
 from feedbackmart.schema import FEED, RAW_CUSTOMER
 from feedbackmart.sources.deliveries import read_by_header, read_numbered_files, with_typed_dates
 from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.scratch import Scratch
-from tests.support import frame, line, values
+from tests.support import executed_plan, frame, line, setting, values
 
 
-def test_any_text_survives_writing_and_reading(spark, tmp_path):
+@pytest.fixture(scope="module")
+def feed(spark):
     rng = random.Random(0)
     pieces = ["a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é", "😀"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(3000)]
-    texts += ["n/a", "null", "NaN", "007", "x" * 200_000]
-    feed = frame(spark, FEED, [line(n, review_text=t, gender=t[:3]) for n, t in enumerate(texts)])
+    texts += ["n/a", "null", "NaN", "007", "x" * 200_000, "many\n\nlines," * 20_000]
+    lines = [line(n, review_text=text, gender=text[:3]) for n, text in enumerate(texts)]
+    return frame(spark, FEED, lines)
+
+
+def write_like_a_sender(rows, folder, line_end):
+    folder.mkdir()
+    with open(folder / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([rows.columns, *rows.collect()])
+    return str(folder)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_texts_do_not_depend_on_the_line_ends(spark, feed, tmp_path, line_end):
+    folder = write_like_a_sender(feed, tmp_path / "files", line_end)
+    assert values(read_by_header(spark, folder, FEED), *FEED.columns) == values(feed)
+
+
+def test_any_text_survives_writing_and_reading(spark, feed, tmp_path):
     CSV.write(feed, str(tmp_path / "files"))
     assert values(read_numbered_files(spark, str(tmp_path / "files"))) == values(feed)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_oversized_file_is_split_without_changing_rows_or_their_order(
+    spark, feed, store, tmp_path, line_end
+):
+    folder = write_like_a_sender(feed, tmp_path / "files", line_end)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "30k"):
+        delivery = take_delivery(folder, store.begin("test"))
+        assert delivery.has_oversized_file
+        assert values(read_numbered_delivery(delivery)) == values(feed)
+        rows = read_by_header(spark, folder, FEED).select("position", "line_no")
+        assert [line_no for _, line_no in values(rows)] == values(feed, "line_no")
+        plan = executed_plan(rows)
+        assert "FileScan csv" not in plan and plan.count("from_csv") == 1
+
+
+@pytest.mark.parametrize("strays, message", [(1, "unbalanced quotes"), (2, "MALFORMED_RECORD")])
+def test_stray_quotes_stop_the_read_rather_than_merge_rows(spark, tmp_path, strays, message):
+    (tmp_path / "a.csv").write_bytes(b"customer_id,email\r\n" + b'1,12" set\r\n2,x\r\n' * strays)
+    with pytest.raises(Exception, match=message):
+        read_by_header(spark, str(tmp_path), RAW_CUSTOMER).collect()
+
+
+def test_a_required_column_must_be_in_every_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("customer_id\n1\n")
+    with pytest.raises(ValueError, match="a.csv lacks"):
+        read_by_header(spark, str(tmp_path), RAW_CUSTOMER, required=["email"])
+
+
 def test_an_unreadable_date_is_flagged_and_keeps_its_row(spark, tmp_path):
     lines = [line(1), line(2, order_date="30.02.2025"), line(3, feedback_date="")]
     CSV.write(frame(spark, FEED, lines), str(tmp_path / "files"))
@@ -60,7 +107,7 @@ def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, sto
 
     def take(draft):
         with Scratch(spark) as scratch:
-            feed = read_plain_files(take_delivery(str(inbox), draft), scratch)
+            feed = read_plain_delivery(take_delivery(str(inbox), draft), scratch)
             assert feed.drop("unreadable").dtypes == frame(spark, FEED, []).dtypes
             assert not any(values(feed, "unreadable"))
             return [r[1:] for r in values(feed, "line_no", "file_id", "feedback_id", "received_at")]

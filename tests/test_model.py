@@ -13,13 +13,8 @@ from feedbackmart.plans.sentiment import (
 )
 from feedbackmart.queries import model as queries
 from feedbackmart.queries.text import TFIDF_WEIGHTS_SQL
-from feedbackmart.reports.text import predicted_trend
 from feedbackmart.schema import LEXICON, RAW_FEEDBACK, REVIEW_DIM, SENTIMENT_SCORES
-from feedbackmart.sentiment.evaluation import (
-    classification_report,
-    confusion_matrix,
-    monthly_accuracy,
-)
+from feedbackmart.sentiment.evaluation import classification_report, confusion_matrix
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.model import INTERCEPT, LABELS
 from feedbackmart.sentiment.training import cross_validate, is_held_out, train
@@ -99,8 +94,7 @@ def test_the_coefficients_minimise_the_penalised_log_loss(spark, sample_dir, tmp
 
 def test_held_out_accuracy_and_recall(spark, sample_dir):
     rows = queries.sentiment_holdout_evaluation(spark, sample_dir).collect()
-    texts_per_label = "SELECT sentiment, count(review_text) FROM review_dim GROUP BY 1"
-    _, labelled = run_sql(sample_dir, texts_per_label)
+    _, labelled = run_sql(sample_dir, queries.TEXTS_PER_LABEL_SQL)
     correct = sum(row[f"predicted_{row.true_label}"] for row in rows)
     assert sorted(row.true_label for row in rows) == LABELS
     for row in rows:
@@ -143,28 +137,16 @@ def test_a_saved_model_scores_exactly_as_the_trained_one(model, sample, store):
     assert sum(right) / len(right) >= 0.78
 
 
-def test_the_monitor_tests_only_unseen_feedback(model, sample):
-    _, expected = run_sql(
-        sample.root,
-        """SELECT year(feedback_date), month(feedback_date), count(*),
-                  list_max(map_values(histogram(sentiment)))
-           FROM raw_feedback ANTI JOIN review_dim USING (review_id)
-           WHERE review_text IS NOT NULL AND feedback_date IS NOT NULL
-             AND sentiment IN ('positive', 'neutral', 'negative')
-           GROUP BY ALL ORDER BY ALL""",
-    )
-    months = values(monthly_accuracy(model, sample[RAW_FEEDBACK], sample[REVIEW_DIM]))
+def test_the_monitor_tests_only_unseen_feedback(spark, sample):
+    _, expected = run_sql(sample.root, queries.UNSEEN_FEEDBACK_PER_MONTH_SQL)
+    months = values(queries.sentiment_model_monitor(spark, sample.root))
     assert [month[:4] for month in months] == expected
     assert min(accuracy for _, _, count, _, _, accuracy in months if count >= 200) >= 0.75
 
 
-def test_the_predicted_trend_stays_close_to_the_delivered_labels(model, sample):
-    _, delivered = run_sql(
-        sample.root,
-        """SELECT sentiment, count(*) FROM feedback_fact JOIN review_dim USING (review_id)
-           JOIN product_dim USING (product_id) JOIN date_dim USING (date_id) GROUP BY 1""",
-    )
-    trend = predicted_trend(sample, model).toPandas()
+def test_the_predicted_trend_stays_close_to_the_delivered_labels(spark, sample):
+    _, delivered = run_sql(sample.root, queries.FACTS_PER_DELIVERED_LABEL_SQL)
+    trend = queries.predicted_sentiment_trend(spark, sample.root).toPandas()
     facts = sum(count for _, count in delivered)
     predicted = {label: trend[f"predicted_{label}"].sum() for label in LABELS}
     assert trend.feedback_count.sum() == sum(predicted.values()) == facts

@@ -1,20 +1,33 @@
 """Every query that SQL can state returns exactly what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedbackmart.queries.catalog import QUERIES, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, setting
 
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
+# The tables to run on, each with its broadcast limit: on the awkward ones every join shuffles.
+BROADCAST_LIMITS = {"sample_dir": "10m", "awkward_dir": "-1", "empty_dir": "10m"}
 
 
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, equivalent_sql(name))
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def comparisons(request, spark):
+    """The selected comparisons, run side by side, as each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(name))
 
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, equivalent_sql(name))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMITS[request.param]),
+        ThreadPoolExecutor(max_workers=6) as pool,
+    ):
+        names = sorted({item.callspec.params["name"] for item in selected})
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, equivalent_sql(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
