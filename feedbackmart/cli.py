@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -133,7 +133,9 @@ def build_parser() -> ArgumentParser:
     add(status).add_argument("--unused", action="store_true")
 
     sub = add(query, on_site=False)
-    sub.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {entry.__doc__}" for name, entry in QUERIES.items())
+    sub.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     sub.add_argument("--tables", required=True, help="a folder of <table>.parquet")
     sub.add_argument("--out-dir", help="where a query that writes keeps its tables between runs")
     sub.add_argument("--result", help="a new Parquet folder (default: show the first rows)")

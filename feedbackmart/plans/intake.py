@@ -81,8 +81,12 @@ def read_numbered_delivery(delivery: Delivery) -> DataFrame:
 
 
 def read_plain_delivery(delivery: Delivery, scratch: Scratch) -> DataFrame:
-    """Read plain files as a feed, ordered by modification time, then path, then row."""
-    texts = read_by_header(delivery.files.sparkSession, delivery.paths, _PLAIN_LAYOUT)
+    """Read plain files as a feed, ordered by modification time, then path, then row.
+
+    A file without a feedback id column is taken for a mistake and stops the read.
+    """
+    spark = delivery.files.sparkSession
+    texts = read_by_header(spark, delivery.paths, _PLAIN_LAYOUT, required=["feedback_id"])
     rows = scratch.keep(with_typed_numbers(texts))
     starts = rows.groupBy("file_path").agg(F.min("position").alias("first_position"))
     files = scratch.keep(delivery.files.join(starts, "file_path"))

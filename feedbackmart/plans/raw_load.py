@@ -54,12 +54,15 @@ def check_lines(feed: DataFrame) -> DataFrame:
     """Add ``is_valid``, unless an earlier step has already written the verdict down.
 
     A line is valid if it breaks no column rule and its reader found no ``unreadable`` number.
+    A row without ``line_no`` could be neither ranked nor quarantined, and fails the job.
     """
     if "is_valid" in feed.columns:
         return feed
     if "unreadable" not in feed.columns:
         feed = feed.withColumn("unreadable", F.array().cast(T.ArrayType(_UNREADABLE)))
-    return feed.withColumn("is_valid", ~is_invalid() & (F.size("unreadable") == 0))
+    verdict = ~is_invalid() & (F.size("unreadable") == 0)
+    unnumbered = F.when(F.col("line_no").isNull(), F.raise_error("a delivered row has no line_no"))
+    return feed.withColumn("is_valid", unnumbered.otherwise(verdict))
 
 
 def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = False) -> Commit:

@@ -72,6 +72,19 @@ def test_the_tables_change_together_or_not_at_all(feed, store, monkeypatch):
     assert store.snapshot().folders == {}
 
 
+def test_a_row_without_a_line_number_fails_the_load(spark, store):
+    with pytest.raises(Exception, match="no line_no"):
+        load_lines(frame(spark, FEED, [line(1), line(None, feedback_id=2)]), store)
+    assert store.snapshot().folders == {}
+
+
+def test_a_foreign_file_is_not_taken_for_empty_feedback(store, tmp_path):
+    (tmp_path / "a.csv").write_text("FeedbackID;Rating\n1;5\n")
+    with pytest.raises(ValueError, match="lacks"):
+        load_files(str(tmp_path / "a.csv"), store, plain=True)
+    assert store.snapshot().folders == {}
+
+
 def test_missing_tables_are_created_with_their_schemas(spark, store):
     raw = load_lines(frame(spark, FEED, []), store).after
     for table in RAW_TABLES:

@@ -141,6 +141,22 @@ def test_a_resumed_stream_takes_a_late_file_however_old(spark, tmp_path):
     assert deliver_and_count(1, modified_at=1_000_000_000) == [2]
 
 
+def test_a_running_stream_publishes_each_arrival(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    feed = read_stream(spark, str(tmp_path / "inbox"), FEED)
+    stream = counts.start_load_monitor(feed, store, Run.beside(store, every="100 milliseconds"))
+    try:
+        for line_no in (1, 2):
+            write_file(tmp_path / "upload.parquet", FEED, [line(line_no)])
+            (tmp_path / "upload.parquet").rename(tmp_path / "inbox" / f"{line_no}.parquet")
+            # Twice, as the first call may end with a look that began before the file arrived.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert values(store.snapshot()[counts.DAILY_LINES], "line_count") == [line_no]
+    finally:
+        stream.stop()
+
+
 def test_ranking(data, store, run_with_mishaps):
     def start(rows, run):
         return ranking.start_ranking(rows, lambda: data, store, run, queries.DEFAULT_AS_OF)
