@@ -11,16 +11,15 @@ from functools import partial
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbackmart.functions.measures import ratio_or_zero
-from feedbackmart.functions.values import constant, holds
+from feedbackmart.functions.values import holds
+from feedbackmart.sentiment.ballast import ballast_for
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.model import LABELS, SentimentModel
-from feedbackmart.sentiment.tfidf import SPARE_TERM, VOCABULARY_SIZE, Vectorizer
+from feedbackmart.sentiment.tfidf import VOCABULARY_SIZE, Vectorizer
 from feedbackmart.session import run_together
 from feedbackmart.sources.scratch import Scratch
 
@@ -32,11 +31,6 @@ _MIN_EXAMPLES_PER_TASK = 10_000
 # Declaring the classes keeps all three in the model even if the examples lack one.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": LABELS}}
 
-# So large that a coefficient too small to be penalised decides a ballast row's label.
-_SPARE_FEATURE_VALUE = 1e6
-# So few that the sum of their coefficients stays far from where the softmax underflows.
-_TERMS_PER_BALLAST_ROW = 40
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -118,39 +112,13 @@ class _TrainingSet:
             examples = spark.range(self.size).toDF("label").withColumn("terms", no_terms)
 
         rows = scratch.keep(self.vectorizer.transform(examples).select("features", "label"))
+        if (ballast := ballast_for(rows, self.vectorizer)) is not None:
+            ballast = scratch.keep(ballast)
+            rows = rows.unionByName(ballast)
+            self.size += ballast.count()
         tasks = math.ceil(self.size / _MIN_EXAMPLES_PER_TASK)
-        rows = self._with_ballast(rows, scratch)
         self._rows = rows.withMetadata("label", _LABEL_METADATA).coalesce(tasks)
 
-    def _with_ballast(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add a few rows that speed up the optimiser without moving its optimum.
-
-        Spark always divides features by their deviation while it optimises. A term that occurs
-        only in a few very long reviews has almost none, and the problem becomes so ill-conditioned
-        that the optimiser takes hundreds of steps and still stops short. The added rows top up
-        each such term's sum of squares to one. They teach the terms nothing, since the spare
-        feature, which no review has, explains their label at no cost.
-        """
-        vector = F.unwrap_udt("features")
-        entries = F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("value"))
-        squares = rows.select(F.inline(entries)).groupBy("index").agg(
-            F.sum(F.col("value") * F.col("value")).alias("total")
-        )
-        top_ups = dict(squares.where("total < 1").selectExpr("index", "sqrt(1 - total)").collect())
-        if not top_ups:
-            return rows
-        vocabulary = self.vectorizer.terms
-        faint = [vocabulary[index] for index in sorted(top_ups)]
-        row_count = math.ceil(len(faint) / _TERMS_PER_BALLAST_ROW)
-        groups = [[*faint[start::row_count], SPARE_TERM] for start in range(row_count)]
-        terms = rows.sparkSession.tvf.explode(constant(groups, "array<array<string>>"))
-        values = [top_ups.get(index, 0.0) for index in range(len(vocabulary))]
-        scaling = Vectors.dense([*values, _SPARE_FEATURE_VALUE])
-        weigher = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features")
-        ballast = weigher.transform(self.vectorizer.counter.transform(terms.toDF("terms")))
-        self.size += row_count
-        return rows.unionByName(scratch.keep(ballast.select("features", F.lit(0).alias("label"))))
-
     def fit(self, settings: Settings) -> LogisticRegressionModel:
         return LogisticRegression(
             family="multinomial",
