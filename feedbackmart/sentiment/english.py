@@ -71,11 +71,17 @@ def _singulars(counts: DataFrame) -> DataFrame:
         F.when(word.endswith(plural), F.regexp_replace(word, f"{plural}$", singular))
         for plural, singular in PLURAL_ENDINGS
     ]
-    known = counts.where(F.length(word) >= _MIN_SINGULAR_LENGTH).withColumnRenamed("word", "lemma")
+    # Each word is filed under itself and its guesses; a self-join would tokenise the texts twice.
+    # A group holds at most the singular and one word per ending.
+    filed = counts.withColumn("lemma", F.explode(F.array_compact(F.array(word, *guesses))))
+    is_singular = word == F.col("lemma")
+    families = filed.where(F.length("lemma") >= _MIN_SINGULAR_LENGTH).groupBy("lemma").agg(
+        F.max(F.when(is_singular, F.col("count"))).alias("count"),
+        F.collect_list(F.when(~is_singular & ~word.endswith("ss"), word)).alias("plurals"),
+    )
     return (
-        counts.where(~word.endswith("ss"))
-        .select("word", F.explode(F.array_compact(F.array(guesses))).alias("lemma"))
-        .join(known, "lemma")
+        families.where(F.col("count").isNotNull())
+        .withColumn("word", F.explode("plurals"))
         .groupBy("word")
         .agg(F.max_by("lemma", F.struct("count", "lemma")).alias("lemma"))
     )

@@ -68,6 +68,10 @@ def test_texts_are_tokenised_once_in_the_jvm_without_a_shuffle(spark, sample_dir
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_deriving_a_lexicon_tokenises_the_reviews_once(spark, sample_dir):
+    assert executed_plan(derived_lexicon(spark, sample_dir)).count("regexp_extract_all") == 1
+
+
 def test_a_plural_needs_its_singular_in_the_reviews(spark):
     plurals = "boxes box batteries battery shelves shelf bases base base bas"
     entries = derive_lexicon(reviews_of(spark, plurals, "glass glas scissors this thi"))
