@@ -27,10 +27,10 @@ from feedbackmart.llm.tables import Steps, bounded_sample
 from feedbackmart.llm.tasks import per_chunk
 from feedbackmart.llm.words import ALPHANUMERIC, Words
 
-# Leading bytes that stand for a word in all its inflections.
-_STEM_BYTES = 4
+# Leading bytes that stand for a word in all its inflections and compounds.
+_STEM_BYTES = (4, 5, 6)
 # Standard errors by which a term's log odds ratio must differ from zero before it counts.
-_CONFIDENCE = 2.5
+_CONFIDENCE = 2.0
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,17 @@ class Training:
 
     It learns from at most ``max_rows`` labelled texts with ``max_bytes`` in all, each text whole,
     and keeps at most ``max_terms`` terms. These bound the memory of the fit and of the model.
+    Each step hides the share ``dropout`` of the terms, so that every insult learns to count alone.
     """
 
     max_rows: int = 20_000
-    max_bytes: int = 48_000_000
+    max_bytes: int = 32_000_000
     max_terms: int = 1 << 16
     factors: int = 4
     steps: int = 300
     batch_rows: int = 128
     learning_rate: float = 0.05
+    dropout: float = 0.25
     weight_penalty: float = 0.3
     factor_penalty: float = 1.0
     seed: int = 0
@@ -62,6 +64,9 @@ class _Features:
     term: np.ndarray
     value: np.ndarray
 
+    def only(self, cells: np.ndarray) -> _Features:
+        return _Features(self.texts, self.row[cells], self.term[cells], self.value[cells])
+
     def row_sums(self, cells: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, cells, self.texts)
 
@@ -149,7 +154,7 @@ def hashed_terms(texts: pa.Array) -> pa.ListArray:
     """The distinct terms of each text."""
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
     text = owners(words.counts).astype(np.uint64) << 32
-    kinds = words.hashes(), ~words.hashes(max_bytes=_STEM_BYTES)
+    kinds = words.hashes(), *(~words.hashes(max_bytes=length) for length in _STEM_BYTES)
     cells = np.sort(np.concatenate([text | hashes >> 32 for hashes in kinds]))
     cells = cells[run_starts(cells)].view(np.int64)
     return to_lists(cells.astype(np.int32), np.bincount(cells >> 32, minlength=len(texts)))
@@ -191,7 +196,8 @@ def _fit(
     for step in range(training.steps):
         batch = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
         features = model.features(terms[ranges(starts[batch], counts[batch])], counts[batch])
-        by_bias, by_weight, by_factor = model.gradients(features, labels[batch])
+        shown = random.random(len(features.term)) >= training.dropout
+        by_bias, by_weight, by_factor = model.gradients(features.only(shown), labels[batch])
         by_weight = by_weight + training.weight_penalty / len(labels) * model.weights
         by_factor += training.factor_penalty / len(labels) * model.factors
         rate = training.learning_rate * min(1, 2 - 2 * step / training.steps)
