@@ -6,11 +6,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One sentence of a notice. ``marks`` are the words that tell it from its near relatives."""
+    """One sentence of a notice.
+
+    Near relatives match each other's notices, so a match earns the label only if it has all of
+    the words in ``marks`` and none of those in ``unless``.
+    """
 
     label: str
     marks: str
     text: str
+    unless: str = ""
 
 
 # Names that identify a license wherever their words stand in a row.
@@ -46,9 +51,9 @@ TEMPLATES = (
     Template("cc-by-sa", "sharealike", _CREATIVE_COMMONS_NOTICE.format("ShareAlike")),
     Template("cc-by-sa", "sa", "Licensed under CC BY-SA"),
     Template("cc0", "waived", "has waived all copyright and related or neighboring rights to"),
-    Template("gpl", "gnu", _GNU_NOTICE.format("General")),
-    Template("gpl-2.0", "gnu 2", "under the GNU General Public License, version 2"),
-    Template("gpl-3.0", "gnu 3", "under the GNU General Public License, version 3"),
+    Template("gpl", "gnu", _GNU_NOTICE.format("General"), unless="affero lesser"),
+    Template("gpl-2.0", "gnu 2", "under the GNU General Public License, version 2", "lesser"),
+    Template("gpl-3.0", "gnu 3", "under the GNU General Public License, version 3", "affero lesser"),
     Template(
         "isc",
         "fee",

@@ -109,6 +109,7 @@ def join_templates(
     size = F.size("words")
     prefix = F.slice("words", 1, F.greatest(size - least_needed + 1, F.lit(0)))
     common = F.array_intersect("words", "template_words")
+    has_marks = F.size(F.array_except("marks", "words")) == 0
     return (
         blocks.where(size >= least_needed)
         .withColumn("words", F.array_intersect(constant(order, "array<string>"), "words"))
@@ -124,7 +125,7 @@ def join_templates(
             "template",
             "label",
             (F.size(common) / F.size("template_words")).alias("containment"),
-            (F.size(F.array_except("marks", "words")) == 0).alias("marked"),
+            (has_marks & ~F.arrays_overlap("unless", "words")).alias("marked"),
         )
     )
 
@@ -134,7 +135,7 @@ def _words_of(text: str) -> list[str]:
 
 
 def _vocabulary(templates: Sequence[Template]) -> set[str]:
-    return {word for each in templates for word in _words_of(f"{each.marks} {each.text}")}
+    return {word for each in templates for word in _words_of(" ".join(each[1:]))}
 
 
 def _template_prefixes(
@@ -146,7 +147,8 @@ def _template_prefixes(
     for number, template in enumerate(templates):
         words = sorted(set(_words_of(template.text)), key=rank.get)
         needed = math.ceil(Fraction(containment).limit_denominator(10**6) * len(words))
-        shared = (number, template.label, _words_of(template.marks), words, needed)
+        marks = _words_of(template.marks), _words_of(template.unless)
+        shared = (number, template.label, *marks, words, needed)
         prefix = words[: len(words) - needed + 1]
         rows += [(word, len(words) - place, *shared) for place, word in enumerate(prefix)]
     schema = pa.schema(
@@ -156,6 +158,7 @@ def _template_prefixes(
             "template": pa.int32(),
             "label": pa.string(),
             "marks": pa.list_(pa.string()),
+            "unless": pa.list_(pa.string()),
             "template_words": pa.list_(pa.string()),
             "needed": pa.int32(),
         }
