@@ -8,6 +8,8 @@ about log n passes, where label propagation would take n.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,25 @@ from feedbackmart.operators.lookup import lookup
 from feedbackmart.sources.scratch import Scratch
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    scratch: Scratch,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish_at: int = 0,
+) -> DataFrame:
     """``(node, component)`` for each node that an edge ``(a, b)`` links to another one.
 
     A component is named after an arbitrary one of its nodes. Every pass is written to
-    ``scratch``, which keeps plans short and survives the loss of executors.
+    ``scratch``, which keeps plans short and survives the loss of executors. Once no more than
+    ``finish_at`` edges are left, ``finish`` finds their components in place of the last passes.
     """
     merges: list[DataFrame] = []
     edges = scratch.keep(_simplified(edges))
-    while not edges.isEmpty():
+    while (remaining := edges.count()) > finish_at:
         merges.append(scratch.keep(_merge_targets(edges, seed=len(merges))))
         edges = scratch.keep(_simplified(_contracted(edges, merges[-1])))
+    if remaining:
+        merges.append(scratch.keep(finish(edges)))
     if not merges:
         return edges.toDF("node", "component")
 
