@@ -245,7 +245,7 @@ def _probes(postings: DataFrame) -> DataFrame:
 
     A segment's first unit finds equal subsets. Its second finds those with one shingle more or
     less, and is priced no lower than the first, without which it proves nothing. Leaving out the
-    ``spare`` dearest units allots the needed number; units without a posting are free.
+    ``spare`` dearest units allots the needed number; segments without a posting are free.
     """
 
     def probe(unit: int, reads_deletions: bool, cost: Column) -> Column:
@@ -263,12 +263,11 @@ def _probes(postings: DataFrame) -> DataFrame:
     )
     carried = ["set_id", "band", "segment", "spare", "signature", "leader", "oddness"]
     return (
-        postings.select(*carried, F.inline(options))
-        .where(F.col("cost") > 0)
-        .repartition("set_id", "band")
+        postings.repartition("set_id", "band")
+        .select(*carried, F.inline(options))
         .withColumn("price", price)
         .withColumn("place", F.dense_rank().over(dearest))
-        .where(F.col("place") > F.col("spare"))
+        .where((F.col("place") > F.col("spare")) & (F.col("cost") > 0))
         .select("set_id", "signature", "is_deletion", "leader", "oddness")
     )
 
@@ -356,7 +355,7 @@ def _block_pairs(
 
     listed = steps.keep(by_block(postings, "other"))
     greatest = steps.keep(listed.groupBy(index_list).agg(F.max("other").alias("greatest")))
-    looking = by_block(probes, "own").hint("rebalance").join(greatest, index_list)
+    looking = by_block(probes, "own").join(greatest, index_list)
     return (
         steps.keep(looking.where(looks_at("greatest")).drop("greatest"))
         .join(listed, index_list)
