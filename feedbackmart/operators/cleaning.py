@@ -80,23 +80,27 @@ def enrich(raw: Tables) -> DataFrame:
 def join_counts(raw: Tables) -> dict[str, int]:
     """Feedback rows before and after the customer and category joins.
 
-    The counts are equal unless a key occurs twice in a raw table and multiplies feedback.
-    Only counted keys are joined, so this costs a fraction of the joins that it vouches for.
+    The counts are equal unless a key occurs twice in a raw table and multiplies feedback. Only
+    such keys are joined; where there are none, the count comes from the files' footers.
     """
     feedback = raw[RAW_FEEDBACK]
-    keys = feedback.groupBy("customer_id", "category_id").count()
-    customers = narrowed_to(raw[RAW_CUSTOMER].select("customer_id"), feedback, "customer_id")
-    with_customer = (
-        keys.join(customers, "customer_id", "left")
-        .groupBy("category_id")
-        .agg(F.sum("count").alias("rows"))
-    )
-    matches = raw[RAW_CATEGORY].groupBy("category_id").count()
-    counts = with_customer.join(matches, "category_id", "left").agg(
-        total("rows").alias("rows_after_customer_join"),
-        total(F.col("rows") * F.coalesce("count", F.lit(1))).alias("rows_after_category_join"),
-    )
-    return {"raw_feedback_rows": feedback.count(), **counts.first().asDict()}
+    joined, copies, counts = feedback, F.lit(1), [F.count("*").alias("raw_feedback_rows")]
+    for table, name in (RAW_CUSTOMER, "customer"), (RAW_CATEGORY, "category"):
+        keys = narrowed_to(raw[table].select(table.key), feedback, table.key)
+        doubled = keys.groupBy(table.key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        if not doubled.isEmpty():
+            joined = joined.join(doubled, table.key, "left")
+            copies = copies * F.coalesce(name, F.lit(1))
+        counts.append(total(copies).alias(f"rows_after_{name}_join"))
+    return joined.agg(*counts).first().asDict()
+
+
+def awaiting_customer(raw: Tables) -> DataFrame:
+    """The feedback that may yet become clean, as nothing but its customer is missing."""
+    feedback = _passing_own_tests(raw[RAW_FEEDBACK]).dropna(subset="customer_id")
+    known = narrowed_to(raw[RAW_CUSTOMER].select("customer_id"), feedback, "customer_id")
+    marked = lookup(feedback, optional={"customer_id": known.withColumn("is_known", F.lit(True))})
+    return marked.where(F.col("is_known").isNull()).select(RAW_FEEDBACK.columns)
 
 
 def accepted_feedback(raw: Tables) -> DataFrame:

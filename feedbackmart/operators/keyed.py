@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from feedbackmart.operators.sizing import fits_broadcast
 
+_KEY_RANGES = 16
+
 
 def _one_per_key(rows: DataFrame, key: str, order: str, pick: Callable[..., Column]) -> DataFrame:
     # An aggregate, not a ranking window: Catalyst moves a following anti-join below a window,
@@ -31,13 +38,30 @@ def last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``stored``, less rows that no key of ``batch`` can match, where that is cheap to tell.
 
-    An anti-join cannot broadcast its left side, so a small batch would make Spark shuffle the
-    keys of the whole table. A semi-join can, and filters the table where it lies.
+    The ranges of the batch's keys are pushed into the scan, which skips the files and pages
+    outside them. Beyond that: an anti-join cannot broadcast its left side, so a small batch would
+    make Spark shuffle all remaining keys. A semi-join can, and filters the table where it lies.
     """
+    if fits_broadcast(stored):
+        return stored
     keys = batch.select(key)
-    if not fits_broadcast(stored) and fits_broadcast(keys):
-        return stored.join(keys, key, "left_semi")
-    return stored
+    if isinstance(keys.schema[key].dataType, IntegralType):
+        within = (F.col(key).between(low, high) for low, high in key_ranges(keys, key))
+        stored = stored.where(reduce(or_, within, F.lit(False)))
+    return stored.join(keys, key, "left_semi") if fits_broadcast(keys) else stored
+
+
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all keys, cut at the widest gaps so that outliers widen none.
+
+    Keys are first grouped by their logarithm, which leaves at most 128 groups per binary digit.
+    """
+    magnitude = F.signum(key) * F.log2(F.abs(F.col(key).cast("double")) + 1)
+    groups = rows.dropna(subset=key).groupBy(F.floor(64 * magnitude)).agg(F.min(key), F.max(key))
+    spans = sorted((low, high) for _, low, high in groups.collect())
+    gaps = nlargest(_KEY_RANGES - 1, range(1, len(spans)), lambda n: spans[n][0] - spans[n - 1][1])
+    cuts = sorted({0, *gaps, len(spans)})
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:

@@ -29,10 +29,10 @@ _NARROW_TO_WIDE = (DATE_DIM, CATEGORY_DIM, ORDER_DIM, PRODUCT_DIM, CUSTOMER_DIM,
 
 
 def new_dimension_rows(table: Table, accepted: DataFrame, raw: Tables, star: Tables) -> DataFrame:
-    """The rows that a dimension lacks for the ``accepted`` feedback.
+    """The rows that a dimension lacks for ``accepted`` feedback, with their first ``feedback_id``.
 
     Customers and categories take their values from their raw tables. Orders, products and
-    reviews exist only inside feedback, where the lowest ``feedback_id`` fixes their values.
+    reviews exist only inside feedback, where that first one fixes their values.
     """
     stored = star[table]
     if table == DATE_DIM:
@@ -42,22 +42,28 @@ def new_dimension_rows(table: Table, accepted: DataFrame, raw: Tables, star: Tab
     elif table == CATEGORY_DIM:
         details = raw[RAW_CATEGORY]
     else:
-        candidates = accepted.select(*table.columns, "feedback_id")
-        return new_rows(candidates, stored, table.key, "feedback_id").select(table.columns)
-    keys = unseen(accepted.select(table.key), stored, table.key)
+        return _first_mentions(accepted, stored, *table.columns)
+    keys = _first_mentions(accepted, stored, table.key)
     return keys.join(narrowed_to(details, accepted, table.key), table.key, "left")
 
 
+def _first_mentions(accepted: DataFrame, stored: DataFrame, key: str, *others: str) -> DataFrame:
+    if others:
+        return new_rows(accepted.select(key, *others, "feedback_id"), stored, key, "feedback_id")
+    firsts = accepted.dropna(subset=key).groupBy(key).agg(F.min("feedback_id").alias("feedback_id"))
+    return firsts.join(narrowed_to(stored.select(key), accepted, key), key, "left_anti")
+
+
 def _new_dates(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Missing dates, keyed above every stored id by their distance from the earliest of them.
 
     The ids may have gaps, but need no global ordering step and come out the same on a retry.
     """
-    dates = unseen(accepted.select("feedback_date"), stored, "feedback_date")
+    dates = _first_mentions(accepted, stored, "feedback_date")
     highest_id = stored.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
     earliest = dates.agg(F.min("feedback_date")).scalar()
     date_id = highest_id + 1 + F.datediff("feedback_date", earliest)
-    return dates.withColumns({"date_id": date_id, **calendar_fields()}).select(DATE_DIM.columns)
+    return dates.withColumns({"date_id": date_id, **calendar_fields()})
 
 
 def with_date_key(rows: DataFrame, dates: DataFrame, row_id: str) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackmart.operators.lookup import lookup
 from feedbackmart.operators.star import with_date_key
-from feedbackmart.schema import DATE_DIM, FEEDBACK_FACT, Table
+from feedbackmart.schema import DATE_DIM, FEEDBACK_FACT
 from feedbackmart.session import run_together
-from feedbackmart.sources.files import literal_path
-from feedbackmart.sources.store import Commit, Store
+from feedbackmart.sources.store import Commit, Draft, Store
 
 REPOINTED_FACTS = FEEDBACK_FACT.extended(old_date_id=T.LongType())
 
+# How many times larger than its largest part a folder must be for a stream to merge it.
+_MERGE_FACTOR = 6
+
 
 def compact_dates(warehouse: Store) -> Commit:
     """Keep one row per date, the one with the lowest id, and point the facts at it.
@@ -47,12 +51,28 @@ def merge_folders(store: Store) -> Commit:
     Spark packs small files into full-sized tasks as it reads, so this needs no shuffle.
     """
     draft = store.begin("merge_folders")
+    return _merged(draft, {name: each[1:] for name, each in draft.folders.items() if len(each) > 2})
+
+
+def merge_small_folders(store: Store) -> Commit | None:
+    """Merge a table's smallest folders once there are many of similar size; else do nothing.
+
+    Streams call this after each batch. A merged folder is several times larger than its parts, so
+    both the number of folders and the rewrites of a row grow only with the logarithm of history.
+    """
+    draft, chosen = store.begin("merge_small_folders"), {}
+    for name in draft.folders:
+        folders = draft.own_folders(name)
+        if len(folders) >= 2 * _MERGE_FACTOR:
+            sizes, folders = zip(*sorted(zip(map(store.root.size_of, folders), folders)))
+            totals = enumerate(accumulate(sizes), start=1)
+            counts = [n for n, total in totals if total >= _MERGE_FACTOR * max(sizes[n - 1], 1)]
+            if counts:
+                chosen[name] = folders[: max(counts)]
+    return _merged(draft, chosen) if chosen else None
 
-    def merge(name: str) -> None:
-        later = map(literal_path, draft.before.paths(name)[1:])
-        rows = store.spark.read.parquet(*later, mergeSchema=True)
-        draft.replace(Table(name, rows.schema), rows, keep=draft.folders[name][:1])
 
-    scattered = [name for name, folders in draft.folders.items() if len(folders) > 2]
-    run_together(store.spark, [partial(merge, name) for name in scattered])
+def _merged(draft: Draft, folders_by_table: Mapping[str, Sequence[str]]) -> Commit:
+    jobs = [partial(draft.rewrite, name, folders) for name, folders in folders_by_table.items()]
+    run_together(draft.store.spark, jobs)
     return draft.commit()

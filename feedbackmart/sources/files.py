@@ -46,6 +46,10 @@ class Folder:
         matches = self._matches(pattern)
         return self._relative(matches[len(matches) - 1]) if matches else None
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -7,7 +7,8 @@ lists the folders of every table::
     <root>/_commits/0000000007.json
 
 Readers follow the newest list, so they never see half a load, and a failed job leaves nothing
-to undo. A load writes only what it adds; published files are never changed or removed.
+to undo. A load writes only what it adds; published files are never changed or removed. Where
+a job has rewritten some files of a folder, the list names the others one by one.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedbackmart.operators.keyed import narrowed_to
 from feedbackmart.schema import Table
 from feedbackmart.sources.files import Folder, literal_path
 from feedbackmart.sources.formats import PARQUET, FileFormat
@@ -32,12 +35,18 @@ log = logging.getLogger(__name__)
 
 _COMMIT_FILES = "_commits/*.json"
 _OWN_FOLDERS = "*/????????T??????-????????????"
+# Appended rows carry the version that published them, which outlasts any move to another folder.
+_STORED_IN = "stored_in"
 
 
 def _new_folder(name: str) -> str:
     return f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
 def _is_adopted(folder: str) -> bool:
     """A store's own folders are listed relative to its root, adopted ones as URIs."""
     return ":" in folder
@@ -71,19 +80,25 @@ class TableFolder:
 class Snapshot:
     """One fixed state of a store. A table that the store lacks reads as empty.
 
-    ``consumed`` lists, by table, the folders of another store whose rows are already loaded.
+    ``consumed_version`` is the state of another store up to which its rows are loaded here.
     """
 
     store: Store
     version: int
     folders: Mapping[str, Sequence[str]]
-    consumed: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    consumed_version: int = 0
+    after_version: int = 0
 
     def paths(self, name: str) -> list[str]:
         return [self.store.resolve(folder) for folder in self.folders.get(name, ())]
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self.store.read(table, self.folders.get(table.name, ()))
+        folders = self.folders.get(table.name, ())
+        if not self.after_version:
+            return self.store.read(table, folders)
+        rows = self.store.read(table.extended(**{_STORED_IN: T.LongType()}), folders)
+        is_newer = F.isnull(_STORED_IN) | (F.col(_STORED_IN) > self.after_version)
+        return rows.where(is_newer).select(table.columns)
 
     def without_adopted(self) -> Snapshot:
         """Only the rows that jobs have written to this store."""
@@ -91,12 +106,16 @@ class Snapshot:
         return self.since(Snapshot(self.store, 0, adopted))
 
     def since(self, earlier: Snapshot) -> Snapshot:
-        """Only the rows that were written after ``earlier``."""
+        """Only the rows that were added after ``earlier``, not those that have merely moved."""
         newer = {
             name: sorted(set(folders) - set(earlier.folders.get(name, ())))
             for name, folders in self.folders.items()
         }
-        return Snapshot(self.store, self.version, newer)
+        return Snapshot(self.store, self.version, newer, after_version=earlier.version)
+
+    def has_rewritten(self, table: Table, earlier: Snapshot) -> bool:
+        """Whether anything but appending has been done to a table since ``earlier``."""
+        return bool({*earlier.folders.get(table.name, ())} - {*self.folders.get(table.name, ())})
 
 
 @dataclass(frozen=True)
@@ -143,13 +162,14 @@ class Store:
         scans = [reader.load([literal_path(self.resolve(f)) for f in group]) for group in groups]
         return reduce(DataFrame.unionByName, scans).select(table.columns)
 
-    def snapshot(self) -> Snapshot:
-        """The newest published state."""
-        newest = self.root.find_last(_COMMIT_FILES)
-        if newest is None:
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest published state, or an earlier one. Version 0 is the empty store."""
+        name = self.root.find_last(_COMMIT_FILES) if version is None else _commit_file(version)
+        if name is None or version == 0:
             return Snapshot(self, 0, {})
-        record = json.loads(self.root.read_text(newest))
-        return Snapshot(self, record["version"], record["tables"], record["consumed"])
+        record = json.loads(self.root.read_text(name))
+        consumed_version = record.get("consumed_version", 0)
+        return Snapshot(self, record["version"], record["tables"], consumed_version)
 
     def history(self) -> list[dict]:
         """Every commit record, oldest first: ``job``, ``published_at``, ``counts`` and more."""
@@ -157,7 +177,8 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded, failed or still running jobs, for a retention policy to judge."""
-        in_use = {folder for folders in self.snapshot().folders.values() for folder in folders}
+        entries = (entry for folders in self.snapshot().folders.values() for entry in folders)
+        in_use = {"/".join(entry.split("/")[:2]) for entry in entries}
         return [self.resolve(name) for name in self.root.find(_OWN_FOLDERS) if name not in in_use]
 
     def begin(self, job: str) -> Draft:
@@ -184,7 +205,7 @@ class Draft:
         self.store = before.store
         self.job = job
         self.folders = {name: list(folders) for name, folders in before.folders.items()}
-        self.consumed = before.consumed
+        self.consumed_version = before.consumed_version
         self.counts: dict[str, int] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -197,34 +218,59 @@ class Draft:
         return folder
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as written."""
-        folder = self._write(table, rows)
-        written = self.store.read(table, [folder])
-        count = self.counts[f"{table.name}.added"] = written.count()
+        """Add rows to a table, creating it if need be, and return them as written.
+
+        Files are sorted by key, so that Parquet's statistics let a search for keys skip most rows.
+        """
+        tally = Observation()
+        stamped = (
+            rows.select(table.columns)
+            .sortWithinPartitions(table.key)
+            .withColumn(_STORED_IN, F.lit(self.before.version + 1).cast("long"))
+            .observe(tally, F.count("*").alias("rows"))
+        )
+        folder = self._write(Table(table.name, stamped.schema), stamped)
+        count = self.counts[f"{table.name}.added"] = tally.get["rows"]
         if count or table.name not in self.folders:
             self.folders.setdefault(table.name, []).append(folder)
-        return written
+        return self.store.read(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of a table, apart from the folders in ``keep``."""
         self.folders[table.name] = [*keep, self._write(table, rows)]
 
+    def own_folders(self, name: str) -> list[str]:
+        """The folders of a table that jobs have written to this store, oldest first."""
+        return [folder for folder in self.folders.get(name, ()) if not _is_adopted(folder)]
+
+    def rewrite(
+        self, name: str, folders: Collection[str], without: DataFrame | None = None
+    ) -> None:
+        """Merge some own Parquet folders, audit columns included, ``without`` the given keys."""
+        paths = (literal_path(self.store.resolve(folder)) for folder in folders)
+        rows = self.store.spark.read.parquet(*paths, mergeSchema=True)
+        table = Table(name, rows.schema)
+        if without is not None:
+            rows = rows.join(without, table.key, "left_anti")
+        rest = [folder for folder in self.folders[name] if folder not in folders]
+        self.replace(table, rows.sortWithinPartitions(table.key), keep=rest)
+
     def exclude(self, table: Table, keys: DataFrame) -> None:
-        """Take the rows with the given keys out of a table; only folders with one are rewritten.
+        """Take the rows with the given keys out of a table; only files with one are rewritten.
 
         Meant for rows that this store wrote itself; adopted tables are left as they are.
         """
-        own = [folder for folder in self.folders.get(table.name, ()) if not _is_adopted(folder)]
-        if not own:
+        if not (own := self.own_folders(table.name)):
             return
-        load_id = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("load_id")
-        located = self.store.read(table, own).select(table.key, load_id)
-        loads = located.join(keys, table.key, "left_semi").select("load_id").distinct()
-        holding = {f"{table.name}/{row.load_id}" for row in loads.collect()}
-        if holding:
-            rest = self.store.read(table, holding).join(keys, table.key, "left_anti")
-            untouched = [folder for folder in self.folders[table.name] if folder not in holding]
-            self.replace(table, rest, keep=untouched)
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        located = narrowed_to(self.store.read(table, own).select(table.key, file), keys, table.key)
+        holding = located.join(keys, table.key, "left_semi").select("file").distinct()
+        if files := {row.file for row in holding.collect()}:
+            entries = self.folders[table.name]
+            for folder in {file.rpartition("/")[0] for file in files}.intersection(entries):
+                place = entries.index(folder)
+                entries[place : place + 1] = self.store.root.find(f"{folder}/part-*")
+            self.rewrite(table.name, files, without=keys)
 
     def reserve(self, name: str) -> str:
         """A fresh path for something other than a table, such as a model, published with it."""
@@ -241,12 +287,12 @@ class Draft:
             "published_at": datetime.now(timezone.utc).isoformat(),
             "counts": counts,
             "tables": self.folders,
-            "consumed": self.consumed,
+            "consumed_version": self.consumed_version,
         }
         try:
-            self.store.root.publish_text(f"_commits/{version:010d}.json", json.dumps(record))
+            self.store.root.publish_text(_commit_file(version), json.dumps(record))
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"another job has published {taken}") from taken
         log.info("%s published version %d of %s %s", self.job, version, self.store.root.uri, counts)
-        after = Snapshot(self.store, version, self.folders, self.consumed)
+        after = Snapshot(self.store, version, self.folders, self.consumed_version)
         return Commit(self.before, after, counts)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from feedbackmart.plans.maintenance import merge_folders
+from feedbackmart.plans.maintenance import merge_folders, merge_small_folders
 from feedbackmart.schema import RAW_CATEGORY, RAW_CUSTOMER
 from feedbackmart.session import run_together
 from feedbackmart.sources.scratch import Scratch, shared_folder
@@ -69,6 +69,31 @@ def test_excluding_keys_rewrites_only_their_folders(spark, store):
     assert untouched in after.folders[RAW_CUSTOMER.name]
 
 
+def test_excluding_a_key_leaves_the_other_files_of_its_folder_alone(spark, store):
+    draft = store.begin("test")
+    categories = frame(spark, RAW_CATEGORY, [{"category_id": n} for n in range(9)])
+    draft.append(RAW_CATEGORY, categories.repartition(3))
+    earlier = draft.commit().after
+    for key in (4, 5):
+        files, draft = set(store.snapshot()[RAW_CATEGORY].inputFiles()), store.begin("test")
+        draft.exclude(RAW_CATEGORY, spark.range(key, key + 1).toDF("category_id"))
+        after = draft.commit().after
+        assert len(files - set(after[RAW_CATEGORY].inputFiles())) == 1
+    assert values(after[RAW_CATEGORY], "category_id") == [0, 1, 2, 3, 6, 7, 8]
+    assert after.since(earlier)[RAW_CATEGORY].isEmpty()
+    assert earlier.paths(RAW_CATEGORY.name)[0] not in store.unused_folders()
+
+
+def test_many_small_folders_are_merged_without_becoming_new(store):
+    for key in range(11):
+        append(store, key).commit()
+    assert merge_small_folders(store) is None
+    last = append(store, 11).commit()
+    merged = merge_small_folders(store).after
+    assert len(merged.folders[RAW_CUSTOMER.name]) == 1
+    assert (stored_ids(merged), stored_ids(merged.since(last.before))) == (list(range(12)), [11])
+
+
 def test_adopted_files_are_extended_but_never_touched(spark, store, tmp_path):
     given = TableFolder(spark, write_tables(tmp_path / "given", {RAW_CUSTOMER: [customer(1)]}))
     original = Path(given.path(RAW_CUSTOMER)).read_bytes()

@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 
 from feedbackmart.operators.cleaning import clean_feedback, join_counts, rejected_feedback
-from feedbackmart.plans.maintenance import compact_dates
-from feedbackmart.plans.warehouse_load import load_changes, load_warehouse
+from feedbackmart.plans.maintenance import compact_dates, merge_folders
+from feedbackmart.plans.warehouse_load import WAITING_FEEDBACK, load_changes, load_warehouse
 from feedbackmart.quality.integrity import orphan_counts
 from feedbackmart.schema import (
     CATEGORY_DIM,
@@ -13,6 +13,7 @@ from feedbackmart.schema import (
     FEEDBACK_FACT,
     FOREIGN_KEYS,
     ORDER_DIM,
+    RAW_FEEDBACK,
     RAW_TABLES,
     STAR_TABLES,
 )
@@ -84,7 +85,7 @@ def test_new_date_keys_lie_above_all_stored_ones(spark, raw, store):
     assert load.rows_added(DATE_DIM) == 1
 
 
-def test_a_later_load_cleans_only_what_can_have_changed(spark, store, tmp_path):
+def test_a_later_load_cleans_only_what_can_have_changed(spark, store, tmp_path, monkeypatch):
     raw_store = Store(spark, str(tmp_path / "raw"))
 
     def deliver_and_load(**rows):
@@ -96,7 +97,15 @@ def test_a_later_load_cleans_only_what_can_have_changed(spark, store, tmp_path):
 
     early = [feedback(1), feedback(2, customer_id=8), feedback(3, customer_id=9)]
     assert deliver_and_load(raw_customer=[customer(1)], raw_feedback=early) == (3, [1])
+    (old_feedback,) = raw_store.snapshot().folders[RAW_FEEDBACK.name]
+    read, opened = Store.read, set()
+    monkeypatch.setattr(Store, "read", lambda *call: opened.update(call[2]) or read(*call))
     assert deliver_and_load(raw_customer=[customer(8)], raw_feedback=[feedback(4)]) == (2, [2, 4])
+    assert old_feedback not in opened
+    assert values(store.snapshot()[WAITING_FEEDBACK], "feedback_id") == [3]
+
+    assert deliver_and_load(raw_feedback=[feedback(5)]) == (1, [5])
+    assert len(merge_folders(raw_store).after.folders[RAW_FEEDBACK.name]) == 2
     assert deliver_and_load() == (0, [])
     complete = load_warehouse(raw_store.snapshot(), store)
     assert complete.after.folders == complete.before.folders
