@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import calendar
+import re
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -13,6 +15,18 @@ from feedbackmart.schema import DATE_COLUMNS
 # A bare cast would also accept outer blanks, a time of day, one-digit months and the year 0000.
 _DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What the letters of a date format stand for.
+_FORMAT_FIELDS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
 
 def parse_date(column: str) -> Column:
     """The date if the text is exactly a real ``yyyy-MM-dd`` date, else null. Never fails."""
@@ -20,6 +34,28 @@ def parse_date(column: str) -> Column:
     return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
 
 
+def standard_date(column: str, formats: Collection[str]) -> Column:
+    """The text as ``yyyy-MM-dd`` if it is a real date in one of ``formats``, else unchanged.
+
+    A format is made of ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d``, optionally ``HH``, ``mm`` and
+    ``ss``, whose time is dropped, and any other characters as they stand. Outer spaces are
+    allowed. The first format that gives a real date wins; no time zone plays a part.
+    """
+    text, dates = F.col(column), [parse_date(column)]
+    for shape in map(_shape_of, formats):
+        reordered = F.regexp_replace(text, shape, "${year}-${month}-${day}")
+        dates.append(F.when(text.rlike(shape), reordered.try_cast("date")))
+    return F.coalesce(F.coalesce(*dates).cast("string"), text)
+
+
+def _shape_of(date_format: str) -> str:
+    runs = (run[0] for run in re.finditer(r"(.)\1*", date_format))
+    shape = "".join(_FORMAT_FIELDS.get(run) or re.escape(run) for run in runs)
+    if any(shape.count(f"<{part}>") != 1 for part in ("year", "month", "day")):
+        raise ValueError(f"the date format {date_format!r} needs one year, month and day")
+    return rf"\A *{shape} *\z"
+
+
 def parsed_dates() -> dict[str, Column]:
     """The delivered date texts as dates, for ``withColumns``."""
     return {column: parse_date(column) for column in DATE_COLUMNS}

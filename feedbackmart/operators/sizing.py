@@ -29,11 +29,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """The most that one task reads of a file that can be split."""
-    return _settings(spark).filesMaxPartitionBytes()
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a few small files out to all cores ahead of CPU-heavy work such as tokenising.
 

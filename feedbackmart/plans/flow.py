@@ -17,6 +17,7 @@ from feedbackmart.plans.warehouse_load import load_changes
 from feedbackmart.schema import RAW_TABLES, REVIEW_DIM, STAR_TABLES
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.training import Settings
+from feedbackmart.sources.deliveries import Conventions
 from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.store import Commit, Store
 
@@ -73,6 +74,7 @@ def run_flow(
     stages: Collection[str] = STAGES,
     plain: bool = False,
     strict: bool = False,
+    conventions: Conventions = Conventions(),
     settings: Settings = Settings(),
     on_step: Callable[[str], None] = _log_step,
 ) -> FlowRun:
@@ -81,7 +83,7 @@ def run_flow(
     Stages hand over only through published tables, and the loads skip what is already stored.
     So a failure stops the later stages and leaves no partial state, and the way to recover is
     to call this again. ``on_step`` is told of each finished stage and each written warehouse
-    table. ``plain`` and ``strict`` are those of :func:`~feedbackmart.plans.raw_load.load_files`.
+    table. ``plain``, ``strict`` and ``conventions`` are those of ``raw_load.load_files``.
     Without a ``lexicon``, one is derived from the reviews.
     """
     if unknown := set(stages) - set(STAGES):
@@ -90,7 +92,8 @@ def run_flow(
     site = Site(spark, output_dir)
     run = FlowRun(site)
     if "raw" in stages:
-        run.raw = load_files(input_dir, site.raw, plain=plain, strict=strict)
+        options = {"plain": plain, "strict": strict, "conventions": conventions}
+        run.raw = load_files(input_dir, site.raw, **options)
         on_step("raw")
     if "warehouse" in stages:
         run.warehouse = load_changes(site.raw.snapshot(), site.warehouse, on_written=on_step)

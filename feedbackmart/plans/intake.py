@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,10 +12,8 @@ from pyspark.sql import types as T
 
 from feedbackmart.operators.lookup import lookup
 from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
-from feedbackmart.sources.deliveries import read_by_header, read_numbered_files, with_typed_numbers
+from feedbackmart.sources.deliveries import Conventions, read_by_header
 from feedbackmart.sources.files import path_of_uri
-from feedbackmart.sources.large_csv import largest_unsplit_size
-from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Draft
 
 # ``received_at`` is the file's modification time in UTC; ``file_no`` counts up in that order.
@@ -29,8 +28,10 @@ DELIVERED_FILES = Table.of(
 # A plain file's line numbers are its number followed by ten digits for the row within it.
 _LINES_PER_FILE = 10**10
 
-# Everything is text at first, so that one bad number cannot stop the whole delivery.
-_PLAIN_LAYOUT = Table.of("plain_file", **dict.fromkeys(DELIVERED_FIELDS, T.StringType()))
+_PLAIN_LAYOUT = Table("plain_file", T.StructType([FEED.schema[name] for name in DELIVERED_FIELDS]))
+
+# Writes parsed rows down, and may add columns to them.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,6 @@ class Delivery:
 
     paths: list[str]
     files: DataFrame
-    has_oversized_file: bool
 
 
 def take_delivery(path: str, draft: Draft) -> Delivery | None:
@@ -67,34 +67,43 @@ def take_delivery(path: str, draft: Draft) -> Delivery | None:
     files = spark.createDataFrame(counted, listing.withColumn("place", F.lit(0)).schema)
     numbered = files.withColumn("file_no", highest_no + F.col("place"))
     paths = [path_of_uri(uri) for uri in in_order["file_path"].to_pylist()]
-    sizes = in_order["file_size"].to_pylist()
-    has_oversized_file = max(sizes) > largest_unsplit_size(spark, sum(sizes))
-    return Delivery(paths, draft.append(DELIVERED_FILES, numbered), has_oversized_file)
+    return Delivery(paths, draft.append(DELIVERED_FILES, numbered))
+
 
+def read_numbered_delivery(
+    delivery: Delivery, keep: Keep, conventions: Conventions = Conventions()
+) -> DataFrame:
+    """Read files with a ``line_no`` column as a feed.
 
-def read_numbered_delivery(delivery: Delivery) -> DataFrame:
-    """Read numbered files as a feed; only an oversized one among them costs extra passes."""
+    A row without ``received_at`` takes its file's time. One without ``file_id`` takes the lowest
+    in its file or, if there is none, its file's number.
+    """
     spark = delivery.files.sparkSession
-    if not delivery.has_oversized_file:
-        return read_numbered_files(spark, delivery.paths)
-    return read_by_header(spark, delivery.paths, FEED, required=FEED.columns).select(FEED.columns)
+    rows = read_by_header(spark, delivery.paths, FEED, keep, ["line_no"], conventions)
+    named = rows.groupBy("file_path").agg(F.min("file_id").alias("named_id"))
+    defaults = delivery.files.join(named, "file_path").select(
+        "file_path",
+        F.coalesce("named_id", "file_no").alias("default_file_id"),
+        F.col("received_at").alias("default_received_at"),
+    )
+    files = spark.createDataFrame(defaults.toArrow(), defaults.schema)
+    filled = {name: F.coalesce(name, f"default_{name}") for name in ("file_id", "received_at")}
+    joined = lookup(rows, {"file_path": files}, row_id="row_no")
+    return joined.withColumns(filled).drop("row_no", *files.columns)
 
 
-def read_plain_delivery(delivery: Delivery, scratch: Scratch) -> DataFrame:
-    """Read plain files as a feed, ordered by modification time, then path, then row.
+def read_plain_delivery(
+    delivery: Delivery, keep: Keep, conventions: Conventions = Conventions()
+) -> DataFrame:
+    """Read files without line numbers as a feed, ordered by modification time, path and row.
 
     A file without a feedback id column is taken for a mistake and stops the read.
     """
     spark = delivery.files.sparkSession
-    texts = read_by_header(spark, delivery.paths, _PLAIN_LAYOUT, required=["feedback_id"])
-    rows = scratch.keep(with_typed_numbers(texts))
-    starts = rows.groupBy("file_path").agg(F.min("position").alias("first_position"))
-    files = scratch.keep(delivery.files.join(starts, "file_path"))
-    row_in_file = F.col("position") - F.col("first_position") + 1
-    return lookup(rows, {"file_path": files}, row_id="position").select(
-        (F.col("file_no") * _LINES_PER_FILE + row_in_file).alias("line_no"),
+    rows = read_by_header(spark, delivery.paths, _PLAIN_LAYOUT, keep, ["feedback_id"], conventions)
+    return lookup(rows, {"file_path": delivery.files}, row_id="row_no").select(
+        (F.col("file_no") * _LINES_PER_FILE + F.col("row_no")).alias("line_no"),
         F.col("file_no").alias("file_id"),
         "received_at",
-        *DELIVERED_FIELDS,
-        "unreadable",
+        *rows.drop("file_path", "row_no").columns,
     )

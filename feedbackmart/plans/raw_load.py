@@ -7,14 +7,14 @@ the same lines again adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedbackmart.functions.dates import parsed_dates
+from feedbackmart.functions.dates import parsed_dates, standard_date
 from feedbackmart.functions.measures import total
 from feedbackmart.functions.rules import is_invalid, violations
 from feedbackmart.functions.values import empty_text_as_null
@@ -24,6 +24,7 @@ from feedbackmart.plans.intake import read_numbered_delivery, read_plain_deliver
 from feedbackmart.schema import (
     AMOUNT_COLUMNS,
     COLUMN_TYPES,
+    DATE_COLUMNS,
     FEED,
     RAW_CATEGORY,
     RAW_CUSTOMER,
@@ -32,16 +33,17 @@ from feedbackmart.schema import (
     Table,
 )
 from feedbackmart.session import run_together
-from feedbackmart.sources.deliveries import read_by_header
+from feedbackmart.sources.deliveries import UNREADABLE, WHOLE_LINE, Conventions, read_by_header
 from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Commit, Draft, Store
 
 _VIOLATION = T.StructType().add("column_name", T.StringType()).add("rule_name", T.StringType())
-_UNREADABLE = T.StructType().add("column_name", T.StringType()).add("text", T.StringType())
 
 QUARANTINE = Table("quarantined_lines", FEED.schema).extended(
-    violations=T.ArrayType(_VIOLATION), unreadable=T.ArrayType(_UNREADABLE)
+    violations=T.ArrayType(_VIOLATION), unreadable=UNREADABLE
 )
+# Lines that have left the quarantine, with their dates as they were then read.
+RECOVERED_LINES = Table("recovered_lines", FEED.schema)
 REFUSED_FILES = Table.of("refused_files", "file_id", "line_no", reason=T.StringType())
 
 
@@ -50,38 +52,80 @@ def with_lineage(table: Table) -> Table:
     return table.extended("line_no", "file_id", loaded_by=T.StringType())
 
 
-def check_lines(feed: DataFrame) -> DataFrame:
-    """Add ``is_valid``, unless an earlier step has already written the verdict down.
+def check_lines(feed: DataFrame, date_formats: Collection[str] = ()) -> DataFrame:
+    """Add ``is_valid`` and ``violations``, unless an earlier step has already written them down.
 
-    A line is valid if it breaks no column rule and its reader found no ``unreadable`` number.
-    A row without ``line_no`` could be neither ranked nor quarantined, and fails the job.
+    A line is valid if it breaks no column rule and nothing of it was ``unreadable``. Its dates in
+    one of ``date_formats`` are then rewritten as ``yyyy-MM-dd``; an invalid line stays as it came.
+    A row without ``line_no`` cannot be ranked: in a file it is invalid, in a table it is an error.
     """
     if "is_valid" in feed.columns:
         return feed
+    is_numbered = F.col("line_no").isNotNull()
     if "unreadable" not in feed.columns:
-        feed = feed.withColumn("unreadable", F.array().cast(T.ArrayType(_UNREADABLE)))
-    verdict = ~is_invalid() & (F.size("unreadable") == 0)
-    unnumbered = F.when(F.col("line_no").isNull(), F.raise_error("a delivered row has no line_no"))
-    return feed.withColumn("is_valid", unnumbered.otherwise(verdict))
-
-
-def load_files(path: str, store: Store, *, plain: bool = False, strict: bool = False) -> Commit:
-    """Load the CSV files under ``path`` that are new to the store, parsing each of them once.
+        feed = feed.withColumn("unreadable", F.array().cast(UNREADABLE))
+        is_numbered = F.when(is_numbered, True).otherwise(F.raise_error("a row has no line_no"))
+    verdict = {"is_valid": is_numbered & (F.size("unreadable") == 0) & ~is_invalid()}
+    reasons = {"violations": F.when(~F.col("is_valid"), violations())}
+    if date_formats:
+        dates = {column: standard_date(column, date_formats) for column in DATE_COLUMNS}
+        feed = feed.withColumns({**dates, "delivered": F.struct(*DATE_COLUMNS)})
+        for column in DATE_COLUMNS:
+            reasons[column] = F.expr(f"if(is_valid, {column}, delivered.{column})")
+    return feed.withColumns(verdict).withColumns(reasons).drop("delivered")
+
+
+def load_files(
+    path: str,
+    store: Store,
+    *,
+    plain: bool = False,
+    strict: bool = False,
+    conventions: Conventions = Conventions(),
+    on_read: Callable[[DataFrame], object] | None = None,
+) -> Commit:
+    """Load the CSV files under ``path`` that are new to the store.
 
     ``plain`` reads files without line numbers; ``strict`` refuses a whole file for one bad line.
+    ``on_read`` is shown all lines as read and checked, for an audit; it must use them at once.
     """
     draft = store.begin("raw_load")
     if delivery := take_delivery(path, draft):
         with Scratch(store.spark) as scratch:
-            if plain:
-                feed = read_plain_delivery(delivery, scratch)
-            else:
-                feed = scratch.keep(check_lines(read_numbered_delivery(delivery)))
+
+            def keep_checked(rows: DataFrame) -> DataFrame:
+                # Plain rows get their real numbers once the rows of each file are counted.
+                numbered = rows.withColumn("line_no", F.lit(0)) if plain else rows
+                checked = check_lines(numbered, conventions.date_formats)
+                return scratch.keep(checked.drop("line_no") if plain else checked)
+
+            read = read_plain_delivery if plain else read_numbered_delivery
+            feed = read(delivery, keep_checked, conventions)
+            if on_read:
+                on_read(feed)
             stage = _stage_whole_files if strict else stage_lines
             stage(draft, feed)
     return draft.commit()
 
 
+def replay_quarantine(store: Store, date_formats: Collection[str]) -> Commit:
+    """Judge the quarantined lines again with further date formats, and load those that pass.
+
+    They move to ``recovered_lines``; the others stay, with the reasons that still hold. Stored
+    rows do not give way even to an earlier line, and a second replay adds nothing.
+    """
+    draft = store.begin("quarantine_replay")
+    with Scratch(store.spark) as scratch:
+        lines = scratch.keep(check_lines(draft[QUARANTINE], date_formats))
+        jobs = [
+            partial(_insert, draft, lines, RAW_TABLES),
+            partial(draft.append, RECOVERED_LINES, lines.where("is_valid")),
+            partial(draft.replace, QUARANTINE, _invalid_lines(lines)),
+        ]
+        run_together(store.spark, jobs)
+    return draft.commit()
+
+
 def load_lines(feed: DataFrame, store: Store) -> Commit:
     """Add the valid lines to the three raw tables and quarantine the others, in one commit."""
     draft = store.begin("raw_load")
@@ -138,12 +182,34 @@ def file_outcomes(feed: DataFrame, load: Commit) -> DataFrame:
     )
 
 
+def line_outcomes(lines: DataFrame, load: Commit) -> DataFrame:
+    """Per checked line of a load: its outcome, its main values if accepted, and what it added."""
+    outcome = (
+        F.when(F.size("unreadable") > 0, "unreadable")
+        .when(~F.col("is_valid"), "invalid")
+        .otherwise("accepted")
+    )
+    shown = ("feedback_id", "age", "total_amount", "rating", "review_text")
+    values = [F.when(F.col("is_valid"), F.col(c)).cast(COLUMN_TYPES[c]).alias(c) for c in shown]
+    winners = load.added[with_lineage(RAW_FEEDBACK)].select("line_no", F.lit(True).alias("won"))
+    return lines.join(winners, "line_no", "left").select(
+        "line_no", outcome.alias("outcome"), *values, F.isnotnull("won").alias("adds_feedback")
+    )
+
+
 def load_by_header(path: str, store: Store, table: Table) -> Commit:
-    """Insert numbered files of any layout into one table, without checking column rules."""
+    """Insert numbered files of any layout into one table, without checking column rules.
+
+    There is no quarantine here, so an unreadable line fails the load.
+    """
     target = table.extended("line_no")
     draft = store.begin(f"{table.name}_by_header")
-    rows = read_by_header(store.spark, path, target, required=["line_no"]).select(target.columns)
-    draft.append(target, new_rows(rows, draft[table], table.key, "line_no"))
+    with Scratch(store.spark) as scratch:
+        rows = read_by_header(store.spark, path, target, scratch.keep, required=["line_no"])
+        if damaged := rows.where(F.size("unreadable") > 0).select("file_path", "row_no").first():
+            raise ValueError(f"row {damaged.row_no} of {damaged.file_path} is unreadable")
+        offered = rows.select(target.columns)
+        draft.append(target, new_rows(offered, draft[table], table.key, "line_no"))
     return draft.commit()
 
 
@@ -165,19 +231,25 @@ def _invalid_lines(feed: DataFrame) -> DataFrame:
 
 
 def _quarantine(draft: Draft, feed: DataFrame) -> None:
-    lines = unseen(_invalid_lines(feed), draft[QUARANTINE], "line_no")
-    draft.append(QUARANTINE, lines.withColumn("violations", violations()))
+    lines = _invalid_lines(feed).select(QUARANTINE.columns)
+    known = draft[QUARANTINE].select("line_no").union(draft[RECOVERED_LINES].select("line_no"))
+    is_unnumbered = F.col("line_no").isNull()
+    unnumbered = lines.where(is_unnumbered).exceptAll(draft[QUARANTINE].where(is_unnumbered))
+    draft.append(QUARANTINE, unseen(lines, known, "line_no").unionByName(unnumbered))
 
 
 def _first_faults(feed: DataFrame) -> DataFrame:
-    broken, unreadable = F.get(violations(), 0), F.get("unreadable", 0)
+    broken, unreadable = F.get("violations", 0), F.get("unreadable", 0)
     reason = F.coalesce(
+        F.when(unreadable.column_name == WHOLE_LINE, "the line has too few or too many fields"),
         F.concat(broken.column_name, F.lit(" breaks the "), broken.rule_name, F.lit(" rule")),
         F.concat(unreadable.column_name, F.lit(" is no number")),
+        F.lit("the line has no number"),
     )
     faults = _invalid_lines(feed).withColumn("reason", reason)
     return faults.groupBy("file_id").agg(
-        F.min("line_no").alias("line_no"), F.min_by("reason", "line_no").alias("reason")
+        F.min("line_no").alias("line_no"),
+        F.coalesce(F.min_by("reason", "line_no"), F.min("reason")).alias("reason"),
     )
 
 

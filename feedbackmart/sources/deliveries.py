@@ -1,31 +1,29 @@
 """Reading delivered CSV files.
 
-*Numbered* files carry ``line_no``, ``file_id`` and ``received_at`` in the feed's column order,
-and end their rows with LF. *Plain* files are exports as senders write them: any column order,
-headers such as ``FeedbackID``, extra or missing columns, LF or CRLF, and no numbering.
-
-Files are read in parallel, one task each. Reading by header also splits an oversized file.
+Every file goes through Spark's CSV reader in the same way, whatever its size: as text, with its
+columns matched by header and its rows ending in LF or CRLF. Values get their types afterwards, so
+a damaged line is reported and neither stops the read nor changes a value.
 """
 
 from __future__ import annotations
 
 import csv
 import re
-from collections import defaultdict
-from collections.abc import Collection
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackmart.functions.dates import parsed_dates
 from feedbackmart.functions.values import holds
-from feedbackmart.schema import DELIVERED_FIELDS, FEED, Table
+from feedbackmart.operators.lookup import lookup
+from feedbackmart.schema import Table
 from feedbackmart.sources.files import path_of_uri
-from feedbackmart.sources.formats import CSV
-from feedbackmart.sources.large_csv import largest_unsplit_size, read_records
+from feedbackmart.sources.formats import CSV, FileFormat
 
 # A file, a folder or a wildcard pattern, or several of them.
 Paths = str | list[str]
@@ -33,10 +31,77 @@ Paths = str | list[str]
 # Headers that differ from their column by more than case and separators.
 HEADER_ALIASES = {"location": "customerlocation"}
 
+DAMAGED_ROW = "damaged_row"
+# Stands for the column name in ``unreadable`` when a line has too few or too many fields.
+WHOLE_LINE = "(line)"
+UNREADABLE = T.ArrayType(T.StructType().add("column_name", "string").add("text", "string"))
+
+_MAX_HEADER_LENGTH = 1 << 16
+# Spreadsheets and data frames export whole numbers as 4.0.
+_WHOLE_NUMBER = r"\A\s*([+-]?[0-9]+)\.0*\s*\z"
+
+
+@dataclass(frozen=True)
+class Conventions:
+    """How a sender writes their files.
+
+    ``null_values`` are the markers, such as ``NA``, of a missing number; in a text they stay text.
+    ``date_formats`` are accepted besides ``yyyy-MM-dd``; see ``functions.dates.standard_date``.
+    While texts may hold line breaks, a file is read by one task. Without ``line_breaks_in_texts``,
+    Spark splits large files, and a text with a line break makes its line unreadable.
+    """
+
+    null_values: Collection[str] = ()
+    date_formats: Collection[str] = ()
+    line_breaks_in_texts: bool = True
+
+    @property
+    def file_format(self) -> FileFormat:
+        """For reading a :func:`text_layout`. The CR of a CRLF is left on the last field."""
+        options = {
+            "multiLine": str(self.line_breaks_in_texts),
+            # Left to detect CRLF row ends, the reader would turn a CRLF inside a text into LF.
+            "lineSep": "\n",
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": DAMAGED_ROW,
+            # A row's fields are counted only if all of them are parsed.
+            "columnPruning": "false",
+        }
+        return FileFormat(CSV.name, {**CSV.read_options, **options})
 
-def read_numbered_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """The feed in numbered files. Dates stay text, so a bad one cannot stop the read."""
-    return CSV.reader(spark, FEED.schema).load(path)
+
+def text_layout(columns: Collection[str]) -> Table:
+    """Columns as text, and the row itself where it has too few or too many fields."""
+    return Table.of("delivered_text", **dict.fromkeys([*columns, DAMAGED_ROW], T.StringType()))
+
+
+def with_types(texts: DataFrame, table: Table, null_values: Collection[str] = ()) -> DataFrame:
+    """Give the columns of a :func:`text_layout` the types that they have in ``table``.
+
+    A value that is not of its type becomes null and is listed in ``unreadable`` as
+    ``(column_name, text)``, as is a damaged row.
+    """
+
+    def finding(name: str, text: Column) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), text.alias("text"))
+
+    row = F.col(DAMAGED_ROW)
+    values = {}
+    findings = [F.when(row.isNotNull(), finding(WHOLE_LINE, F.btrim(row, F.lit("\r\n"))))]
+    for field in table.schema:
+        if isinstance(field.dataType, T.StringType):
+            continue
+        text = F.col(field.name)
+        if null_values:
+            text = F.when(~text.isin(*null_values), text)
+        value = text.try_cast(field.dataType)
+        if isinstance(field.dataType, T.IntegralType):
+            digits = F.when(text.contains("."), F.regexp_extract(text, _WHOLE_NUMBER, 1))
+            value = digits.otherwise(text).try_cast(field.dataType)
+        values[field.name] = value
+        findings.append(F.when(text.isNotNull() & value.isNull(), finding(field.name, text)))
+    typed = texts.withColumns({**values, "unreadable": F.array_compact(F.array(findings))})
+    return typed.drop(DAMAGED_ROW)
 
 
 def with_typed_dates(feed: DataFrame) -> DataFrame:
@@ -46,60 +111,75 @@ def with_typed_dates(feed: DataFrame) -> DataFrame:
     return feed.withColumns({**dates, "has_bad_date": holds(unreadable[0] | unreadable[1])})
 
 
-def with_typed_numbers(rows: DataFrame) -> DataFrame:
-    """Turn delivered numbers that were read as text into numbers.
-
-    A whole number may end in ``.0``, as spreadsheets and data frames export it. What is no
-    number becomes null and is listed in ``unreadable`` as ``(column_name, text)``.
-    """
-    numbers, failures = {}, []
-    for name in DELIVERED_FIELDS:
-        kind, text = FEED.schema[name].dataType, F.col(name)
-        if isinstance(kind, T.NumericType):
-            numbers[name] = F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
-            failure = F.struct(F.lit(name).alias("column_name"), text.alias("text"))
-            failures.append(F.when(text.isNotNull() & numbers[name].isNull(), failure))
-    return rows.withColumns({**numbers, "unreadable": F.array_compact(F.array(failures))})
-
-
 def read_by_header(
-    spark: SparkSession, path: Paths, table: Table, required: Collection[str] = ()
+    spark: SparkSession,
+    path: Paths,
+    table: Table,
+    keep: Callable[[DataFrame], DataFrame],
+    required: Collection[str] = (),
+    conventions: Conventions = Conventions(),
 ) -> DataFrame:
-    """Read files of differing layouts as rows of ``table``, matching columns by header.
+    """Read files of any layout as rows of ``table``, with ``unreadable`` of :func:`with_types`.
 
     A column that a file lacks is null, or an error if it is ``required``; one that the table
-    lacks is ignored. Two columns are added: ``file_path``, and ``position``, which rises from
-    row to row within a file.
+    lacks is ignored. ``file_path`` and ``row_no``, from 1, tell where each row stood.
+
+    All files are parsed under the header of the first, and ``keep`` writes the result down; pass
+    ``Scratch.keep``. Only files that turn out to have another header are parsed again.
     """
-    groups = _files_by_layout(spark, path) or {_Layout(",".join(table.columns), False): path}
-    parts = [_read_layout(spark, groups[layout], layout, table, required) for layout in groups]
+    parts, pending = [], path
+    while pending:
+        header = _first_header(spark, pending, table)
+        rows = keep(_parsed(spark, pending, header, table, required, conventions))
+        splits = _splits(rows).toArrow()
+        known = spark.createDataFrame(splits).where("fits").select("split", "shift")
+        placed = lookup(rows, {"split": known}, row_id="position")
+        numbered = placed.withColumns(
+            {"file_path": F.col("split.file_path"), "row_no": F.col("position") + F.col("shift")}
+        )
+        parts.append(numbered.where("row_no > 0").drop("split", "position", "shift", "is_header"))
+        others = {row["split"]["file_path"] for row in splits.to_pylist() if not row["fits"]}
+        pending = [path_of_uri(uri) for uri in sorted(others)]
     return reduce(DataFrame.unionByName, parts)
 
 
-class _Layout(NamedTuple):
-    header: str
-    by_lines: bool
+def without_final_cr(column: str) -> Column:
+    """The last field of a row without what a CRLF row end has left on it."""
+    text = F.col(column)
+    shortened = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
+    return F.when(text.endswith("\r"), shortened).otherwise(text)
+
+
+@dataclass(frozen=True)
+class _Header:
+    """The first line of a file, without its LF."""
+
+    file_path: str
+    line: str
+
+    @cached_property
+    def cells(self) -> dict[str, str]:
+        """The names in the header, by the column into which the reader puts their fields."""
+        names, *_ = csv.reader(self.line.splitlines())
+        return {f"cell_{place}": name for place, name in enumerate(names)}
 
+    def is_repeated(self) -> Column:
+        """Whether a row is this line again. After a closing quote, the reader drops a CR."""
+        *names, last = self.cells.values()
+        keeps_cr = self.line.endswith("\r") and not self.line.endswith('"\r')
+        expected = zip(self.cells, [*names, last + "\r" * keeps_cr])
+        return reduce(and_, (F.col(cell).eqNullSafe(name or None) for cell, name in expected))
 
-def _files_by_layout(spark: SparkSession, path: Paths) -> dict[_Layout, list[str]]:
-    """Find each file's first line on the executors; the result is as long as the file listing."""
-    first_lines = (
+
+def _first_header(spark: SparkSession, path: Paths, table: Table) -> _Header:
+    """The header of the first file that has one; nothing beyond it is read."""
+    first = (
         spark.read.text(path, lineSep="\n")
-        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-        .select("value", "_metadata.file_path", "_metadata.file_size")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "position").alias("header"))
-        .collect()
+        .where((F.col("_metadata.file_block_start") == 0) & (F.btrim("value", F.lit(" \r")) != ""))
+        .select("_metadata.file_path", F.substring("value", 1, _MAX_HEADER_LENGTH))
+        .first()
     )
-    total_size = sum(row.file_size for row in first_lines)
-    limit = largest_unsplit_size(spark, total_size)
-    files = defaultdict(list)
-    for file_path, size, header in sorted(first_lines):
-        # In a file with CRLF line ends, Spark's reader would turn a CRLF inside a text into LF.
-        by_lines = size > limit or header.endswith("\r")
-        files[_Layout(header.removesuffix("\r"), by_lines)].append(path_of_uri(file_path))
-    return files
+    return _Header(*first) if first else _Header("", ",".join(table.columns))
 
 
 def _comparable(name: str) -> str:
@@ -107,24 +187,55 @@ def _comparable(name: str) -> str:
     return HEADER_ALIASES.get(letters, letters)
 
 
-def _read_layout(
-    spark: SparkSession, files: Paths, layout: _Layout, table: Table, required: Collection[str]
+def _parsed(
+    spark: SparkSession,
+    path: Paths,
+    header: _Header,
+    table: Table,
+    required: Collection[str],
+    conventions: Conventions,
 ) -> DataFrame:
-    unmatched = {_comparable(field.name): field for field in table.schema}
-    schema = T.StructType()
-    for index, name in enumerate(next(csv.reader([layout.header]))):
-        ignored = T.StructField(f"ignored_{index}", T.StringType())
-        schema.add(unmatched.pop(_comparable(name), ignored))
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in unmatched.values()}
-    if lacking := sorted(absent.keys() & required):
-        raise ValueError(f"the header {layout.header!r} of {files[0]} lacks {lacking}")
-
-    if layout.by_lines:
-        fields = F.from_csv("record", schema.toDDL(), dict(CSV.read_options))
-        records = read_records(spark, files).where(F.col("record") != layout.header)
-        rows = records.select(F.inline(F.array(fields)), "file_path", "position")
-    else:
-        whole = CSV.reader(spark, schema).option("enforceSchema", "true").load(files)
-        position = F.monotonically_increasing_id().alias("position")
-        rows = whole.select("*", "_metadata.file_path", position)
-    return rows.withColumns(absent).select(*table.columns, "file_path", "position")
+    """All rows, header rows too, as if every file had this header."""
+    *leading, last = header.cells
+    fields = {cell: F.col(cell) for cell in leading}
+    fields[last] = without_final_cr(last) if header.line.endswith("\r") else F.col(last)
+    by_name = {_comparable(name): fields[cell] for cell, name in reversed(header.cells.items())}
+    if lacking := sorted(name for name in required if _comparable(name) not in by_name):
+        raise ValueError(f"the header {header.line[:500]!r} of {header.file_path} lacks {lacking}")
+
+    absent = F.lit(None).cast("string")
+    is_blank = F.col("cell_0").eqNullSafe("\r") & (F.col(DAMAGED_ROW).isNotNull() | (not leading))
+    is_source = (F.col("_metadata.file_path") == header.file_path) | (not header.file_path)
+    reader = conventions.file_format.reader(spark, text_layout(header.cells).schema)
+    texts = (
+        reader.load(path, header=False)
+        .where(~is_blank)
+        .select(
+            *(by_name.get(_comparable(name), absent).alias(name) for name in table.columns),
+            DAMAGED_ROW,
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            (is_source | header.is_repeated()).alias("is_header"),
+        )
+    )
+    return with_types(texts, table, conventions.null_values)
+
+
+def _splits(rows: DataFrame) -> DataFrame:
+    """A row for each piece of a file that a task has read, so no more than Spark has planned.
+
+    ``fits`` tells whether the file began with the expected header, and ``shift`` turns a row's
+    position into its number within the file.
+    """
+    in_file = Window.partitionBy("split.file_path").orderBy("split.file_block_start")
+    first = F.min("position").alias("first")
+    opens_with_header = F.min_by("is_header", "position").alias("opens")
+    return (
+        rows.groupBy("split")
+        .agg(first, opens_with_header, F.count("*").alias("rows"))
+        .select(
+            "split",
+            F.first("opens").over(in_file).alias("fits"),
+            (F.sum("rows").over(in_file) - F.col("rows") - F.col("first")).alias("shift"),
+        )
+    )

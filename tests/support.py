@@ -1,6 +1,9 @@
 """Building small tables, and comparing results. All people and addresses are made up."""
 
+import json
 import math
+import tempfile
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedbackmart.schema import RAW_TABLES, STAR_TABLES
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 _CUSTOMER = {
     "first_name": "Ada",
     "last_name": "Quill",
@@ -82,12 +87,17 @@ def read_rows(folder: str, table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
 
-def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over the tables in ``folder``."""
+@contextmanager
+def _relation(folder: str, sql: str):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        result = connection.sql(sql)
+        yield connection.sql(sql)
+
+
+def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the tables in ``folder``."""
+    with _relation(folder, sql) as result:
         return result.columns, result.fetchall()
 
 
@@ -108,9 +118,12 @@ def _close(left, right):
 
 
 def assert_matches_sql(result, folder: str, sql: str) -> None:
-    columns, expected = run_sql(folder, sql)
+    """The same column names, column types and rows, in any order of rows."""
+    with _relation(folder, sql) as relation:
+        kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+        columns, expected = list(zip(relation.columns, kinds)), relation.fetchall()
     actual = values(result)
-    assert result.columns == columns, (result.columns, columns)
+    assert result.dtypes == columns, set(result.dtypes) ^ set(columns)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for got, wanted in zip(actual, sorted(expected, key=_sort_key)):
         assert all(map(_close, got, wanted)), (got, wanted)
@@ -122,11 +135,40 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def task_totals(spark):
+    """The rows ``read`` and ``shuffled`` inside the block, from an event log of its own."""
+    context, java, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        listener = java.org.apache.spark.scheduler.EventLoggingListener(
+            "log", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        listener.start()
+        context.addSparkListener(listener)
+        try:
+            yield totals
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        for event in map(json.loads, Path(folder, "log").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                totals["read"] += metrics["Input Metrics"]["Records Read"]
+                totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def setting(spark, name, value):
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

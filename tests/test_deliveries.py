@@ -7,12 +7,22 @@ from datetime import datetime, timezone
 
 import pytest
 
-from feedbackmart.plans.intake import read_numbered_delivery, read_plain_delivery, take_delivery
+from feedbackmart.plans.intake import read_plain_delivery, take_delivery
 from feedbackmart.schema import FEED, RAW_CUSTOMER
-from feedbackmart.sources.deliveries import read_by_header, read_numbered_files, with_typed_dates
+from feedbackmart.sources.deliveries import Conventions, read_by_header, with_typed_dates
 from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.scratch import Scratch
-from tests.support import executed_plan, frame, line, setting, values
+from tests.support import frame, line, setting, values
+
+
+@pytest.fixture
+def read(spark):
+    with Scratch(spark) as scratch:
+
+        def read_files(path, table, **options):
+            return read_by_header(spark, str(path), table, scratch.keep, **options)
+
+        yield read_files
 
 
 @pytest.fixture(scope="module")
@@ -32,64 +42,67 @@ def write_like_a_sender(rows, folder, line_end):
     return str(folder)
 
 
+@pytest.mark.parametrize("split_bytes", ["30k", "128m"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_line_breaks_in_texts_do_not_depend_on_the_line_ends(spark, feed, tmp_path, line_end):
+def test_rows_and_their_order_depend_on_neither_line_ends_nor_file_size(
+    spark, read, feed, tmp_path, line_end, split_bytes
+):
     folder = write_like_a_sender(feed, tmp_path / "files", line_end)
-    assert values(read_by_header(spark, folder, FEED), *FEED.columns) == values(feed)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        rows = read(folder, FEED)
+    assert values(rows, *FEED.columns) == values(feed)
+    assert values(rows, "row_no", "line_no") == list(enumerate(values(feed, "line_no"), start=1))
 
 
-def test_any_text_survives_writing_and_reading(spark, feed, tmp_path):
+def test_any_text_survives_writing_and_reading(read, feed, tmp_path):
     CSV.write(feed, str(tmp_path / "files"))
-    assert values(read_numbered_files(spark, str(tmp_path / "files"))) == values(feed)
+    assert values(read(tmp_path / "files", FEED), *FEED.columns) == values(feed)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_an_oversized_file_is_split_without_changing_rows_or_their_order(
-    spark, feed, store, tmp_path, line_end
-):
-    folder = write_like_a_sender(feed, tmp_path / "files", line_end)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "30k"):
-        delivery = take_delivery(folder, store.begin("test"))
-        assert delivery.has_oversized_file
-        assert values(read_numbered_delivery(delivery)) == values(feed)
-        rows = read_by_header(spark, folder, FEED).select("position", "line_no")
-        assert [line_no for _, line_no in values(rows)] == values(feed, "line_no")
-        plan = executed_plan(rows)
-        assert "FileScan csv" not in plan and plan.count("from_csv") == 1
-
-
-@pytest.mark.parametrize("strays, message", [(1, "unbalanced quotes"), (2, "MALFORMED_RECORD")])
-def test_stray_quotes_stop_the_read_rather_than_merge_rows(spark, tmp_path, strays, message):
+def test_a_file_without_line_breaks_in_texts_can_be_split(spark, read, tmp_path, line_end):
+    rows = ["customer_id,email", *(f'{n},"a, b"' if n % 2 else f"{n}," for n in range(1, 2001)), ""]
+    (tmp_path / "a.csv").write_bytes(line_end.join(rows).encode())
+    conventions = Conventions(line_breaks_in_texts=False)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+        rows = read(tmp_path, RAW_CUSTOMER, conventions=conventions)
+    assert len(rows.inputFiles()) > 5
+    expected = [(n, n, "a, b" if n % 2 else None, []) for n in range(1, 2001)]
+    assert values(rows, "row_no", "customer_id", "email", "unreadable") == expected
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_a_quote_inside_an_unquoted_field_is_text_and_merges_no_rows(read, tmp_path, strays):
     (tmp_path / "a.csv").write_bytes(b"customer_id,email\r\n" + b'1,12" set\r\n2,x\r\n' * strays)
-    with pytest.raises(Exception, match=message):
-        read_by_header(spark, str(tmp_path), RAW_CUSTOMER).collect()
+    rows = values(read(tmp_path, RAW_CUSTOMER), "customer_id", "email")
+    assert rows == [(1, '12" set')] * strays + [(2, "x")] * strays
 
 
-def test_a_required_column_must_be_in_every_file(spark, tmp_path):
+def test_a_required_column_must_be_in_every_file(read, tmp_path):
     (tmp_path / "a.csv").write_text("customer_id\n1\n")
+    (tmp_path / "b.csv").write_text("customer_id,email\n2,x\n")
     with pytest.raises(ValueError, match="a.csv lacks"):
-        read_by_header(spark, str(tmp_path), RAW_CUSTOMER, required=["email"])
+        read(tmp_path, RAW_CUSTOMER, required=["email"])
 
 
-def test_an_unreadable_date_is_flagged_and_keeps_its_row(spark, tmp_path):
+def test_an_unreadable_date_is_flagged_and_keeps_its_row(spark, read, tmp_path):
     lines = [line(1), line(2, order_date="30.02.2025"), line(3, feedback_date="")]
     CSV.write(frame(spark, FEED, lines), str(tmp_path / "files"))
-    typed = with_typed_dates(read_numbered_files(spark, str(tmp_path / "files")))
+    typed = with_typed_dates(read(tmp_path / "files", FEED))
     assert values(typed, "line_no", "has_bad_date") == [(1, False), (2, True), (3, False)]
 
 
-def test_a_numbered_file_with_swapped_columns_is_not_misread(spark, tmp_path):
-    swapped = ["file_id", "line_no", *FEED.columns[2:]]
-    CSV.write(frame(spark, FEED, [line(1)]).select(swapped), str(tmp_path / "files"))
-    with pytest.raises(Exception, match="header does not conform"):
-        read_numbered_files(spark, str(tmp_path / "files")).collect()
+def test_a_numbered_file_with_swapped_columns_is_not_misread(spark, read, tmp_path):
+    feed = frame(spark, FEED, [line(7)])
+    CSV.write(feed.select("file_id", "line_no", *FEED.columns[2:]), str(tmp_path / "files"))
+    assert values(read(tmp_path / "files", FEED), *FEED.columns) == values(feed)
 
 
-def test_columns_are_matched_by_header_in_each_file(spark, tmp_path):
+def test_columns_are_matched_by_header_in_each_file(read, tmp_path):
     (tmp_path / "a [1].csv").write_bytes(b'\xef\xbb\xbfCustomerID,Week,Location\r\n1,9,"A, B"\r\n')
     (tmp_path / "b 100%.csv").write_text('age,"customer id",first_name\n40,2,"x\nage,y"\n')
     (tmp_path / "empty.csv").write_text("")
-    rows = read_by_header(spark, str(tmp_path), RAW_CUSTOMER)
+    rows = read(tmp_path, RAW_CUSTOMER)
     assert values(rows, "customer_id", "customer_location", "age", "first_name", "email") == [
         (1, "A, B", None, None, None),
         (2, None, 40, "x\nage,y", None),
@@ -107,7 +120,7 @@ def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, sto
 
     def take(draft):
         with Scratch(spark) as scratch:
-            feed = read_plain_delivery(take_delivery(str(inbox), draft), scratch)
+            feed = read_plain_delivery(take_delivery(str(inbox), draft), scratch.keep)
             assert feed.drop("unreadable").dtypes == frame(spark, FEED, []).dtypes
             assert not any(values(feed, "unreadable"))
             return [r[1:] for r in values(feed, "line_no", "file_id", "feedback_id", "received_at")]

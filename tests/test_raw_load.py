@@ -5,15 +5,18 @@ import pytest
 
 from feedbackmart.plans.raw_load import (
     QUARANTINE,
+    RECOVERED_LINES,
     REFUSED_FILES,
     load_by_header,
     load_files,
     load_lines,
     load_whole_files,
+    replay_quarantine,
 )
 from feedbackmart.schema import FEED, RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES
+from feedbackmart.sources.deliveries import WHOLE_LINE, Conventions
 from feedbackmart.sources.store import Draft
-from tests.support import frame, line, values
+from tests.support import frame, line, setting, values
 
 
 @pytest.fixture
@@ -129,3 +132,96 @@ def test_a_column_that_the_first_file_lacks_stays_null(store, tmp_path):
     (tmp_path / "new.csv").write_text("gender,age,customer_id,line_no\nfemale,31,7,2\n")
     raw = load_by_header(f"{tmp_path}/*.csv", store, RAW_CUSTOMER).after
     assert values(raw[RAW_CUSTOMER], "customer_id", "age", "gender") == [(7, 30, None)]
+
+
+# A made-up delivery with deliberately damaged lines.
+DAMAGED_ROWS = [
+    "rating,feedback_id,line_no,total_amount,review_text",
+    '5,1,1,1.50,the 12" pan is fine',
+    '4,2,2,2,"a\r\nb"',
+    "",
+    "rating,feedback_id,line_no,total_amount,review_text",
+    "5,3,3,1.000.000,x",
+    "5,4,4,1.5.0,x",
+    "5,5,5",
+    "n/a,6,6,1,x",
+    "5,7,7,1,x,surplus",
+    "3.0,8,8,,n/a",
+]
+
+
+@pytest.mark.parametrize(
+    "plain, line_end, split_bytes",
+    [(False, "\n", "128m"), (False, "\r\n", "64"), (True, "\n", "64"), (True, "\r\n", "128m")],
+)
+def test_damaged_lines_are_quarantined_with_their_text_and_the_others_load(
+    spark, store, tmp_path, plain, line_end, split_bytes
+):
+    (tmp_path / "a.csv").write_bytes(line_end.join(DAMAGED_ROWS).encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        with setting(spark, "spark.sql.files.maxPartitionNum", "4"):
+            load = load_files(str(tmp_path / "a.csv"), store, plain=plain)
+    shown = ["feedback_id", "rating", "total_amount", "review_text"]
+    assert values(load.after[RAW_FEEDBACK], *shown) == [
+        (1, 5, Decimal("1.50"), 'the 12" pan is fine'),
+        (2, 4, 2, "a\r\nb"),
+        (8, 3, None, "n/a"),
+    ]
+    (_, repeated_header), *others = values(load.after[QUARANTINE], "feedback_id", "unreadable")
+    assert ("rating", "rating") in repeated_header and others == [
+        (3, [("total_amount", "1.000.000")]),
+        (4, [("total_amount", "1.5.0")]),
+        (5, [(WHOLE_LINE, "5,5,5")]),
+        (6, [("rating", "n/a")]),
+        (7, [(WHOLE_LINE, "5,7,7,1,x,surplus")]),
+    ]
+    assert (load.counts["delivered_rows"], load.counts["invalid_rows"]) == (9, 6)
+
+
+def test_a_line_damaged_beyond_its_number_refuses_only_its_own_file(store, tmp_path):
+    (tmp_path / "a.csv").write_text("line_no,file_id,feedback_id\n1,2,1\ngarbage\n")
+    (tmp_path / "b.csv").write_text("line_no,file_id,feedback_id\n5,1,5\n")
+    raw = load_files(f"{tmp_path}/*.csv", store, strict=True).after
+    assert values(raw[RAW_FEEDBACK], "feedback_id") == [5]
+    assert values(raw[REFUSED_FILES]) == [(2, None, "the line has too few or too many fields")]
+
+
+@pytest.mark.parametrize(
+    "conventions, expected",
+    [
+        (Conventions(), []),
+        (
+            Conventions(null_values=["NA"], date_formats=["yyyy-MM-dd HH:mm:ss"]),
+            [(1, date(2025, 1, 9), "NA"), (2, None, "n/a")],
+        ),
+    ],
+)
+def test_null_markers_and_date_formats_apply_on_request(store, tmp_path, conventions, expected):
+    (tmp_path / "a.csv").write_text(
+        "FeedbackID,Age,FeedbackDate,ReviewText\n1,30,2025-01-09 00:00:00,NA\n2,NA,,n/a\n"
+    )
+    raw = load_files(str(tmp_path / "a.csv"), store, plain=True, conventions=conventions).after
+    assert values(raw[RAW_FEEDBACK], "feedback_id", "feedback_date", "review_text") == expected
+    assert raw[QUARANTINE].count() == 2 - len(expected)
+
+
+def test_a_replay_loads_what_now_passes_and_keeps_the_rest_as_delivered(spark, store):
+    lines = [
+        line(1, feedback_id=9, feedback_date=" 9.1.2025 ", rating=1),
+        line(2, order_date="2.1.2025"),
+        line(3, order_date="2.1.2025", rating=6),
+        line(4, feedback_date="30.2.2025"),
+        line(9),
+    ]
+    load_lines(frame(spark, FEED, lines), store)
+    raw = replay_quarantine(store, ["d.M.yyyy"]).after
+    loaded = [(2, 5, date(2025, 1, 2)), (9, 5, date(2025, 1, 2))]
+    remaining = [
+        (3, "2.1.2025", [("rating", "range")]),
+        (4, "2025-01-02", [("feedback_date", "date")]),
+    ]
+    load_lines(frame(spark, FEED, lines), store)
+    for state in raw, replay_quarantine(store, ["d.M.yyyy"]).after:
+        assert values(state[RAW_FEEDBACK], "feedback_id", "rating", "order_date") == loaded
+        assert values(state[QUARANTINE], "line_no", "order_date", "violations") == remaining
+        assert values(state[RECOVERED_LINES], "line_no") == [1, 2]
