@@ -12,15 +12,17 @@ from pyspark.sql import SparkSession
 from feedbackmart.plans.exports import export_flat, export_reports
 from feedbackmart.plans.flow import STAGES, Site, run_flow
 from feedbackmart.plans.maintenance import compact_dates, merge_folders
+from feedbackmart.plans.raw_load import replay_quarantine
 from feedbackmart.quality.integrity import orphan_counts
 from feedbackmart.queries.catalog import QUERIES, writes_tables
-from feedbackmart.schema import FEED, LEXICON, RAW_TABLES, STAR_TABLES
+from feedbackmart.schema import LEXICON, RAW_TABLES, STAR_TABLES
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.session import build_session
-from feedbackmart.sources.formats import CSV, PARQUET
+from feedbackmart.sources.deliveries import Conventions
+from feedbackmart.sources.formats import PARQUET
 from feedbackmart.sources.store import TableFolder
 from feedbackmart.streaming.loads import start_both_loads
-from feedbackmart.streaming.runner import Run, read_stream
+from feedbackmart.streaming.runner import Run, read_delivery_stream
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -31,7 +33,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if args.lexicon:
         lexicon = Lexicon(PARQUET.reader(spark, LEXICON.schema).load(args.lexicon))
     options = {"stages": args.stages, "plain": args.plain, "strict": args.strict}
-    run_flow(spark, args.input, args.site, lexicon, **options)
+    run_flow(spark, args.input, args.site, lexicon, conventions=_conventions(args), **options)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined lines that pass once further date formats are accepted."""
+    replay_quarantine(Site(spark, args.site).raw, args.date_formats)
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
@@ -43,7 +50,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load numbered CSV files into the raw tables and the warehouse as they arrive."""
-    site, feed = Site(spark, args.site), read_stream(spark, args.input, FEED, CSV)
+    site, feed = Site(spark, args.site), read_delivery_stream(spark, args.input, _conventions(args))
     progress = Run.beside(site.raw, args.every)
     start_both_loads(feed, site.raw, site.warehouse, progress).awaitTermination()
 
@@ -101,6 +108,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _conventions(args: Namespace) -> Conventions:
+    return Conventions(args.null_values, args.date_formats, not args.no_line_breaks)
+
+
+def _add_conventions(sub: ArgumentParser) -> None:
+    sub.add_argument("--null-values", nargs="+", default=(), help="mark a missing number, as NA")
+    sub.add_argument("--date-formats", nargs="+", default=(), help="also accepted, as dd.MM.yyyy")
+    sub.add_argument(
+        "--no-line-breaks", action="store_true", help="no text has one, so files can be split"
+    )
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("feedbackmart", description="Customer-feedback analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,12 +138,16 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="one invalid line refuses its file")
     sub.add_argument("--lexicon", help="a Parquet table of word, is_stop, lemma (default: derived)")
     sub.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    _add_conventions(sub)
+
+    add(replay).add_argument("--date-formats", nargs="+", required=True)
 
     add(adopt).add_argument("--tables", required=True, help="a folder of <table>.parquet")
 
     sub = add(watch)
     sub.add_argument("--input", required=True, help="the folder in which files arrive")
     sub.add_argument("--every", help='such as "1 minute" (default: take what is there and stop)')
+    _add_conventions(sub)
 
     add(report).add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
     add(flatten)

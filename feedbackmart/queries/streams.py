@@ -76,7 +76,6 @@ def stream_feed_to_warehouse(
     return _added_facts(warehouse.snapshot())
 
 
-# Holds as long as no batch brings an earlier line for a key of an earlier batch.
 STREAM_FEED_TO_WAREHOUSE_SQL = f"""
 WITH {LOADED_RAW_CTES}
 SELECT feedback_id, customer_id, category_id, order_id, product_id, review_id, rating, feedback_date

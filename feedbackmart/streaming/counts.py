@@ -2,7 +2,8 @@
 
 A line may be repeated or overtaken years later, so no watermark could ever release its state.
 What has been counted is therefore kept in a narrow ledger table rather than in executor memory.
-Ledger and counts are published in one commit, so a repeated batch changes nothing.
+A batch reads only the parts of the ledger within the ranges of its own keys. Ledger and counts are
+published in one commit, so a repeated batch changes nothing.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ FEEDBACK_LEDGER = Table.of(
 
 def start_load_monitor(feed: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep ``daily_lines`` current: all, invalid, keyless and late lines per day of arrival."""
-    return run.start(line_entries(feed), partial(count_lines, store=store))
+    return run.start(line_entries(feed), partial(count_lines, store=store), store)
 
 
 def line_entries(feed: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def count_lines(entries: DataFrame, store: Store) -> Commit:
 
 def start_monthly_sentiment(feed: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep ``monthly_sentiment`` current, counting each feedback once, by its earliest line."""
-    return run.start(feedback_entries(feed), partial(count_feedback, store=store))
+    return run.start(feedback_entries(feed), partial(count_feedback, store=store), store)
 
 
 def feedback_entries(feed: DataFrame) -> DataFrame:

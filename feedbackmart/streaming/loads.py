@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedbackmart.operators.keyed import narrowed_to
 from feedbackmart.plans.raw_load import check_lines, stage_lines, with_lineage
-from feedbackmart.plans.warehouse_load import load_changes, load_warehouse, with_feedback
+from feedbackmart.plans.revision import revise_warehouse
+from feedbackmart.plans.warehouse_load import load_warehouse, with_feedback
 from feedbackmart.schema import RAW_TABLES, Table
 from feedbackmart.session import run_together
 from feedbackmart.sources.scratch import Scratch
@@ -20,7 +22,7 @@ from feedbackmart.streaming.runner import Run
 
 def start_raw_load(feed: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep the three raw tables and the quarantine current from a stream of delivered lines."""
-    return run.start(feed, partial(load_raw_batch, store=store, stream=run.name))
+    return run.start(feed, partial(load_raw_batch, store=store, stream=run.name), store)
 
 
 def load_raw_batch(batch: DataFrame, store: Store, stream: str) -> Commit:
@@ -50,19 +52,19 @@ def start_warehouse_load(
         with Scratch(warehouse.spark) as scratch:
             load_warehouse(with_feedback(raw(), scratch.keep(batch)), warehouse)
 
-    return run.start(feedback, load)
+    return run.start(feedback, load, warehouse)
 
 
 def start_both_loads(feed: DataFrame, raw: Store, warehouse: Store, run: Run) -> StreamingQuery:
     """Take each batch of delivered lines through the raw tables and on into the star schema.
 
-    Warehouse rows are final, so a line that overtakes a loaded one corrects only the raw tables.
+    The stream's rows in both give way to earlier lines, so that both end as after one batch load.
     """
 
     def load(batch: DataFrame) -> None:
-        load_changes(load_raw_batch(batch, raw, run.name).after, warehouse)
+        revise_warehouse(load_raw_batch(batch, raw, run.name).after, warehouse, run.name)
 
-    return run.start(feed, load)
+    return run.start(feed, load, raw, warehouse)
 
 
 def _withdraw_overtaken_rows(draft: Draft, valid_lines: DataFrame) -> None:
@@ -74,7 +76,7 @@ def _withdraw_overtaken_rows(draft: Draft, valid_lines: DataFrame) -> None:
         at_risk = draft[with_lineage(table)].where(is_at_risk)
         if not at_risk.isEmpty():
             rivals = valid_lines.groupBy(table.key).agg(F.min("line_no").alias("rival_line"))
-            overtaken = at_risk.join(rivals, table.key).where("rival_line < line_no")
-            draft.exclude(with_lineage(table), overtaken.select(table.key))
+            contested = narrowed_to(at_risk, valid_lines, table.key).join(rivals, table.key)
+            draft.exclude(table, contested.where("rival_line < line_no").select(table.key))
 
     run_together(draft.store.spark, [partial(withdraw, table) for table in RAW_TABLES])

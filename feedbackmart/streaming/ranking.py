@@ -11,24 +11,29 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedbackmart.functions.dates import window_start
-from feedbackmart.functions.measures import average_rating, rating_totals
-from feedbackmart.reports.standard import (
-    RECENT_MONTHS,
-    TOP_CUSTOMERS,
-    largest_names,
-    regroup_totals,
-)
+from feedbackmart.functions.measures import average_rating, merged_rating_totals, rating_totals
+from feedbackmart.operators.keyed import last_per_key, narrowed_to
+from feedbackmart.operators.lookup import lookup
+from feedbackmart.reports.standard import RECENT_MONTHS, TOP_CUSTOMERS, largest_names
 from feedbackmart.schema import RAW_CUSTOMER, Table
-from feedbackmart.sources.store import Store, Tables
+from feedbackmart.sources.scratch import Scratch
+from feedbackmart.sources.store import Commit, Store, Tables
 from feedbackmart.streaming.runner import Run
 
+_NAMES = ["first_name", "last_name"]
+_TOTALS = dict.fromkeys(("feedback_count", "rating_count", "rating_sum"), T.LongType())
+
 RANKING = Table.of(
     "top_positive_customers",
-    "first_name",
-    "last_name",
+    *_NAMES,
     positive_feedback_count=T.LongType(),
     average_rating=T.IntegerType(),
 )
+# A customer's totals each time they have changed, found by a hash of the name.
+NAMED_TOTALS = Table.of(
+    "named_totals", "name_hash", "customer_id", *_NAMES, name_hash=T.LongType(), **_TOTALS
+)
+UNKNOWN_CUSTOMERS = Table.of("unknown_customers", "customer_id", **_TOTALS)
 
 
 def start_ranking(
@@ -42,20 +47,47 @@ def start_ranking(
     """Rank names by their positive raw feedback since a year before ``as_of``, after each batch.
 
     Spark's state holds three numbers per customer, added up before the shuffle, so the guest
-    account is one row like any other. Names come from ``raw()`` when a ranking is written, so
-    feedback that arrives ahead of its customer counts as soon as the customer is known. Raw
-    feedback is keyed, so each row is taken to arrive once.
+    account is one row like any other; a batch passes on only those that it has changed. Names come
+    from ``raw()``, and feedback that arrives ahead of its customer counts once the customer is
+    known. Raw feedback is keyed, so each row is taken to arrive once.
     """
     is_recent = F.col("feedback_date") >= window_start(as_of, RECENT_MONTHS)
     positive = feedback.where(is_recent & (F.col("sentiment") == "positive"))
+    totals = positive.groupBy("customer_id").agg(*rating_totals())
+    return run.start(totals, lambda rows: rank_batch(rows, raw(), store, top), store, mode="update")
+
+
+def rank_batch(totals: DataFrame, raw: Tables, store: Store, top: int) -> Commit:
+    """Rank again after the ``totals`` of some customers have changed.
+
+    Totals only grow, so a name that is neither ranked nor changed cannot enter the ranking.
+    """
+    draft = store.begin("customer_ranking")
+    with Scratch(store.spark) as scratch:
+        changed = scratch.keep(_latest(totals.unionByName(draft[UNKNOWN_CUSTOMERS])))
+        customers = narrowed_to(raw[RAW_CUSTOMER], changed, "customer_id")
+        names = customers.select("customer_id", *_NAMES, F.xxhash64(*_NAMES).alias("name_hash"))
+        named = scratch.keep(changed.join(names, "customer_id", "left"))
+        draft.replace(UNKNOWN_CUSTOMERS, named.where(F.col("name_hash").isNull()))
+        posted = draft.append(NAMED_TOTALS, named.dropna(subset=_NAMES))
+
+    hashes = posted.select("name_hash").distinct()
+    history = narrowed_to(draft[NAMED_TOTALS], posted, "name_hash")
+    risen = (
+        _latest(lookup(history, {"name_hash": hashes}, row_id="customer_id"))
+        .groupBy(_NAMES)
+        .agg(*merged_rating_totals())
+        .select(*_NAMES, "feedback_count", average_rating().alias("average_rating"))
+    )
+    contenders = (
+        risen.union(draft[RANKING])
+        .groupBy(_NAMES)
+        .agg(F.max(F.struct("feedback_count", "average_rating")).alias("newest"))
+        .select(*_NAMES, "newest.*")
+    )
+    draft.replace(RANKING, largest_names(contenders, top).toDF(*RANKING.columns))
+    return draft.commit()
 
-    def publish(totals: DataFrame) -> None:
-        names = raw()[RAW_CUSTOMER].select("customer_id", "first_name", "last_name").dropna()
-        ranking = largest_names(regroup_totals(totals, names), top).withColumns(
-            {"positive_feedback_count": F.col("feedback_count"), "average_rating": average_rating()}
-        )
-        draft = store.begin("customer_ranking")
-        draft.replace(RANKING, ranking)
-        draft.commit()
 
-    return run.start(positive.groupBy("customer_id").agg(*rating_totals()), publish, "complete")
+def _latest(totals: DataFrame) -> DataFrame:
+    return last_per_key(totals, "customer_id", "feedback_count")

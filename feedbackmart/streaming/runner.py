@@ -6,9 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedbackmart.schema import Table
+from feedbackmart.functions.values import holds
+from feedbackmart.plans.maintenance import merge_small_folders
+from feedbackmart.plans.raw_load import check_lines
+from feedbackmart.schema import FEED, Table
+from feedbackmart.sources.deliveries import Conventions, text_layout, with_types, without_final_cr
 from feedbackmart.sources.files import literal_path
 from feedbackmart.sources.formats import PARQUET, FileFormat
 from feedbackmart.sources.store import Store
@@ -39,6 +44,29 @@ def read_stream(
     return reader.options(**file_format.read_options, maxFileAge=_ANY_AGE).load(pattern)
 
 
+def read_delivery_stream(
+    spark: SparkSession, path: str, conventions: Conventions = Conventions()
+) -> DataFrame:
+    """The checked lines of arriving CSV files, damaged ones too, as the batch load reads them.
+
+    A stream has one layout, so the files must have the feed's columns in order. Header rows are
+    skipped; one that names the columns otherwise stops the stream.
+    """
+    reading = conventions.file_format
+    headless = FileFormat(reading.name, {**reading.read_options, "header": "false"})
+    last = FEED.columns[-1]
+    texts = read_stream(spark, path, text_layout(FEED.columns), headless)
+    fields = F.array(FEED.columns)
+    is_data = (
+        F.when(~holds(F.array_contains(fields, "line_no") & F.array_contains(fields, last)), True)
+        .when(fields == F.lit(FEED.columns), False)
+        .otherwise(F.raise_error("a file does not have the feed's columns in order"))
+    )
+    filled = texts.where(~F.col(FEED.key).eqNullSafe("\r"))
+    rows = filled.withColumn(last, without_final_cr(last)).where(is_data)
+    return check_lines(with_types(rows, FEED, conventions.null_values), conventions.date_formats)
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a stream keeps its progress, and how often it looks for files.
@@ -61,16 +89,26 @@ class Run:
         return f"stream {self.checkpoint}"
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame], object],
+        *stores: Store,
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch.
+        """Call ``handle`` with each batch, and keep the ``stores`` that it fills tidy.
 
         After a crash it is given the last batch again, and must then leave the same state.
         """
+
+        def handle_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+            handle(batch)
+            for store in stores:
+                merge_small_folders(store)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _batch_id: handle(batch))
+            .foreachBatch(handle_and_tidy)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

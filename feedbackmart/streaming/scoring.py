@@ -30,7 +30,7 @@ def start_scoring(feed: DataFrame, model: SentimentModel, store: Store, run: Run
     """Append a prediction to ``scored_lines`` for each delivered line that has a text."""
     texts = feed.select("line_no", "feedback_id", "sentiment", "review_text")
     handle = partial(score_batch, model=model, store=store)
-    return run.start(texts.where(F.col("review_text") != ""), handle)
+    return run.start(texts.where(F.col("review_text") != ""), handle, store)
 
 
 def score_batch(lines: DataFrame, model: SentimentModel, store: Store) -> Commit:

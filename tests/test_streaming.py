@@ -9,9 +9,12 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedbackmart.operators.star import flatten
 from feedbackmart.plans.raw_load import QUARANTINE, load_lines
+from feedbackmart.plans.revision import revise_warehouse
+from feedbackmart.plans.warehouse_load import load_warehouse
 from feedbackmart.quality.integrity import orphan_counts
 from feedbackmart.queries import streams as queries
 from feedbackmart.queries.feed import FEED_RULE_VIOLATIONS_SQL
@@ -23,16 +26,26 @@ from feedbackmart.schema import (
     FEED,
     FEEDBACK_FACT,
     ID_COLUMNS,
+    PRODUCT_DIM,
     RAW_CUSTOMER,
     RAW_FEEDBACK,
     RAW_TABLES,
     STAR_TABLES,
     ForeignKey,
 )
-from feedbackmart.sources.store import TableFolder
+from feedbackmart.sources.deliveries import Conventions
+from feedbackmart.sources.store import Store, TableFolder
 from feedbackmart.streaming import counts, loads, ranking, scoring
-from feedbackmart.streaming.runner import Run, read_stream
-from tests.support import assert_matches_sql, frame, line, read_rows, values, write_file
+from feedbackmart.streaming.runner import Run, read_delivery_stream, read_stream
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    line,
+    read_rows,
+    task_totals,
+    values,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -103,6 +116,87 @@ def test_warehouse_load(data, store, run_with_mishaps):
         assert keys and len(keys) == len(set(keys))
 
 
+def star_content(star):
+    """Every table, with dates in place of their ids."""
+    facts = flatten(star[FEEDBACK_FACT], star, [*ID_COLUMNS, "rating", "feedback_date"])
+    return [values(facts), *(values(star[table].drop("date_id")) for table in DIMENSIONS)]
+
+
+def test_both_loads_end_like_one_batch_load(spark, data, store, run_with_mishaps, tmp_path):
+    raw, batch_raw, batch_star = (Store(spark, f"{tmp_path}/{name}") for name in "abc")
+    for each in raw, batch_raw:
+        each.adopt(data, [RAW_FEEDBACK])
+    for each in store, batch_star:
+        each.adopt(data, [PRODUCT_DIM])
+    star = run_with_mishaps(FEED, lambda feed, run: loads.start_both_loads(feed, raw, store, run))
+    at_once = load_warehouse(load_lines(data[FEED], batch_raw).after, batch_star).after
+    assert star_content(star) == star_content(at_once)
+
+
+def test_star_rows_give_way_when_their_raw_rows_do(spark, store, tmp_path):
+    first = [
+        line(20, feedback_id=1, rating=1, feedback_date="2025-03-03", order_id=7),
+        line(21, feedback_id=2, customer_id=2, order_id=7, order_status="Pending", product_id=2),
+        line(22, feedback_id=3, customer_id=3, product_id=3),
+        line(23, feedback_id=4, customer_id=4, email=None),
+    ]
+    earlier = [
+        line(10, feedback_id=1, category_name="Early"),
+        line(11, feedback_id=None, customer_id=3, email=None),
+        line(12, feedback_id=None, customer_id=4),
+    ]
+    later = [line(30, feedback_id=0, product_id=2, product_name="By the first feedback")]
+    raw = Store(spark, f"{tmp_path}/raw")
+    for lines in first, earlier, later:
+        state = loads.load_raw_batch(frame(spark, FEED, lines), raw, "stream").after
+        star = revise_warehouse(state, store, "stream").after
+    assert values(star[FEEDBACK_FACT], "feedback_id", "rating") == [(0, 5), (1, 5), (2, 5), (4, 5)]
+    at_once = load_warehouse(state, Store(spark, f"{tmp_path}/batch")).after
+    assert star_content(star) == star_content(at_once)
+
+
+@pytest.mark.parametrize(
+    "handle",
+    [
+        lambda feed, store: counts.count_lines(counts.line_entries(feed), store),
+        lambda feed, store: counts.count_feedback(counts.feedback_entries(feed), store),
+        lambda feed, store: loads.load_raw_batch(feed, store, "stream"),
+    ],
+    ids=["load monitor", "monthly sentiment", "raw load"],
+)
+def test_a_batch_of_new_keys_costs_the_same_after_ten_times_the_history(
+    spark, store, no_broadcast, handle
+):
+    def lines(first, end):
+        ids = dict.fromkeys(["line_no", "feedback_id", "customer_id"], F.col("id"))
+        copies = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long")))
+        return frame(spark, FEED, [line(0)]).withColumn("id", copies).withColumns(ids).drop("id")
+
+    def cost_after(history):
+        with task_totals(spark) as totals:
+            handle(lines(history, history + 1000), store)
+        return totals
+
+    handle(lines(0, 10_000), store)
+    early = cost_after(10_000)
+    handle(lines(11_000, 100_000), store)
+    assert cost_after(100_000) == pytest.approx(early, rel=0.2) and min(early.values()) >= 1000
+
+
+def test_a_stream_of_files_quarantines_damaged_lines(spark, store, tmp_path):
+    def row(line_no, rating):
+        return ",".join(str(line(line_no, rating=rating).get(name, "")) for name in FEED.columns)
+
+    # A made-up delivery with CRLF row ends and deliberately damaged lines.
+    rows = [",".join(FEED.columns), row(1, 4), row(2, "NA"), row(3, "n/a"), "", "4,1", ""]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_bytes("\r\n".join(rows).encode())
+    feed = read_delivery_stream(spark, f"{tmp_path}/inbox", Conventions(null_values=["NA"]))
+    loads.start_raw_load(feed, store, Run.beside(store)).awaitTermination()
+    assert values(store.snapshot()[RAW_FEEDBACK], "feedback_id", "rating") == [(1, 4), (2, None)]
+    assert values(store.snapshot()[QUARANTINE], "line_no") == [3, 4]
+
+
 def test_load_monitor(data, store, run_with_mishaps):
     state = run_with_mishaps(FEED, lambda feed, run: counts.start_load_monitor(feed, store, run))
     assert_matches_sql(state[counts.DAILY_LINES], data.root, queries.STREAM_LOAD_MONITOR_SQL)
