@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _PROBE_ROWS_PER_SLICE = 100
 
 _SALT = "_salt"
 
+# The hot keys of the DataFrames in use, so that reports on the same facts measure them once.
+_measured: WeakKeyDictionary[DataFrame, dict[str, dict[int, int]]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -41,13 +45,15 @@ def lookup(
     required, optional = required or {}, optional or {}
     tables = {**required, **optional}
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    slices = hot_key_slices(rows, large) if large and not fits_broadcast(rows) else {}
+    slices = _measured.setdefault(rows, {})
+    if (unmeasured := [key for key in large if key not in slices]) and not fits_broadcast(rows):
+        slices |= {key: {} for key in unmeasured} | hot_key_slices(rows, unmeasured)
     # Small tables that drop rows go ahead of the shuffles, those that only widen them follow.
     filtering = [key for key in required if key not in large]
     widening = [key for key in optional if key not in large]
     for key in [*filtering, *large, *widening]:
         how = "inner" if key in required else "left"
-        if key in slices:
+        if key in large and slices.get(key):
             rows = _salted_join(rows, tables[key], key, how, slices[key], row_id)
         else:
             rows = rows.join(tables[key], key, how)

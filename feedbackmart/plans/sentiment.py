@@ -17,6 +17,7 @@ from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.sentiment.model import SentimentModel
 from feedbackmart.sentiment.training import Settings, is_held_out, is_labelled, train
 from feedbackmart.session import run_together
+from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -65,16 +66,21 @@ def train_and_score(
     """Train without the held-out reviews, then label every review, once.
 
     The model and ``scored_reviews`` are published together in ``models``. The predictions, the
-    held-out scores and the confusion matrix then go to ``exports``.
+    held-out scores and the confusion matrix then go to ``exports``. Each text is tokenised once.
+    If there is nothing to learn from, the current model stays and labels the reviews.
     """
-    model = train(reviews.where(~is_held_out(settings)), lexicon, settings)
-    marked = reviews.withColumn("is_train", is_labelled() & ~is_held_out(settings))
     draft = models.begin("sentiment")
-    jobs = [
-        partial(draft.replace, SCORED_REVIEWS, model.score(marked, "review_id")),
-        partial(model.save, draft.reserve(MODEL)),
-    ]
-    run_together(models.spark, jobs)
+    with Scratch(models.spark) as scratch:
+        marked = reviews.withColumn("is_train", is_labelled() & ~is_held_out(settings))
+        texts = scratch.keep(lexicon.with_terms(marked, "review_id"))
+        model = train(texts.where("is_train"), lexicon, settings)
+        if _would_displace_a_trained_one(model, models):
+            model, texts = current_model(models), marked
+        jobs = [
+            partial(draft.replace, SCORED_REVIEWS, model.score(texts, "review_id")),
+            partial(model.save, draft.reserve(MODEL)),
+        ]
+        run_together(models.spark, jobs)
     scored = draft.commit().after[SCORED_REVIEWS]
 
     run = _measured(model, scored, settings)
@@ -90,7 +96,12 @@ def publish_derived_lexicon(reviews: DataFrame, models: Store) -> Lexicon:
 
 
 def publish_model(model: SentimentModel, models: Store) -> None:
-    """Save the model as the store's current one; earlier ones stay readable for their users."""
+    """Save the model as the store's current one; earlier ones stay readable for their users.
+
+    An untrained model does not take the place of a trained one.
+    """
+    if _would_displace_a_trained_one(model, models):
+        return
     draft = models.begin("publish_model")
     model.save(draft.reserve(MODEL))
     draft.commit()
@@ -104,6 +115,13 @@ def current_model(models: Store) -> SentimentModel:
     return SentimentModel.load(models.spark, paths[0])
 
 
+def _would_displace_a_trained_one(model: SentimentModel, models: Store) -> bool:
+    if model.trained or not models.snapshot().paths(MODEL) or not current_model(models).trained:
+        return False
+    log.warning("The new model is untrained; the one in %s stays current.", models.root.uri)
+    return True
+
+
 def _measured(model: SentimentModel, scored: DataFrame, settings: Settings) -> SentimentRun:
     # Nine rows; fixing them here spares every later use a pass over the reviews.
     cells = confusion_matrix(scored.where(is_labelled() & is_held_out(settings))).toArrow()

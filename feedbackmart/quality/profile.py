@@ -13,6 +13,7 @@ from feedbackmart.functions.values import empty_text_as_null
 
 # Sketches are merged in this many groups first, so that no task merges one per input split.
 _MERGE_GROUPS = 256
+_DIGEST_BYTES = 32
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
@@ -44,12 +45,17 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, distinct values and, for text, total code points."""
+    """Per table and column: rows, nulls, distinct values and, for text, total code points.
+
+    Long values are shuffled as their SHA-256, which is longer than any value that is kept.
+    """
     column = ("table_name", "column_name", "is_text")
     cells = reduce(DataFrame.unionByName, (_cells(name, rows) for name, rows in tables.items()))
-    characters = total(F.length("value") * F.col("rows"))
+    characters = total(F.col("length") * F.col("rows"))
+    is_short = F.octet_length("value") < _DIGEST_BYTES
+    value = F.when(is_short, F.col("value").cast("binary")).otherwise(F.unhex(F.sha2("value", 256)))
     return (
-        cells.groupBy(*column, "value")
+        cells.groupBy(*column, value.alias("value"), F.length("value").alias("length"))
         .agg(F.sum("rows").alias("rows"))
         .groupBy(*column)
         .agg(

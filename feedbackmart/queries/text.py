@@ -9,6 +9,7 @@ from feedbackmart.schema import LEXICON, RAW_FEEDBACK, REVIEW_DIM
 from feedbackmart.sentiment.english import derive_lexicon
 from feedbackmart.sentiment.lexicon import Lexicon, preprocess
 from feedbackmart.sentiment.tfidf import Vectorizer, commonest_terms, indexed
+from feedbackmart.sources.scratch import materialize, new_work_folder
 from feedbackmart.sources.store import TableFolder
 
 
@@ -77,7 +78,8 @@ FROM vocabulary
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse review's unit-length TF-IDF vector, one row per term."""
     data = TableFolder(spark, data_dir)
-    reviews = Lexicon(data[LEXICON]).with_terms(data[REVIEW_DIM], "review_id")
+    terms = Lexicon(data[LEXICON]).with_terms(data[REVIEW_DIM], "review_id")
+    reviews = materialize(terms.select("review_id", "terms"), new_work_folder(spark, "terms"))
     return Vectorizer.fit(reviews).weights(reviews, "review_id")
 
 

@@ -49,7 +49,12 @@ class Lexicon:
         return spread(texts).withColumn("tokens", self._inline_tokens)
 
     def with_terms(self, texts: DataFrame, key: str) -> DataFrame:
-        """Add ``terms``: the tokens that are long enough to be features."""
+        """Add ``terms``: the tokens that are long enough to be features.
+
+        Texts that have been written down with their terms are not tokenised again.
+        """
+        if "terms" in texts.columns:
+            return texts
         terms = F.filter("tokens", lambda token: F.length(token) >= MIN_TERM_LENGTH)
         return self.with_tokens(texts, key).withColumn("terms", terms).drop("tokens")
 

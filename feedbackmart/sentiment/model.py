@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedbackmart.schema import LEXICON, SENTIMENT_SCORES, SENTIMENTS
 from feedbackmart.sentiment.lexicon import Lexicon
 from feedbackmart.session import run_together
+from feedbackmart.sources.files import Folder
 from feedbackmart.sources.formats import PARQUET
 
 # The classes in the order of the classifier's outputs.
@@ -20,13 +21,20 @@ LABELS = sorted(SENTIMENTS)
 
 INTERCEPT = "(intercept)"
 
+_UNTRAINED = "_UNTRAINED"
+
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Everything needed to label a text: lexicon, vocabulary, term weights and coefficients."""
+    """Everything needed to label a text: lexicon, vocabulary, term weights and coefficients.
+
+    A model that had no labelled review to learn from holds all labels equally likely, and is not
+    ``trained``.
+    """
 
     lexicon: Lexicon
     stages: PipelineModel
+    trained: bool = True
 
     def score(self, texts: DataFrame, key: str) -> DataFrame:
         """Add each label's probability, the likeliest label and its score from -1 to 1.
@@ -65,8 +73,11 @@ class SentimentModel:
             lambda: PARQUET.write(entries, f"{path}/lexicon"),
         ]
         run_together(entries.sparkSession, jobs)
+        if not self.trained:
+            Folder(entries.sparkSession, path).publish_text(_UNTRAINED, "")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SentimentModel:
         entries = PARQUET.reader(spark, LEXICON.schema).load(f"{path}/lexicon")
-        return cls(Lexicon(entries), PipelineModel.load(f"{path}/stages"))
+        trained = not Folder(spark, path).find(_UNTRAINED)
+        return cls(Lexicon(entries), PipelineModel.load(f"{path}/stages"), trained)

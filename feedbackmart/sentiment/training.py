@@ -61,9 +61,12 @@ def is_held_out(settings: Settings = Settings()) -> Column:
 def train(reviews: DataFrame, lexicon: Lexicon, settings: Settings = Settings()) -> SentimentModel:
     """Fit vocabulary, term weights and classifier on the labelled ones among ``reviews``."""
     with Scratch(reviews.sparkSession) as scratch:
-        training_set = _TrainingSet(scratch.keep(_examples(reviews, lexicon)), settings, scratch)
-        classifier = training_set.fit(settings)
-    return SentimentModel(lexicon, PipelineModel([*training_set.vectorizer.stages, classifier]))
+        examples = _examples(reviews, lexicon)
+        if "terms" not in reviews.columns:
+            examples = scratch.keep(examples)
+        training_set = _TrainingSet(examples, settings, scratch)
+        stages = PipelineModel([*training_set.vectorizer.stages, training_set.fit(settings)])
+    return SentimentModel(lexicon, stages, training_set.has_examples)
 
 
 def cross_validate(
@@ -105,7 +108,8 @@ class _TrainingSet:
         spark = examples.sparkSession
         fit_vocabulary = partial(Vectorizer.fit, examples, settings.vocabulary_size)
         self.size, self.vectorizer = run_together(spark, [examples.count, fit_vocabulary])
-        if not self.size:
+        self.has_examples = self.size > 0
+        if not self.has_examples:
             log.warning("No labelled reviews to learn from; all labels will be equally likely.")
             self.size = len(LABELS)
             no_terms = F.array().cast("array<string>")

@@ -182,10 +182,22 @@ def test_tuning_predicts_each_review_once_and_breaks_ties_towards_small_c(spark,
 def test_training_copes_with_missing_labels_and_words(spark, no_lexicon, pairs, expected):
     model = train(reviews_of(spark, pairs), no_lexicon)
     row = model.score(reviews_of(spark, [("Good", None)]), "review_id").first()
-    assert row.predicted_sentiment == expected
+    assert row.predicted_sentiment == expected and model.trained == bool(pairs)
     assert row.p_negative + row.p_neutral + row.p_positive == pytest.approx(1.0)
 
 
+def test_an_untrained_model_never_replaces_a_trained_one(spark, no_lexicon, store, tmp_path):
+    def stage(pairs):
+        exports = Store(spark, f"{tmp_path}/exports")
+        train_and_score(reviews_of(spark, pairs), no_lexicon, store, exports)
+        labels = values(store.snapshot()[SCORED_REVIEWS], "predicted_sentiment")
+        return current_model(store).trained, labels
+
+    assert not stage([("good", None)])[0]
+    publish_model(train(reviews_of(spark, [("good", "positive")]), no_lexicon), store)
+    assert stage([("good", None)]) == (True, ["positive"])
+
+
 def test_a_label_that_is_never_predicted_scores_zero(spark):
     pairs = [("positive", "positive")] * 3 + [("negative", "positive"), ("mixed", "positive")]
     predictions = spark.createDataFrame(pairs, "sentiment string, predicted_sentiment string")
