@@ -7,12 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbackmart.plans.raw_load import file_outcomes, load_whole_files, merge_table, with_lineage
+from feedbackmart.functions.dates import parsed_dates
+from feedbackmart.functions.values import holds
+from feedbackmart.plans.raw_load import (
+    QUARANTINE,
+    RECOVERED_LINES,
+    file_outcomes,
+    load_lines,
+    load_whole_files,
+    merge_table,
+    replay_quarantine,
+    with_lineage,
+)
 from feedbackmart.quality.feed import load_report
 from feedbackmart.queries.common import CLEAN_CONDITION, FEED_CTES, OFFER_CTES, seeded_store
 from feedbackmart.schema import FEED, RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES, Table
 from feedbackmart.sources.store import TableFolder, Tables
 
+# Other ways in which senders are known to write dates.
+FURTHER_DATE_FORMATS = ("yyyy-M-d", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss")
+
 
 def winning_lines(raw: Tables) -> DataFrame:
     """Each raw row that a load added, as ``table_name``, ``record_id`` and its ``line_no``."""
@@ -123,6 +137,63 @@ GROUP BY ALL
 """
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed, replay its quarantine with more date formats, and tell what each line did."""
+    data = TableFolder(spark, data_dir)
+    store = seeded_store(data, out_dir, "raw", *RAW_TABLES)
+    load_lines(data[FEED], store)
+    raw = replay_quarantine(store, FURTHER_DATE_FORMATS).after
+    dates = (date.alias(name) for name, date in parsed_dates().items())
+    recovered = raw[RECOVERED_LINES].select("line_no", F.lit(True).alias("is_recovered"), *dates)
+    remaining = raw[QUARANTINE].select("line_no", F.lit(False).alias("is_recovered"))
+    winners = winning_lines(raw.without_adopted())
+    added = winners.groupBy("line_no").agg(F.collect_list("table_name").alias("tables"))
+    flags = {
+        table.name.replace("raw_", "adds_"): holds(F.array_contains("tables", table.name))
+        for table in RAW_TABLES
+    }
+    lines = recovered.unionByName(remaining, allowMissingColumns=True)
+    return lines.join(added, "line_no", "left").withColumns(flags).drop("tables")
+
+
+def _further_date_sql(column: str) -> str:
+    text = f"trim({column}, ' ')"
+    return f"""CASE
+        WHEN {text} LIKE '0000%' THEN NULL
+        WHEN {text} SIMILAR TO '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}' THEN try_cast({text} AS DATE)
+        WHEN {text} SIMILAR TO '[0-9]{{8}}'
+            THEN try_cast({text}[1:4] || '-' || {text}[5:6] || '-' || {text}[7:8] AS DATE)
+        WHEN {text} SIMILAR TO '[0-9]{{4}}(-[0-9]{{2}}){{2}} ([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}'
+            THEN try_cast({text}[1:10] AS DATE)
+    END"""
+
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH {OFFER_CTES},
+judged AS (
+    SELECT line_no, {_further_date_sql("feedback_date")} AS feedback_now,
+           {_further_date_sql("order_date")} AS order_now,
+           (feedback_date IS NULL OR feedback_now IS NOT NULL)
+               AND (order_date IS NULL OR order_now IS NOT NULL)
+               AND line_no NOT IN (SELECT line_no FROM violations WHERE rule_name <> 'date')
+               AS is_recovered
+    FROM checked WHERE is_invalid
+),
+winners AS (
+    SELECT table_name, line_no FROM offers LEFT JOIN judged USING (line_no)
+    WHERE (is_recovered OR NOT is_invalid) AND record_id IS NOT NULL AND NOT is_stored
+    QUALIFY row_number() OVER (PARTITION BY table_name, record_id ORDER BY is_invalid, line_no) = 1
+)
+SELECT line_no, is_recovered, CASE WHEN is_recovered THEN feedback_now END AS feedback_date,
+       CASE WHEN is_recovered THEN order_now END AS order_date,
+       count(*) FILTER (table_name = 'raw_customer') > 0 AS adds_customer,
+       count(*) FILTER (table_name = 'raw_feedback') > 0 AS adds_feedback,
+       count(*) FILTER (table_name = 'raw_category') > 0 AS adds_category
+FROM judged LEFT JOIN winners USING (line_no)
+GROUP BY ALL
+"""
+
+
 def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would make of every line, per file and raw table."""
     data = TableFolder(spark, data_dir)

@@ -112,6 +112,10 @@ RAW_FEEDBACK = Table.of(
 RAW_CATEGORY = Table.of("raw_category", "category_id", "category_number", "category_name")
 RAW_TABLES = (RAW_CUSTOMER, RAW_FEEDBACK, RAW_CATEGORY)
 
+# When raw rows were stored. A row without an entry or a time has been there from the start.
+RAW_FEEDBACK_LOG = Table.of("raw_feedback_log", "feedback_id", stored_at=T.TimestampNTZType())
+RAW_CUSTOMER_LOG = Table.of("raw_customer_log", "customer_id", stored_at=T.TimestampNTZType())
+
 CUSTOMER_DIM = Table("customer_dim", RAW_CUSTOMER.schema)
 CATEGORY_DIM = Table("category_dim", RAW_CATEGORY.schema)
 DATE_DIM = Table.of("date_dim", "date_id", "feedback_date", *CALENDAR_COLUMNS)

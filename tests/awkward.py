@@ -7,9 +7,19 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from feedbackmart.schema import FEED, LEXICON, ORDER_STATUSES, RAW_TABLES, STAR_TABLES, TEXT_LENGTHS
+from feedbackmart.schema import (
+    FEED,
+    LEXICON,
+    ORDER_STATUSES,
+    RAW_CUSTOMER_LOG,
+    RAW_FEEDBACK_LOG,
+    RAW_TABLES,
+    STAR_TABLES,
+    TEXT_LENGTHS,
+)
 
-ALL_TABLES = (FEED, *RAW_TABLES, *STAR_TABLES, LEXICON)
+KEYED_TABLES = (*RAW_TABLES, *STAR_TABLES, RAW_FEEDBACK_LOG, RAW_CUSTOMER_LOG)
+ALL_TABLES = (FEED, *KEYED_TABLES, LEXICON)
 
 # U+FF5E sorts before U+1F600 by code point, but after it by UTF-16 unit.
 TEXTS = [
@@ -41,6 +51,7 @@ STORABLE = {
     "order_date": DAYS[:4],
     "total_amount": AMOUNTS,
     "product_price": AMOUNTS,
+    "stored_at": [datetime(2024, 12, 14, 23, 59, 59, 999999)] * 2 + [datetime(2024, 12, 15)],
     "cal_year": [2020, 2022, 2023, 2024],
     **dict.fromkeys(["cal_month", "cal_day", "cal_week", "cal_quarter", "category_number"], [1, 2]),
 }
@@ -106,5 +117,5 @@ def awkward_tables(seed=1):
     return {
         FEED: _feed(rng),
         LEXICON: [dict(zip(LEXICON.columns, entry)) for entry in lexicon],
-        **{table: _stored(rng, table) for table in (*RAW_TABLES, *STAR_TABLES)},
+        **{table: _stored(rng, table) for table in KEYED_TABLES},
     }
