@@ -20,7 +20,7 @@ _OUTER_BLANKS = " \t\r"
 def boilerplate_lines(
     pages: DataFrame, host: Column | str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """``(host, line_hash, pages, host_pages)`` of the lines on over ``max_ratio`` of a host's pages.
+    """``(host, line_hash, pages, host_pages)`` of lines on over ``max_ratio`` of a host's pages.
 
     A line must also be on ``min_pages`` pages, which protects small sites. It counts once per
     page, and identical pages count once, so copies of a page do not make boilerplate of it. Pages

@@ -216,7 +216,8 @@ class Trainer:
         """
         lanes = min(self._lanes, len(symbols) // self._window + 1)
         steps = -(-len(symbols) // lanes)
-        inputs, targets = (np.resize(x, (lanes, steps)).T.copy() for x in (np.roll(symbols, 1), symbols))
+        inputs = np.resize(np.roll(symbols, 1), (lanes, steps)).T.copy()
+        targets = np.resize(symbols, (lanes, steps)).T.copy()
         state = np.zeros((self.network.width, lanes), np.float32)
         for start in range(0, steps, self._window):
             window = slice(start, start + self._window)

@@ -180,7 +180,8 @@ def _trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _site(host: Column) -> Column:
     """A host's place in the hierarchy. In a struct, nulls join with each other."""
-    return F.struct(suffix_of(host).alias("suffix"), domain_of(host).alias("domain"), host.alias("host"))
+    levels = {"suffix": suffix_of(host), "domain": domain_of(host), "host": host}
+    return F.struct([value.alias(name) for name, value in levels.items()])
 
 
 def _language_counts(pages: DataFrame) -> DataFrame:

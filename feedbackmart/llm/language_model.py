@@ -95,7 +95,7 @@ class Symbols:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of each ``token``: ``train_tokens`` in all, ``size`` rows."""
+    """``vocabulary`` counts each ``token``; it has ``size`` rows and ``train_tokens`` in all."""
 
     network: Network
     symbols: Symbols
@@ -187,7 +187,8 @@ def _token_counts(texts: DataFrame) -> DataFrame:
             yield counted(parts)
 
     partial = per_partition(texts, count_tokens, "token bigint, ending smallint, count bigint")
-    return partial.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+    totals = F.min("ending").alias("ending"), F.sum("count").alias("count")
+    return partial.groupBy("token").agg(*totals)
 
 
 def _choose_symbols(vocabulary: DataFrame, training: Training) -> tuple[Symbols, int]:
@@ -261,7 +262,8 @@ def _trained_everywhere(
         if tokens:
             units = np.rint(trainer.network.flat() / _WEIGHT_UNIT).astype(np.int64)
             index = np.arange(len(units))
-            yield pa.record_batch({"index": index, "units": units, "tokens": np.full_like(index, tokens)})
+            weight = np.full_like(index, tokens)
+            yield pa.record_batch({"index": index, "units": units, "tokens": weight})
 
     weighted = F.sum(F.col("units").cast("decimal(12,0)") * F.col("tokens")) / F.sum("tokens")
     average = (

@@ -53,7 +53,9 @@ TEMPLATES = (
     Template("cc0", "waived", "has waived all copyright and related or neighboring rights to"),
     Template("gpl", "gnu", _GNU_NOTICE.format("General"), unless="affero lesser"),
     Template("gpl-2.0", "gnu 2", "under the GNU General Public License, version 2", "lesser"),
-    Template("gpl-3.0", "gnu 3", "under the GNU General Public License, version 3", "affero lesser"),
+    Template(
+        "gpl-3.0", "gnu 3", "under the GNU General Public License, version 3", "affero lesser"
+    ),
     Template(
         "isc",
         "fee",

@@ -43,7 +43,7 @@ def scan_licenses(
     - ``doc_id`` and ``n_words``; a null or empty text has no words and no findings;
     - ``n_base``, the places where one of ``phrases`` stands word for word, the ``first_word`` and
       ``last_word`` at which one starts (null without any), and their ``base_labels``;
-    - ``matches``: the ``block``, ``template`` and ``containment`` of each of :func:`join_templates`;
+    - ``matches``: ``block``, ``template`` and ``containment`` from :func:`join_templates`;
     - ``labels``: the base labels, and those of matched templates whose marks the block has;
     - ``score``: 1 for a phrase, else the best containment of any match, else 0.
 
@@ -51,8 +51,9 @@ def scan_licenses(
     """
     vocabulary = constant(sorted(_vocabulary(templates)), "array<string>")
     pieces = F.split(ascii_lower(F.coalesce("text", F.lit(""))), _BLOCK_BREAK)
+    block_words = F.transform(pieces, lambda block: word_list(block, ALPHANUMERIC))
     scanned = stored(
-        docs.select("doc_id", F.transform(pieces, lambda b: word_list(b, ALPHANUMERIC)).alias("all"))
+        docs.select("doc_id", block_words.alias("all"))
         .withColumn("words", F.flatten("all"))
         .select(
             F.monotonically_increasing_id().alias("row_no"),

@@ -119,7 +119,9 @@ def cycling_weights(cycle: Sequence[float]) -> Weights:
     return weight
 
 
-def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, layout: Layout = Layout()) -> Mix:
+def plan_mix(
+    docs: DataFrame, weights: Weights, share: float = 1.0, layout: Layout = Layout()
+) -> Mix:
     """Plan a mix with ``share`` times the tokens of ``docs`` (``doc_id``, ``source``, ``text``).
 
     The sources share that number by weight. A target stops at ``max_epochs`` times its source's
@@ -135,7 +137,8 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, layout: Layo
     sources = stored(_with_quotas(_targets(sizes, weights, share, layout), layout), "mix-sources")
     documents = stored(_packed(sizes, sources, layout), "mix-documents")
     counts = stored(shard_counts(sources, layout), "mix-counts")
-    pieces = _slots(counts, sources, layout).join(_blocks(documents, layout), ["source_no", "block"])
+    slots = _slots(counts, sources, layout)
+    pieces = slots.join(_blocks(documents, layout), ["source_no", "block"])
     return Mix(sources, documents, pieces)
 
 

@@ -7,6 +7,8 @@ html). A ``*_SQL`` constant states the same result by brute force, in DuckDB's d
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,7 +104,8 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     as_pages = docs.select("doc_id", F.col("source").alias("host"), "text")
     both = as_pages.unionByName(pages, allowMissingColumns=True)
     found = identify_languages(both, fit_text_model(docs), F.col("host"), F.col("declared"))
-    return found.select("doc_id", "page_id", "host", "declared", "language", "confidence", "accepted")
+    verdict = ["language", "confidence", "accepted"]
+    return found.select("doc_id", "page_id", "host", "declared", *verdict)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
 
 
-_LOWER_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 SIMILAR_DOCUMENT_GROUPS_SQL = rf"""
 WITH RECURSIVE split AS (
@@ -151,7 +154,8 @@ WITH lines AS (
     HAVING count(DISTINCT page) >= 5 AND 50 * count(DISTINCT page) > pages
 ), judged AS (
     SELECT doc_id, count(*) AS n_lines, count(b.content) AS n_dropped,
-           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (b.content IS NULL), '') AS kept
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (b.content IS NULL), '')
+               AS kept
     FROM lines l
     LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.content = b.content
     GROUP BY doc_id
@@ -167,7 +171,8 @@ WITH texts AS (
            regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
 ), widths AS (
-    SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE doc_id IS NULL AND len(words) > 0
+    SELECT DISTINCT least(len(words), 13) AS width
+    FROM texts WHERE doc_id IS NULL AND len(words) > 0
 ), passages AS MATERIALIZED (
     SELECT doc_id, item_id, width, unnest(range(1, len(words) - width + 2)) AS start,
            unnest(list_transform(

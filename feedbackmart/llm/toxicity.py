@@ -167,7 +167,8 @@ def _select_terms(
     distinct, texts_with = np.unique(terms, return_counts=True)
     of_toxic = terms[np.repeat(labels == 1, counts)]
     toxic_with = np.bincount(np.searchsorted(distinct, of_toxic), minlength=len(distinct))
-    distinct, toxic_with, texts_with = (x[texts_with > 1] for x in (distinct, toxic_with, texts_with))
+    recurs = texts_with > 1
+    distinct, toxic_with, texts_with = distinct[recurs], toxic_with[recurs], texts_with[recurs]
     clean_with = texts_with - toxic_with
     toxic, clean = np.sum(labels == 1), np.sum(labels == 0)
     table = 0.5 + np.array([toxic_with, clean - clean_with, clean_with, toxic - toxic_with])

@@ -85,7 +85,9 @@ class ArchiveLayout:
     date: str = "1970-01-01T00:00:00Z"
 
 
-def write_archive(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayout()) -> DataFrame:
+def write_archive(
+    pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayout()
+) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html``; return the manifest.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is the
@@ -207,7 +209,7 @@ class _ArchiveFile:
         self._draft = f"{folder}/_{name}.{uuid.uuid4().hex}.open"
         self._stream = file_system.open_output_stream(self._draft, None, buffer_size=1 << 20)
         self._digest = hashlib.sha256()
-        self.entry = {"file_name": name, "file_bytes": 0, "pages": 0, "first_page_id": first_page_id}
+        self.entry = dict(file_name=name, file_bytes=0, pages=0, first_page_id=first_page_id)
 
     def write(self, member: bytes) -> None:
         self._stream.write(member)
@@ -224,7 +226,9 @@ class _ArchiveFile:
         return self.entry | {"sha256": self._digest.hexdigest()}
 
 
-def _write_shard(uri: str, shard: int, pages: Iterable[dict], layout: ArchiveLayout) -> Iterator[dict]:
+def _write_shard(
+    uri: str, shard: int, pages: Iterable[dict], layout: ArchiveLayout
+) -> Iterator[dict]:
     file_system, folder = _open_folder(uri)
     file_system.create_dir(folder)
     file, number = None, 0

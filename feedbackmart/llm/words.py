@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,13 @@ SPACE_SEPARATED = r"[^\x20\x09-\x0D]+"
 # Digits, a to z and all of non-ASCII; meant for text whose A to Z are lower-cased.
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _VECTORISED_BYTES = 32
 
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, whatever the locale."""
-    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def word_list(text: Column | str, pattern: str) -> Column:

@@ -34,7 +34,8 @@ def test_a_line_goes_where_it_is_on_more_than_the_ratio_of_its_own_site(spark):
 
 
 def test_neither_copies_nor_a_small_site_make_boilerplate(spark):
-    rows = site("a", 0, *["one\npage"] * 30, *"bcdef") + site("b", 50, *(f"Top\n{n}" for n in range(4)))
+    rows = site("a", 0, *["one\npage"] * 30, *"bcdef")
+    rows += site("b", 50, *(f"Top\n{n}" for n in range(4)))
     cleaned = remove_boilerplate(documents(spark, rows * 2), "source")
     assert values(cleaned, "doc_id", "text") == sorted(row[:2] for row in rows * 2)
 

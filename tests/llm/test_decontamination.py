@@ -39,7 +39,8 @@ def test_the_search_finds_what_trying_every_position_finds(texts, items, width):
     search = ItemSearch(pa.table({"item_id": ids, "text": pa.array(items, pa.string())}), width)
     for text, found in zip(texts, search.hits(pa.array(texts, pa.string())).to_pylist()):
         hit = [word for span in found["spans"] for word in range(span["start"], span["end"])]
-        assert (found["n_words"], hit, found["item_ids"]) == brute_force(text, enumerate(items), width)
+        expected = brute_force(text, enumerate(items), width)
+        assert (found["n_words"], hit, found["item_ids"]) == expected
 
 
 def test_the_shift_table_skips_nearly_all_positions():
@@ -66,7 +67,8 @@ def test_odd_rows_give_the_same_result_in_one_pass_or_several(spark, max_table_b
     ]
     clashing = {name: F.lit("old") for name in ("spans", "n_hit", "more", "key", "item_id")}
     docs = documents(spark, rows).withColumns(clashing)
-    found = find_contamination(docs, benchmark(spark, items), max_table_bytes=max_table_bytes).collect()
+    table = benchmark(spark, items)
+    found = find_contamination(docs, table, max_table_bytes=max_table_bytes).collect()
     assert len(found) == len(rows) and {row.more for row in found} == {"old"}
     for row in found:
         n_words, hit, item_ids = brute_force(row.text, items, 13)

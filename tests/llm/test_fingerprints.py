@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedbackmart.llm.arrays import GOLDEN
-from feedbackmart.llm.fingerprints import Syncmers, compare_texts, with_anchors, with_shared_passages
+from feedbackmart.llm.fingerprints import (
+    Syncmers,
+    compare_texts,
+    with_anchors,
+    with_shared_passages,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 
@@ -53,8 +58,9 @@ def test_repeats_are_matched_one_to_one():
 
 def test_odd_texts_are_like_themselves_and_unlike_others(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, prose(0, 200_000))] * 2]
-    others = {"same": F.coalesce("text", F.lit("")), "other": F.lit("else"), "fingerprint": F.lit(0)}
-    compared = compare_texts(documents(spark, rows).withColumns(others), ["same", "other"]).collect()
+    others = {"same": F.coalesce("text", F.lit("")), "other": F.lit("else")}
+    docs = documents(spark, rows).withColumns({**others, "fingerprint": F.lit(0)})
+    compared = compare_texts(docs, list(others)).collect()
     assert len(compared) == len(rows)
     assert {(row.near_same, row.near_other) for row in compared} == {(1, 0)}
     assert all(row.fingerprint == row.same_fingerprint != row.other_fingerprint for row in compared)

@@ -34,7 +34,8 @@ def edited(rng, text, edits):
     words = text.split()
     for _ in range(edits):
         place = rng.randrange(len(words))
-        words[place : place + rng.randrange(2)] = [f"w{rng.random()}"] * rng.randrange(len(words) < 3, 2)
+        inserted = [f"w{rng.random()}"] * rng.randrange(len(words) < 3, 2)
+        words[place : place + rng.randrange(2)] = inserted
     return " ".join(words)
 
 
@@ -56,7 +57,7 @@ def tricky_texts():
 
 
 @pytest.mark.parametrize("width, percent", [(4, 85), (2, 60)])
-def test_the_groups_are_those_of_comparing_all_pairs(spark, no_broadcast, monkeypatch, width, percent):
+def test_the_groups_are_those_of_all_pairs(spark, no_broadcast, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 2000)
     texts = tricky_texts()
     groups = near_duplicate_groups(documents(spark, texts), width, percent / 100)
@@ -87,7 +88,8 @@ def test_a_deletion_signature_is_that_of_the_subset_without_the_shingle():
     partition = UniversePartition(Fraction(4, 5))
     (shingles,) = shingle_sets(pa.array([prose(0, 90)]), 4)
     band = partition.bands(len(shingles))[-1]
-    for place, (segment, signature) in enumerate(zip(*partition.deletion_signatures(shingles, band))):
+    deletions = zip(*partition.deletion_signatures(shingles, band))
+    for place, (segment, signature) in enumerate(deletions):
         assert partition.subset_signatures(np.delete(shingles, place), band)[segment] == signature
 
 

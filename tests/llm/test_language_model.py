@@ -43,7 +43,8 @@ def test_documents_scored_in_windows_keep_their_state_to_the_end(network, monkey
     rng = np.random.default_rng(1)
     texts = [[*rng.integers(1, 12, length), END] for length in (3, 0, 200, 17, 17, 1)]
     scores = network.log_likelihoods(np.concatenate(texts), np.array([len(text) for text in texts]))
-    assert scores == pytest.approx([plain_log_likelihood(network, text) for text in texts], rel=1e-5)
+    expected = [plain_log_likelihood(network, text) for text in texts]
+    assert scores == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_gradients_are_those_of_the_loss(network):
@@ -87,7 +88,8 @@ def test_counts_cover_common_rare_and_unseen_tokens_of_odd_rows(spark, model, tr
     assert (model.train_tokens, model.size) == (counts.total(), len(counts))
     assert model.size > QUICK.common_tokens
 
-    texts = dict(enumerate([*ODD_TEXTS, "never Seen", prose(0, 40).upper()])) | {None: prose(1, 30_000)}
+    texts = dict(enumerate([*ODD_TEXTS, "never Seen", prose(0, 40).upper()]))
+    texts[None] = prose(1, 30_000)
     rows = [*texts.items(), (None, texts[None])]
     clashing = {name: F.lit("old") for name in ("score", "scores", "row_no", "token")}
     scored = score_documents(documents(spark, rows).withColumns(clashing), model).collect()

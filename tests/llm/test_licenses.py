@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from feedbackmart.llm.license_notices import PHRASES, TEMPLATES, Template
 from feedbackmart.llm.licenses import scan_licenses
-from tests.llm.support import ALPHANUMERIC, ODD_TEXTS, by_id, documents, prose, runs_python, words_of
+from tests.llm.support import (
+    ALPHANUMERIC,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    runs_python,
+    words_of,
+)
 from tests.support import values
 
 
@@ -29,13 +37,15 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark, percent):
             (block, template, common / len(words))
             for block, text in enumerate(own)
             for template, words in enumerate(wanted)
-            if 100 * (common := len(words & {*words_of(text, ALPHANUMERIC)})) >= percent * len(words) > 0
+            for common in [len(words.intersection(words_of(text, ALPHANUMERIC)))]
+            if 100 * common >= percent * len(words) > 0
         ]
     assert any(row.matches for row in found.values())
 
 
 def test_phrases_are_counted_at_every_place_in_odd_rows(spark):
-    texts = dict(enumerate([*ODD_TEXTS, "CC-BY cc by.\nMIT\n\nLicense", "mİt license, cc", "license mit"]))
+    near_misses = ["mİt license, cc", "license mit"]
+    texts = dict(enumerate([*ODD_TEXTS, "CC-BY cc by.\nMIT\n\nLicense", *near_misses]))
     texts[None] = f"Apache license {prose(0, 100_000)} gnu general public LICENSE"
     rows = [*texts.items(), (None, texts[None])]
     clashing = {name: F.lit("old") for name in ("words", "labels", "row_no", "all", "score")}
@@ -65,7 +75,8 @@ def test_a_wrapped_and_reworded_notice_gets_the_label_of_its_own_template(spark)
     )
     texts = [lesser, lesser.replace("Lesser ", ""), "All went well.\nRights are\n\nreserved."]
     found = scan_licenses(documents(spark, texts))
-    assert values(found, "doc_id", "base_labels", "labels") == [(0, "", "lgpl"), (1, "gpl", "gpl"), (2, "", "")]
+    expected = [(0, "", "lgpl"), (1, "gpl", "gpl"), (2, "", "")]
+    assert values(found, "doc_id", "base_labels", "labels") == expected
     assert 0.9 <= by_id(found)[0].score < 1
 
 
@@ -76,4 +87,5 @@ def test_every_template_finds_itself(spark):
 
 def test_empty_tables_give_no_findings(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
-    assert values(scan_licenses(documents(spark, ["mit license"]), {}, []), "n_words", "labels") == [(2, "")]
+    unsought = scan_licenses(documents(spark, ["mit license"]), phrases={}, templates=[])
+    assert values(unsought, "n_words", "labels") == [(2, "")]

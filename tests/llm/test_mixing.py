@@ -56,7 +56,8 @@ def test_sources_come_within_half_a_block_of_their_targets(mix):
     targets = reshared(sizes, {source: n % 3 + 1 for n, source in enumerate(SOURCES)})
     assert len(rows) == len(corpus()) and targets["tiny"] == 6
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
         taken[row.source] += row.taken
@@ -67,7 +68,8 @@ def test_slots_are_filled_with_the_tokens_that_were_taken(mix, pieces):
     tokens = {doc_id: (text or "").encode().split() for doc_id, text, *_ in corpus()}
     filled, taken = Counter(), Counter()
     for piece in pieces:
-        assert piece.text.encode().split() == tokens[piece.doc_id][piece.first_token :][: piece.n_tokens]
+        expected = tokens[piece.doc_id][piece.first_token :][: piece.n_tokens]
+        assert piece.text.encode().split() == expected
         assert piece.block_offset == filled[piece.shard, piece.slot]
         filled[piece.shard, piece.slot] += piece.n_tokens
         taken[piece.doc_id] += piece.n_tokens

@@ -39,7 +39,8 @@ def test_each_stage_removes_its_case_and_leaves_clean_documents(spark, tmp_path,
     clean = [(n, prose(n, 100), "en", "web") for n in range(10)]
     clean += [(10, prose(10, 30_000, "de"), "de", None), (None, prose(11, 100), None, "books")]
     planted = [
-        (20, "совсем другой язык " * 20, None, "web"), (21, None, "en", "web"), (22, "", "en", "web"),
+        (20, "совсем другой язык " * 20, None, "web"),
+        (21, None, "en", "web"), (22, "", "en", "web"),
         (30, "Ingtion whea", "en", "web"),
         (40, f"{prose(1, 100)} thanea", "en", "books"), clean[-1],
         (50, f"{prose(50, 100)} {ITEM}", "en", "web"),
@@ -50,7 +51,8 @@ def test_each_stage_removes_its_case_and_leaves_clean_documents(spark, tmp_path,
 
     assert all(types == docs.dtypes for types, _ in inputs.values())
     ids = [{row.doc_id for row in rows} for _, rows in inputs.values()]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{20, 21, 22}, {30}, {40}, {50}]
+    removed = [before - after for before, after in zip(ids, ids[1:])]
+    assert removed == [{20, 21, 22}, {30}, {40}, {50}]
     expected = [(*row, len(row[1]), *CLASHING) for row in clean]
     assert sorted(map(tuple, inputs["mixing"][1]), key=repr) == sorted(expected, key=repr)
     tokens = dict(values(mix.groupBy("source").agg(F.sum("n_tokens"))))

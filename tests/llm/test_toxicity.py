@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -40,12 +41,14 @@ def test_the_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(0)
     shapes = [1, 6, (2, 6)]
     model = FactorizationMachine(np.arange(6), rng.random(6), *(rng.normal(size=s) for s in shapes))
-    x, truth = model.features(np.array([0, 1, 2, 9, 2, 3, 5]), np.array([4, 0, 3])), np.array([1, 0, 0])
+    x = model.features(np.array([0, 1, 2, 9, 2, 3, 5]), np.array([4, 0, 3]))
+    truth = np.array([1, 0, 0])
 
     def loss():
         return -np.log(np.abs(1 - truth - model.probabilities(x))).mean()
 
-    for array, gradient in zip((model.bias, model.weights, model.factors), model.gradients(x, truth)):
+    arrays = model.bias, model.weights, model.factors
+    for array, gradient in zip(arrays, model.gradients(x, truth)):
         for index in np.ndindex(array.shape):
             before = loss()
             array[index] += 1e-7
@@ -54,11 +57,13 @@ def test_the_gradients_are_those_of_the_loss():
 
 def test_odd_rows_are_scored_and_an_insult_ending_a_long_text_is_found(spark):
     texts = [prose(n, 30) + " Vrolk!" * (n % 4 == 0) for n in range(200)]
-    marks = [(n, int(n % 4 == 0)) for n in range(200)] * 2 + [(None, 1), (1, None), (2, 7), (999, 1)]
+    marks = [(n, int(n % 4 == 0)) for n in range(200)] * 2
+    marks += [(None, 1), (1, None), (2, 7), (999, 1)]
     model = fit_toxicity(documents(spark, [*texts, None]), labels(spark, marks + [(200, 0)]))
 
     long_text = prose("long", 100_000)
-    rows = [(-1, long_text), (-2, f"{long_text} VROLKS"), *[(None, "vrolk")] * 2, *enumerate(ODD_TEXTS)]
+    rows = [(-1, long_text), (-2, f"{long_text} VROLKS"), *[(None, "vrolk")] * 2]
+    rows += enumerate(ODD_TEXTS)
     clashing = documents(spark, rows).withColumns({"score": F.lit("old"), "terms": F.lit(1)})
     scored = score_toxicity(clashing, model)
     assert scored.columns == [*clashing.columns, "predicted"]
@@ -71,14 +76,18 @@ def test_odd_rows_are_scored_and_an_insult_ending_a_long_text_is_found(spark):
 def test_without_labels_every_text_scores_a_half(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, labels(spark, []))
-    assert values(score_toxicity(documents(spark, ["any"]), model), "score", "predicted") == [(0.5, 1)]
+    scored = score_toxicity(documents(spark, ["any"]), model)
+    assert values(scored, "score", "predicted") == [(0.5, 1)]
     assert score_toxicity(nothing, model).collect() == []
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
-    scored = by_id(toxicity_scores(spark, sample_dir))
+    """On the larger sample, which holds out about a hundred toxic documents rather than six."""
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    scored = by_id(toxicity_scores(spark, data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in scored.items())
-    marks = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    tested = [(scored[m["doc_id"]].predicted, m["toxic"]) for m in marks if scored[m["doc_id"]].held_out]
-    assert np.mean([guess == truth for guess, truth in tested]) >= 0.95
-    assert np.mean([guess for guess, truth in tested if truth]) >= 0.7
+    marks = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    rows = [(scored[mark["doc_id"]], mark["toxic"]) for mark in marks]
+    tested = [(row.predicted, truth) for row, truth in rows if row.held_out]
+    assert np.mean([guess == truth for guess, truth in tested]) >= 0.98
+    assert np.mean([guess for guess, truth in tested if truth]) >= 0.9

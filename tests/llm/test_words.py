@@ -42,7 +42,8 @@ def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark):
     texts = documents(spark, [f"{n:010d}" for n in range(50)] * 2 + ["x" * 500]).select("text")
     sample = values(bounded_sample(texts, max_rows=30, max_bytes=205), "text")
     assert len(set(sample)) == len(sample) == 20
-    assert values(bounded_sample(texts.repartition(5), max_rows=20, max_bytes=499), "text") == sample
+    by_rows = bounded_sample(texts.repartition(5), max_rows=20, max_bytes=499)
+    assert values(by_rows, "text") == sample
 
 
 def test_a_running_total_continues_from_section_to_section(spark):
