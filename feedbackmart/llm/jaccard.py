@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbackmart.llm.arrays import from_lists, owners, to_lists, to_struct
+from feedbackmart.llm.bloom import prefiltered
 from feedbackmart.llm.shingles import UniversePartition, shingle_sets
 from feedbackmart.llm.tables import Steps, document_key, stored, unused_name
 from feedbackmart.llm.tasks import per_chunk, per_partition
@@ -81,11 +82,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     texts = docs.select(document_key("text").alias("key"), "text")
     with Steps(docs.sparkSession) as steps:
         profiles = steps.keep(_profiles(texts, width, partition))
-        distinct = steps.keep(
-            profiles.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(_first_key().alias("key"), F.min("row_no").alias("set_id"))
-        )
+        distinct = steps.keep(_distinct_sets(profiles))
         contested = steps.keep(_contested(profiles, distinct))
         sets = steps.keep(_with_shingles(texts, contested, width))
         postings = _postings(sets, partition, steps)
@@ -143,33 +140,50 @@ def _visits(partition: UniversePartition, size: int) -> list[tuple[int, int]]:
     return [(band, partition.needed(size, band)) for band in partition.bands(size)]
 
 
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    visits = F.arrays_zip(F.col("bands.band").alias("band"), F.col("bands.needed").alias("needed"))
+    return (
+        profiles.where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(
+            _first_key().alias("key"),
+            F.min("row_no").alias("set_id"),
+            F.first(visits).alias("visits"),
+        )
+    )
+
+
 def _contested(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
     """The sets that may have a partner, with the bands in which they may.
 
     A segment whose subset no other set has costs nothing and proves one difference. ``oddness``
     orders sets by their share of such segments, so the original of edited copies comes first.
+    Segments are counted under a hash of set and band, which copies share without a join; should
+    two sets ever get the same hash, both stay contested.
     """
-    visits = (
-        profiles.select(F.col("row_no").alias("set_id"), "key", "bands")
-        .join(distinct.select("set_id"), "set_id", "left_semi")
-        .select("set_id", "key", F.inline("bands"))
-    )
+    visits = profiles.select("digest", F.inline("bands"))
+    owner = F.xxhash64("digest", "band").alias("owner")
     private = (
-        visits.select("set_id", "band", F.explode("signatures").alias("signature"))
+        visits.select(owner, "signatures")
+        .select("owner", F.explode("signatures").alias("signature"))
         .groupBy("signature")
-        .agg(F.count("*").alias("sets"), *(F.min(c).alias(c) for c in ("set_id", "band")))
-        .where(F.col("sets") == 1)
-        .groupBy("set_id", "band")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where(F.col("owner") == F.col("last_owner"))
+        .groupBy("owner")
         .agg(F.count("*").alias("private"))
     )
-    share = F.zeroifnull("private") / F.col("needed")
+    is_sole_owner = F.count("*").over(Window.partitionBy("owner")) == 1
+    share = F.zeroifnull(F.when(is_sole_owner, F.col("private"))) / F.col("needed")
     tie_break = F.shiftrightunsigned(F.xxhash64("key"), 24)
     return (
-        visits.join(private, ["set_id", "band"], "left")
-        .where(share < 1)
+        distinct.select("set_id", "key", "digest", F.inline("visits"))
+        .withColumn("owner", owner)
+        .join(private, "owner", "left")
+        .withColumn("share", share)
+        .where(F.col("share") < 1)
         .groupBy("set_id", "key")
-        .agg(F.collect_list("band").alias("bands"), F.floor(F.min(share) * 2**20).alias("oddness"))
-        .withColumn("oddness", F.shiftleft("oddness", 40) + tie_break)
+        .agg(F.collect_list("band").alias("bands"), F.min("share").alias("oddness"))
+        .withColumn("oddness", F.shiftleft(F.floor(F.col("oddness") * 2**20), 40) + tie_break)
     )
 
 
@@ -178,7 +192,7 @@ def _with_shingles(texts: DataFrame, contested: DataFrame, width: int) -> DataFr
         return _hash_lists(shingle_sets(texts, width))
 
     function = per_chunk(texts.sparkSession, shingles, "array<bigint>")
-    once = texts.join(contested, "key").dropDuplicates(["key"])
+    once = prefiltered(texts, contested, "key").join(contested, "key").dropDuplicates(["key"])
     return once.select("set_id", "bands", "oddness", function("text").alias("shingles"))
 
 
