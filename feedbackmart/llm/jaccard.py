@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from feedbackmart.llm.arrays import from_lists, owners, to_lists, to_struct
 from feedbackmart.llm.bloom import prefiltered
+from feedbackmart.llm.links import linked_groups, spanning_stars
 from feedbackmart.llm.shingles import UniversePartition, shingle_sets
 from feedbackmart.llm.tables import Steps, document_key, stored, unused_name
 from feedbackmart.llm.tasks import per_chunk, per_partition
-from feedbackmart.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -91,7 +91,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         links = members.select(F.col("set_id").alias("a"), F.col("label").alias("b")).unionByName(
             _remaining_links(sets, members, postings, probes, partition, steps)
         )
-        components = connected_components(links, steps).toDF("set_id", "component")
+        components = linked_groups(links, steps).toDF("set_id", "component")
         named = distinct.join(components, "set_id")
         names = steps.keep(named.groupBy("component").agg(_first_key().alias("first")))
         firsts = distinct.join(components.join(names, "component"), "set_id", "left").select(
@@ -289,7 +289,7 @@ def _probes(postings: DataFrame) -> DataFrame:
 def _verified_against_leaders(
     sets: DataFrame, probes: DataFrame, partition: UniversePartition
 ) -> DataFrame:
-    """The sets with a candidate. ``label`` is the leader if they link with it, else their own id."""
+    """The sets with a candidate; ``label`` is the leader if they link with it, else their id."""
     leaders = probes.groupBy("set_id").agg(F.min_by("leader", "oddness").alias("leader"))
     theirs = sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("theirs"))
     size = F.size("shingles").cast("long")
@@ -393,14 +393,8 @@ def spanning_links(
         left = _incidence(values, sizes, columns)
         common += (left @ _incidence(other_values, other_sizes, columns).T).astype(np.int64)
     rows, columns = np.nonzero(partition.is_link(common, sizes[:, None] + other_sizes))
-    ends = [one.field("label").to_numpy()[rows], other.field("label").to_numpy()[columns]]
-    labels, ends = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(labels))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, ends, np.tile(np.minimum(root[a], root[b]), 2))
-        root = root[root]
-    return np.array([labels, labels[root]])
+    labels, other_labels = (block.field("label").to_numpy() for block in (one, other))
+    return np.array(spanning_stars(labels[rows], other_labels[columns]))
 
 
 def _incidence(values: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
