@@ -74,7 +74,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def document_key(*content: str) -> Column:
     """A join key that finds a document again even if its id is null or used twice."""
     content_hash = F.xxhash64(*content, *(F.isnull(column) for column in content))
-    return F.struct("doc_id", content_hash.alias("content_hash"))
+    # Nullable, as it is when read from a table; a cast in the join would cost a second shuffle.
+    return F.struct("doc_id", F.try_add(content_hash, F.lit(0)).alias("content_hash"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
