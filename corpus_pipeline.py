@@ -6,6 +6,8 @@ but the last return the columns that they were given, and an empty table gives a
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from feedbackmart.llm.mixing import plan_mix
 from feedbackmart.llm.queries import SOURCE_WEIGHTS
 from feedbackmart.llm.tables import Shielded, read_table, stored
 from feedbackmart.llm.words import SPACE_SEPARATED
+from feedbackmart.session import build_session
 from feedbackmart.sources.scratch import Scratch
 
 
@@ -88,3 +91,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "training-mix")
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
