@@ -6,7 +6,7 @@
     <folder>/manifest/                    one row per file; written last, it commits the archive
 
 The same pages and settings give the same files byte for byte, on any cluster. A task writes under
-a temporary name and then renames, so a lost or repeated task can only replace a file by its equal.
+a temporary name and then renames, so a repeated task finds its files either whole or not at all.
 Tasks open the folder with ``pyarrow.fs``: a shared mount, HDFS, S3 or GCS.
 """
 
@@ -94,7 +94,7 @@ def write_archive(
     response, and those with larger ids are revisits of it. Null html is an empty payload, and a
     null address is ``about:blank``. A row with a null id comes first and is always a response.
     Repeated rows each get a record, and further columns are ignored. No pages give a manifest
-    without rows. A committed archive is never written over; an unfinished one is completed.
+    without rows. No file is ever written over, but an unfinished archive is completed.
     """
     spark = pages.sparkSession
     folder = Folder(spark, path)
@@ -221,10 +221,23 @@ class _ArchiveFile:
         self.entry |= {"pages": self.entry["pages"] + 1, "last_page_id": page_id}
 
     def commit(self) -> dict:
+        """Take the final name, unless an earlier attempt has already put the same bytes there."""
         self._stream.close()
-        self._file_system.move(self._draft, self._path)
+        if self._file_system.get_file_info(self._path).is_file:
+            self._file_system.delete_file(self._draft)
+            if self._stored_digest() != self._digest.digest():
+                raise FileExistsError(f"{self._path} exists with other content")
+        else:
+            self._file_system.move(self._draft, self._path)
         return self.entry | {"sha256": self._digest.hexdigest()}
 
+    def _stored_digest(self) -> bytes:
+        digest = hashlib.sha256()
+        with self._file_system.open_input_file(self._path) as stored:
+            while block := stored.read(_READ_BATCH_BYTES):
+                digest.update(block)
+        return digest.digest()
+
 
 def _write_shard(
     uri: str, shard: int, pages: Iterable[dict], layout: ArchiveLayout

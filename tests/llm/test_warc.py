@@ -79,7 +79,9 @@ def test_each_record_is_a_gzip_member_and_revisits_name_a_response(archive):
 def test_an_interrupted_write_is_unreadable_and_its_rerun_gives_the_same_bytes(
     spark, archive, tmp_path
 ):
-    (tmp_path / "pages-00000-00000.warc.gz").write_bytes(b"left by a lost task")
+    (finished, content), (unfinished, _), *_ = files_in(archive[0]).items()
+    (tmp_path / finished).write_bytes(content)
+    (tmp_path / f"_{unfinished}.0.open").write_bytes(b"left by a lost task")
     with pytest.raises(FileNotFoundError):
         read_archive(spark, str(tmp_path))
     write_archive(pages(spark, PAGES[::-1]).repartition(5), str(tmp_path), SMALL_FILES)
@@ -88,6 +90,13 @@ def test_an_interrupted_write_is_unreadable_and_its_rerun_gives_the_same_bytes(
         write_archive(pages(spark, []), str(tmp_path))
 
 
+def test_a_foreign_file_is_not_written_over(spark, tmp_path):
+    (tmp_path / "pages-00000-00000.warc.gz").write_bytes(b"foreign")
+    with pytest.raises(Exception, match="exists with other content"):
+        write_archive(pages(spark, PAGES[:1]), str(tmp_path))
+    assert list(files_in(tmp_path).values()) == [b"foreign"]
+
+
 def test_odd_pages_each_get_a_record(spark, tmp_path):
     lookalike, huge = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(0, 300_000)
     rows = [
