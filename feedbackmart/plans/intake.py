@@ -80,6 +80,8 @@ def read_numbered_delivery(
     """
     spark = delivery.files.sparkSession
     rows = read_by_header(spark, delivery.paths, FEED, keep, ["line_no"], conventions)
+    if rows.where("file_id IS NULL OR received_at IS NULL").isEmpty():
+        return rows.drop("file_path", "row_no")
     named = rows.groupBy("file_path").agg(F.min("file_id").alias("named_id"))
     defaults = delivery.files.join(named, "file_path").select(
         "file_path",

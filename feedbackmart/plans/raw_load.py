@@ -233,9 +233,12 @@ def _invalid_lines(feed: DataFrame) -> DataFrame:
 def _quarantine(draft: Draft, feed: DataFrame) -> None:
     lines = _invalid_lines(feed).select(QUARANTINE.columns)
     known = draft[QUARANTINE].select("line_no").union(draft[RECOVERED_LINES].select("line_no"))
-    is_unnumbered = F.col("line_no").isNull()
-    unnumbered = lines.where(is_unnumbered).exceptAll(draft[QUARANTINE].where(is_unnumbered))
-    draft.append(QUARANTINE, unseen(lines, known, "line_no").unionByName(unnumbered))
+    unnumbered, earlier = (
+        rows.where("line_no IS NULL").withColumn("content", F.xxhash64(*QUARANTINE.columns))
+        for rows in (lines, draft[QUARANTINE])
+    )
+    fresh = unnumbered.join(earlier, "content", "left_anti").drop("content")
+    draft.append(QUARANTINE, unseen(lines, known, "line_no").unionByName(fresh))
 
 
 def _first_faults(feed: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +39,8 @@ WHOLE_LINE = "(line)"
 UNREADABLE = T.ArrayType(T.StructType().add("column_name", "string").add("text", "string"))
 
 _MAX_HEADER_LENGTH = 1 << 16
+_SPLIT = ["file_path", "file_block_start"]
+_SHIFTS = pa.schema({"file_path": pa.string(), "file_block_start": pa.int64(), "shift": pa.int64()})
 # Spreadsheets and data frames export whole numbers as 4.0.
 _WHOLE_NUMBER = r"\A\s*([+-]?[0-9]+)\.0*\s*\z"
 
@@ -131,15 +135,15 @@ def read_by_header(
     while pending:
         header = _first_header(spark, pending, table)
         rows = keep(_parsed(spark, pending, header, table, required, conventions))
-        splits = _splits(rows).toArrow()
-        known = spark.createDataFrame(splits).where("fits").select("split", "shift")
+        splits = _splits(rows)
+        shifts = pa.Table.from_pandas(splits[splits.fits], _SHIFTS, preserve_index=False)
+        known = spark.createDataFrame(shifts).select(F.struct(_SPLIT).alias("split"), "shift")
         placed = lookup(rows, {"split": known}, row_id="position")
         numbered = placed.withColumns(
             {"file_path": F.col("split.file_path"), "row_no": F.col("position") + F.col("shift")}
         )
         parts.append(numbered.where("row_no > 0").drop("split", "position", "shift", "is_header"))
-        others = {row["split"]["file_path"] for row in splits.to_pylist() if not row["fits"]}
-        pending = [path_of_uri(uri) for uri in sorted(others)]
+        pending = [path_of_uri(uri) for uri in splits.file_path[~splits.fits].unique()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -221,21 +225,19 @@ def _parsed(
     return with_types(texts, table, conventions.null_values)
 
 
-def _splits(rows: DataFrame) -> DataFrame:
+def _splits(rows: DataFrame) -> pd.DataFrame:
     """A row for each piece of a file that a task has read, so no more than Spark has planned.
 
     ``fits`` tells whether the file began with the expected header, and ``shift`` turns a row's
     position into its number within the file.
     """
-    in_file = Window.partitionBy("split.file_path").orderBy("split.file_block_start")
-    first = F.min("position").alias("first")
-    opens_with_header = F.min_by("is_header", "position").alias("opens")
-    return (
-        rows.groupBy("split")
-        .agg(first, opens_with_header, F.count("*").alias("rows"))
-        .select(
-            "split",
-            F.first("opens").over(in_file).alias("fits"),
-            (F.sum("rows").over(in_file) - F.col("rows") - F.col("first")).alias("shift"),
-        )
-    )
+    measures = [
+        F.min("position").alias("start"),
+        F.min_by("is_header", "position").alias("opens"),
+        F.count("*").alias("rows"),
+    ]
+    counted = rows.select("split.*", "position", "is_header").groupBy(_SPLIT).agg(*measures)
+    splits = counted.toArrow().to_pandas().sort_values(_SPLIT)
+    files = splits.groupby("file_path")
+    shift = files.rows.cumsum() - splits.rows - splits.start
+    return splits.assign(fits=files.opens.transform("first"), shift=shift)

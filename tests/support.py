@@ -3,7 +3,6 @@
 import json
 import math
 import tempfile
-from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -136,9 +135,9 @@ def executed_plan(rows) -> str:
 
 
 @contextmanager
-def task_totals(spark):
-    """The rows ``read`` and ``shuffled`` inside the block, from an event log of its own."""
-    context, java, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+def logged_events(spark):
+    """A list that, once the block has ended, holds Spark's event log of what ran inside it."""
+    context, java, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf()
     for name in ("compress", "rolling.enabled"):
         settings.set(f"spark.eventLog.{name}", "false")
@@ -150,15 +149,12 @@ def task_totals(spark):
         listener.start()
         context.addSparkListener(listener)
         try:
-            yield totals
+            yield events
             context.listenerBus().waitUntilEmpty()
         finally:
             context.removeSparkListener(listener)
             listener.stop()
-        for event in map(json.loads, Path(folder, "log").read_bytes().splitlines()):
-            if metrics := event.get("Task Metrics"):
-                totals["read"] += metrics["Input Metrics"]["Records Read"]
-                totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        events += map(json.loads, Path(folder, "log").read_bytes().splitlines())
 
 
 @contextmanager

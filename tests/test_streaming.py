@@ -41,8 +41,8 @@ from tests.support import (
     assert_matches_sql,
     frame,
     line,
+    logged_events,
     read_rows,
-    task_totals,
     values,
     write_file,
 )
@@ -173,14 +173,16 @@ def test_a_batch_of_new_keys_costs_the_same_after_ten_times_the_history(
         return frame(spark, FEED, [line(0)]).withColumn("id", copies).withColumns(ids).drop("id")
 
     def cost_after(history):
-        with task_totals(spark) as totals:
+        with logged_events(spark) as events:
             handle(lines(history, history + 1000), store)
-        return totals
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return read, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
     handle(lines(0, 10_000), store)
     early = cost_after(10_000)
     handle(lines(11_000, 100_000), store)
-    assert cost_after(100_000) == pytest.approx(early, rel=0.2) and min(early.values()) >= 1000
+    assert cost_after(100_000) == pytest.approx(early, rel=0.2) and min(early) >= 1000
 
 
 def test_a_stream_of_files_quarantines_damaged_lines(spark, store, tmp_path):

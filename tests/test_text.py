@@ -8,7 +8,7 @@ from feedbackmart.schema import LEXICON, REVIEW_DIM
 from feedbackmart.sentiment.english import derive_lexicon
 from feedbackmart.sentiment.lexicon import MAX_INLINE_ENTRIES, Lexicon, preprocess
 from feedbackmart.sentiment.tfidf import commonest_terms
-from tests.support import executed_plan, frame, read_rows, values
+from tests.support import executed_plan, frame, logged_events, read_rows, values
 
 STOP_WORDS = {"a", "was"}
 LEMMAS = {"was": "wa", "ts": "t", "t": "a", "é": "ee"}
@@ -63,9 +63,12 @@ def test_ties_at_the_edge_of_the_vocabulary_go_by_code_point(spark):
 
 @pytest.mark.parametrize("query", [review_preprocess, tfidf_weights])
 def test_texts_are_tokenised_once_in_the_jvm_without_a_shuffle(spark, sample_dir, query):
-    plan = executed_plan(query(spark, sample_dir))
-    assert plan.count("regexp_extract_all") == 1
-    assert "Exchange" not in plan and "Python" not in plan
+    with logged_events(spark) as events:
+        last_plan = executed_plan(query(spark, sample_dir))
+    plans = [e["physicalPlanDescription"] for e in events if e["Event"].endswith("ExecutionStart")]
+    (tokenising,) = [plan for plan in plans if "regexp_extract_all" in plan]
+    assert tokenising.count("regexp_extract_all") == 1
+    assert "Exchange" not in tokenising + last_plan and "Python" not in "".join(plans)
 
 
 def test_deriving_a_lexicon_tokenises_the_reviews_once(spark, sample_dir):
