@@ -4,6 +4,7 @@ import csv
 import os
 import random
 from datetime import datetime, timezone
+from unittest.mock import Mock
 
 import pytest
 
@@ -109,6 +110,23 @@ def test_columns_are_matched_by_header_in_each_file(read, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "content, ids",
+    [
+        (b'\xef\xbb\xbf"CustomerID",,"Age"\r\n1,,30\r\n', [1] * 3),
+        (b"\ncustomer_id,\r\n2,\r\n", [2] * 3),
+        (b"\n\n", []),
+    ],
+)
+def test_files_of_one_layout_are_parsed_once(spark, tmp_path, content, ids):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    with Scratch(spark) as scratch:
+        keep = Mock(side_effect=scratch.keep)
+        rows = read_by_header(spark, str(tmp_path), RAW_CUSTOMER, keep)
+        assert (values(rows, "customer_id"), keep.call_count) == (ids, 1)
+
+
 def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
