@@ -137,7 +137,8 @@ def plan_mix(
     sources = stored(_with_quotas(_targets(sizes, weights, share, layout), layout), "mix-sources")
     documents = stored(_packed(sizes, sources, layout), "mix-documents")
     counts = stored(shard_counts(sources, layout), "mix-counts")
-    slots = _slots(counts, sources, layout)
+    # Spark takes the slots for as small as the counts that they expand, and would broadcast them.
+    slots = _slots(counts, sources, layout).hint("merge")
     pieces = slots.join(_blocks(documents, layout), ["source_no", "block"])
     return Mix(sources, documents, pieces)
 
