@@ -1,7 +1,9 @@
 """From raw documents to a training mix, in five stages built on ``feedbackmart.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns that they were given, and an empty table gives an empty table.
+but the last return the columns that they were given, further ones of any name included. Every stage
+reads whole texts, however long, takes rows with a null id, and turns an empty table into an empty
+one.
 """
 
 from __future__ import annotations

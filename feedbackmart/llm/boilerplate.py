@@ -57,7 +57,9 @@ def remove_boilerplate(
 
     Lines end at LF and are compared without outer blanks. Blank lines stay, and so does a line
     exactly at the ratio. Every row stays, with an empty text if nothing is left. A null text
-    stays null and has no lines.
+    stays null and has no lines; an empty one has one. Pages of any length are cleaned whole, and
+    repeated rows alike. Other columns pass through, unless named like a result, and an empty table
+    stays empty.
 
     A host's list has fewer entries than its average page has lines, divided by ``max_ratio``.
     While the lists are within the session's broadcast limit, no text is shuffled; beyond it,

@@ -51,6 +51,10 @@ def find_contamination(
     - ``item_ids``, sorted as text, each once; an item without an id hits but is not listed;
     - ``contaminated``: some words are hit, and at least ``contaminated_percent`` of all.
 
+    Texts of any length are searched whole. Repeated rows and rows with a null id each get their
+    result, an empty table stays empty, and an empty benchmark hits nothing. Other columns pass
+    through, unless named like a result.
+
     Documents are not shuffled while the benchmark is within ``max_table_bytes``. A larger one is
     dealt into parts of about that size, each searched in a pass of its own; spans from different
     parts may overlap.

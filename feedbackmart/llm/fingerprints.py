@@ -149,7 +149,9 @@ def compare_texts(
 
     Adds ``fingerprint``, a digest of the anchors, and for each other column ``<name>_fingerprint``
     and ``near_<name>``, the likeness from 0 to 1. Null and empty texts are like each other (1) and
-    unlike any other (0).
+    unlike any other (0). Texts of any length are compared whole, and repeats within one are matched
+    in order. Rows stand alone, so repeated rows repeat and an empty table stays empty. Other
+    columns pass through, nulls included, unless named like a result.
     """
 
     def likeness(texts: pa.Array, *other_texts: pa.Array) -> pa.Array:

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     Words are separated by white space, with A to Z lower-cased. Two documents link if the Jaccard
     similarity of their shingle sets is ``threshold`` or more, and ``component_id`` is the smallest
     id that links lead to. A null or wordless text links with nothing. Repeated rows are copies
-    like any other; a row with a null id takes part, but never gives its group a name.
+    like any other; a row with a null id takes part, but never gives its group a name. Texts of any
+    length are compared whole, and an empty table has no groups.
     """
     return _grouped(docs, shingle_words, threshold).select(
         "key.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
@@ -66,7 +67,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """One row of each of the :func:`near_duplicate_groups`: that with the smallest id."""
+    """One row of each of the :func:`near_duplicate_groups`: that with the smallest id.
+
+    It keeps all its columns, whatever their names. Equal ids are told apart by a hash of the text;
+    of rows equal in both, any one stays.
+    """
     key = unused_name(docs, "key")
     firsts = _grouped(docs, shingle_words, threshold).where(F.col("key") == F.col("first"))
     keyed = docs.withColumn(key, document_key("text"))

@@ -129,9 +129,10 @@ def identify_languages(
     """Add the likeliest ``language`` of the whole ``text``, its ``confidence`` and ``accepted``.
 
     A row is accepted if its language is ``wanted`` (by default, any that the model knows) with at
-    least ``min_confidence``. A null text or one without letters is ``und`` with confidence 0. A
+    least ``min_confidence``. A text that is null or has no letters is ``und`` with confidence 0. A
     null or unknown declaration is no evidence, rows with a null host are one site, and repeated
     rows each count for their site. Of equally likely languages, the first in the alphabet wins.
+    Other columns pass through, unless named like a result, and an empty table stays empty.
 
     Texts are read twice, first to count the languages of each host. They are not shuffled while
     the table of hosts is within the session's broadcast limit.

@@ -107,7 +107,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from every token of every ``text``. Repeated rows count each time.
 
-    A null or empty text is just an end. Without documents, all symbols are equally likely.
+    A null or empty text is just an end, other columns are ignored, and equally common tokens are
+    ranked by their hash. Without documents, all symbols are equally likely.
     """
     texts = docs.select("text")
     vocabulary = stored(_token_counts(texts), "vocabulary")
@@ -126,7 +127,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``base_score``: the log10 probability of the text by token counts alone, each raised by one;
     - ``score``: its log10 probability by the model, whose state runs through the whole text.
 
-    A null or empty text has one token, its end. Texts are not shuffled, only their rare tokens.
+    A null or empty text has one token, its end; a null id stays null, and an empty table stays
+    empty. Texts are not shuffled, only their rare tokens.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.network, model.symbols))

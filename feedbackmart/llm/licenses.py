@@ -47,7 +47,9 @@ def scan_licenses(
     - ``labels``: the base labels, and those of matched templates whose marks the block has;
     - ``score``: 1 for a phrase, else the best containment of any match, else 0.
 
-    Labels are distinct, sorted and joined by commas. Texts are read once and never shuffled.
+    Labels are distinct, sorted and joined by commas. A block exactly at the threshold matches, a
+    null id stays null, and an empty table stays empty. Texts of any length are read whole, once,
+    and never shuffled.
     """
     vocabulary = constant(sorted(_vocabulary(templates)), "array<string>")
     pieces = F.split(ascii_lower(F.coalesce("text", F.lit(""))), _BLOCK_BREAK)

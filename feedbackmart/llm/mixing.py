@@ -130,7 +130,9 @@ def plan_mix(
 
     Null is a source like any other. A null or empty text has size 0 and is never taken, nor is a
     source whose weight is null or not positive. Rows equal in all three columns are one document;
-    further columns are ignored. Texts are read once and not shuffled.
+    further columns are ignored. A long document runs over many blocks, a target halfway between
+    two block counts gets the larger, and an empty table gives an empty mix. Texts are read once
+    and not shuffled.
     """
     size = F.size(word_list("text", SPACE_SEPARATED)).cast("long")
     sizes = stored(docs.select(_key(), "source", size.alias("size")).distinct(), "mix-sizes")

@@ -136,8 +136,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted`` (0, 1).
 
-    Every row is scored on its own, without a shuffle. A text that is null, empty or has no known
-    term gets the score of the bias; a score of exactly 0.5 predicts 1.
+    Every row is scored on its own, without a shuffle, so repeated rows, null ids and an empty table
+    need no care. A text that is null, empty or has no known term gets the score of the bias, and
+    exactly 0.5 predicts 1. Other columns pass through, unless named like the two results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
