@@ -53,7 +53,7 @@ def with_lineage(table: Table) -> Table:
 
 
 def check_lines(feed: DataFrame, date_formats: Collection[str] = ()) -> DataFrame:
-    """Add ``is_valid`` and ``violations``, unless an earlier step has already written them down.
+    """Add ``is_valid``, unless an earlier step has already written the verdict down.
 
     A line is valid if it breaks no column rule and nothing of it was ``unreadable``. Its dates in
     one of ``date_formats`` are then rewritten as ``yyyy-MM-dd``; an invalid line stays as it came.
@@ -65,14 +65,17 @@ def check_lines(feed: DataFrame, date_formats: Collection[str] = ()) -> DataFram
     if "unreadable" not in feed.columns:
         feed = feed.withColumn("unreadable", F.array().cast(UNREADABLE))
         is_numbered = F.when(is_numbered, True).otherwise(F.raise_error("a row has no line_no"))
-    verdict = {"is_valid": is_numbered & (F.size("unreadable") == 0) & ~is_invalid()}
-    reasons = {"violations": F.when(~F.col("is_valid"), violations())}
-    if date_formats:
-        dates = {column: standard_date(column, date_formats) for column in DATE_COLUMNS}
-        feed = feed.withColumns({**dates, "delivered": F.struct(*DATE_COLUMNS)})
-        for column in DATE_COLUMNS:
-            reasons[column] = F.expr(f"if(is_valid, {column}, delivered.{column})")
-    return feed.withColumns(verdict).withColumns(reasons).drop("delivered")
+    verdict = is_numbered & (F.size("unreadable") == 0) & ~is_invalid()
+    if not date_formats:
+        return feed.withColumn("is_valid", verdict)
+    dates = {column: standard_date(column, date_formats) for column in DATE_COLUMNS}
+    restored = {name: F.expr(f"if(is_valid, {name}, delivered.{name})") for name in DATE_COLUMNS}
+    return (
+        feed.withColumns({**dates, "delivered": F.struct(*DATE_COLUMNS)})
+        .withColumn("is_valid", verdict)
+        .withColumns({"violations": F.when(~F.col("is_valid"), violations()), **restored})
+        .drop("delivered")
+    )
 
 
 def load_files(
@@ -227,7 +230,9 @@ def _stage_whole_files(draft: Draft, feed: DataFrame) -> None:
 
 
 def _invalid_lines(feed: DataFrame) -> DataFrame:
-    return check_lines(feed).where(~F.col("is_valid"))
+    """With their ``violations``, which a check with further date formats has already noted."""
+    lines = check_lines(feed).where(~F.col("is_valid"))
+    return lines if "violations" in lines.columns else lines.withColumn("violations", violations())
 
 
 def _quarantine(draft: Draft, feed: DataFrame) -> None:
