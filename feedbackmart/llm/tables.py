@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from feedbackmart.sources.files import literal_path
 from feedbackmart.sources.scratch import Scratch, materialize, new_work_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Spark would otherwise hold the shuffles of all steps until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap, by the JVM and by each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,21 +29,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class Steps(Scratch):
-    """Scratch tables of a long job, where each step's shuffle files go as soon as it is written.
-
-    Spark would otherwise hold the shuffles of all steps until the next garbage collection.
-    """
+    """Scratch tables of a long job, whose steps run with settings that spare disk and memory."""
 
     def __enter__(self) -> Steps:
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._settings_before = {name: self._spark.conf.get(name) for name in _FRUGAL_SETTINGS}
         super().__enter__()
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        self._apply(_FRUGAL_SETTINGS)
         return self
 
     def __exit__(self, *failure) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        self._apply(self._settings_before)
         super().__exit__(*failure)
 
+    def _apply(self, settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            self._spark.conf.set(name, value)
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
