@@ -145,7 +145,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
             for entry in batch.to_pylist():
                 yield from _in_batches(_read_file(uri, entry), schema)
 
-    spread = manifest.repartition(max(manifest.count(), 1))
+    spread = manifest.repartitionByRange(max(manifest.count(), 1), "file_name")
     return per_partition(spread, read_files, from_arrow_schema(schema))
 
 
@@ -180,13 +180,14 @@ def _sorted_records(rows: DataFrame, revisits: DataFrame, cuts: list[int]) -> Da
     """The pages by shard and id, each with its ``original`` if it has one.
 
     The revisit marks travel in the same shuffle as the pages, where a join would need a second.
+    Each shard is a partition of its own; hashing would give some tasks several and others none.
     """
     both = rows.unionByName(revisits, allowMissingColumns=True)
     page = Window.partitionBy("shard", "page_id", "content").orderBy(F.isnull("payload"), "url")
     whole_page = page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         with_range_number(both, "shard", "page_id", cuts)
-        .repartition(2 * len(cuts) + 1, "shard")
+        .repartitionById(len(cuts) + 1, "shard")
         .withColumns(
             {"original": F.max("original").over(whole_page), "repeat": F.row_number().over(page)}
         )

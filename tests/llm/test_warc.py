@@ -63,6 +63,14 @@ def test_files_hold_rising_ranges_roll_by_size_and_match_the_manifest(archive):
     assert not list(folder.glob("*.open"))
 
 
+def test_each_task_writes_one_shard(archive):
+    folder, manifest = archive
+    listings = [part.read_text() for part in folder.glob("manifest/files-*/part-*")]
+    by_task = sorted(sorted(set(re.findall(r"pages-(\d+)-", listing))) for listing in listings)
+    shards = sorted({row.file_name.split("-")[1] for row in manifest})
+    assert by_task == [[shard] for shard in shards]
+
+
 def test_each_record_is_a_gzip_member_and_revisits_name_a_response(archive):
     kinds, referred = {}, set()
     for record in members(b"".join(files_in(archive[0]).values())):
