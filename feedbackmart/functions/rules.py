@@ -5,7 +5,7 @@ Missing values, null or empty, break no rule.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedbackmart.functions.dates import parse_date
-from feedbackmart.functions.values import holds
+from feedbackmart.functions.values import constant, holds
 from feedbackmart.schema import AMOUNT_COLUMNS, DATE_COLUMNS, MAX_AMOUNT, RATING_RANGE, TEXT_LENGTHS
 
 
@@ -23,8 +23,9 @@ class Rule(NamedTuple):
     broken: Column
 
 
-def column_rules() -> list[Rule]:
-    return [
+@cache
+def column_rules() -> tuple[Rule, ...]:
+    return (
         Rule("rating", "range", ~F.col("rating").between(*RATING_RANGE)),
         *(Rule(column, "range", F.abs(column) > F.lit(MAX_AMOUNT)) for column in AMOUNT_COLUMNS),
         *(
@@ -32,7 +33,7 @@ def column_rules() -> list[Rule]:
             for column in DATE_COLUMNS
         ),
         *(Rule(column, "length", _longer(column, most)) for column, most in TEXT_LENGTHS.items()),
-    ]
+    )
 
 
 def _longer(column: str, most: int) -> Column:
@@ -47,8 +48,10 @@ def is_invalid() -> Column:
 
 def violations() -> Column:
     """The rules that the line breaks, as an array of ``(column_name, rule_name)``."""
-    findings = [
-        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule_name")))
-        for column, name, broken in column_rules()
-    ]
-    return F.array_compact(F.array(findings))
+    names = [{"column_name": rule.column, "rule_name": rule.name} for rule in column_rules()]
+    findings = F.zip_with(
+        F.array([rule.broken for rule in column_rules()]),
+        constant(names, "array<struct<column_name: string, rule_name: string>>"),
+        lambda broken, name: F.when(broken, name),
+    )
+    return F.array_compact(findings)

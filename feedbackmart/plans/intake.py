@@ -41,13 +41,16 @@ class Delivery:
     paths: list[str]
     files: DataFrame
 
+    def register(self, draft: Draft) -> None:
+        """The register is published with the rows, so the files of a failed load stay new."""
+        draft.append(DELIVERED_FILES, self.files)
 
-def take_delivery(path: str, draft: Draft) -> Delivery | None:
-    """Register the files under ``path`` that the store has not loaded; None if there are none.
 
-    The register is published with the rows, so the files of a failed load stay new. A file that
-    was overwritten counts as new. No content is read, and no more is collected than the listing
-    that Spark holds anyway to plan a read.
+def find_delivery(path: str, draft: Draft) -> Delivery | None:
+    """The files under ``path`` that the store has not loaded; None if there are none.
+
+    A file that was overwritten counts as new. No content is read, and no more is collected than
+    the listing that Spark holds anyway to plan a read.
     """
     spark = draft.store.spark
     received_at = F.expr("timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
@@ -67,7 +70,7 @@ def take_delivery(path: str, draft: Draft) -> Delivery | None:
     files = spark.createDataFrame(counted, listing.withColumn("place", F.lit(0)).schema)
     numbered = files.withColumn("file_no", highest_no + F.col("place"))
     paths = [path_of_uri(uri) for uri in in_order["file_path"].to_pylist()]
-    return Delivery(paths, draft.append(DELIVERED_FILES, numbered))
+    return Delivery(paths, numbered.select(DELIVERED_FILES.columns))
 
 
 def read_numbered_delivery(

@@ -20,7 +20,7 @@ from feedbackmart.functions.rules import is_invalid, violations
 from feedbackmart.functions.values import empty_text_as_null
 from feedbackmart.operators.keyed import new_rows, per_line, unseen
 from feedbackmart.operators.lookup import lookup
-from feedbackmart.plans.intake import read_numbered_delivery, read_plain_delivery, take_delivery
+from feedbackmart.plans.intake import find_delivery, read_numbered_delivery, read_plain_delivery
 from feedbackmart.schema import (
     AMOUNT_COLUMNS,
     COLUMN_TYPES,
@@ -93,7 +93,7 @@ def load_files(
     ``on_read`` is shown all lines as read and checked, for an audit; it must use them at once.
     """
     draft = store.begin("raw_load")
-    if delivery := take_delivery(path, draft):
+    if delivery := find_delivery(path, draft):
         with Scratch(store.spark) as scratch:
 
             def keep_checked(rows: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def load_files(
                 return scratch.keep(checked.drop("line_no") if plain else checked)
 
             read = read_plain_delivery if plain else read_numbered_delivery
-            feed = read(delivery, keep_checked, conventions)
+            parse = partial(read, delivery, keep_checked, conventions)
+            feed, _ = run_together(store.spark, [parse, partial(delivery.register, draft)])
             if on_read:
                 on_read(feed)
             stage = _stage_whole_files if strict else stage_lines

@@ -152,8 +152,8 @@ class Store:
 
     def read(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            no_row = F.lit(None).cast(table.schema).alias("row")
+            return self.spark.range(0).select(no_row).select("row.*").limit(0)
         # An adopted table may be partitioned, and then cannot share a scan with other folders.
         groups = [[folder] for folder in folders if _is_adopted(folder)]
         if own := [folder for folder in folders if not _is_adopted(folder)]:

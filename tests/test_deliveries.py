@@ -8,7 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from feedbackmart.plans.intake import read_plain_delivery, take_delivery
+from feedbackmart.plans.intake import find_delivery, read_plain_delivery
 from feedbackmart.schema import FEED, RAW_CUSTOMER
 from feedbackmart.sources.deliveries import Conventions, read_by_header, with_typed_dates
 from feedbackmart.sources.formats import CSV
@@ -138,7 +138,9 @@ def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, sto
 
     def take(draft):
         with Scratch(spark) as scratch:
-            feed = read_plain_delivery(take_delivery(str(inbox), draft), scratch.keep)
+            delivery = find_delivery(str(inbox), draft)
+            delivery.register(draft)
+            feed = read_plain_delivery(delivery, scratch.keep)
             assert feed.drop("unreadable").dtypes == frame(spark, FEED, []).dtypes
             assert not any(values(feed, "unreadable"))
             return [r[1:] for r in values(feed, "line_no", "file_id", "feedback_id", "received_at")]
@@ -150,7 +152,7 @@ def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, sto
     failed, retried = store.begin("test"), store.begin("test")
     assert take(failed) == take(retried) == expected
     retried.commit()
-    assert take_delivery(str(inbox), store.begin("test")) is None
+    assert find_delivery(str(inbox), store.begin("test")) is None
 
     deliver("a.csv", 1, 40)
     deliver("z.csv", 2, 50)
