@@ -76,14 +76,14 @@ def train_and_score(
         model = train(texts.where("is_train"), lexicon, settings)
         if _would_displace_a_trained_one(model, models):
             model, texts = current_model(models), marked
-        jobs = [
-            partial(draft.replace, SCORED_REVIEWS, model.score(texts, "review_id")),
-            partial(model.save, draft.reserve(MODEL)),
-        ]
-        run_together(models.spark, jobs)
-    scored = draft.commit().after[SCORED_REVIEWS]
 
-    run = _measured(model, scored, settings)
+        def score_and_measure() -> SentimentRun:
+            draft.replace(SCORED_REVIEWS, model.score(texts, "review_id"))
+            return _measured(model, draft[SCORED_REVIEWS], settings)
+
+        jobs = [score_and_measure, partial(model.save, draft.reserve(MODEL))]
+        run, _ = run_together(models.spark, jobs)
+    scored = draft.commit().after[SCORED_REVIEWS]
     outputs = {PREDICTIONS.name: scored.select(PREDICTIONS.columns), **run.results()}
     publish(outputs, exports, "sentiment")
     return run
