@@ -44,7 +44,8 @@ from feedbackmart.sources.store import Commit, Draft, Snapshot, Store
 def revise_warehouse(raw: Snapshot, warehouse: Store, job: str) -> Commit:
     """Bring the rows of ``job`` to what one load of ``raw`` would add, but for the date ids.
 
-    Older raw feedback is read only if a raw row has been replaced since the last load.
+    Older raw feedback is read only if a raw row has been replaced since the last load, and then
+    only within the ranges of the keys concerned.
     """
     draft = warehouse.begin(job)
     earlier = raw.store.snapshot(draft.consumed_version)
@@ -65,8 +66,15 @@ def _own_rows(draft: Draft, table: Table) -> DataFrame:
 
 
 def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The feedback or facts with one of the distinct ``keys``, of which some may be hot."""
-    return lookup(rows, {keys.columns[0]: keys})
+    """The feedback with one of the distinct ``keys``, of which some may be hot."""
+    key = keys.columns[0]
+    return lookup(narrowed_to(rows, keys, key), {key: keys})
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of ``keys``, where no key has many rows."""
+    key = keys.columns[0]
+    return narrowed_to(rows, keys, key).join(keys, key, "left_semi")
 
 
 def _withdraw_outdated_rows(
@@ -76,27 +84,29 @@ def _withdraw_outdated_rows(
     spark, new, feedback = draft.store.spark, raw.since(earlier), raw[RAW_FEEDBACK]
 
     def replaced(table: Table) -> DataFrame:
-        keys = new[table].select(table.key)
-        return keys.join(narrowed_to(earlier[table], keys, table.key), table.key, "left_semi")
+        return _among(earlier[table].select(table.key), new[table].select(table.key))
 
-    of_replaced_customers = _matching(feedback, replaced(RAW_CUSTOMER)).select("feedback_id")
+    customers = scratch.keep(replaced(RAW_CUSTOMER))
+    of_replaced_customers = _matching(feedback, customers).select("feedback_id")
     suspects = scratch.keep(replaced(RAW_FEEDBACK).union(of_replaced_customers).distinct())
 
     def withdraw(table: Table) -> DataFrame:
         """Returns the ids of the feedback that refers to the withdrawn rows."""
-        own, key = _own_rows(draft, table), "feedback_date" if table == DATE_DIM else table.key
-        outdated = scratch.keep(own.join(suspects, "feedback_id", "left_semi"))
+        outdated = scratch.keep(_among(_own_rows(draft, table), suspects))
+        if outdated.isEmpty():
+            return suspects.limit(0)
         draft.exclude(table, outdated.select(table.key))
+        key = "feedback_date" if table == DATE_DIM else table.key
         return _matching(feedback, outdated.select(key)).select("feedback_id")
 
     jobs = [partial(withdraw, table) for table in DIMENSIONS]
     referring = dict(zip(DIMENSIONS, run_together(spark, jobs)))
     # A withdrawn date may come back under another id, so its facts go with it.
+    withdrawn = scratch.keep(suspects.union(referring.pop(DATE_DIM)))
     facts = _own_rows(draft, FEEDBACK_FACT).select("feedback_id")
-    draft.exclude(FEEDBACK_FACT, facts.intersect(suspects.union(referring[DATE_DIM])))
+    draft.exclude(FEEDBACK_FACT, _among(facts, withdrawn))
     draft.exclude(WAITING_FEEDBACK, suspects)
-    wanted = reduce(DataFrame.union, referring.values(), suspects)
-    return feedback.join(wanted, "feedback_id", "left_semi")
+    return _among(feedback, scratch.keep(reduce(DataFrame.union, referring.values(), withdrawn)))
 
 
 def _withdraw_preceded_rows(draft: Draft, accepted: DataFrame) -> None:

@@ -155,6 +155,21 @@ def test_star_rows_give_way_when_their_raw_rows_do(spark, store, tmp_path):
     assert star_content(star) == star_content(at_once)
 
 
+def lines_between(spark, first, end, keys=("feedback_id", "customer_id")):
+    """Clean lines whose ``keys`` equal their line numbers."""
+    ids = dict.fromkeys(["line_no", *keys], F.col("id"))
+    copies = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long")))
+    return frame(spark, FEED, [line(0)]).withColumn("id", copies).withColumns(ids).drop("id")
+
+
+def rows_read_and_shuffled(spark, job):
+    with logged_events(spark) as events:
+        job()
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return read, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @pytest.mark.parametrize(
     "handle",
     [
@@ -167,24 +182,39 @@ def test_star_rows_give_way_when_their_raw_rows_do(spark, store, tmp_path):
 def test_a_batch_of_new_keys_costs_the_same_after_ten_times_the_history(
     spark, store, no_broadcast, handle
 ):
-    def lines(first, end):
-        ids = dict.fromkeys(["line_no", "feedback_id", "customer_id"], F.col("id"))
-        copies = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long")))
-        return frame(spark, FEED, [line(0)]).withColumn("id", copies).withColumns(ids).drop("id")
-
     def cost_after(history):
-        with logged_events(spark) as events:
-            handle(lines(history, history + 1000), store)
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-        read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
-        return read, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        batch = lines_between(spark, history, history + 1000)
+        return rows_read_and_shuffled(spark, lambda: handle(batch, store))
 
-    handle(lines(0, 10_000), store)
+    handle(lines_between(spark, 0, 10_000), store)
     early = cost_after(10_000)
-    handle(lines(11_000, 100_000), store)
+    handle(lines_between(spark, 11_000, 100_000), store)
     assert cost_after(100_000) == pytest.approx(early, rel=0.2) and min(early) >= 1000
 
 
+def test_revising_recent_star_rows_does_not_go_over_all_history(
+    spark, store, no_broadcast, tmp_path
+):
+    raw = Store(spark, f"{tmp_path}/raw")
+    keys = [key for key in ID_COLUMNS if key != "category_id"]
+
+    def load(lines):
+        revise_warehouse(loads.load_raw_batch(lines, raw, "stream").after, store, "stream")
+
+    def cost_after(first, end):
+        load(lines_between(spark, first, end - 1000, keys))
+        load(lines_between(spark, end - 1000, end, keys))
+        corrections = {"line_no": -F.col("line_no"), "rating": F.lit(1)}
+        overtaking = lines_between(spark, end - 100, end, keys).withColumns(corrections)
+        return rows_read_and_shuffled(spark, lambda: load(overtaking))
+
+    early, late = cost_after(0, 10_000), cost_after(10_000, 100_000)
+    # A single pass over the added history would cost 90,000 rows more.
+    assert late == pytest.approx(early, abs=45_000)
+    ratings = store.snapshot()[FEEDBACK_FACT].groupBy("rating").count()
+    assert values(ratings) == [(1, 200), (5, 99_800)]
+
+
 def test_a_stream_of_files_quarantines_damaged_lines(spark, store, tmp_path):
     def row(line_no, rating):
         return ",".join(str(line(line_no, rating=rating).get(name, "")) for name in FEED.columns)
