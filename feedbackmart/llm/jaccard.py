@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from feedbackmart.llm.links import linked_groups, spanning_stars
 from feedbackmart.llm.shingles import UniversePartition, shingle_sets
 from feedbackmart.llm.tables import Steps, document_key, stored, unused_name
 from feedbackmart.llm.tasks import per_chunk, per_partition
+from feedbackmart.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -41,6 +42,8 @@ THRESHOLD = 0.8
 _BLOCK_SHINGLES, _BLOCK_SETS = 1 << 16, 256
 # Shingles per matrix product when two blocks are compared.
 _PRODUCT_COLUMNS = 4096
+# Copies of blocks with this many shingles, 128 MB, are too few to be worth a second pass.
+_PASS_SHINGLES = 1 << 24
 
 _BAND = "band: int, needed: int, signatures: array<bigint>"
 _PROFILE = f"size bigint, digest binary, bands array<struct<{_BAND}>>"
@@ -216,24 +219,25 @@ def _postings(sets: DataFrame, partition: UniversePartition, steps: Steps) -> Da
     entries = per_partition(visits, index_entries, _ENTRIES)
     owner = ["set_id", "band", "spare", "oddness"]
     subsets = entries.select(*owner, F.posexplode("subsets").alias("segment", "signature"))
-    subsets = steps.keep(subsets.withColumn("is_deletion", F.lit(False)))
-    deletions = steps.keep(
-        entries.select(*owner, F.inline("deletions"))
-        .join(steps.keep(subsets.select("signature").distinct()), "signature", "left_semi")
-        .withColumn("is_deletion", F.lit(True))
-    )
-    findable = subsets.unionByName(deletions)
-    lists = steps.keep(
-        findable.groupBy("signature")
-        .agg(
-            F.count_if(~F.col("is_deletion")).alias("subsets"),
-            F.count_if("is_deletion").alias("deletions"),
-            F.min_by("set_id", "oddness").alias("leader"),
-            F.min("oddness").alias("oddness"),
+    with Scratch(sets.sparkSession) as scratch:
+        subsets = scratch.keep(subsets.withColumn("is_deletion", F.lit(False)))
+        deletions = scratch.keep(
+            entries.select(*owner, F.inline("deletions"))
+            .join(scratch.keep(subsets.select("signature").distinct()), "signature", "left_semi")
+            .withColumn("is_deletion", F.lit(True))
         )
-        .where(F.col("subsets") + F.col("deletions") > 1)
-    )
-    return steps.keep(findable.drop("oddness").join(lists, "signature"))
+        findable = subsets.unionByName(deletions)
+        lists = scratch.keep(
+            findable.groupBy("signature")
+            .agg(
+                F.count_if(~F.col("is_deletion")).alias("subsets"),
+                F.count_if("is_deletion").alias("deletions"),
+                F.min_by("set_id", "oddness").alias("leader"),
+                F.min("oddness").alias("oddness"),
+            )
+            .where(F.col("subsets") + F.col("deletions") > 1)
+        )
+        return steps.keep(findable.drop("oddness").join(lists, "signature"))
 
 
 def _index_entries(visits: pa.RecordBatch, partition: UniversePartition) -> pa.RecordBatch:
@@ -336,13 +340,28 @@ def _remaining_links(
             F.xxhash64("leader", "linked", block_no).alias("block"),
         )
     )
-    pairs = steps.keep(_block_pairs(placed, postings, probes, steps))
+    with Scratch(sets.sparkSession) as scratch:
+        pairs = steps.keep(_block_pairs(placed, postings, probes, scratch))
     wanted = pairs.select(F.explode(F.array("block", "other_block")).alias("block")).distinct()
     blocks = steps.keep(
         sets.join(placed.join(wanted, "block", "left_semi"), "set_id")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("label", "shingles")).alias("sets"))
+        .agg(
+            F.collect_list(F.struct("label", "shingles")).alias("sets"),
+            F.sum(F.size("shingles")).alias("load"),
+        )
     )
+    return _links_between_blocks(pairs, blocks, partition, steps)
+
+
+def _links_between_blocks(
+    pairs: DataFrame, blocks: DataFrame, partition: UniversePartition, steps: Steps
+) -> DataFrame:
+    """The links ``(a, b)`` within each pair of blocks.
+
+    Only the lighter block of a pair is copied for it. The pairs can still far outnumber the
+    blocks, so they are verified in passes, each of which copies about twice what the blocks hold.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -350,12 +369,35 @@ def _remaining_links(
             links = [spanning_links(one.values, other.values, partition) for one, other in sides]
             yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["a", "b"])
 
-    both = pairs.join(blocks, "block").join(blocks.toDF("other_block", "other_sets"), "other_block")
-    return per_partition(both.select("sets", "other_sets"), verify, "a bigint, b bigint")
+    loads = blocks.select("block", F.struct("load", "block").alias("one"))
+    lighter, heavier = F.least("one", "other"), F.greatest("one", "other")
+    pairs = steps.keep(
+        pairs.join(loads, "block")
+        .join(loads.toDF("other_block", "other"), "other_block")
+        .select(lighter["load"], lighter["block"], heavier["block"])
+        .toDF("load", "block", "other_block")
+    )
+    passes = _total(pairs, "load") // max(2 * _total(blocks, "load"), _PASS_SHINGLES) + 1
+    contents = blocks.select("block", "sets")
+
+    def verified(number: int) -> DataFrame:
+        both = (
+            pairs.where(F.pmod(F.xxhash64("block", "other_block"), F.lit(passes)) == number)
+            .join(contents, "block")
+            .join(contents.toDF("other_block", "other_sets"), "other_block")
+        )
+        links = per_partition(both.select("sets", "other_sets"), verify, "a bigint, b bigint")
+        return steps.keep(links.distinct())
+
+    return reduce(DataFrame.unionByName, map(verified, range(passes)))
+
+
+def _total(rows: DataFrame, value: Column | str) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0
 
 
 def _block_pairs(
-    placed: DataFrame, postings: DataFrame, probes: DataFrame, steps: Steps
+    placed: DataFrame, postings: DataFrame, probes: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The pairs of blocks with a candidate that is not known to be connected.
 
@@ -372,11 +414,11 @@ def _block_pairs(
         connected = F.col("own.family.linked") & (F.col("own.family") == F.col(other)["family"])
         return (F.col("own") <= F.col(other)) & ~connected
 
-    listed = steps.keep(by_block(postings, "other"))
-    greatest = steps.keep(listed.groupBy(index_list).agg(F.max("other").alias("greatest")))
+    listed = scratch.keep(by_block(postings, "other"))
+    greatest = scratch.keep(listed.groupBy(index_list).agg(F.max("other").alias("greatest")))
     looking = by_block(probes, "own").join(greatest, index_list)
     return (
-        steps.keep(looking.where(looks_at("greatest")).drop("greatest"))
+        scratch.keep(looking.where(looks_at("greatest")).drop("greatest"))
         .join(listed, index_list)
         .where(looks_at("other"))
         .select("own.block", F.col("other.block").alias("other_block"))

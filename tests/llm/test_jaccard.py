@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedbackmart.llm import jaccard
 from feedbackmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from feedbackmart.llm.shingles import UniversePartition, shingle_sets
+from feedbackmart.llm.tables import Steps
 from tests.llm.support import ODD_TEXTS, SPACED, documents, prose, words_of
 from tests.support import values
 
@@ -64,6 +65,39 @@ def test_the_groups_are_those_of_all_pairs(spark, no_broadcast, monkeypatch, wid
     assert values(groups) == brute_force(texts, width, percent)
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.fixture
+def step_shuffles(spark, monkeypatch):
+    """The bytes shuffled for each table that a job keeps."""
+    sizes, keep = [], Steps.keep
+
+    def measured(steps, rows):
+        before = shuffled_bytes(spark)
+        kept = keep(steps, rows)
+        sizes.append(shuffled_bytes(spark) - before)
+        return kept
+
+    monkeypatch.setattr(Steps, "keep", measured)
+    return sizes
+
+
+def test_texts_of_one_template_are_not_shuffled_once_for_each_pair(
+    spark, no_broadcast, monkeypatch, step_shuffles
+):
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(jaccard, "_PASS_SHINGLES", 200_000, raising=False)
+    rng = random.Random(0)
+    texts = [edited(rng, prose("template", 5000), 100) for _ in range(40)]
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert values(groups) == brute_force(texts, 5, 80)
+    assert max(step_shuffles) < 6 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("width", [1, 4])
 def test_shingles_are_counted_once_and_short_texts_are_one(width):
     texts = [*ODD_TEXTS, "a", "a b c", "a b c d", "a a a a a a", prose(0, 500)]
