@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from feedbackmart.llm.arrays import from_lists, owners, to_lists, to_struct
 from feedbackmart.llm.bloom import prefiltered
 from feedbackmart.llm.links import linked_groups, spanning_stars
+from feedbackmart.llm.ownership import private_counts
 from feedbackmart.llm.shingles import UniversePartition, shingle_sets
 from feedbackmart.llm.tables import Steps, document_key, stored, unused_name
-from feedbackmart.llm.tasks import per_chunk, per_partition
+from feedbackmart.llm.tasks import chunks, per_chunk, per_partition
 from feedbackmart.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -45,8 +46,8 @@ _PRODUCT_COLUMNS = 4096
 # Copies of blocks with this many shingles, 128 MB, are too few to be worth a second pass.
 _PASS_SHINGLES = 1 << 24
 
-_BAND = "band: int, needed: int, signatures: array<bigint>"
-_PROFILE = f"size bigint, digest binary, bands array<struct<{_BAND}>>"
+_VISIT = "band: int, needed: int, owner: bigint"
+_PROFILE = f"size bigint, digest binary, segments bigint, visits array<struct<{_VISIT}>>"
 _ENTRIES = "set_id bigint, band int, spare int, oddness bigint, subsets array<bigint>, "
 _ENTRIES += "deletions array<struct<segment: int, signature: bigint>>"
 
@@ -91,7 +92,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     with Steps(docs.sparkSession) as steps:
         profiles = steps.keep(_profiles(texts, width, partition))
         distinct = steps.keep(_distinct_sets(profiles))
-        contested = steps.keep(_contested(profiles, distinct))
+        private = _private_segments(texts, width, partition, _total(distinct, "segments"))
+        contested = steps.keep(_contested(distinct, private))
         sets = steps.keep(_with_shingles(texts, contested, width))
         postings = _postings(sets, partition, steps)
         probes = steps.keep(_probes(postings))
@@ -121,7 +123,7 @@ def _hash_lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _profiles(texts: DataFrame, width: int, partition: UniversePartition) -> DataFrame:
-    """Each row's set as its size, its digest, and its subset signatures in each of its bands."""
+    """Each row's set as its size, its digest, its bands and the number of segments in them."""
 
     def profile(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
@@ -130,12 +132,13 @@ def _profiles(texts: DataFrame, width: int, partition: UniversePartition) -> Dat
         bands = to_struct(
             band=pa.array([band for _, band, _ in flat], pa.int32()),
             needed=pa.array([needed for _, _, needed in flat], pa.int32()),
-            signatures=_hash_lists([partition.subset_signatures(s, band) for s, band, _ in flat]),
+            owner=pa.array([_owner(shingles, band) for shingles, band, _ in flat], pa.int64()),
         )
         return to_struct(
             size=pa.array(map(len, sets), pa.int64()),
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            bands=to_lists(bands, np.array([len(own) for own in visits])),
+            segments=pa.array([_segments(partition, len(each)) for each in sets], pa.int64()),
+            visits=to_lists(bands, np.array([len(own) for own in visits])),
         )
 
     function = per_chunk(texts.sparkSession, profile, _PROFILE)
@@ -148,20 +151,50 @@ def _visits(partition: UniversePartition, size: int) -> list[tuple[int, int]]:
     return [(band, partition.needed(size, band)) for band in partition.bands(size)]
 
 
+@cache
+def _segments(partition: UniversePartition, size: int) -> int:
+    return sum(map(partition.segments, partition.bands(size)))
+
+
+def _owner(shingles: np.ndarray, band: int) -> int:
+    return xxhash.xxh3_64_intdigest(shingles, seed=band) - 2**63
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    visits = F.arrays_zip(F.col("bands.band").alias("band"), F.col("bands.needed").alias("needed"))
     return (
         profiles.where(F.col("size") > 0)
         .groupBy("digest")
         .agg(
             _first_key().alias("key"),
             F.min("row_no").alias("set_id"),
-            F.first(visits).alias("visits"),
+            F.first("segments").alias("segments"),
+            F.first("visits").alias("visits"),
         )
     )
 
 
-def _contested(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
+def _private_segments(
+    texts: DataFrame, width: int, partition: UniversePartition, segments: int
+) -> DataFrame:
+    """For each ``owner``, a set in a band, the number of its subsets that no other set has.
+
+    The signatures take as much room as the texts, so they go straight into the count.
+    """
+
+    def signatures(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        subsets, holders = [], []
+        for rows in chunks(batch["text"]):
+            for shingles in shingle_sets(batch["text"][rows], width):
+                for band, _ in _visits(partition, len(shingles)):
+                    subsets.append(partition.subset_signatures(shingles, band))
+                    holders.append(_owner(shingles, band))
+        values, sizes = from_lists(_hash_lists(subsets))
+        return values.view(np.uint64), np.repeat(np.array(holders, np.int64), sizes)
+
+    return private_counts(texts.select("text"), signatures, segments)
+
+
+def _contested(distinct: DataFrame, private: DataFrame) -> DataFrame:
     """The sets that may have a partner, with the bands in which they may.
 
     A segment whose subset no other set has costs nothing and proves one difference. ``oddness``
@@ -169,23 +202,11 @@ def _contested(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
     Segments are counted under a hash of set and band, which copies share without a join; should
     two sets ever get the same hash, both stay contested.
     """
-    visits = profiles.select("digest", F.inline("bands"))
-    owner = F.xxhash64("digest", "band").alias("owner")
-    private = (
-        visits.select(owner, "signatures")
-        .select("owner", F.explode("signatures").alias("signature"))
-        .groupBy("signature")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where(F.col("owner") == F.col("last_owner"))
-        .groupBy("owner")
-        .agg(F.count("*").alias("private"))
-    )
     is_sole_owner = F.count("*").over(Window.partitionBy("owner")) == 1
     share = F.zeroifnull(F.when(is_sole_owner, F.col("private"))) / F.col("needed")
     tie_break = F.shiftrightunsigned(F.xxhash64("key"), 24)
     return (
-        distinct.select("set_id", "key", "digest", F.inline("visits"))
-        .withColumn("owner", owner)
+        distinct.select("set_id", "key", F.inline("visits"))
         .join(private, "owner", "left")
         .withColumn("share", share)
         .where(F.col("share") < 1)
@@ -392,8 +413,8 @@ def _links_between_blocks(
     return reduce(DataFrame.unionByName, map(verified, range(passes)))
 
 
-def _total(rows: DataFrame, value: Column | str) -> int:
-    return rows.agg(F.sum(value)).first()[0] or 0
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
 
 def _block_pairs(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from feedbackmart.llm import jaccard
 from feedbackmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from feedbackmart.llm.shingles import UniversePartition, shingle_sets
-from feedbackmart.llm.tables import Steps
+from feedbackmart.llm.tables import Steps, stored
 from tests.llm.support import ODD_TEXTS, SPACED, documents, prose, words_of
-from tests.support import values
+from tests.support import setting, values
 
 
 def shingles_of(text, width):
@@ -98,6 +98,14 @@ def test_texts_of_one_template_are_not_shuffled_once_for_each_pair(
     assert max(step_shuffles) < 6 * sum(map(len, texts))
 
 
+def test_unrelated_texts_are_ruled_out_with_a_small_shuffle(spark, step_shuffles):
+    texts = [prose(n, 200) for n in range(2000)]
+    with setting(spark, "spark.sql.shuffle.partitions", "64"):
+        groups = near_duplicate_groups(stored(documents(spark, texts), "documents"))
+    assert values(groups) == [(n, 196, n) for n in range(len(texts))]
+    assert max(step_shuffles) < sum(map(len, texts)) / 2
+
+
 @pytest.mark.parametrize("width", [1, 4])
 def test_shingles_are_counted_once_and_short_texts_are_one(width):
     texts = [*ODD_TEXTS, "a", "a b c", "a b c d", "a a a a a a", prose(0, 500)]
