@@ -15,7 +15,8 @@ CONTRACTIONS = ("n't", "'m", "'s", "'re", "'ve", "'ll", "'d")
 
 _ALNUM = r"[\p{L}\p{N}]"
 _JOINER = r"[-.']"
-_PLAIN_WORD = rf"({_ALNUM}+)(?:{'|'.join(CONTRACTIONS)})?(?!{_JOINER}?{_ALNUM})"
+# Most words end at a blank; trying that first spares them the search for an ending or a joiner.
+_PLAIN_WORD = rf"({_ALNUM}+)(?: |(?:{'|'.join(CONTRACTIONS)})?(?!{_JOINER}?{_ALNUM}))"
 # Possessive, as a backtracking group would overflow the stack on a very long compound.
 _COMPOUND = rf"{_ALNUM}++(?:{_JOINER}{_ALNUM}++)*+"
 

@@ -26,16 +26,22 @@ SPARE_TERM = ""
 def commonest_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The vocabulary of the ``terms`` column with ``term_count``, ``doc_count`` and ``idf``.
 
-    Ties go by code point order. Each document lists its distinct terms and then all of them,
-    so one partial aggregation yields both counts and a common word is no hot key.
+    Ties go by code point order. Each document lists its distinct terms and, if any repeats, then
+    all of them, so one partial aggregation yields both counts and a common word is no hot key.
     """
-    listed = documents.select("terms", F.array_distinct("terms").alias("unique")).select(
+    repeats = F.size("terms") > F.size("unique")
+    lists = documents.select("terms", F.array_distinct("terms").alias("unique")).select(
         F.size("unique").alias("unique_count"),
-        F.posexplode(F.concat("unique", "terms")).alias("place", "term"),
+        repeats.alias("repeats"),
+        F.when(repeats, F.concat("unique", "terms")).otherwise(F.col("unique")).alias("list"),
     )
+    # A plain explode would make Spark filter out empty lists first, and so build each list again.
+    entries = F.posexplode_outer("list").alias("place", "term")
+    listed = lists.select("unique_count", "repeats", entries).dropna(subset="place")
     is_unique = F.col("place") < F.col("unique_count")
     counts = listed.groupBy("term").agg(
-        F.count_if(~is_unique).alias("term_count"), F.count_if(is_unique).alias("doc_count")
+        F.count_if(~(is_unique & F.col("repeats"))).alias("term_count"),
+        F.count_if(is_unique).alias("doc_count"),
     )
     document_count = documents.agg(F.count("*")).scalar()
     idf = F.ln((1 + document_count) / (1 + F.col("doc_count"))) + 1

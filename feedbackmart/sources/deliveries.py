@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from operator import and_
+from operator import and_, or_
 
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from feedbackmart.functions.dates import parsed_dates
 from feedbackmart.functions.values import holds
-from feedbackmart.operators.lookup import lookup
 from feedbackmart.schema import Table
 from feedbackmart.sources.files import path_of_uri
 from feedbackmart.sources.formats import CSV, FileFormat
@@ -40,7 +39,9 @@ UNREADABLE = T.ArrayType(T.StructType().add("column_name", "string").add("text",
 
 _MAX_HEADER_LENGTH = 1 << 16
 _SPLIT = ["file_path", "file_block_start"]
-_SHIFTS = pa.schema({"file_path": pa.string(), "file_block_start": pa.int64(), "shift": pa.int64()})
+_SHIFTS = pa.schema(
+    {"file_path": pa.string(), **dict.fromkeys(["file_block_start", "start", "shift"], pa.int64())}
+)
 # Spreadsheets and data frames export whole numbers as 4.0.
 _WHOLE_NUMBER = r"\A\s*([+-]?[0-9]+)\.0*\s*\z"
 
@@ -90,8 +91,8 @@ def with_types(texts: DataFrame, table: Table, null_values: Collection[str] = ()
         return F.struct(F.lit(name).alias("column_name"), text.alias("text"))
 
     row = F.col(DAMAGED_ROW)
-    values = {}
-    findings = [F.when(row.isNotNull(), finding(WHOLE_LINE, F.btrim(row, F.lit("\r\n"))))]
+    values, typed = {}, {}
+    faults = [(row.isNotNull(), finding(WHOLE_LINE, F.btrim(row, F.lit("\r\n"))))]
     for field in table.schema:
         if isinstance(field.dataType, T.StringType):
             continue
@@ -102,10 +103,14 @@ def with_types(texts: DataFrame, table: Table, null_values: Collection[str] = ()
         if isinstance(field.dataType, T.IntegralType):
             digits = F.when(text.contains("."), F.regexp_extract(text, _WHOLE_NUMBER, 1))
             value = digits.otherwise(text).try_cast(field.dataType)
-        values[field.name] = value
-        findings.append(F.when(text.isNotNull() & value.isNull(), finding(field.name, text)))
-    typed = texts.withColumns({**values, "unreadable": F.array_compact(F.array(findings))})
-    return typed.drop(DAMAGED_ROW)
+        name = f"_typed_{field.name}"
+        values[name], typed[field.name] = value, F.col(name)
+        faults.append((text.isNotNull() & F.isnull(name), finding(field.name, text)))
+    # Spark interprets array_compact and all below it, so it gets no cast and only faulty rows.
+    findings = F.array_compact(F.array([F.when(is_faulty, found) for is_faulty, found in faults]))
+    has_fault = reduce(or_, (is_faulty for is_faulty, _ in faults))
+    typed["unreadable"] = F.when(has_fault, findings).otherwise(F.array())
+    return texts.withColumns(values).withColumns(typed).drop(DAMAGED_ROW, *values)
 
 
 def with_typed_dates(feed: DataFrame) -> DataFrame:
@@ -136,13 +141,7 @@ def read_by_header(
         header = _first_header(spark, pending, table)
         rows = keep(_parsed(spark, pending, header, table, required, conventions))
         splits = _splits(rows)
-        shifts = pa.Table.from_pandas(splits[splits.fits], _SHIFTS, preserve_index=False)
-        known = spark.createDataFrame(shifts).select(F.struct(_SPLIT).alias("split"), "shift")
-        placed = lookup(rows, {"split": known}, row_id="position")
-        numbered = placed.withColumns(
-            {"file_path": F.col("split.file_path"), "row_no": F.col("position") + F.col("shift")}
-        )
-        parts.append(numbered.where("row_no > 0").drop("split", "position", "shift", "is_header"))
+        parts.append(_numbered(rows, splits))
         pending = [path_of_uri(uri) for uri in splits.file_path[~splits.fits].unique()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -241,3 +240,21 @@ def _splits(rows: DataFrame) -> pd.DataFrame:
     files = splits.groupby("file_path")
     shift = files.rows.cumsum() - splits.rows - splits.start
     return splits.assign(fits=files.opens.transform("first"), shift=shift)
+
+
+def _numbered(rows: DataFrame, splits: pd.DataFrame) -> DataFrame:
+    """The rows below the header of each file that fits, with ``file_path`` and ``row_no``.
+
+    If all files fit, the shifts are joined optionally and by a grouping key. Spark drops such a
+    join from every plan that needs no row number, and then reads no paths either.
+    """
+    fitting = pa.Table.from_pandas(splits[splits.fits], _SHIFTS, preserve_index=False)
+    known = rows.sparkSession.createDataFrame(fitting)
+    headers = known.where("start + shift = 0").select(F.col("start").alias("position"))
+    shifts = known.groupBy(F.struct(_SPLIT).alias("split")).agg(F.min("shift").alias("shift"))
+    return (
+        rows.join(F.broadcast(headers), "position", "left_anti")
+        .join(F.broadcast(shifts), "split", "left" if splits.fits.all() else "inner")
+        .withColumns({"file_path": F.col("split.file_path"), "row_no": F.expr("position + shift")})
+        .drop("split", "position", "shift", "is_header")
+    )

@@ -10,10 +10,16 @@ import pytest
 
 from feedbackmart.plans.intake import find_delivery, read_plain_delivery
 from feedbackmart.schema import FEED, RAW_CUSTOMER
-from feedbackmart.sources.deliveries import Conventions, read_by_header, with_typed_dates
+from feedbackmart.sources.deliveries import (
+    Conventions,
+    read_by_header,
+    text_layout,
+    with_typed_dates,
+    with_types,
+)
 from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.scratch import Scratch
-from tests.support import frame, line, setting, values
+from tests.support import executed_plan, frame, line, setting, values
 
 
 @pytest.fixture
@@ -157,3 +163,24 @@ def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, sto
     deliver("a.csv", 1, 40)
     deliver("z.csv", 2, 50)
     assert take(store.begin("test")) == [(3, 40, first_day), (4, 50, second_day)]
+
+
+def test_paths_are_read_back_only_for_those_who_ask_where_a_row_stood(spark, read, tmp_path):
+    (tmp_path / "a.csv").write_text("customer_id,age\n1,30\n2,40\n")
+    (tmp_path / "b.csv").write_text("customer_id,age\n3,50\n")
+    rows = read(tmp_path, RAW_CUSTOMER)
+    assert values(rows, "customer_id", "row_no") == [(1, 1), (2, 2), (3, 1)]
+    assert values(rows, "age") == [30, 40, 50]
+    assert "split#" in executed_plan(rows.select("row_no"))
+    assert "split#" not in executed_plan(rows.select("age"))
+
+
+def test_a_number_is_parsed_once_for_both_its_value_and_its_fault(spark):
+    fields = [{"customer_id": "1", "age": "30.0"}, {"customer_id": "2", "age": "forty"}]
+    texts = frame(spark, text_layout(RAW_CUSTOMER.columns), fields).repartition(2)
+    rows = with_types(texts, RAW_CUSTOMER)
+    assert values(rows, "customer_id", "age", "unreadable") == [
+        (1, 30, []),
+        (2, None, [("age", "forty")]),
+    ]
+    assert executed_plan(rows).count("regexp_extract(age") == 1

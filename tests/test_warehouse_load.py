@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -13,12 +14,13 @@ from feedbackmart.schema import (
     FEEDBACK_FACT,
     FOREIGN_KEYS,
     ORDER_DIM,
+    RAW_CUSTOMER,
     RAW_FEEDBACK,
     RAW_TABLES,
     STAR_TABLES,
 )
 from feedbackmart.sources.store import Store, TableFolder
-from tests.support import customer, feedback, tables, values
+from tests.support import customer, feedback, frame, logged_events, setting, tables, values
 
 
 @pytest.fixture
@@ -131,3 +133,24 @@ def test_compacting_dates_twice_changes_nothing_more(spark, awkward_dir, store):
     assert values(first.after[DATE_DIM], "feedback_date") == expected != before
     for table in (DATE_DIM, FEEDBACK_FACT):
         assert values(second.after[table]) == values(first.after[table])
+
+
+def test_texts_are_not_shuffled_to_meet_customers_too_many_to_broadcast(spark, store, tmp_path):
+    # Made-up review texts that do not compress.
+    rng, length = random.Random(0), 2000
+    buyers = [None, -1, 0, *range(1, 498)]
+    rows = [
+        feedback(n, customer_id=buyer, review_text=rng.randbytes(length // 2).hex())
+        for n, buyer in enumerate(buyers)
+    ]
+    customers = [customer(0, email=None), *map(customer, range(1, 50_000))]
+    draft = Store(spark, str(tmp_path / "raw")).begin("test")
+    draft.append(RAW_FEEDBACK, frame(spark, RAW_FEEDBACK, rows))
+    draft.append(RAW_CUSTOMER, frame(spark, RAW_CUSTOMER, customers))
+    raw = draft.commit().after
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"), logged_events(spark) as log:
+        star = load_changes(raw, store).after
+    assert values(star[FEEDBACK_FACT], "feedback_id") == list(range(3, len(rows)))
+    assert values(star[WAITING_FEEDBACK], "feedback_id") == [1]
+    writes = (e["Task Metrics"]["Shuffle Write Metrics"] for e in log if "Task Metrics" in e)
+    assert sum(write["Shuffle Bytes Written"] for write in writes) < len(rows) * length / 2
