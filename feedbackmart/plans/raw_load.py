@@ -18,7 +18,14 @@ from feedbackmart.functions.dates import parsed_dates, standard_date
 from feedbackmart.functions.measures import total
 from feedbackmart.functions.rules import is_invalid, violations
 from feedbackmart.functions.values import empty_text_as_null
-from feedbackmart.operators.keyed import new_rows, per_line, unseen
+from feedbackmart.operators.keyed import (
+    KeyRanges,
+    key_ranges,
+    keys_to_narrow,
+    new_rows,
+    per_line,
+    unseen,
+)
 from feedbackmart.operators.lookup import lookup
 from feedbackmart.plans.intake import find_delivery, read_numbered_delivery, read_plain_delivery
 from feedbackmart.schema import (
@@ -139,7 +146,11 @@ def load_lines(feed: DataFrame, store: Store) -> Commit:
 
 def stage_lines(draft: Draft, feed: DataFrame) -> None:
     """The writes of :func:`load_lines`, for a caller that commits the draft itself."""
-    jobs = [partial(_quarantine, draft, feed), partial(_insert, draft, feed, RAW_TABLES)]
+    measured = _measure(draft, feed, RAW_TABLES)
+    jobs = [
+        partial(_quarantine, draft, feed, measured),
+        partial(_insert, draft, feed, RAW_TABLES, measured),
+    ]
     run_together(draft.store.spark, jobs)
 
 
@@ -236,15 +247,39 @@ def _invalid_lines(feed: DataFrame) -> DataFrame:
     return lines if "violations" in lines.columns else lines.withColumn("violations", violations())
 
 
-def _quarantine(draft: Draft, feed: DataFrame) -> None:
-    lines = _invalid_lines(feed).select(QUARANTINE.columns)
-    known = draft[QUARANTINE].select("line_no").union(draft[RECOVERED_LINES].select("line_no"))
-    unnumbered, earlier = (
-        rows.where("line_no IS NULL").withColumn("content", F.xxhash64(*QUARANTINE.columns))
-        for rows in (lines, draft[QUARANTINE])
+def _ever_quarantined(draft: Draft) -> DataFrame:
+    return draft[QUARANTINE].select("line_no").union(draft[RECOVERED_LINES].select("line_no"))
+
+
+def _measure(draft: Draft, feed: DataFrame, tables: Sequence[Table]) -> KeyRanges:
+    """Count the rows, and find where the valid lines' keys and the invalid lines' numbers lie."""
+    is_valid = F.col("is_valid")
+    keys = check_lines(feed).select(
+        is_valid,
+        F.when(~is_valid, F.col("line_no")).alias("line_no"),
+        *(F.when(is_valid, F.col(table.key)).alias(table.key) for table in tables),
+    )
+    stored = [_ever_quarantined(draft), *(draft[table].select(table.key) for table in tables)]
+    return key_ranges(
+        keys,
+        keys_to_narrow(stored),
+        delivered=F.lit(True),
+        valid=is_valid,
+        unnumbered=~is_valid & F.isnull("line_no"),
+        **{f"with_{table.key}": F.isnotnull(table.key) for table in tables},
     )
-    fresh = unnumbered.join(earlier, "content", "left_anti").drop("content")
-    draft.append(QUARANTINE, unseen(lines, known, "line_no").unionByName(fresh))
+
+
+def _quarantine(draft: Draft, feed: DataFrame, measured: KeyRanges | None = None) -> None:
+    lines = _invalid_lines(feed).select(QUARANTINE.columns)
+    fresh = unseen(lines, _ever_quarantined(draft), "line_no", measured)
+    if measured is None or measured.counts["unnumbered"]:
+        unnumbered, earlier = (
+            rows.where("line_no IS NULL").withColumn("content", F.xxhash64(*QUARANTINE.columns))
+            for rows in (lines, draft[QUARANTINE])
+        )
+        fresh = fresh.unionByName(unnumbered.join(earlier, "content", "left_anti").drop("content"))
+    draft.append(QUARANTINE, fresh)
 
 
 def _first_faults(feed: DataFrame) -> DataFrame:
@@ -262,9 +297,12 @@ def _first_faults(feed: DataFrame) -> DataFrame:
     )
 
 
-def _insert(draft: Draft, feed: DataFrame, tables: Sequence[Table]) -> None:
+def _insert(
+    draft: Draft, feed: DataFrame, tables: Sequence[Table], measured: KeyRanges | None = None
+) -> None:
     """Append each table's new rows, and note what became of the other delivered rows."""
     checked = check_lines(feed)
+    measured = measured or _measure(draft, checked, tables)
     amounts = {column: F.col(column).try_cast(COLUMN_TYPES[column]) for column in AMOUNT_COLUMNS}
     storable = empty_text_as_null(checked.where("is_valid")).withColumns(
         {**parsed_dates(), **amounts, "loaded_by": F.lit(draft.job)}
@@ -273,16 +311,12 @@ def _insert(draft: Draft, feed: DataFrame, tables: Sequence[Table]) -> None:
     def append(table: Table) -> None:
         target = with_lineage(table)
         offered = storable.select(target.columns)
-        draft.append(target, new_rows(offered, draft[table], table.key, "line_no"))
+        draft.append(target, new_rows(offered, draft[table], table.key, "line_no", measured))
 
-    tally = checked.agg(
-        F.count("*").alias("delivered"),
-        F.count_if("is_valid").alias("valid"),
-        *(F.count(F.when(F.col("is_valid"), F.col(t.key))).alias(t.key) for t in tables),
-    )
-    rows, *_ = run_together(draft.store.spark, [tally.first, *(partial(append, t) for t in tables)])
-    draft.counts.update(delivered_rows=rows.delivered, invalid_rows=rows.delivered - rows.valid)
+    run_together(draft.store.spark, [partial(append, table) for table in tables])
+    delivered, valid = measured.counts["delivered"], measured.counts["valid"]
+    draft.counts.update(delivered_rows=delivered, invalid_rows=delivered - valid)
     for table in tables:
-        keyed = rows[table.key]
-        draft.counts[f"{table.name}.null_keys"] = rows.valid - keyed
+        keyed = measured.counts[f"with_{table.key}"]
+        draft.counts[f"{table.name}.null_keys"] = valid - keyed
         draft.counts[f"{table.name}.duplicates"] = keyed - draft.counts[f"{table.name}.added"]

@@ -6,7 +6,8 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackmart.plans.exports import publish
@@ -72,8 +73,9 @@ def train_and_score(
     draft = models.begin("sentiment")
     with Scratch(models.spark) as scratch:
         marked = reviews.withColumn("is_train", is_labelled() & ~is_held_out(settings))
-        texts = scratch.keep(lexicon.with_terms(marked, "review_id"))
-        model = train(texts.where("is_train"), lexicon, settings)
+        tokenised, tally = lexicon.with_terms(marked, "review_id"), Observation()
+        texts = scratch.keep(tokenised.observe(tally, F.count_if("is_train").alias("examples")))
+        model = train(texts.where("is_train"), lexicon, settings, tally.get["examples"])
         if _would_displace_a_trained_one(model, models):
             model, texts = current_model(models), marked
 

@@ -23,11 +23,14 @@ VOCABULARY_SIZE = 5000
 SPARE_TERM = ""
 
 
-def commonest_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def commonest_terms(
+    documents: DataFrame, size: int = VOCABULARY_SIZE, document_count: int | None = None
+) -> DataFrame:
     """The vocabulary of the ``terms`` column with ``term_count``, ``doc_count`` and ``idf``.
 
     Ties go by code point order. Each document lists its distinct terms and, if any repeats, then
     all of them, so one partial aggregation yields both counts and a common word is no hot key.
+    A known ``document_count`` spares the pass that counts the documents.
     """
     repeats = F.size("terms") > F.size("unique")
     lists = documents.select("terms", F.array_distinct("terms").alias("unique")).select(
@@ -43,8 +46,8 @@ def commonest_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFr
         F.count_if(~(is_unique & F.col("repeats"))).alias("term_count"),
         F.count_if(is_unique).alias("doc_count"),
     )
-    document_count = documents.agg(F.count("*")).scalar()
-    idf = F.ln((1 + document_count) / (1 + F.col("doc_count"))) + 1
+    total = documents.agg(F.count("*")).scalar() if document_count is None else document_count
+    idf = F.ln((1 + total) / (1 + F.col("doc_count"))) + 1
     return counts.orderBy(F.desc("term_count"), "term").limit(size).withColumn("idf", idf)
 
 
@@ -71,8 +74,10 @@ class Vectorizer:
         self.stages = [self.counter, weigher, normalizer]
 
     @classmethod
-    def fit(cls, documents: DataFrame, size: int = VOCABULARY_SIZE) -> Vectorizer:
-        vocabulary = commonest_terms(documents, size).orderBy("term").collect()
+    def fit(
+        cls, documents: DataFrame, size: int = VOCABULARY_SIZE, document_count: int | None = None
+    ) -> Vectorizer:
+        vocabulary = commonest_terms(documents, size, document_count).orderBy("term").collect()
         return cls([row.term for row in vocabulary], [row.idf for row in vocabulary])
 
     def transform(self, documents: DataFrame) -> DataFrame:

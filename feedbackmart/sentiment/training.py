@@ -58,13 +58,21 @@ def is_held_out(settings: Settings = Settings()) -> Column:
     return _draw(settings.seed) < settings.test_share
 
 
-def train(reviews: DataFrame, lexicon: Lexicon, settings: Settings = Settings()) -> SentimentModel:
-    """Fit vocabulary, term weights and classifier on the labelled ones among ``reviews``."""
+def train(
+    reviews: DataFrame,
+    lexicon: Lexicon,
+    settings: Settings = Settings(),
+    labelled_count: int | None = None,
+) -> SentimentModel:
+    """Fit vocabulary, term weights and classifier on the labelled ones among ``reviews``.
+
+    A known ``labelled_count`` spares the pass that counts them.
+    """
     with Scratch(reviews.sparkSession) as scratch:
         examples = _examples(reviews, lexicon)
         if "terms" not in reviews.columns:
             examples = scratch.keep(examples)
-        training_set = _TrainingSet(examples, settings, scratch)
+        training_set = _TrainingSet(examples, settings, scratch, labelled_count)
         stages = PipelineModel([*training_set.vectorizer.stages, training_set.fit(settings)])
     return SentimentModel(lexicon, stages, training_set.has_examples)
 
@@ -104,10 +112,12 @@ def cross_validate(
 class _TrainingSet:
     """A vocabulary fitted on some examples, and their features, written once for all fits."""
 
-    def __init__(self, examples: DataFrame, settings: Settings, scratch: Scratch):
+    def __init__(
+        self, examples: DataFrame, settings: Settings, scratch: Scratch, size: int | None = None
+    ):
         spark = examples.sparkSession
-        fit_vocabulary = partial(Vectorizer.fit, examples, settings.vocabulary_size)
-        self.size, self.vectorizer = run_together(spark, [examples.count, fit_vocabulary])
+        self.size = examples.count() if size is None else size
+        self.vectorizer = Vectorizer.fit(examples, settings.vocabulary_size, self.size)
         self.has_examples = self.size > 0
         if not self.has_examples:
             log.warning("No labelled reviews to learn from; all labels will be equally likely.")

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedbackmart.schema import RAW_TABLES, STAR_TABLES
+from feedbackmart.sources.store import TableFolder
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -82,6 +83,11 @@ def write_tables(folder: Path, rows_by_table) -> str:
     return str(folder)
 
 
+def stored_frame(spark, folder: Path, table, rows):
+    """Like :func:`frame`, but read from a file, so that each pass counts in :func:`rows_read`."""
+    return TableFolder(spark, write_tables(folder, {table: rows}))[table]
+
+
 def read_rows(folder: str, table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
@@ -157,6 +163,12 @@ def logged_events(spark):
         events += map(json.loads, Path(folder, "log").read_bytes().splitlines())
 
 
+def rows_read(events) -> int:
+    """The rows that the tasks in some :func:`logged_events` have read from their sources."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 @contextmanager
 def setting(spark, name, value):
     before = spark.conf.get(name, None)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedbackmart.operators.keyed import first_per_key, new_rows
+from feedbackmart.operators.keyed import first_per_key, key_ranges, new_rows
 from feedbackmart.operators.lookup import hot_key_slices, lookup
 from tests.support import executed_plan, setting, values
 
@@ -75,3 +75,15 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
     added = new_rows(batch, stored, "k", "id")
     assert values(added, "k") == [5_000_000, 5_000_001]
     assert "LeftSemi, BuildRight" in executed_plan(added)
+
+
+def test_keys_measured_together_keep_their_own_ranges_whatever_is_null_or_repeated(spark):
+    far = 2**63 - 1
+    rows = [(5, None, None, "x"), (5, -far, None, "y"), (far, 0, None, None), (None,) * 4]
+    batch = spark.createDataFrame(rows, "a long, b long, c int, text string")
+    counted = {"rows": F.lit(True), "with_a": F.isnotnull("a")}
+    found = key_ranges(batch, batch.columns, **counted)
+    assert found.by_key == {"a": [(5, 5), (far, far)], "b": [(-far, -far), (0, 0)], "c": []}
+    assert found.counts == key_ranges(batch, [], **counted).counts == {"rows": 4, "with_a": 3}
+    empty = key_ranges(batch.limit(0), ["a"], **counted)
+    assert (empty.by_key, empty.counts) == ({"a": []}, {"rows": 0, "with_a": 0})

@@ -20,7 +20,7 @@ from feedbackmart.sentiment.model import INTERCEPT, LABELS
 from feedbackmart.sentiment.training import cross_validate, is_held_out, train
 from feedbackmart.sources.formats import CSV
 from feedbackmart.sources.store import Store, TableFolder
-from tests.support import frame, read_rows, run_sql, values, write_tables
+from tests.support import frame, logged_events, read_rows, run_sql, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +121,20 @@ def test_held_out_reviews_teach_nothing_but_are_scored_and_exported(
     assert exports.snapshot()[PREDICTIONS].count() == 92
 
 
+def test_the_examples_are_counted_while_their_terms_are_written(spark, no_lexicon, store, tmp_path):
+    pairs = [(f"{LABELS[n % 3]} word{n % 7}", LABELS[n % 3]) for n in range(30)]
+    reviews = reviews_of(spark, [*pairs, (None, "positive"), ("", "neutral"), ("unlabelled", None)])
+    with logged_events(spark) as log:
+        run = train_and_score(reviews, no_lexicon, store, Store(spark, f"{tmp_path}/exports"))
+    assert not any("partial_count(1)" in event.get("physicalPlanDescription", "") for event in log)
+    counted_apart = train(reviews.where(~is_held_out()), no_lexicon)
+    weights, expected = (
+        {row[:2]: row.coefficient for row in trained.coefficients().collect()}
+        for trained in (run.model, counted_apart)
+    )
+    assert weights == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_saved_model_scores_exactly_as_the_trained_one(model, sample, store):
     with pytest.raises(FileNotFoundError):
         current_model(store)

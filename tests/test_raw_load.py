@@ -16,7 +16,7 @@ from feedbackmart.plans.raw_load import (
 from feedbackmart.schema import FEED, RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES
 from feedbackmart.sources.deliveries import WHOLE_LINE, Conventions
 from feedbackmart.sources.store import Draft
-from tests.support import frame, line, setting, values
+from tests.support import frame, line, logged_events, rows_read, setting, stored_frame, values
 
 
 @pytest.fixture
@@ -225,3 +225,24 @@ def test_a_replay_loads_what_now_passes_and_keeps_the_rest_as_delivered(spark, s
         assert values(state[RAW_FEEDBACK], "feedback_id", "rating", "order_date") == loaded
         assert values(state[QUARANTINE], "line_no", "order_date", "violations") == remaining
         assert values(state[RECOVERED_LINES], "line_no") == [1, 2]
+
+
+def test_lines_are_read_once_to_be_measured_and_once_per_table(
+    spark, store, tmp_path, no_broadcast
+):
+    lines = [*map(line, range(97)), line(1), line(98, feedback_id=None), line(99, rating=9)]
+    feed = stored_frame(spark, tmp_path, FEED, lines)
+    with logged_events(spark) as log:
+        counts = load_lines(feed, store).counts
+    outcomes = [counts[f"raw_feedback.{name}"] for name in ("null_keys", "duplicates", "added")]
+    assert (counts["delivered_rows"], counts["invalid_rows"], outcomes) == (100, 1, [1, 1, 97])
+    assert rows_read(log) <= (1 + len([*RAW_TABLES, QUARANTINE])) * len(lines)
+
+
+def test_lines_without_a_number_are_all_quarantined_but_not_again(store, tmp_path, no_broadcast):
+    # A made-up delivery with deliberately bad lines, sent twice.
+    rows = ["line_no,rating,file_id,received_at", *[",5,1,2025-01-09", "7,9,1,2025-01-09"] * 2]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(rows))
+        raw = load_files(f"{tmp_path}/*.csv", store).after
+        assert values(raw[QUARANTINE], "line_no") == [None, None, 7]

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from feedbackmart.operators.cleaning import clean_feedback, join_counts, rejected_feedback
+from feedbackmart.operators.star import accepted_ranges, new_dimension_rows, unloaded_feedback
 from feedbackmart.plans.maintenance import compact_dates, merge_folders
 from feedbackmart.plans.warehouse_load import WAITING_FEEDBACK, load_changes, load_warehouse
 from feedbackmart.quality.integrity import orphan_counts
@@ -11,6 +12,7 @@ from feedbackmart.schema import (
     CATEGORY_DIM,
     CUSTOMER_DIM,
     DATE_DIM,
+    DIMENSIONS,
     FEEDBACK_FACT,
     FOREIGN_KEYS,
     ORDER_DIM,
@@ -20,7 +22,17 @@ from feedbackmart.schema import (
     STAR_TABLES,
 )
 from feedbackmart.sources.store import Store, TableFolder
-from tests.support import customer, feedback, frame, logged_events, setting, tables, values
+from tests.support import (
+    customer,
+    feedback,
+    frame,
+    logged_events,
+    rows_read,
+    setting,
+    stored_frame,
+    tables,
+    values,
+)
 
 
 @pytest.fixture
@@ -154,3 +166,15 @@ def test_texts_are_not_shuffled_to_meet_customers_too_many_to_broadcast(spark, s
     assert values(star[WAITING_FEEDBACK], "feedback_id") == [1]
     writes = (e["Task Metrics"]["Shuffle Write Metrics"] for e in log if "Task Metrics" in e)
     assert sum(write["Shuffle Bytes Written"] for write in writes) < len(rows) * length / 2
+
+
+def test_one_pass_finds_the_key_ranges_for_the_whole_star(spark, tmp_path, no_broadcast):
+    accepted = stored_frame(spark, tmp_path, RAW_FEEDBACK, map(feedback, range(100)))
+    stored = tables(spark, feedback_fact=map(feedback, range(2, 200)))
+    with logged_events(spark) as log:
+        ranges = accepted_ranges(STAR_TABLES, accepted, stored, stored)
+        for table in DIMENSIONS:
+            new_dimension_rows(table, accepted, stored, stored, ranges)
+        unloaded = unloaded_feedback(accepted, stored, ranges)
+    assert rows_read(log) == 100
+    assert values(unloaded, "feedback_id") == [0, 1]
