damaged_file_load: parse and write each delivered line once

Symptom: A delivery that mixes LF and CRLF files was parsed one and a half times, each later step read the discarded rows too, and an audit copied all lines once more.
Evidence: On 0.08 GB, 801,229 CSV rows were parsed for 534,128 lines; the load read 12,241,981 rows in 36 scans and 90 stages, with 0.62 GB of disk, 382 MB of shuffle and 52 MB in its largest task.
Fix: Files that differ only in row ends share one parse, and a file whose text lost a CR that way is parsed again. That one table serves every step: load_files takes keep so that an audit needs no copy, and the search for file ids skips files without any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 929 s, shuffle 3.94 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 5.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3682 -> 2798 s, shuffle 23.98 -> 23.95 GB, spill 0.00 -> 0.00 GB, read 54.42 -> 33.26 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 764 -> 662 s, shuffle 3.93 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 5.47 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -85,8 +85,10 @@ def read_numbered_delivery(
     rows = read_by_header(spark, delivery.paths, FEED, keep, ["line_no"], conventions)
     if rows.where("file_id IS NULL OR received_at IS NULL").isEmpty():
         return rows.drop("file_path", "row_no")
-    named = rows.groupBy("file_path").agg(F.min("file_id").alias("named_id"))
-    defaults = delivery.files.join(named, "file_path").select(
+    # The filter reaches the scan, which skips the files that name no id.
+    with_id = rows.where("file_id IS NOT NULL")
+    named = with_id.groupBy("file_path").agg(F.min("file_id").alias("named_id"))
+    defaults = delivery.files.join(named, "file_path", "left").select(
         "file_path",
         F.coalesce("named_id", "file_no").alias("default_file_id"),
         F.col("received_at").alias("default_received_at"),

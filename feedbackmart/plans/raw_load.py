@@ -27,7 +27,12 @@ from feedbackmart.operators.keyed import (
     unseen,
 )
 from feedbackmart.operators.lookup import lookup
-from feedbackmart.plans.intake import find_delivery, read_numbered_delivery, read_plain_delivery
+from feedbackmart.plans.intake import (
+    Keep,
+    find_delivery,
+    read_numbered_delivery,
+    read_plain_delivery,
+)
 from feedbackmart.schema import (
     AMOUNT_COLUMNS,
     COLUMN_TYPES,
@@ -93,11 +98,13 @@ def load_files(
     strict: bool = False,
     conventions: Conventions = Conventions(),
     on_read: Callable[[DataFrame], object] | None = None,
+    keep: Keep | None = None,
 ) -> Commit:
     """Load the CSV files under ``path`` that are new to the store.
 
     ``plain`` reads files without line numbers; ``strict`` refuses a whole file for one bad line.
-    ``on_read`` is shown all lines as read and checked, for an audit; it must use them at once.
+    ``on_read`` is shown all lines as read and checked, for an audit. It must use them at once,
+    unless ``keep`` writes the parsed rows to a lasting place instead of the load's scratch folder.
     """
     draft = store.begin("raw_load")
     if delivery := find_delivery(path, draft):
@@ -107,7 +114,7 @@ def load_files(
                 # Plain rows get their real numbers once the rows of each file are counted.
                 numbered = rows.withColumn("line_no", F.lit(0)) if plain else rows
                 checked = check_lines(numbered, conventions.date_formats)
-                return scratch.keep(checked.drop("line_no") if plain else checked)
+                return (keep or scratch.keep)(checked.drop("line_no") if plain else checked)
 
             read = read_plain_delivery if plain else read_numbered_delivery
             parse = partial(read, delivery, keep_checked, conventions)

@@ -134,12 +134,15 @@ def read_by_header(
     lacks is ignored. ``file_path`` and ``row_no``, from 1, tell where each row stood.
 
     All files are parsed under the header of the first, and ``keep`` writes the result down; pass
-    ``Scratch.keep``. Only files that turn out to have another header are parsed again.
+    ``Scratch.keep``. LF and CRLF files share that pass. A file is parsed again only if it turns
+    out to have another header, or LF row ends and a last field that itself ends in a CR.
     """
-    parts, pending = [], path
+    parts, pending, tried = [], path, []
     while pending:
         header = _first_header(spark, pending, table)
-        rows = keep(_parsed(spark, pending, header, table, required, conventions))
+        either_end = header.shows_row_end and header.cells not in tried
+        tried.append(header.cells)
+        rows = keep(_parsed(spark, pending, header, table, required, conventions, either_end))
         splits = _splits(rows)
         parts.append(_numbered(rows, splits))
         pending = [path_of_uri(uri) for uri in splits.file_path[~splits.fits].unique()]
@@ -166,12 +169,23 @@ class _Header:
         names, *_ = csv.reader(self.line.splitlines())
         return {f"cell_{place}": name for place, name in enumerate(names)}
 
-    def is_repeated(self) -> Column:
-        """Whether a row is this line again. After a closing quote, the reader drops a CR."""
+    @property
+    def shows_row_end(self) -> bool:
+        """Whether it parses otherwise with CRLF than with LF. After a quote, a CR is dropped."""
+        return not self.line.removesuffix("\r").endswith('"')
+
+    def is_repeated(self, either_end: bool) -> Column:
+        """Whether a row is this line again, with the same row end or with ``either_end``."""
         *names, last = self.cells.values()
-        keeps_cr = self.line.endswith("\r") and not self.line.endswith('"\r')
-        expected = zip(self.cells, [*names, last + "\r" * keeps_cr])
-        return reduce(and_, (F.col(cell).eqNullSafe(name or None) for cell, name in expected))
+
+        def matches(with_cr: bool) -> Column:
+            expected = zip(self.cells, [*names, last + "\r" * with_cr])
+            return reduce(and_, (F.col(cell).eqNullSafe(name or None) for cell, name in expected))
+
+        keeps_cr = self.line.endswith("\r") and self.shows_row_end
+        if not either_end:
+            return matches(keeps_cr)
+        return matches(keeps_cr) | (matches(not keeps_cr) & F.isnull(DAMAGED_ROW))
 
 
 def _first_header(spark: SparkSession, path: Paths, table: Table) -> _Header:
@@ -197,18 +211,24 @@ def _parsed(
     table: Table,
     required: Collection[str],
     conventions: Conventions,
+    either_end: bool,
 ) -> DataFrame:
-    """All rows, header rows too, as if every file had this header."""
+    """All rows, header rows too, as if every file had this header.
+
+    With ``either_end``, a final CR in the other files counts as a row end, marked as ``lost_cr``.
+    """
     *leading, last = header.cells
+    is_source = (F.col("_metadata.file_path") == header.file_path) | (not header.file_path)
+    is_unknown_end = ~is_source & either_end
+    may_be_crlf = is_unknown_end | header.line.endswith("\r")
     fields = {cell: F.col(cell) for cell in leading}
-    fields[last] = without_final_cr(last) if header.line.endswith("\r") else F.col(last)
+    fields[last] = F.when(may_be_crlf, without_final_cr(last)).otherwise(F.col(last))
     by_name = {_comparable(name): fields[cell] for cell, name in reversed(header.cells.items())}
     if lacking := sorted(name for name in required if _comparable(name) not in by_name):
         raise ValueError(f"the header {header.line[:500]!r} of {header.file_path} lacks {lacking}")
 
     absent = F.lit(None).cast("string")
     is_blank = F.col("cell_0").eqNullSafe("\r") & (F.col(DAMAGED_ROW).isNotNull() | (not leading))
-    is_source = (F.col("_metadata.file_path") == header.file_path) | (not header.file_path)
     reader = conventions.file_format.reader(spark, text_layout(header.cells).schema)
     texts = (
         reader.load(path, header=False)
@@ -218,7 +238,8 @@ def _parsed(
             DAMAGED_ROW,
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            (is_source | header.is_repeated()).alias("is_header"),
+            (is_source | header.is_repeated(either_end)).alias("is_header"),
+            (is_unknown_end & holds(F.col(last).endswith("\r"))).alias("lost_cr"),
         )
     )
     return with_types(texts, table, conventions.null_values)
@@ -227,19 +248,22 @@ def _parsed(
 def _splits(rows: DataFrame) -> pd.DataFrame:
     """A row for each piece of a file that a task has read, so no more than Spark has planned.
 
-    ``fits`` tells whether the file began with the expected header, and ``shift`` turns a row's
-    position into its number within the file.
+    ``fits`` tells whether the file began with the expected header, and lost a CR only if that
+    header did too. ``shift`` turns a row's position into its number within the file.
     """
     measures = [
         F.min("position").alias("start"),
         F.min_by("is_header", "position").alias("opens"),
+        F.min_by("lost_cr", "position").alias("is_crlf"),
+        F.bool_or("lost_cr").alias("lost_cr"),
         F.count("*").alias("rows"),
     ]
-    counted = rows.select("split.*", "position", "is_header").groupBy(_SPLIT).agg(*measures)
-    splits = counted.toArrow().to_pandas().sort_values(_SPLIT)
+    marks = rows.select("split.*", "position", "is_header", "lost_cr")
+    splits = marks.groupBy(_SPLIT).agg(*measures).toArrow().to_pandas().sort_values(_SPLIT)
     files = splits.groupby("file_path")
     shift = files.rows.cumsum() - splits.rows - splits.start
-    return splits.assign(fits=files.opens.transform("first"), shift=shift)
+    is_intact = files.is_crlf.transform("first") | ~files.lost_cr.transform("any")
+    return splits.assign(fits=files.opens.transform("first") & is_intact, shift=shift)
 
 
 def _numbered(rows: DataFrame, splits: pd.DataFrame) -> DataFrame:
@@ -256,5 +280,5 @@ def _numbered(rows: DataFrame, splits: pd.DataFrame) -> DataFrame:
         rows.join(F.broadcast(headers), "position", "left_anti")
         .join(F.broadcast(shifts), "split", "left" if splits.fits.all() else "inner")
         .withColumns({"file_path": F.col("split.file_path"), "row_no": F.expr("position + shift")})
-        .drop("split", "position", "shift", "is_header")
+        .drop("split", "position", "shift", "is_header", "lost_cr")
     )

@@ -133,6 +133,42 @@ def test_files_of_one_layout_are_parsed_once(spark, tmp_path, content, ids):
         assert (values(rows, "customer_id"), keep.call_count) == (ids, 1)
 
 
+def write_files(folder, *contents):
+    """Padded with blank lines, as Spark reads the largest file first."""
+    for place, content in enumerate(contents):
+        (folder / f"{place}.csv").write_bytes(content.ljust(300 - place, b"\n"))
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("ends", [(b"\n", b"\r\n"), (b"\r\n", b"\n")])
+def test_files_that_differ_only_in_row_ends_are_parsed_once(spark, tmp_path, ends, line_breaks):
+    lines = [b"customer_id,age", b"1,30", b"1,NA", b"", b",", b"4,x", b"5", b""]
+    write_files(tmp_path, *(end.join(lines) for end in ends * 2), lines[0])
+    conventions = Conventions(null_values=["NA"], line_breaks_in_texts=line_breaks)
+    with Scratch(spark) as scratch:
+        keep = Mock(side_effect=scratch.keep)
+        rows = read_by_header(spark, str(tmp_path), RAW_CUSTOMER, keep, conventions=conventions)
+        found = values(rows, "row_no", "customer_id", "age", "unreadable.text")
+    expected = [(1, 1, 30, []), (2, 1, None, []), (3, None, None, [])]
+    expected += [(4, 4, None, ["x"]), (5, 5, None, ["5"])]
+    assert found == [row for row in expected for _ in range(4)]
+    assert keep.call_count == 1
+
+
+@pytest.mark.parametrize("ends", [(b"\n", b"\r\n"), (b"\r\n", b"\n")])
+def test_a_text_keeps_its_final_cr_in_lf_files_among_crlf_files(read, tmp_path, ends):
+    lines = [b"customer_id,email", b"1,b", b"2,", b""]
+    contents = {b"\n": b'customer_id,email\n3,"a\r"\n', b"\r\n": b"\r\n".join(lines)}
+    write_files(tmp_path, *(contents[end] for end in ends * 2))
+    assert values(read(tmp_path, RAW_CUSTOMER), "email") == [None, None, "a\r", "a\r", "b", "b"]
+
+
+def test_a_longer_header_is_not_taken_for_another_row_end(read, tmp_path):
+    write_files(tmp_path, b"customer_id,age\r\n1,30\r\n", b"customer_id,age,email\r\n2,40,x\r\n")
+    rows = read(tmp_path, RAW_CUSTOMER)
+    assert values(rows, "customer_id", "email", "unreadable") == [(1, None, []), (2, "x", [])]
+
+
 def test_plain_files_are_taken_once_and_numbered_in_order_of_delivery(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -7,14 +7,17 @@ from feedbackmart.plans.raw_load import (
     QUARANTINE,
     RECOVERED_LINES,
     REFUSED_FILES,
+    line_outcomes,
     load_by_header,
     load_files,
     load_lines,
     load_whole_files,
     replay_quarantine,
+    with_lineage,
 )
 from feedbackmart.schema import FEED, RAW_CATEGORY, RAW_CUSTOMER, RAW_FEEDBACK, RAW_TABLES
 from feedbackmart.sources.deliveries import WHOLE_LINE, Conventions
+from feedbackmart.sources.scratch import materialize
 from feedbackmart.sources.store import Draft
 from tests.support import frame, line, logged_events, rows_read, setting, stored_frame, values
 
@@ -246,3 +249,29 @@ def test_lines_without_a_number_are_all_quarantined_but_not_again(store, tmp_pat
         (tmp_path / name).write_text("\n".join(rows))
         raw = load_files(f"{tmp_path}/*.csv", store).after
         assert values(raw[QUARANTINE], "line_no") == [None, None, 7]
+
+
+def test_kept_lines_can_be_audited_after_the_load_without_a_copy(store, tmp_path):
+    # A made-up delivery with deliberately bad lines.
+    (tmp_path / "a.csv").write_text("line_no,feedback_id,rating\n1,7,5\n2,7,4\n3,,5\n4,8,9\n5,9,x")
+    read = []
+    load = load_files(
+        str(tmp_path / "a.csv"),
+        store,
+        on_read=read.append,
+        keep=lambda rows: materialize(rows, str(tmp_path / "lines")),
+    )
+    assert values(line_outcomes(read[0], load), "line_no", "outcome", "adds_feedback") == [
+        (1, "accepted", True),
+        (2, "accepted", False),
+        (3, "accepted", False),
+        (4, "invalid", False),
+        (5, "unreadable", False),
+    ]
+
+
+def test_a_missing_file_id_is_the_lowest_in_the_file_or_else_its_number(store, tmp_path):
+    (tmp_path / "a.csv").write_text("line_no,file_id,feedback_id\n1,8,1\n2,,2\n3,7,3\n")
+    (tmp_path / "b.csv").write_text("line_no,file_id,feedback_id\n4,,4\n")
+    added = load_files(f"{tmp_path}/*.csv", store).added[with_lineage(RAW_FEEDBACK)]
+    assert values(added, "feedback_id", "file_id") == [(1, 8), (2, 7), (3, 7), (4, 2)]
