@@ -3,7 +3,13 @@ from datetime import date
 
 import pytest
 
-from feedbackmart.operators.cleaning import clean_feedback, join_counts, rejected_feedback
+from feedbackmart.operators.cleaning import (
+    clean_feedback,
+    join_counts,
+    match_customers,
+    rejected_feedback,
+)
+from feedbackmart.operators.sizing import fits_broadcast
 from feedbackmart.operators.star import accepted_ranges, new_dimension_rows, unloaded_feedback
 from feedbackmart.plans.maintenance import compact_dates, merge_folders
 from feedbackmart.plans.warehouse_load import WAITING_FEEDBACK, load_changes, load_warehouse
@@ -21,6 +27,7 @@ from feedbackmart.schema import (
     RAW_TABLES,
     STAR_TABLES,
 )
+from feedbackmart.sources.scratch import Scratch
 from feedbackmart.sources.store import Store, TableFolder
 from tests.support import (
     customer,
@@ -178,3 +185,51 @@ def test_one_pass_finds_the_key_ranges_for_the_whole_star(spark, tmp_path, no_br
         unloaded = unloaded_feedback(accepted, stored, ranges)
     assert rows_read(log) == 100
     assert values(unloaded, "feedback_id") == [0, 1]
+
+
+def stored_raw(spark, folder, rows, customers):
+    draft = Store(spark, str(folder / "raw")).begin("test")
+    draft.append(RAW_FEEDBACK, frame(spark, RAW_FEEDBACK, rows))
+    draft.append(RAW_CUSTOMER, frame(spark, RAW_CUSTOMER, customers))
+    return draft.commit().after
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_null_unknown_and_doubled_customers_load_alike_at_any_size(
+    spark, store, tmp_path, broadcast_limit
+):
+    buyers = [None, 1, 1, 2, 3, 4, 5, 9, 9]
+    rows = [feedback(n, customer_id=buyer) for n, buyer in enumerate(buyers)]
+    rows += [rows[1], rows[7], feedback(20, customer_id=9, review_text=None)]
+    customers = [customer(key) for key in (None, 1, 3, 3, 4, 6, 6)]
+    customers += [customer(key, email=None) for key in (2, 4, 5, 5)]
+    raw = stored_raw(spark, tmp_path, rows, customers)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        load, empty_load = load_changes(raw, store), load_changes(raw, store)
+    assert values(load.after[FEEDBACK_FACT], "feedback_id") == [1, 2, 4, 5]
+    assert values(load.after[WAITING_FEEDBACK], "feedback_id") == [7, 8]
+    names = ("raw_feedback_rows", "rows_after_customer_join", "rows_after_category_join")
+    assert [load.counts[name] for name in names] == [12, 15, 15]
+    assert [empty_load.counts[name] for name in names] == [0, 0, 0]
+
+
+def test_a_load_matches_customers_and_finds_dates_only_once(spark, store, tmp_path):
+    size = 20_000
+    rows = [feedback(n, customer_id=n) for n in range(size)]
+    raw = stored_raw(spark, tmp_path, rows, map(customer, range(1, size + 1)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"), logged_events(spark) as log:
+        load = load_changes(raw, store)
+    assert (load.rows_added(FEEDBACK_FACT), load.rows_added(WAITING_FEEDBACK)) == (size - 1, 1)
+    assert load.counts["raw_feedback_rows"] == load.counts["rows_after_category_join"] == size
+    # Raw feedback is measured, matched, cleaned and searched for waiting rows. Customers are
+    # matched and copied. Clean feedback is measured, and then read once per table.
+    assert round(rows_read(log) / size) <= 4 + 2 + 1 + len(STAR_TABLES)
+
+
+def test_few_unknown_customers_fit_a_broadcast_beside_many_incomplete_ones(spark, tmp_path):
+    rows = [feedback(n, customer_id=n) for n in range(20_000)]
+    raw = stored_raw(spark, tmp_path, rows, [customer(n, email=None) for n in range(1, 20_000)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"), Scratch(spark) as scratch:
+        match = match_customers(raw, scratch.keep)
+        assert values(match.unknown, "customer_id") == [0]
+        assert fits_broadcast(match.unknown) and not fits_broadcast(match.unmatched)
